@@ -39,19 +39,22 @@ def to_store(report: DataFrame) -> DataFrame:
     return report.withColumn("userid", F.lit(STORE_USER).cast("long"))
 
 
+def as_client_events(advice: DataFrame, sent_at: Column) -> DataFrame:
+    """Stamp the advice of outside clients as events. They belong to no run and may name their own agent type."""
+    return advice.withColumns(
+        {
+            "agent_type": F.coalesce("agent_type", F.lit(OUTSIDE_CLIENT)),
+            "run_id": F.lit(None).cast("string"),
+            "published_at": utc_seconds(sent_at),
+        }
+    )
+
+
 def submitted_events(tool_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the publish calls of outside clients into events, and calls rejected for lacking a user or a text."""
     calls = calls_to(tool_calls, "publish", "called_at", "userid", "agent_type", "recommendation")
     complete = filled("userid", "recommendation")
-    events = calls.where(complete).select(
-        "call_id",
-        F.lit(None).cast("string").alias("run_id"),
-        "userid",
-        F.coalesce("agent_type", F.lit(OUTSIDE_CLIENT)).alias("agent_type"),
-        "recommendation",
-        utc_seconds(F.col("called_at")).alias("published_at"),
-    )
-    return events, calls.where(~complete)
+    return as_client_events(calls.where(complete), F.col("called_at")), calls.where(~complete)
 
 
 def encode_events(events: DataFrame) -> DataFrame:

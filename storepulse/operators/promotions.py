@@ -19,12 +19,9 @@ SIGNALS = ("stock", "stock_trend", "demand_score", "on_sale", "avg_rating")
 
 # The wording of the published report, which its readers rely on: a heading, then one entry per product.
 REPORT_HEADING = f"Top {PROMOTED_PRODUCTS} products to promote right now:"
-REPORT_ENTRY = (
-    "{rank}. {name} ({productid})\n"
-    "Reason: stock={stock}, stock_trend={stock_trend}, demand_score={demand_score}, {sale}\n"
-    "Recommended channel: {channel}\n"
-    "Expected impact: prioritize live demand while inventory and pricing signals are current"
-)
+REPORT_ENTRY = "{rank}. {name} ({productid})\nReason: {reason}\nRecommended channel: {channel}\nExpected impact: {impact}"
+STANDARD_REASON = "stock={stock}, stock_trend={stock_trend}, demand_score={demand_score}, {sale}"
+STANDARD_IMPACT = "prioritize live demand while inventory and pricing signals are current"
 SALE_NOTE, NO_SALE_NOTE, MISSING_VALUE = "sale price ${amount}", "not on sale", "None"
 
 
@@ -52,10 +49,18 @@ def promotion_candidates(products: DataFrame, limit: int = PROMOTED_PRODUCTS) ->
     return leaders.select("rank", "productid", "name", *SIGNALS, "sale_price", _channel())
 
 
-def promotion_report(candidates: DataFrame) -> DataFrame:
-    """One row with the ``productids`` of ``promotion_candidates`` and the ``recommendation`` text about them."""
+def promotion_report(candidates: DataFrame, **wording: Column) -> DataFrame:
+    """One row with the ``productids`` of ``promotion_candidates`` and the ``recommendation`` text about them.
+
+    A ``reason`` or ``impact`` in ``wording`` replaces the standard one where it is not null.
+    """
     sale = F.coalesce(fill(SALE_NOTE, amount=two_decimals(F.col("sale_price"))), F.lit(NO_SALE_NOTE))
-    entry = fill(REPORT_ENTRY, MISSING_VALUE, demand_score=plain_decimal(F.col("demand_score")), sale=sale)
+    texts = {
+        "reason": fill(STANDARD_REASON, MISSING_VALUE, demand_score=plain_decimal(F.col("demand_score")), sale=sale),
+        "impact": F.lit(STANDARD_IMPACT),
+    }
+    texts |= {name: F.coalesce(text, texts[name]) for name, text in wording.items()}
+    entry = fill(REPORT_ENTRY, MISSING_VALUE, **texts)
     entries = F.sort_array(F.collect_list(F.struct("rank", "productid", entry.alias("text"))))
     return candidates.agg(
         entries["productid"].alias("productids"),

@@ -6,6 +6,8 @@ category, so each taste is decided once and users are never joined to products.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from storepulse.operators.search import similar_products
 from storepulse.settings import SEARCH_RESULTS, SIMILARITY_TOLERANCE, UNKNOWN
 
 TASTE = [*SEGMENT, "query"]
+PICK = ["productid", "basis", "similarity_score", "eff_price", "demand_score"]
 
 QUERY = "{tier} {behaviour} {category} shoe"
 
@@ -79,14 +82,16 @@ def recommend(
     product_vectors: DataFrame,
     query_vectors: DataFrame,
     k: int = SEARCH_RESULTS,
+    choose: Callable[[DataFrame], DataFrame] = best_match,
 ) -> DataFrame:
     """Each shopper's pick, with its catalog columns, ``basis`` and ``similarity_score``; none if nothing qualifies.
 
+    ``choose`` reduces each taste's qualified search results to one.
     ``shoppers`` and ``products`` are read more than once; pass stored ones if they are costly to compute.
     """
     offers = segment_offers(product_catalog(products))
     tastes = shoppers.select(*TASTE).distinct()
-    matches = best_match(candidate_overlap(similar_products(tastes, query_vectors, product_vectors, k), offers))
+    matches = choose(candidate_overlap(similar_products(tastes, query_vectors, product_vectors, k), offers))
     fallbacks = lookup(tastes, fallback_picks(offers), SEGMENT, "inner")
     options = stack(matches.withColumn("basis", F.lit("match")), fallbacks.withColumn("basis", F.lit("fallback")))
     picks = top_per_group(options, TASTE, [F.col("basis") != "match"], 1).drop("rank")
@@ -121,6 +126,11 @@ def with_advice(picks: DataFrame, reason: Column | None = None) -> DataFrame:
     )
 
 
+def as_decisions(advice: DataFrame) -> DataFrame:
+    """The columns of worded picks that are kept on record beside the published events."""
+    return advice.select("userid", *TASTE, *PICK, "avg_rating", "recommendation")
+
+
 def with_promotion(advice: DataFrame, report: DataFrame) -> DataFrame:
     """Append the one-row promotion ``report`` to each shopper's advice."""
     shared = report.select(F.struct("productids", "recommendation")).scalar()

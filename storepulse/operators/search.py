@@ -76,7 +76,7 @@ def text_search(requests: DataFrame, documents: DataFrame, k: int = SEARCH_RESUL
 def encoded_search(requests: DataFrame, index: DataFrame, encoder: Encoder, k: int = SEARCH_RESULTS) -> DataFrame:
     """Answer free-text requests from a stored ``index``, embedding the queries with the encoder that built it."""
     questions = _within_known_categories(as_questions(requests), index)
-    query_vectors = encoder(questions.select("query").distinct(), "query")
+    query_vectors = materialize(encoder(questions.select("query").distinct(), "query"))
     found = similar_products(questions, query_vectors, index, k)
     return _answers(questions, found, index, "name", "category", "price_tier")
 

@@ -11,7 +11,7 @@ from storepulse.operators import messages, profiles
 from storepulse.operators.frames import stack
 from storepulse.operators.snapshots import compact_log
 from storepulse.plans.profiles import current_products, current_users
-from storepulse.sources import schemas
+from storepulse.sources import kafka, schemas
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table
 from storepulse.workspace import concurrently, materialize, output_folder
@@ -53,13 +53,20 @@ def raw_log_to_product_profiles(spark: SparkSession, source: str, output: str |
     return messages.decode_profiles(written, topic).select(*schemas.PRODUCT_PROFILE.names)
 
 
-def encode_profile_messages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Export the current user and product profiles as keyed JSON messages, one folder per topic."""
+def encode_profile_messages(
+    spark: SparkSession, source: str, output: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """Export the current user and product profiles as keyed JSON messages, one folder per topic.
+
+    With ``brokers`` they are sent to Kafka as well, where a compacted topic makes a repeated export harmless.
+    """
     output = output_folder(spark, output)
 
     def export(current: DataFrame, topic: str) -> DataFrame:
         plain_key = F.get_json_object("msg_key", f"$.{messages.KEY_FIELDS[topic]}").alias("plain_key")
         written = _write_profiles(current, output, topic)
+        if brokers:
+            kafka.write_topic(written, brokers, topic)
         return written.select(F.lit(topic).alias("topic"), plain_key, "msg_key", "msg_value")
 
     users = partial(export, current_users(spark, source), schemas.USER_PROFILE_TOPIC)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import metrics
 from storepulse.plans.profiles import current_products, current_users
-from storepulse.sources.sinks import AppendTable, timestamped_part
+from storepulse.sources.sinks import AppendTable, KeyedTable, timestamped_part
 from storepulse.sources.tables import read_table
 from storepulse.workspace import concurrently, materialize, output_folder
 
@@ -23,11 +23,12 @@ def metrics_export(spark: SparkSession, source: str, output: str | None = None)
 
 
 def dashboard_panels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The figures of the 11 dashboard panels, from the newest sample in ``metrics``; one is taken if there is none."""
+    """Rebuild the table ``dashboard_panels`` from the newest sample in ``metrics``, taking one if there is none."""
     output = output_folder(spark, output)
     table = _samples(spark, output)
     newest = table.parts()[-1:]
-    return metrics.dashboard_panels(table.read(newest) if newest else metrics_export(spark, source, output))
+    sample = table.read(newest) if newest else metrics_export(spark, source, output)
+    return KeyedTable(spark, f"{output}/dashboard_panels").replace(metrics.dashboard_panels(sample))
 
 
 def metric_history(spark: SparkSession, source: str) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import audits, events, recommend
 from storepulse.operators.catalog import SEGMENT, product_catalog, segment_offers
 from storepulse.operators.promotions import promotion_candidates, promotion_report
+from storepulse.operators.recommend import PICK, as_decisions
 from storepulse.operators.search import similar_products
 from storepulse.plans.profiles import current_products, current_users, live_product_profile, live_user_profile
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import EVENT_TABLES
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import input_version, read_table, read_tables
-from storepulse.workspace import concurrently, materialize, output_folder
-
-PICK = ("productid", "basis", "similarity_score", "eff_price", "demand_score")
+from storepulse.workspace import concurrently, materialize, materialize_all, output_folder
 
 _VECTORS = ("product_vectors", "query_vectors")
 _PROFILE_LOGS = ("user_profile_log", "product_profile_log")
@@ -49,7 +48,7 @@ def fallback_picks(spark: SparkSession, source: str) -> DataFrame:
 def recommendation_text(spark: SparkSession, source: str) -> DataFrame:
     """Every shopper's pick worded as the five lines that would be published."""
     lines = ("product_line", "price_line", "stock_line", "recommendation")
-    return advise(spark, source, *_stored_state(spark, source)).select("userid", "productid", *lines)
+    return _advise(spark, source, *_stored_state(spark, source)).select("userid", "productid", *lines)
 
 
 def personalized_recommendations(
@@ -59,7 +58,7 @@ def personalized_recommendations(
     run_key = run_key or input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)
 
     def decide() -> DataFrame:
-        return as_decisions(advise(spark, source, *_stored_state(spark, source)))
+        return as_decisions(_advise(spark, source, *_stored_state(spark, source)))
 
     return _log(spark, output).publish(events.PERSONALIZATION, run_key, decide).select("userid", *PICK)
 
@@ -69,7 +68,7 @@ def merchandising_report(
 ) -> DataFrame:
     """Publish the report on the three products that most need promotion as one 'merchandising' event."""
     run_key = run_key or input_version(spark, source, "product_profile_log")
-    published = publish_promotions(_log(spark, output), run_key, current_products(spark, source))
+    published = _publish_promotions(_log(spark, output), run_key, current_products(spark, source))
     return published.select("userid", "agent_type", "productids", "recommendation", "run_id", "published_at")
 
 
@@ -80,7 +79,7 @@ def full_campaign(spark: SparkSession, source: str, output: str | None = None, r
     def decide() -> DataFrame:
         shoppers, products = _stored_state(spark, source)
         report = promotion_report(promotion_candidates(products))
-        return recommend.with_promotion(advise(spark, source, shoppers, products), report)
+        return recommend.with_promotion(_advise(spark, source, shoppers, products), report)
 
     return _log(spark, output).publish(events.FULL_CAMPAIGN, run_key, decide).select(
         "userid", "agent_type", "productid", "pick_promoted", "promotion", "recommendation", "run_id", "published_at"
@@ -99,12 +98,12 @@ def events_to_recommendations(
     )
 
     def decide() -> DataFrame:
-        return as_decisions(advise(spark, source, recommend.as_shoppers(users), products))
+        return as_decisions(_advise(spark, source, recommend.as_shoppers(users), products))
 
     picks, _ = concurrently(
         spark,
         partial(log.publish, events.PERSONALIZATION, run_key, decide),
-        partial(publish_promotions, log, run_key, products),
+        partial(_publish_promotions, log, run_key, products),
     )
     return picks.select("userid", *SEGMENT, *PICK, "avg_rating")
 
@@ -133,18 +132,11 @@ def recommendation_conversion(spark: SparkSession, source: str) -> DataFrame:
     return audits.conversion(*read_tables(spark, source, "recommendations", "clickstream", "cart_updates"))
 
 
-def advise(spark: SparkSession, source: str, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """The worded picks for ``shoppers`` among ``products``, searched with the stored vectors."""
+def _advise(spark: SparkSession, source: str, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     return recommend.with_advice(recommend.recommend(shoppers, products, *read_tables(spark, source, *_VECTORS)))
 
 
-def as_decisions(advice: DataFrame) -> DataFrame:
-    """The columns of worded picks that are kept on record beside the published events."""
-    return advice.select("userid", *SEGMENT, *PICK, "avg_rating", "recommendation")
-
-
-def publish_promotions(log: RecommendationLog, run_key: str, products: DataFrame) -> DataFrame:
-    """Publish the promotion report on ``products``, once for ``run_key``."""
+def _publish_promotions(log: RecommendationLog, run_key: str, products: DataFrame) -> DataFrame:
     report = events.to_store(promotion_report(promotion_candidates(products)))
     return log.publish(events.MERCHANDISING, run_key, lambda: report)
 
@@ -159,5 +151,4 @@ def _offers(spark: SparkSession, source: str) -> DataFrame:
 
 def _stored_state(spark: SparkSession, source: str) -> list[DataFrame]:
     """The current shoppers and products, each reduced from its changelog once."""
-    states = (recommend.as_shoppers(current_users(spark, source)), current_products(spark, source))
-    return concurrently(spark, *[partial(materialize, state) for state in states])
+    return materialize_all(recommend.as_shoppers(current_users(spark, source)), current_products(spark, source))

@@ -12,16 +12,15 @@ from storepulse.functions.nulls import filled
 from storepulse.operators import events, recommend
 from storepulse.operators.snapshots import current_profiles, live_versions
 from storepulse.plans.profiles import current_products
-from storepulse.plans.recommendations import advise, as_decisions
 from storepulse.settings import CART_ADD, INTENT_WINDOW_MINUTES, PURCHASE
 from storepulse.sources import schemas
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import LONG, TEXT
 from storepulse.sources.sinks import AppendTable
-from storepulse.sources.tables import read_table
+from storepulse.sources.tables import read_table, read_tables
 from storepulse.streaming.firsts import keep_firsts, mark_firsts
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
-from storepulse.workspace import concurrently, materialize
+from storepulse.workspace import materialize_all
 
 _TRIGGER = schemas.struct(userid=LONG, trigger_offset=LONG, trigger_sensitivity=TEXT)
 _OUTCOME = schemas.struct(userid=LONG, productid=TEXT, basis=TEXT)
@@ -41,9 +40,10 @@ def stream_recommendation_trigger(
 
         def decide(triggered: DataFrame) -> DataFrame:
             their_updates = read_table(spark, source, "user_profile_log").join(triggered, "userid", "left_semi")
-            states = recommend.as_shoppers(current_profiles(their_updates, "userid")), current_products(spark, source)
-            stored = concurrently(spark, *[partial(materialize, state) for state in states])
-            return as_decisions(advise(spark, source, *stored))
+            shoppers = recommend.as_shoppers(current_profiles(their_updates, "userid"))
+            state = materialize_all(shoppers, current_products(spark, source))
+            picks = recommend.recommend(*state, *read_tables(spark, source, "product_vectors", "query_vectors"))
+            return recommend.as_decisions(recommend.with_advice(picks))
 
         def write(batch: DataFrame, number: int) -> bool:
             part = batch_part(number)
