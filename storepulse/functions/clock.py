@@ -12,6 +12,8 @@ DAY_MS = 24 * HOUR_MS
 
 # The first and last epoch millisecond of the years 1 to 9999.
 EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
+# Five 400-year cycles of the calendar.
+_STREAM_LEAD_MS = 5 * 146_097 * DAY_MS
 
 
 def floor_div(number: Column, width: int) -> Column:
@@ -30,8 +32,17 @@ def event_time(millis: Column) -> Column:
 
 
 def stream_time(millis: Column) -> Column:
-    """Non-null epoch milliseconds as a timestamp for a watermark, held within the years 1 to 9999."""
-    return F.timestamp_millis(F.least(F.greatest(millis, F.lit(EARLIEST_MS)), F.lit(LATEST_MS)))
+    """Non-null epoch milliseconds, held within the years 1 to 9999, on the clock that watermarks follow.
+
+    Spark's watermark starts in 1970 and would drop anything older as late, even in the first batch. So this clock
+    runs exactly 2,000 years ahead, and progress reports show a watermark in 2025 as the same date in 4025.
+    """
+    return F.timestamp_millis(F.least(F.greatest(millis, F.lit(EARLIEST_MS)), F.lit(LATEST_MS)) + _STREAM_LEAD_MS)
+
+
+def real_time(stream_instant: Column) -> Column:
+    """The instant that a time on the clock of ``stream_time`` stands for."""
+    return F.timestamp_millis(F.unix_millis(stream_instant) - _STREAM_LEAD_MS)
 
 
 def minute_start(minute: Column) -> Column:

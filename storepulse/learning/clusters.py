@@ -19,7 +19,9 @@ def style_clusters(product_vectors: DataFrame, clusters: int = STYLE_CLUSTERS) -
     """Group products by k-means on their unit vectors; give each its distance to its cluster's mean, and its size."""
     vectors = product_vectors.where(has_direction()).select("productid", array_to_vector(F.col("embedding")).alias("raw"))
     scaled = materialize(Normalizer(inputCol="raw", outputCol="features").transform(vectors).drop("raw"))
-    if scaled.isEmpty():
+    fingerprint = F.xxhash64("features")
+    if not scaled.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        # K-means needs two different vectors.
         assigned = scaled.withColumn("cluster_id", F.lit(0))
     else:
         trainer = KMeans(k=clusters, maxIter=30, tol=2e-3, seed=1, predictionCol="cluster_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import Similarity, best_matches
 from storepulse.operators.ordered import top_per_group
 from storepulse.sources import schemas
-from storepulse.workspace import materialize
+from storepulse.workspace import materialize, materialize_all
 
 # Probes are broadcast only if there are at most this many and none is larger than this.
 BROADCAST_PROBES = 8192
@@ -44,14 +45,16 @@ def top_matches(
     Otherwise both sides are cut into tiles.
     """
     probes, items = probes.select("probe", "category", "features"), items.select("productid", "category", "features")
-    row = F.struct(*probes.columns)
-    small_rows = probes.select(F.when(F.octet_length(F.to_json(row)) <= BROADCAST_PROBE_BYTES, row).alias("row"))
-    head = small_rows.limit(broadcast_probes + 1).toArrow()["row"]
-    if len(head) > broadcast_probes or head.null_count:
-        probes, items = (materialize(side).withColumn("cell", F.lit(0)) for side in (probes, items))
+    is_small = F.octet_length(F.to_json(F.struct(*probes.columns))) <= BROADCAST_PROBE_BYTES
+    # An oversized probe is fetched as an empty list, so this sample is bounded in bytes as well as in rows.
+    boxed = probes.select(F.slice(F.array(F.struct(*probes.columns)), 1, is_small.cast("int")).alias("box"))
+    head = boxed.limit(broadcast_probes + 1).toArrow()["box"]
+    fetched = pc.list_flatten(head)
+    if len(head) > broadcast_probes or len(fetched) < len(head):
+        probes, items = (side.withColumn("cell", F.lit(0)) for side in materialize_all(probes, items))
         return top_matches_by_cell(probes, items, similarity, k, tile_rows)
 
-    shared = items.sparkSession.sparkContext.broadcast(pa.table(head.flatten(), names=probes.columns))
+    shared = items.sparkSession.sparkContext.broadcast(pa.table(fetched.flatten(), names=probes.columns))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return best_matches(shared.value, batches, similarity, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import stream_time
+from storepulse.functions.clock import real_time, stream_time
 from storepulse.functions.nulls import filled
 from storepulse.operators import intent, orders, profiles
 from storepulse.operators.frames import stack
@@ -91,7 +91,7 @@ def closed_window_activity(clicks: DataFrame) -> DataFrame:
         .withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
         .groupBy(window, "userid", "category")
         .agg(*intent.activity_counts())
-        .withColumn("window_end", F.col("window.end"))
+        .withColumn("window_end", real_time(F.col("window.end")))
         .drop("window")
     )
 

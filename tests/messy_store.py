@@ -17,7 +17,7 @@ PRODUCTS = ["P-1"] * 20 + [f"P-{n}" for n in range(2, 38)] + ["", "p-1", "007",
 CATEGORIES = ["running"] * 5 + ["hiking"] * 3 + ["Running", "running ", "", "écru"]
 PRICES = [0.0, -5.0, 2.675, 60.0, 79.99, 79.995, 80.0, 80.01, 84.995, 90.0, 90.004, 100.0, 110.0, 120.0, 130.0, 9999.5]
 STOCKS = [-2, 0, 0, 0, 1, 2, 19, 20, 21, 49, 50, 120]
-WORDS = ["light", "Trail", "ROAD", "grip", "soft", "café", "KK", "2x", "wide-fit", '"quoted"', "back\\slash"]
+WORDS = ["light", "Trail", "ROAD", "grip", "soft", "café", "K\u212a", "2x", "wide-fit", '"quoted"', "back\\slash"]
 SENSITIVITIES = ["high", "medium", "low", "high", "medium", "low", "unknown", "HIGH", "Unknown", " low"]
 QUERIES = [
     f"{tier} {habit} {category} shoe"
