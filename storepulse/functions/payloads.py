@@ -27,25 +27,23 @@ class Checked(NamedTuple):
     fits: Column
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """The top-level fields of ``text``, still loosely typed; null unless it is exactly one JSON object.
+def parse_framed(text: Column, schema: T.StructType) -> Column:
+    """Parse ``text``, loosely typed, as the first element of a list whose second element holds the text's hash.
 
-    The text is parsed as the first element of a list whose second element holds the text's hash. That element
-    arrives intact only if the text is one complete value with nothing after it.
+    That second element arrives intact only if the text is one complete object with nothing after it.
     """
     loose = T.StructType([T.StructField(field.name, _loose_type(field.dataType)) for field in schema])
-    mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(framed, T.ArrayType(loose.add(_END_MARK, T.StringType())), _STRICT_JSON)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(framed, T.ArrayType(loose.add(_END_MARK, T.LongType())), _STRICT_JSON)
 
-    def payload(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == mark), F.get(items, 0))
 
-    return F.transform(F.array(parsed), payload)[0]
+def sole_object(text: Column, framed: Column) -> Column:
+    """The top-level fields from ``parse_framed(text, ...)``; null unless the text is exactly one JSON object."""
+    return F.when((F.size(framed) == 2) & (F.get(framed, 1)[_END_MARK] == F.xxhash64(text)), F.get(framed, 0))
 
 
 def check_field(text: Column, parsed: Column, field: T.StructField) -> Checked:
-    """Convert one field of ``parsed``, the result of ``parse_object(text, ...)``.
+    """Convert one field of ``parsed``, the result of ``sole_object(text, ...)``.
 
     A number in quotes fits a number and a bare number fits text; missing and null fields fit everything.
     """

@@ -55,19 +55,23 @@ def fold_categories(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def closed_until(clicks: DataFrame) -> DataFrame:
+    """One row: the minute number at which the newest closed window ends, or null without clicks."""
+    return attributable(clicks).agg(_last_closed_end(F.max("ts")).alias("end_minute"))
+
+
 def user_intent(clicks: DataFrame) -> DataFrame:
     """The intent of every user in every window that holds a click of theirs, open windows included."""
     intent = fold_categories(_window_activity(clicks), ["userid", "stretch", "end_minute"])
     return intent.select("userid", _window_end(), *INTENT.names)
 
 
-def latest_intent(clicks: DataFrame) -> DataFrame:
-    """Each user's intent in their newest closed window.
+def latest_intent(clicks: DataFrame, until_minute: int | None = None) -> DataFrame:
+    """Each user's intent in their newest window that is closed, or that ends by ``until_minute``.
 
     That window follows from the user's last active minute, so the clicks are never fanned out to all their windows.
     """
-    newest = attributable(clicks).agg(F.max("ts").alias("ts"))
-    last_closed_end = newest.select(_last_closed_end(F.col("ts"))).scalar()
+    last_closed_end = closed_until(clicks).scalar() if until_minute is None else F.lit(until_minute)
     newest_first = Window.partitionBy("userid").orderBy(F.desc("minute"))
     in_last_window = (
         minute_activity(clicks)
@@ -184,7 +188,9 @@ def _window_activity(clicks: DataFrame) -> DataFrame:
         F.greatest(minute + 1, first_end), F.least(minute + INTENT_WINDOW_MINUTES, first_end + _STRETCH_MINUTES - 1)
     )
     minutes = minute_activity(clicks).withColumn("stretch", _stretches_fed(minute, _STRETCH_MINUTES))
-    windows = spread(minutes, "userid", "stretch").withColumn("end_minute", F.explode(ends))
+    # Sorting the few minutes first keeps the many windows close together in memory for the aggregates that follow.
+    in_order = spread(minutes, "userid", "stretch").sortWithinPartitions("userid", "stretch", "minute")
+    windows = in_order.withColumn("end_minute", F.explode(ends))
     return _add_up(windows, "userid", "stretch", "end_minute")
 
 

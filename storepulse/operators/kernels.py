@@ -13,11 +13,12 @@ from pyspark import cloudpickle
 # Send these functions along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
+# Given the items' features, a function from some probes' features to their similarities, one row per probe.
+Scorer = Callable[[pa.Array], np.ndarray]
+Similarity = Callable[[pa.Array], Scorer]
 
-# The most similarities that a task holds at once, and the most words in one dense block of counts.
-_MATRIX_CELLS = 1 << 22
-_WORDS_PER_BLOCK = 512
+# Matrices are worked on in pieces of about this many cells, which stay in the processor's cache.
+_MATRIX_CELLS = 1 << 18
 
 
 def as_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
@@ -37,32 +38,28 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def vector_cosines(probes: pa.Array, items: pa.Array) -> np.ndarray:
-    """The cosine between every probe vector and every item vector, in double precision."""
-    return unit_rows(as_matrix(probes)) @ unit_rows(as_matrix(items)).T
+def vector_cosines(items: pa.Array) -> Scorer:
+    """Scores probes by the cosine between their vector and each item's, in double precision."""
+    directions = np.ascontiguousarray(unit_rows(as_matrix(items)).T)
+    return lambda probes: unit_rows(as_matrix(probes)) @ directions
 
 
-def word_cosines(probes: pa.Array, items: pa.Array) -> np.ndarray:
-    """The cosine between the word counts of every probe and item; minus infinity where they share no word."""
-    probe_words, probe_row, probe_word, probe_count = _count_words(probes)
-    item_words, item_row, item_word, item_count = _count_words(items)
-    lengths = np.outer(
-        np.sqrt(np.bincount(probe_row, probe_count**2, len(probes))),
-        np.sqrt(np.bincount(item_row, item_count**2, len(items))),
-    )
-    item_word = pc.index_in(item_words, probe_words).fill_null(-1).to_numpy()[item_word]
+def word_cosines(items: pa.Array) -> Scorer:
+    """Scores probes by the cosine between their word counts and each item's; minus infinity without a shared word."""
+    vocabulary, item, word, count, item_lengths = _count_words(items)
+    starts = np.searchsorted(word, np.arange(len(vocabulary) + 1))
 
-    def block(size: int, row: np.ndarray, word: np.ndarray, count: np.ndarray, start: int) -> np.ndarray:
-        counts = np.zeros((size, min(_WORDS_PER_BLOCK, len(probe_words) - start)))
-        inside = (word >= start) & (word < start + _WORDS_PER_BLOCK)
-        counts[row[inside], word[inside] - start] = count[inside]
-        return counts
+    def score(probes: pa.Array) -> np.ndarray:
+        asked, probe, asked_word, uses, probe_lengths = _count_words(probes)
+        known = pc.index_in(vocabulary, asked).fill_null(-1).to_numpy()
+        postings = {known[number]: slice(*starts[number : number + 2]) for number in np.flatnonzero(known >= 0)}
+        dots = np.zeros((len(probes), len(items)))
+        for row, number, times in zip(probe, asked_word, uses):
+            if number in postings:
+                dots[row, item[postings[number]]] += times * count[postings[number]]
+        return np.divide(dots, np.outer(probe_lengths, item_lengths), out=np.full_like(dots, -np.inf), where=dots > 0)
 
-    dots = np.zeros_like(lengths)
-    for start in range(0, len(probe_words), _WORDS_PER_BLOCK):
-        left = block(len(probes), probe_row, probe_word, probe_count, start)
-        dots += left @ block(len(items), item_row, item_word, item_count, start).T
-    return np.divide(dots, lengths, out=np.full_like(dots, -np.inf), where=dots > 0)
+    return score
 
 
 def best_matches(
@@ -84,22 +81,20 @@ def best_matches(
         stocked[-1] = np.arange(len(items))
         for code in filters.keys() & stocked.keys() if len(items) else ():
             ids, candidates = (items[name].take(stocked[code]).combine_chunks() for name in ("productid", "features"))
-            step = max(1, _MATRIX_CELLS // len(ids))
-            for start in range(0, len(filters[code]), step):
-                rows = filters[code][start : start + step]
-                scores = similarity(features.take(rows), candidates)
-                top, grades = _top_columns(scores, k)
-                if len(ids) >= k:
-                    to_beat[rows] = np.maximum(to_beat[rows], grades.min(axis=1))
-                row, place = np.nonzero(np.isfinite(grades) & (grades >= to_beat[rows, None]))
-                yield pa.record_batch(
-                    {
-                        "probe": names.take(rows[row]),
-                        "productid": ids.take(top[row, place]),
-                        "similarity": scores[row, top[row, place]],
-                        "grade": grades[row, place].astype(np.int64),
-                    }
-                )
+            rows, score, step = filters[code], similarity(candidates), max(1, _MATRIX_CELLS // len(ids))
+            pieces = [_top_columns(score(features.take(rows[at : at + step])), k) for at in range(0, len(rows), step)]
+            top, scores = (np.concatenate(parts) for parts in zip(*pieces))
+            grades = _grades(scores)
+            to_beat[rows] = np.maximum(to_beat[rows], grades[:, -1])
+            kept = np.isfinite(grades) & (grades >= to_beat[rows, None])
+            yield pa.record_batch(
+                {
+                    "probe": names.take(rows[np.nonzero(kept)[0]]),
+                    "productid": ids.take(top[kept]),
+                    "similarity": scores[kept],
+                    "grade": grades[kept].astype(np.int64),
+                }
+            )
 
 
 def nearest_cells(
@@ -182,16 +177,21 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pending
 
 
+def _grades(scores: np.ndarray) -> np.ndarray:
+    grades = scores * 1e9
+    grades += 0.5
+    return np.floor(grades, out=grades)
+
+
 def _top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of each row's ``k`` highest grades, lower columns first among equals, and those grades."""
-    width = scores.shape[1]
-    standing = scores * 1e9
-    standing += 0.5
-    np.floor(standing, out=standing)
-    standing *= -width
-    standing += np.arange(width)
-    top = np.argpartition(standing, min(k, width) - 1, axis=1)[:, :k]
-    return top, np.floor(np.take_along_axis(scores, top, 1) * 1e9 + 0.5)
+    """The columns of each row's ``k`` highest grades, lower columns first among equals, and their scores."""
+    grades, rows, columns, found = _grades(scores), np.arange(len(scores)), [], []
+    for _ in range(k):
+        best = grades.argmax(axis=1)
+        columns.append(best)
+        found.append(scores[rows, best])
+        grades[rows, best] = scores[rows, best] = -np.inf
+    return np.stack(columns, axis=1), np.stack(found, axis=1)
 
 
 def _rows_by_code(codes: np.ndarray) -> dict[int, np.ndarray]:
@@ -204,12 +204,13 @@ def _parent_rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary of a column of word lists, and the row, word number and count of each distinct use."""
+def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary of some word lists; the row, word and count of each use, by word; and each row's length."""
     encoded = pc.dictionary_encode(pc.list_flatten(texts))
-    size = max(1, len(encoded.dictionary))
-    uses, counts = np.unique(_parent_rows(texts) * size + encoded.indices.to_numpy(), return_counts=True)
-    return encoded.dictionary, uses // size, uses % size, counts.astype(np.float64)
+    uses = encoded.indices.to_numpy().astype(np.int64) * len(texts) + _parent_rows(texts)
+    distinct, counts = np.unique(uses, return_counts=True)
+    word, row = np.divmod(distinct, len(texts))
+    return encoded.dictionary, row, word, counts, np.sqrt(np.bincount(row, counts**2, len(texts)))
 
 
 def _weigh_words(texts: pa.Array, known: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,10 +10,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.functions import payloads
 from storepulse.functions.clock import event_time
-from storepulse.functions.nulls import blank_as_null, or_blank
+from storepulse.functions.nulls import or_blank
+from storepulse.functions.text import fill
 from storepulse.operators.frames import literal_rows, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.snapshots import latest_per_key
@@ -56,28 +58,27 @@ def check_messages(log: DataFrame, topic: str) -> DataFrame:
     their raw text and a ``reason``; empty ones, which are tombstones, are skipped.
     """
     schema, text = schemas.TOPICS[topic], F.col("msg_value")
-    parsed = _with_value(log.where(F.col("topic") == topic), "fields", payloads.parse_object(text, schema))
     fields = {field.name: payloads.check_field(text, F.col("fields"), field) for field in schema}
     misfits = F.concat_ws(", ", *[F.when(~field.fits, name) for name, field in fields.items()])
     typed = F.struct(*[field.value.alias(name) for name, field in fields.items()])
-    converted = _with_value(parsed, "result", F.struct(misfits.alias("misfits"), typed.alias("payload")))
-
-    is_empty = or_blank(text) == ""
-    reason = (
-        F.when(is_empty, None)
-        .when(F.col("fields").isNull(), "not one complete JSON object")
-        .otherwise(F.concat(F.lit("wrong type in "), blank_as_null("result.misfits")))
+    status = (
+        F.when(or_blank(text) == "", SKIPPED)
+        .when(F.col("fields").isNotNull() & (F.col("misfits") == ""), ACCEPTED)
+        .otherwise(QUARANTINED)
     )
-    status = F.when(is_empty, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(QUARANTINED)
-    return converted.select(
+    converted = _with_fields(log.where(F.col("topic") == topic), schema).withColumn("misfits", misfits)
+
+    is_bad = F.col("status") == QUARANTINED
+    reason = F.when(F.col("misfits") == "", "not one complete JSON object").otherwise(fill("wrong type in {misfits}"))
+    return _with_fenced(converted, "status", status).select(
         "topic",
         *POSITION,
         "logged_at",
         "msg_key",
-        F.when(status == QUARANTINED, text).alias("msg_value"),
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(status == ACCEPTED, F.col("result.payload")).alias("payload"),
+        F.when(is_bad, text).alias("msg_value"),
+        "status",
+        F.when(is_bad, reason).alias("reason"),
+        F.when(F.col("status") == ACCEPTED, typed).alias("payload"),
     )
 
 
@@ -101,11 +102,11 @@ def valid_records(log: DataFrame, key_fields: Mapping[str, str] = KEY_FIELDS) ->
     """The messages of keyed topics that are one JSON object with a usable id, which is added as ``record_key``."""
     text, topic = F.col("msg_value"), F.col("topic")
     ids = schemas.struct(**dict.fromkeys(key_fields.values(), schemas.TEXT))
-    parsed = _with_value(log.where(topic.isin(*key_fields)), "fields", payloads.parse_object(text, ids))
+    parsed = _with_fields(log.where(topic.isin(*key_fields)), ids)
     record_id = F.coalesce(
         *[F.when(topic == name, payloads.record_id(text, F.col("fields"), field)) for name, field in key_fields.items()]
     )
-    keyed = _with_value(parsed, "record_key", payloads.normalize_key(record_id)).drop("fields")
+    keyed = _with_fenced(parsed, "record_key", payloads.normalize_key(record_id)).drop("fields")
     needs_name = topic.isin(schemas.INVENTORY_TOPIC, schemas.METADATA_TOPIC)
     return keyed.where(F.col("record_key").isNotNull() & ~(needs_name & (F.col("record_key") == "")))
 
@@ -176,8 +177,15 @@ def decode_profiles(messages: DataFrame, topic: str) -> DataFrame:
     return messages.withColumn("profile", profile).select(*messages.columns, "profile.*")
 
 
-def _with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that the optimizer cannot copy it into every use."""
+def _with_fields(log: DataFrame, schema: StructType) -> DataFrame:
+    """Add each message's loosely typed ``fields``, which are null unless it is one JSON object."""
+    text = F.col("msg_value")
+    framed = log.withColumn("fields", payloads.parse_framed(text, schema))
+    return framed.withColumn("fields", payloads.sole_object(text, F.col("fields")))
+
+
+def _with_fenced(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator. A filter on it is then not pushed down, where it would parse the JSON again."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 

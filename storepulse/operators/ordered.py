@@ -9,12 +9,12 @@ in the next one, so the summary never has more rows than there are shuffle parti
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storepulse.functions.nulls import or_zero
 from storepulse.workspace import materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
@@ -46,35 +46,32 @@ def running_min(value: Column) -> Running:
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in ``order``; without keys, number the whole table."""
-    sliced = _slice(df, keys, order)
-    sizes = _last_groups(sliced, keys, {"_before": F.count("*")})
-    carried = _carry(sliced, sizes, keys, {"_before": F.sum})
+    carried = _sliced_with_carry(df, keys, order, {name: running_sum(F.lit(1))}, for_window=bool(keys))
     within = F.row_number().over(_within_slice(keys)) if keys else F.col("_row") + 1
-    return carried.select(*df.columns, (F.coalesce("_before", F.lit(0)) + within).alias(name))
+    return carried.select(*df.columns, (or_zero(f"_before_{name}") + within).cast("long").alias(name))
 
 
 def with_running(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], inclusive: bool, **aggregates: Running
 ) -> DataFrame:
     """Add running aggregates over each group in ``order``, with or without the row itself."""
-    sliced = _slice(df, keys, order)
-    totals = _last_groups(sliced, keys, {f"_before_{name}": r.aggregate(r.value) for name, r in aggregates.items()})
-    carried = _carry(sliced, totals, keys, {f"_before_{name}": r.aggregate for name, r in aggregates.items()})
     so_far = _within_slice(keys).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     results = [
-        r.combine(F.col(f"_before_{name}"), r.aggregate(r.value).over(so_far)).alias(name)
-        for name, r in aggregates.items()
+        running.combine(F.col(f"_before_{name}"), running.aggregate(running.value).over(so_far)).alias(name)
+        for name, running in aggregates.items()
     ]
-    return carried.select(*df.columns, *results)
+    return _sliced_with_carry(df, keys, order, aggregates, for_window=True).select(*df.columns, *results)
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, numbered in ``rank``.
+def top_per_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies the limit inside every task before the shuffle, so a hot group sends only ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+    return df.withColumn(name, rank).where(F.col(name) <= k)
 
 
 def top_overall(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -82,44 +79,47 @@ def top_overall(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFra
     return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def _slice(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort into slices. The cuts come from a sample, so the result is stored before anything relies on them."""
-    placed = df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
-    place = F.col("_place")
-    return materialize(placed).withColumns(
-        {"_slice": F.shiftright(place, _ROW_BITS), "_row": place.bitwiseAND((1 << _ROW_BITS) - 1)}
-    )
+def _within_slice(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_slice", *keys).orderBy("_row")
 
 
-def _within_slice(keys: Sequence[str]):
-    return Window.partitionBy("_slice", *keys).orderBy("_row")
+def _sliced_with_carry(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: dict[str, Running], for_window: bool
+) -> DataFrame:
+    """Add ``_slice``, ``_row`` and, as ``_before_<name>``, each aggregate over the group's rows in earlier slices."""
+    # The cuts come from a sample, so the sorted rows are stored before anything relies on where they fell.
+    stored = materialize(df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()))
+    slices, place = stored.rdd.getNumPartitions(), F.col("_place")
+    sliced = stored.withColumns(
+        {"_slice": F.shiftright(place, _ROW_BITS).cast("int"), "_row": place.bitwiseAND((1 << _ROW_BITS) - 1)}
+    )
+    if slices <= 1:
+        # Adaptive execution has measured that the rows fit one task, so there is nothing to carry.
+        return sliced.coalesce(1).withColumns({f"_before_{name}": F.lit(None) for name in aggregates})
 
+    continues = [F.col("_slice") == F.col("_into"), *[F.col(key).eqNullSafe(F.col("_first")[key]) for key in keys]]
+    one_per_task = sliced.repartitionById(slices, "_slice") if for_window else sliced
+    return one_per_task.join(F.broadcast(_carry(sliced, keys, aggregates)), continues, "left")
 
-def _last_groups(sliced: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
-    """One row per slice: the keys of its first and last group, and ``totals`` over the last."""
-    groups = sliced.groupBy("_slice", *keys).agg(F.min("_row").alias("_row"), *[c.alias(n) for n, c in totals.items()])
-    group = F.struct(F.lit(0).alias("_any"), *keys)
-    return groups.groupBy("_slice").agg(
+
+def _carry(sliced: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+    """At most one row per slice: the totals that its ``_first`` group has reached in the slices before it."""
+    totals = {f"_before_{name}": running for name, running in aggregates.items()}
+    groups = sliced.groupBy("_slice", *keys).agg(
+        F.min("_row").alias("_row"), *[running.aggregate(running.value).alias(name) for name, running in totals.items()]
+    )
+    # The constant keeps the struct from being empty when there are no keys.
+    group = F.struct(F.lit(0).alias("_constant"), *keys)
+    summary = groups.groupBy("_slice").agg(
         F.min_by(group, "_row").alias("_first"),
         F.max_by(group, "_row").alias("_last"),
         *[F.max_by(name, "_row").alias(name) for name in totals],
     )
-
-
-def _carry(
-    sliced: DataFrame, summary: DataFrame, keys: Sequence[str], totals: dict[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Give the first group of each slice its totals over all earlier slices."""
-    in_order = Window.orderBy("_slice")
-    through = Window.partitionBy("_last").orderBy("_slice")
-    reached = summary.withColumns({name: aggregate(F.col(name)).over(through) for name, aggregate in totals.items()})
+    in_order, in_group = Window.orderBy("_slice"), Window.partitionBy("_last").orderBy("_slice")
+    reached = summary.repartition(1).withColumns(
+        {name: running.aggregate(F.col(name)).over(in_group) for name, running in totals.items()}
+    )
     handed_on = reached.select(
-        F.col("_slice").alias("_into"),
-        "_first",
-        F.lag("_last").over(in_order).alias("_continues"),
-        *[F.lag(name).over(in_order).alias(name) for name in totals],
-    ).where(F.col("_continues") == F.col("_first"))
-    same_group = [F.col(key).eqNullSafe(F.col("_first")[key]) for key in keys]
-    return sliced.join(
-        F.broadcast(handed_on), reduce(lambda a, b: a & b, same_group, F.col("_slice") == F.col("_into")), "left"
+        F.col("_slice").alias("_into"), "_first", *[F.lag(name).over(in_order).alias(name) for name in ("_last", *totals)]
     )
+    return handed_on.where(F.col("_last") == F.col("_first"))

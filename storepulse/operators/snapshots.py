@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.ordered import top_per_group
+
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Column | str = "log_offset") -> DataFrame:
     """The row with the greatest ``order`` for each key; rows that tie must be copies of each other.
 
-    This is an aggregate, so every task reduces its own rows before the shuffle, a hot key costs one row per task,
-    columns that nobody reads are never scanned, and the same code runs on a stream.
+    Every task keeps only its own last row of a key before the shuffle, so a hot key costs one row per task.
     """
-    values = [name for name in log.columns if name not in keys]
-    return log.groupBy(*keys).agg(*[F.max_by(name, order).alias(name) for name in values])
+    if log.isStreaming:
+        row = F.struct(*log.drop(*keys).columns)
+        return log.groupBy(*keys).agg(F.max_by(row, order).alias("_last")).select(*keys, "_last.*")
+    return top_per_group(log, keys, [F.desc(order)], 1, name="_age").select(*keys, *log.drop(*keys).columns)
 
 
 def live_versions(profile_log: DataFrame) -> DataFrame:
@@ -47,5 +50,5 @@ def latest_version(name: str, order: str = "log_offset") -> Column:
 
 def compact_log(log: DataFrame, key: str) -> DataFrame:
     """Each key's last message, even a tombstone, with ``rows_removed`` counting its others."""
-    last = [F.max_by(name, "log_offset").alias(name) for name in log.columns if name != key]
-    return log.groupBy(key).agg(*last, (F.count("*") - 1).alias("rows_removed")).select(*log.columns, "rows_removed")
+    last = F.max_by(F.struct(*log.columns), "log_offset").alias("last")
+    return log.groupBy(key).agg(last, (F.count("*") - 1).alias("rows_removed")).select("last.*", "rows_removed")

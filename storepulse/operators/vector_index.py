@@ -31,6 +31,7 @@ from storepulse.workspace import materialize
 MAX_CELLS = 65_536
 _TRAINING_ROWS_PER_CELL = 64
 _TRAINING_ITERATIONS = 4
+_FEWEST_VISITS = 8
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class VectorIndex:
         always gets ``k`` products if its category has that many.
         """
         spark = probes.sparkSession
-        visits = max(k, visits or math.ceil(6 + math.sqrt(len(self.centroids))))
+        visits = max(k, visits or max(_FEWEST_VISITS, math.isqrt(len(self.centroids))))
         if by_category:
             listed_under = F.explode(F.array_distinct(F.array(F.lit(""), or_blank("category")))).alias("scope")
             # A list of cells is bounded by MAX_CELLS, however many products the category has.

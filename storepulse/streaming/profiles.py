@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import real_time, stream_time
+from storepulse.functions.clock import MINUTE_MS, minute_start, real_time, stream_time
 from storepulse.functions.nulls import filled
 from storepulse.operators import intent, orders, profiles
 from storepulse.operators.frames import stack
@@ -13,9 +13,9 @@ from storepulse.operators.snapshots import as_versions, latest_version
 from storepulse.settings import INTENT_WINDOW_MINUTES, LATENESS_SECONDS
 from storepulse.sources import schemas
 from storepulse.sources.sinks import AppendTable, KeyedTable
+from storepulse.sources.tables import read_table
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
 
-_WINDOW = ["userid", "window_end"]
 _INTENT_ROW = schemas.struct(schemas.struct(userid=schemas.LONG, window_end=schemas.INSTANT), schemas.INTENT)
 
 
@@ -25,11 +25,7 @@ def stream_user_intent(
     """Append to ``user_intent`` each shopper's activity counts and top category, once for every window that closes."""
     with StreamJob(spark, source, output, pace) as job:
         table = AppendTable(spark, job.path("user_intent"), _INTENT_ROW)
-
-        def write(closed: DataFrame, number: int) -> bool:
-            return table.append(intent.fold_categories(closed, _WINDOW), batch_part(number))
-
-        job.run("user_intent", closed_window_activity(job.read("clickstream")), "append", write)
+        _append_closed_windows(job, "user_intent", table, newest_only=False)
     return table.read()
 
 
@@ -43,13 +39,7 @@ def stream_user_profile(
     """
     with StreamJob(spark, source, output, pace) as job:
         newest_windows = AppendTable(spark, job.path("newest_user_intent"), _INTENT_ROW)
-
-        def log_newest(closed: DataFrame, number: int) -> bool:
-            recency = F.rank().over(Window.partitionBy("userid").orderBy(F.desc("window_end")))
-            newest = closed.withColumn("recency", recency).where(F.col("recency") == 1)
-            return newest_windows.append(intent.fold_categories(newest, _WINDOW), batch_part(number))
-
-        job.run("newest_user_intent", closed_window_activity(job.read("clickstream")), "append", log_newest)
+        _append_closed_windows(job, "newest_user_intent", newest_windows, newest_only=True)
         changes = user_profile_changes(newest_windows.stream(), job.read("cart_updates"))
         table = KeyedTable(spark, job.path("live_user_profiles"), ["userid"], changes.schema)
         job.run("live_user_profiles", changes, "update", table.upsert)
@@ -120,3 +110,30 @@ def product_profile_changes(inventory: DataFrame, carts: DataFrame, metadata: Da
     )
     stocked = state.where(filled("offer")).select("productid", "offer.*", "rating.avg_rating", "total_orders")
     return profiles.as_product_profiles(stocked)
+
+
+def _append_closed_windows(job: StreamJob, name: str, table: AppendTable, newest_only: bool) -> None:
+    """Append the intent of every window that closes; with ``newest_only``, just each user's newest of a batch.
+
+    Windows that are already closed when the job first starts are computed as one batch query. Streaming them would
+    put each into the state store only to take it out again. The stream takes over from the first open window.
+    """
+    clicks, stored = job.read("clickstream"), read_table(job.spark, job.source, "clickstream")
+    handover = AppendTable(job.spark, job.path("_checkpoints/handover"))
+    handover.append(intent.closed_until(stored), name)
+    until = handover.read([name]).first()["end_minute"]
+    is_backlog = F.lit(False)
+    if until is not None:
+        is_backlog = F.col("window_end") <= minute_start(F.lit(until).cast("long"))
+        backlog = intent.latest_intent(stored, until) if newest_only else intent.user_intent(stored).where(is_backlog)
+        table.append(backlog, "backlog")
+        clicks = clicks.where(F.col("ts") >= (until + 1 - INTENT_WINDOW_MINUTES) * MINUTE_MS)
+
+    def write(closed: DataFrame, number: int) -> bool:
+        closed = closed.where(~is_backlog)
+        if newest_only:
+            recency = F.rank().over(Window.partitionBy("userid").orderBy(F.desc("window_end")))
+            closed = closed.withColumn("recency", recency).where(F.col("recency") == 1)
+        return table.append(intent.fold_categories(closed, ["userid", "window_end"]), batch_part(number))
+
+    job.run(name, closed_window_activity(clicks), "append", write)

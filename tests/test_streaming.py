@@ -99,7 +99,8 @@ def test_a_late_click_misses_closed_windows_and_counts_in_open_ones(spark, tmp_p
 
 
 def test_a_late_click_never_reopens_a_window_when_batches_follow_each_other_directly(spark, tmp_path, output):
-    source = str(tmp_path)
+    source = write_store(tmp_path)
+    stream_user_intent(spark, source, output)
     for seconds in (10, 400, 401, 20, 402):
         add_file(source, "clickstream", [{"userid": 1, "ts": at(seconds)}])
         time.sleep(0.02)
