@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.clock import HOUR_MS, floor_div
 from storepulse.functions.nulls import filled, or_zero
-from storepulse.operators.frames import spread, stack
+from storepulse.operators.frames import explode_range, spread, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import top_per_group, with_rank
 from storepulse.workspace import materialize
@@ -76,8 +76,7 @@ def _popular_fill(history: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     chart = with_rank(history.groupBy("productid").count(), [], [F.desc("count"), "productid"], "place")
     used = stack(history.select("userid", "productid"), ranked.select("userid", "productid", "rank"))
     lists = used.groupBy("userid").agg(or_zero(F.max("rank")).alias("given"), F.count("*").alias("used"))
-    places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("used") + k - F.col("given")))
-    wanted = lists.where(F.col("given") < k).select("userid", "given", places.alias("place"))
+    wanted = explode_range(lists.where(F.col("given") < k), F.lit(1), F.col("used") + k - F.col("given"), "place")
     fresh = lookup(wanted, chart, ["place"], "inner").join(used, ["userid", "productid"], "left_anti")
     filled_up = top_per_group(fresh, ["userid"], ["place"], k).withColumn("rank", F.col("rank") + F.col("given"))
     return filled_up.where(F.col("rank") <= k).withColumn("score", F.lit(0.0))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.workspace import shuffle_partitions
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, by column name; a column that a frame lacks is null there."""
@@ -19,7 +21,15 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes partitions by what goes into that step and would merge them; a stated count stops it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def explode_range(df: DataFrame, first: Column, last: Column, name: str, run_length: int = 10_000) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``. A long range is dealt out to tasks in runs."""
+    run = F.col("_run")
+    runs = df.where(first <= last).withColumn("_run", F.explode(F.sequence(first, last, F.lit(run_length))))
+    numbers = F.sequence(run, F.least(run + run_length - 1, last))
+    return spread(runs, *runs.columns).select(*df.columns, F.explode(numbers).alias(name))
 
 
 def literal_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:

@@ -108,6 +108,12 @@ def user_intent_totals(clicks: DataFrame) -> DataFrame:
     return _window_totals(clicks, "recent_searches", "recent_cart_adds")
 
 
+def user_category_interest(clicks: DataFrame) -> DataFrame:
+    """Events of any type per user, window and category."""
+    events = F.col("events").alias("active_interest_events")
+    return _window_activity(clicks.where(filled("category"))).select("userid", _window_end(), "category", events)
+
+
 def ranked_category_interest(clicks: DataFrame) -> DataFrame:
     """Events per user, window and category, ranked within the window: most events first, then by name."""
     busiest_first = Window.partitionBy("userid", "stretch", "end_minute").orderBy(F.desc("events"), "category")

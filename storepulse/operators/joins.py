@@ -19,6 +19,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     keys. It can split only when both sides come straight from a shuffle, which a table that was just aggregated
     by the key does not. Joining on the keys' hash as well gives both sides a shuffle of their own.
     """
+    fact_types, table_types = dict(facts.dtypes), dict(table.dtypes)
+    if any(fact_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
     key_hash = F.hash(*keys)
     joined = facts.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -165,6 +167,23 @@ def link_to_lowest(links: pa.Table) -> pa.Table:
     return pa.table({"node": ids.take(children), "parent": ids.take(root[children])})
 
 
+def finish_routes(routes: pa.Table) -> pa.Table:
+    """Add to a block of routes each source's shortest way to a target with ``stock`` that the block itself holds."""
+    leading_to, queue, best = defaultdict(list), [], {}
+    for source, target, hops, stock in zip(*(routes[name].to_pylist() for name in ("source", "target", "hops", "stock"))):
+        if stock is None:
+            leading_to[target].append((source, hops))
+        else:
+            heapq.heappush(queue, (hops, target, stock, source))
+    while queue:
+        hops, target, stock, source = heapq.heappop(queue)
+        if source not in best:
+            best[source] = {"source": source, "target": target, "hops": hops, "stock": stock, "is_new": True}
+            for earlier, extra in leading_to[source]:
+                heapq.heappush(queue, (hops + extra, target, stock, earlier))
+    return pa.concat_tables([routes, pa.Table.from_pylist(list(best.values()), routes.schema)])
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup a task's batches into tables of ``rows`` rows; the last may be shorter."""
     pending = None

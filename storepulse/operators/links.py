@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_false, or_zero
 from storepulse.operators.frames import stack
 from storepulse.operators.joins import lookup
-from storepulse.operators.kernels import in_blocks, link_to_lowest
+from storepulse.operators.kernels import finish_routes, in_blocks, link_to_lowest
 from storepulse.operators.snapshots import latest_products
-from storepulse.workspace import materialize
+from storepulse.workspace import cached, checkpointed, materialize
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 
-# A task merges this many links at a time.
+# A task works on this many links at a time.
 _LINKS_PER_BLOCK = 1_000_000
 # No shortest route is this long; routes that circle grow past it and are dropped.
 _LONGEST_ROUTE = 2**31 - 1
@@ -40,14 +40,9 @@ def product_families(products: DataFrame, links: DataFrame, links_per_block: int
     Beyond" (2014), which need a number of iterations that is polylogarithmic in the family's size. Between them
     each task merges whatever its own links already connect, which saves most of those iterations.
     """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, links_per_block):
-            yield from link_to_lowest(block).to_batches()
-
     downward = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
     while True:
-        downward = materialize(downward.distinct().mapInArrow(merge, "node string, parent string"))
+        downward = _settle_locally(downward, link_to_lowest, links_per_block)
         if _is_flat(downward):
             break
         downward = _small_star(materialize(_large_star(downward)))
@@ -69,21 +64,25 @@ def link_rank(products: DataFrame, links: DataFrame, iterations: int = RANK_ITER
     nodes = materialize(
         ends.groupBy("productid").agg(F.count("target").alias("links_out"), F.count("source").alias("links_in"))
     )
-    size = max(nodes.count(), 1)
-    weighted = materialize(links.withColumnRenamed("source", "productid").join(nodes.drop("links_in"), "productid"))
+    size, link_count = nodes.agg(F.count("*"), F.sum("links_out")).first()
+    weighted = links.withColumnRenamed("source", "productid").join(nodes.drop("links_in"), "productid")
 
     # A score is a base that all products share plus what flows in over links. Scores sum to 1, which fixes the base.
-    base = F.lit(1 / size)
-    inflow = products.limit(0).withColumn("inflow", F.lit(0.0))
-    for _ in range(iterations):
-        passed_on = DAMPING * (base + or_zero("inflow")) / F.col("links_out")
-        flows = weighted.join(inflow, "productid", "left").select(F.col("target").alias("productid"), passed_on.alias("flow"))
-        inflow = materialize(flows.groupBy("productid").agg(F.sum("flow").alias("inflow")))
-        base = inflow.agg((1 - or_zero(F.sum("inflow"))) / size).scalar()
+    base, inflow = 1 / max(size, 1), products.limit(0).withColumn("inflow", F.lit(0.0))
+    # The links stay partitioned by source, so only the scores are shuffled in each iteration.
+    with cached(weighted.repartition("productid")) as outgoing:
+        for _ in range(iterations if link_count else 0):
+            flow = DAMPING * (base + or_zero("inflow")) / F.col("links_out")
+            by_target = outgoing.join(inflow, "productid", "left").groupBy(F.col("target").alias("productid"))
+            total = Observation()
+            inflow = checkpointed(by_target.agg(F.sum(flow).alias("inflow")).observe(total, F.sum("inflow").alias("sum")))
+            base = (1 - total.get["sum"]) / size
     return nodes.join(inflow, "productid", "left").select(*nodes.columns, (base + or_zero("inflow")).alias("score"))
 
 
-def in_stock_substitutes(products: DataFrame, links: DataFrame, inventory: DataFrame) -> DataFrame:
+def in_stock_substitutes(
+    products: DataFrame, links: DataFrame, inventory: DataFrame, links_per_block: int = _LINKS_PER_BLOCK
+) -> DataFrame:
     """For each sold-out product, the product in stock that the fewest links lead to; the lowest id among equals."""
     stocks = materialize(products.join(latest_products(inventory, "stock"), "productid"))
     stocked = stocks.where(F.col("stock") > 0)
@@ -94,7 +93,7 @@ def in_stock_substitutes(products: DataFrame, links: DataFrame, inventory: DataF
         ["target"],
     ).withColumn("hops", F.lit(1).cast("long"))
 
-    nearest = _nearest_stocked(routes).withColumnRenamed("source", "productid")
+    nearest = _nearest_stocked(routes, links_per_block).withColumnRenamed("source", "productid")
     return stocks.where(F.col("stock") == 0).join(nearest, "productid", "left").select(
         "productid",
         F.col("best.target").alias("substitute_id"),
@@ -103,15 +102,16 @@ def in_stock_substitutes(products: DataFrame, links: DataFrame, inventory: DataF
     )
 
 
-def _nearest_stocked(routes: DataFrame) -> DataFrame:
+def _nearest_stocked(routes: DataFrame, links_per_block: int) -> DataFrame:
     """The ``best`` finished route of each source. A route is finished if its target has ``stock``, else open.
 
     Every open route tries its target's best route, until no source improves. Where the target has only one way
     on, the route also skips ahead along it, so a chain of any length takes logarithmically many iterations.
     """
     finished, route = F.col("stock").isNotNull(), F.struct("hops", "target", "stock")
-    routes = materialize(routes.withColumn("is_new", F.lit(True)))
+    routes = routes.withColumn("is_new", F.lit(True))
     while True:
+        routes = _settle_locally(routes, finish_routes, links_per_block)
         standing = routes.groupBy("source").agg(
             F.min(F.when(finished, route)).alias("best"),
             F.min(F.when(finished & ~F.col("is_new"), route)).alias("earlier_best"),
@@ -126,14 +126,25 @@ def _nearest_stocked(routes: DataFrame) -> DataFrame:
         own_best = standing.select("source", F.col("best.hops").alias("to_beat"))
         promising = routes.where(~finished).join(own_best, "source").where(~or_false(F.col("hops") >= F.col("to_beat")))
         reached = lookup(promising, standing.withColumnRenamed("source", "target"), ["target"], "inner")
+        still_open = F.when(F.col("ways") > 1, route).otherwise(_continued("way"))
+        extended = reached.select("source", F.inline(F.array(_continued("best"), still_open)), F.lit(True).alias("is_new"))
+        kept = standing.select("source", "best.*", F.lit(False).alias("is_new"))
+        routes = stack(kept, extended).where(F.col("hops") <= _LONGEST_ROUTE)
 
-        def continued(leg: str):
-            return F.col(leg).withField("hops", F.col("hops") + F.col(f"{leg}.hops"))
 
-        still_open = F.when(F.col("ways") > 1, route).otherwise(continued("way"))
-        extended = reached.select("source", F.inline(F.array(continued("best"), still_open)), F.lit(True).alias("is_new"))
-        kept = standing.select("source", "best.*", F.lit(False).alias("is_new"))
-        routes = materialize(stack(kept, extended).where(F.col("hops") <= _LONGEST_ROUTE).distinct())
+def _continued(leg: str) -> Column:
+    """A route followed by its target's route ``leg``."""
+    return F.col(leg).withField("hops", F.col("hops") + F.col(f"{leg}.hops"))
+
+
+def _settle_locally(links: DataFrame, step: Callable[[pa.Table], pa.Table], links_per_block: int) -> DataFrame:
+    """Let each task work out what blocks of its own links already imply, and store the result."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, links_per_block):
+            yield from step(block).to_batches()
+
+    return materialize(links.distinct().mapInArrow(settle, links.schema.toNullable()))
 
 
 def _lowest_parents(downward: DataFrame) -> DataFrame:

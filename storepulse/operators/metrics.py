@@ -15,7 +15,7 @@ from storepulse.functions.nulls import or_blank, or_false, or_unknown, or_zero
 from storepulse.functions.payloads import to_payload
 from storepulse.operators.frames import stack
 from storepulse.operators.history import validity
-from storepulse.operators.ordered import running_sum, top_per_group, with_running
+from storepulse.operators.ordered import running_sum, top_overall, top_per_group, with_running
 from storepulse.operators.snapshots import live_versions
 from storepulse.settings import METRIC_INTERVAL_SECONDS
 
@@ -79,12 +79,22 @@ def count_by(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.groupBy(or_unknown(column).alias(column)).agg(F.count("*").alias(name))
 
 
+def total_events(events_by_agent: DataFrame) -> DataFrame:
+    """One row: the sum of ``events`` over all agent types."""
+    return events_by_agent.agg(or_zero(F.sum("events")).alias("events"))
+
+
 def product_gauges(products: DataFrame) -> DataFrame:
     """Stock and unrounded effective price of every product."""
     price = rules.effective_price().alias("effective_price")
     return products.select("productid", "name", "category", or_zero("stock").alias("stock"), price)
 
 
+def top_priced_products(products: DataFrame, limit: int = TOP_PRICES) -> DataFrame:
+    """The gauges of the products with the highest effective price, ranked."""
+    return top_overall(product_gauges(products), [F.desc("effective_price"), "productid"], limit)
+
+
 def user_context_table(users: DataFrame) -> DataFrame:
     """Every valid user's context as the text labels that the dashboard shows."""
     return users.where(rules.is_valid_user()).select(*_user_labels())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_zero
-from storepulse.workspace import materialize
+from storepulse.workspace import checkpointed
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -88,7 +88,7 @@ def _sliced_with_carry(
 ) -> DataFrame:
     """Add ``_slice``, ``_row`` and, as ``_before_<name>``, each aggregate over the group's rows in earlier slices."""
     # The cuts come from a sample, so the sorted rows are stored before anything relies on where they fell.
-    stored = materialize(df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()))
+    stored = checkpointed(df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()))
     slices, place = stored.rdd.getNumPartitions(), F.col("_place")
     sliced = stored.withColumns(
         {"_slice": F.shiftright(place, _ROW_BITS).cast("int"), "_row": place.bitwiseAND((1 << _ROW_BITS) - 1)}

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from storepulse.functions import rules
 from storepulse.functions.nulls import filled
 from storepulse.operators.catalog import SEGMENT, by_demand
-from storepulse.operators.frames import spread
+from storepulse.operators.frames import explode_range
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import running_max, running_min, running_sum, with_rank, with_running
 from storepulse.settings import PRICE_BANDS, STOCK_SCALE
 
-# A product's seats are numbered in runs of this many, so that one with a vast stock does not fill a single task.
-_SEATS_PER_RUN = 10_000
-
 
 def stock_level_spells(inventory: DataFrame) -> DataFrame:
     """Each product's unbroken periods of low, medium or high stock.
@@ -75,10 +72,7 @@ def allocate_stock(shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
         shelf = _serve_band(shelf, band)
 
     grants = shelf.select("category", "productid", F.inline(F.array(*[f"grant_{band}" for band in PRICE_BANDS])))
-    first, last, run = F.col("first_seat"), F.col("last_seat"), F.col("run")
-    runs = grants.where(first <= last).withColumn("run", F.explode(F.sequence(first, last, F.lit(_SEATS_PER_RUN))))
-    seat = F.explode(F.sequence(run, F.least(run + _SEATS_PER_RUN - 1, last)))
-    seats = spread(runs, "productid", "run").select(*SEGMENT, seat.alias("seat"), "productid", "demand_rank")
+    seats = explode_range(grants, F.col("first_seat"), F.col("last_seat"), "seat")
 
     queue = with_rank(shoppers.select("userid", *SEGMENT), SEGMENT, ["userid"], "seat")
     return queue.join(seats, [*SEGMENT, "seat"], "left").select("userid", *SEGMENT, "productid", "demand_rank")

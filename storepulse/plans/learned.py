@@ -9,16 +9,18 @@ from storepulse.learning.clusters import style_clusters
 from storepulse.learning.next_products import next_products
 from storepulse.learning.text_encoder import TextEncoder
 from storepulse.plans.search import product_documents
+from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table, read_tables
 from storepulse.workspace import materialize, output_folder
 
 
 def learned_product_embeddings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Learn a text encoder from the catalog, save it as ``text_encoder``, and give every product its vector."""
+    """Learn a text encoder from the catalog, save it as ``text_encoder``, and write ``product_embeddings``."""
+    output = output_folder(spark, output)
     documents = materialize(product_documents(spark, source).select("productid", "document"))
     encoder = TextEncoder.fit(documents, "document")
-    encoder.save(spark, f"{output_folder(spark, output)}/text_encoder")
-    return encoder(documents, "document").drop("document")
+    encoder.save(spark, f"{output}/text_encoder")
+    return KeyedTable(spark, f"{output}/product_embeddings").replace(encoder(documents, "document").drop("document"))
 
 
 def learned_product_category(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ from storepulse.plans.profiles import current_products, current_users
 from storepulse.sources import kafka, schemas
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table
-from storepulse.workspace import concurrently, materialize, output_folder
+from storepulse.workspace import cached, concurrently, output_folder
 
 
 def decode_clickstream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -105,18 +105,27 @@ def latest_record_per_key(spark: SparkSession, source: str) -> DataFrame:
     return messages.latest_records(read_table(spark, source, "topic_log"))
 
 
+def topic_health(spark: SparkSession, source: str) -> DataFrame:
+    """Check that every expected topic carries messages. This reads no payloads, so it is cheap to run often."""
+    return messages.topic_health(read_table(spark, source, "topic_log"))
+
+
+def profile_shape_check(spark: SparkSession, source: str) -> DataFrame:
+    """Check that the current user and product profile messages have the fields that their readers need."""
+    return messages.profile_shape_check(read_table(spark, source, "topic_log"))
+
+
 def data_health_check(spark: SparkSession, source: str) -> DataFrame:
     """Check that every expected topic carries messages and that current profiles have the required fields."""
-    log = read_table(spark, source, "topic_log")
-    return stack(messages.topic_health(log), messages.profile_shape_check(log))
+    return stack(topic_health(spark, source), profile_shape_check(spark, source))
 
 
 def _decode(spark: SparkSession, source: str, output: str, topic: str) -> DataFrame:
-    """Parse a topic once; write its bad messages to ``quarantine`` and return the good ones."""
+    """Parse a topic once, rebuild its tables under ``quarantine`` and ``decoded``, and return the latter."""
     log = read_table(spark, source, "topic_log").where(F.col("topic") == topic).distinct()
-    checked = materialize(messages.check_messages(log, topic))
-    KeyedTable(spark, f"{output}/quarantine/{topic}").replace(messages.quarantined(checked))
-    return messages.accepted(checked, topic).drop("logged_at")
+    with cached(messages.check_messages(log, topic)) as checked:
+        KeyedTable(spark, f"{output}/quarantine/{topic}").replace(messages.quarantined(checked))
+        return KeyedTable(spark, f"{output}/decoded/{topic}").replace(messages.accepted(checked, topic).drop("logged_at"))
 
 
 def _decode_all(spark: SparkSession, source: str, output: str, *topics: str) -> list[DataFrame]:

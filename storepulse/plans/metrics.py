@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import metrics
 from storepulse.plans.profiles import current_products, current_users
 from storepulse.sources.sinks import AppendTable, KeyedTable, timestamped_part
-from storepulse.sources.tables import read_table
-from storepulse.workspace import concurrently, materialize, output_folder
+from storepulse.sources.tables import read_table, read_tables
+from storepulse.workspace import materialize_all, output_folder
 
 
 def metrics_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append one sample of all 14 business gauges to the table ``metrics``, and return that sample."""
-    snapshots = (current_users(spark, source), current_products(spark, source))
-    users, products = concurrently(spark, *[partial(materialize, snapshot) for snapshot in snapshots])
+    users, products = materialize_all(current_users(spark, source), current_products(spark, source))
     table, part = _samples(spark, output_folder(spark, output)), timestamped_part()
     table.append(metrics.metric_sample(users, products, read_table(spark, source, "recommendations")), part)
     return table.read([part])
@@ -33,8 +30,7 @@ def dashboard_panels(spark: SparkSession, source: str, output: str | None = None
 
 def metric_history(spark: SparkSession, source: str) -> DataFrame:
     """Backfill the time series of the seven overall gauges from the profile changelogs."""
-    logs = [read_table(spark, source, table) for table in ("user_profile_log", "product_profile_log")]
-    return metrics.metric_history(*logs)
+    return metrics.metric_history(*read_tables(spark, source, "user_profile_log", "product_profile_log"))
 
 
 def user_kpis(spark: SparkSession, source: str) -> DataFrame:
@@ -62,11 +58,21 @@ def recommendations_by_agent(spark: SparkSession, source: str) -> DataFrame:
     return metrics.count_by(read_table(spark, source, "recommendations"), "agent_type", "events")
 
 
+def recommendations_total(spark: SparkSession, source: str) -> DataFrame:
+    """The number of events that all agents together have published."""
+    return metrics.total_events(recommendations_by_agent(spark, source))
+
+
 def product_gauges(spark: SparkSession, source: str) -> DataFrame:
     """Stock and effective price of every current product."""
     return metrics.product_gauges(current_products(spark, source))
 
 
+def top_priced_products(spark: SparkSession, source: str) -> DataFrame:
+    """The ten current products with the highest effective price."""
+    return metrics.top_priced_products(current_products(spark, source))
+
+
 def user_context_table(spark: SparkSession, source: str) -> DataFrame:
     """Every valid user's context as the text labels that the dashboard shows."""
     return metrics.user_context_table(current_users(spark, source))

@@ -60,6 +60,11 @@ def user_intent_totals(spark: SparkSession, source: str) -> DataFrame:
     return intent.user_intent_totals(read_table(spark, source, "clickstream"))
 
 
+def user_category_interest(spark: SparkSession, source: str) -> DataFrame:
+    """The events of every shopper in each category and sliding window."""
+    return intent.user_category_interest(read_table(spark, source, "clickstream"))
+
+
 def ranked_category_interest(spark: SparkSession, source: str) -> DataFrame:
     """The categories that each shopper showed interest in, ranked for every sliding window."""
     return intent.ranked_category_interest(read_table(spark, source, "clickstream"))

@@ -26,6 +26,11 @@ _VECTORS = ("product_vectors", "query_vectors")
 _PROFILE_LOGS = ("user_profile_log", "product_profile_log")
 
 
+def eligible_users(spark: SparkSession, source: str) -> DataFrame:
+    """The current profiles of the shoppers who can be recommended to, because their price sensitivity is known."""
+    return recommend.eligible_users(current_users(spark, source))
+
+
 def user_search_queries(spark: SparkSession, source: str) -> DataFrame:
     """A short search query for every eligible shopper, from their category, spend and recent behaviour."""
     return recommend.as_shoppers(current_users(spark, source)).select("userid", *recommend.TASTE)
@@ -40,6 +45,11 @@ def candidate_overlap(spark: SparkSession, source: str) -> DataFrame:
     return wanted.select(*recommend.TASTE, "productid", "similarity_score", "eff_price", "demand_score")
 
 
+def best_match(spark: SparkSession, source: str) -> DataFrame:
+    """For each query and segment that shoppers have, the qualified search result that they would be given."""
+    return recommend.best_match(candidate_overlap(spark, source))
+
+
 def fallback_picks(spark: SparkSession, source: str) -> DataFrame:
     """The product that each segment gets when none of its search results passes the guardrails."""
     return recommend.fallback_picks(_offers(spark, source)).select(*SEGMENT, "productid", "eff_price", "demand_score")

@@ -49,21 +49,28 @@ def text_search(spark: SparkSession, source: str) -> DataFrame:
 def index_search(
     spark: SparkSession, source: str, output: str | None = None, encoder: Encoder = documents.hashed_words
 ) -> DataFrame:
-    """Build the search index, embed every search request with the same encoder, and answer it from the index."""
-    return search.encoded_search(_requests(spark, source), product_index_build(spark, source, output, encoder), encoder)
+    """Rebuild the search index, embed every search request with the same encoder, and write ``search_results``."""
+    output = output_folder(spark, output)
+    index = product_index_build(spark, source, output, encoder)
+    results = search.encoded_search(_requests(spark, source), index, encoder)
+    return KeyedTable(spark, f"{output}/search_results").replace(results)
 
 
 def approx_vector_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the approximate index ``vector_index`` and answer every search request from it."""
+    """Rebuild the approximate ``vector_index``, answer every search request from it, and write ``search_results``."""
+    output = output_folder(spark, output)
     query_vectors, product_vectors = read_tables(spark, source, "query_vectors", "product_vectors")
-    index = vector_index.VectorIndex.build(product_vectors, f"{output_folder(spark, output)}/vector_index")
-    return vector_index.approx_vector_search(_requests(spark, source), query_vectors, index)
+    index = vector_index.VectorIndex.build(product_vectors, f"{output}/vector_index")
+    results = vector_index.approx_vector_search(_requests(spark, source), query_vectors, index)
+    return KeyedTable(spark, f"{output}/search_results").replace(results)
 
 
 def approx_product_neighbours(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """About the five closest products of every product, to refresh the similar-product lists."""
-    path = f"{output_folder(spark, output)}/neighbour_index"
-    return vector_index.product_neighbours(read_table(spark, source, "product_vectors"), path)
+    """Write ``product_neighbours``, about the five closest products of each, to refresh the similar-product lists."""
+    output = output_folder(spark, output)
+    vectors = read_table(spark, source, "product_vectors")
+    neighbours = vector_index.product_neighbours(vectors, f"{output}/neighbour_index")
+    return KeyedTable(spark, f"{output}/product_neighbours").replace(neighbours)
 
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,4 @@
--- uses: windowed_clicks
-SELECT userid, window_end, category, count(*) AS active_interest_events,
-       (row_number() OVER (PARTITION BY userid, window_end ORDER BY count(*) DESC, category))::INT AS category_rank
-FROM windowed_clicks
-WHERE category IS NOT NULL
-GROUP BY 1, 2, 3
+-- uses: user_category_interest
+SELECT *, (row_number() OVER (PARTITION BY userid, window_end ORDER BY active_interest_events DESC, category))::INT
+           AS category_rank
+FROM user_category_interest

@@ -28,8 +28,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder does not exist."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Printing the paths inside the JVM, as "{folder/a,folder/b}", takes a few calls however many there are.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        if not len(paths):
+            return []
+        listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(listing.split(f",{paths[0].getParent().toString()}/")[1:])
 
     def stamp(self) -> str:
         """A short text that changes whenever files are added here or rewritten."""

@@ -15,8 +15,8 @@ from storepulse.sources import kafka, schemas
 from storepulse.sources.sinks import AppendTable
 from storepulse.sources.tables import read_table, table_path
 from storepulse.streaming.firsts import keep_firsts, mark_firsts
-from storepulse.streaming.runner import Pace, StreamJob, batch_part, cached
-from storepulse.workspace import concurrently
+from storepulse.streaming.runner import Pace, StreamJob, batch_part
+from storepulse.workspace import cached, concurrently
 
 _LEDGER_ROW = schemas.struct(topic=schemas.TEXT, status=schemas.TEXT, count=schemas.LONG)
 _STATUSES = (messages.SKIPPED, messages.ACCEPTED, messages.QUARANTINED)
@@ -52,6 +52,8 @@ def topic_ingest(
 
         def write(batch: DataFrame, number: int) -> bool:
             with cached(_after(batch, passed_over.read()) if passed_over.parts() else batch) as new:
+                # Counting updates the state even on a replay, where every write below finds its part and is skipped.
+                new.count()
                 concurrently(spark, *[partial(ingest_topic, new, t, batch_part(number)) for t in schemas.EVENT_TABLES])
             return True
 

@@ -12,7 +12,8 @@ from storepulse.operators.snapshots import as_versions, latest_version, live_ver
 from storepulse.settings import METRIC_INTERVAL_SECONDS
 from storepulse.sources import schemas
 from storepulse.sources.sinks import AppendTable
-from storepulse.streaming.runner import Pace, StreamJob, batch_part, cached
+from storepulse.streaming.runner import Pace, StreamJob, batch_part
+from storepulse.workspace import cached
 
 _SAMPLE = schemas.struct(metric=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, sampled_at=schemas.INSTANT)
 _USER_FIELDS = ("price_sensitivity", "active_interest_category", "avg_order_price")
@@ -48,8 +49,7 @@ def stream_metric_samples(
                     current.where(filled("productid")).select("product.*"),
                     current.where(filled("agent_type")).select("agent_type", "events"),
                 )
-                samples.append(gauges.withColumn("sampled_at", F.current_timestamp()), batch_part(number))
-            return True
+                return samples.append(gauges.withColumn("sampled_at", F.current_timestamp()), batch_part(number))
 
         job.run("metric_samples", state, "complete", write)
     return samples.read(samples.parts()[-1:])

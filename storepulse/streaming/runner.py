@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.sources.tables import stream_table
-from storepulse.workspace import output_folder
+from storepulse.workspace import SHUFFLE_PARTITIONS, output_folder, shuffle_partitions
 
 # Writes one micro-batch under its number, and returns False if an earlier attempt had already written it.
 BatchWriter = Callable[[DataFrame, int], bool]
@@ -88,7 +88,7 @@ class StreamJob:
             .trigger(**(every if self.pace.follow else {"availableNow": True}))
             .foreachBatch(write_batch)
         )
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _defaults(self.spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             self._queries.append(writer.start())
         if not self.pace.follow:
             self._queries[-1].awaitTermination()
@@ -106,17 +106,6 @@ def batch_part(number: int) -> str:
     return f"batch-{number:012d}"
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch that several steps read, computed once."""
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that are unset while a query starts; the query keeps its own copy of them."""

@@ -20,7 +20,7 @@ from storepulse.sources.sinks import AppendTable
 from storepulse.sources.tables import read_table, read_tables
 from storepulse.streaming.firsts import keep_firsts, mark_firsts
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
-from storepulse.workspace import materialize_all
+from storepulse.workspace import checkpointed
 
 _TRIGGER = schemas.struct(userid=LONG, trigger_offset=LONG, trigger_sensitivity=TEXT)
 _OUTCOME = schemas.struct(userid=LONG, productid=TEXT, basis=TEXT)
@@ -41,7 +41,7 @@ def stream_recommendation_trigger(
         def decide(triggered: DataFrame) -> DataFrame:
             their_updates = read_table(spark, source, "user_profile_log").join(triggered, "userid", "left_semi")
             shoppers = recommend.as_shoppers(current_profiles(their_updates, "userid"))
-            state = materialize_all(shoppers, current_products(spark, source))
+            state = checkpointed(shoppers), checkpointed(current_products(spark, source))
             picks = recommend.recommend(*state, *read_tables(spark, source, "product_vectors", "query_vectors"))
             return recommend.as_decisions(recommend.with_advice(picks))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -14,13 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partition count for shuffles that adaptive execution does not resize: the session's, or locally one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="storepulse-")
     if not context.getCheckpointDir():
@@ -34,7 +49,19 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
+    """Compute ``df`` once into a Parquet table in the shared folder, and continue from that table.
+
+    Besides cutting the lineage, this lets later steps read only the columns they need, and gives the planner a
+    measured size in place of an estimate, which in a loop of joins would otherwise grow without limit.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/storepulse-scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder. Its partitions stay as they are, and Spark can clean the files up."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -44,6 +71,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept on the executors while several writes read it. Its lineage stays, so lost blocks are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that one step's last tasks do not leave the cluster idle."""
     shared_folder(spark)

@@ -9,7 +9,7 @@ import pytest
 
 from storepulse.session import build_session
 from tests.messy_store import messy_tables
-from tests.support import settings, write_store
+from tests.support import LARGE_INPUT_PLANS, settings, write_store
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +18,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("storepulse tests", "local[8]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,9 +27,7 @@ def spark():
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep every shuffle partition apart and broadcast nothing unasked, as happens with large inputs."""
-    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, conf):
+    with settings(spark, LARGE_INPUT_PLANS):
         yield
 
 

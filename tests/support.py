@@ -20,6 +20,12 @@ from storepulse.sql_checks import load_sql
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 START_MS = int(START.timestamp() * 1000)
 
+# Keep every shuffle partition apart and broadcast nothing unasked, as happens with large inputs.
+LARGE_INPUT_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(seconds: float) -> int:
     """Epoch milliseconds, ``seconds`` after the start."""
@@ -74,7 +80,7 @@ def run_sql(source: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, source: str | Path, name: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, source: str | Path, name: str) -> None:
     expected = run_sql(source, load_sql(name))
     assert rows(result, *expected.column_names) == rows(expected)
 
@@ -85,6 +91,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+def own_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session whose settings are apart from those of other threads."""
+    session = spark.newSession()
+    for key, value in conf.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, conf: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in conf}

@@ -24,7 +24,13 @@ def test_families_join_up_across_blocks_and_partitions(spark, tmp_path, many_par
     assert_matches_sql(links.product_families(*graph, links_per_block=3), source, "product_families")
 
 
-def test_a_substitute_is_found_at_the_end_of_a_long_chain_but_not_in_a_closed_ring(spark, tmp_path):
+def substitutes(spark, source, links_per_block):
+    metadata, inventory = read_tables(spark, source, "product_metadata", "inventory")
+    return links.in_stock_substitutes(*links.link_graph(metadata), inventory, links_per_block)
+
+
+@pytest.mark.parametrize("links_per_block", [2, 1000])
+def test_a_substitute_is_found_at_the_end_of_a_long_chain_but_not_in_a_closed_ring(spark, tmp_path, links_per_block):
     chain = [{"productid": f"C{n}", "similar_products": [f"C{n + 1}"]} for n in range(201)]
     ring = [{"productid": f"R{n}", "similar_products": [f"R{(n + 1) % 7}"]} for n in range(7)]
     fork = [{"productid": "F", "similar_products": ["R0", "C5", "C9"]}]
@@ -32,7 +38,7 @@ def test_a_substitute_is_found_at_the_end_of_a_long_chain_but_not_in_a_closed_ri
     source = write_store(
         tmp_path, product_metadata=chain + ring + fork, inventory=[*inventory, {"productid": "C200", "stock": 4}]
     )
-    result = jobs.in_stock_substitutes(spark, source)
+    result = substitutes(spark, source, links_per_block)
     assert ("F", "C200", 192, 4) in rows(result)
     assert_matches_sql(result, source, "in_stock_substitutes")
 
@@ -42,7 +48,7 @@ def test_substitutes_in_a_mostly_sold_out_catalog(spark, tmp_path, many_partitio
     metadata = [{"productid": a, "similar_products": chance.sample(ids, chance.choice([1, 1, 2]))} for a in ids]
     inventory = [{"productid": a, "stock": chance.choice([0] * 7 + [None, -1, 3])} for a in ids[5:]]
     source = write_store(tmp_path, product_metadata=metadata, inventory=inventory)
-    assert_matches_sql(jobs.in_stock_substitutes(spark, source), source, "in_stock_substitutes")
+    assert_matches_sql(substitutes(spark, source, 10), source, "in_stock_substitutes")
 
 
 def test_link_rank_equals_twenty_steps_of_the_power_method(spark, messy_store):
