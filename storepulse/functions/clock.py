@@ -17,7 +17,7 @@ _STREAM_LEAD_MS = 5 * 146_097 * DAY_MS
 
 
 def floor_div(number: Column, width: int) -> Column:
-    """Whole-number division that rounds down, exact over the full bigint range."""
+    """The floor of ``number / width``, exact over the full bigint range."""
     return F.call_function("div", number, F.lit(width)) - (number % width < 0).cast("long")
 
 

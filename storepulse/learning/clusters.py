@@ -17,7 +17,8 @@ STYLE_CLUSTERS = 20
 
 def style_clusters(product_vectors: DataFrame, clusters: int = STYLE_CLUSTERS) -> DataFrame:
     """Group products by k-means on their unit vectors; give each its distance to its cluster's mean, and its size."""
-    vectors = product_vectors.where(has_direction()).select("productid", array_to_vector(F.col("embedding")).alias("raw"))
+    raw = array_to_vector(F.col("embedding")).alias("raw")
+    vectors = product_vectors.where(has_direction()).select("productid", raw)
     scaled = materialize(Normalizer(inputCol="raw", outputCol="features").transform(vectors).drop("raw"))
     fingerprint = F.xxhash64("features")
     if not scaled.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:

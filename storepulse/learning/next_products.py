@@ -29,7 +29,8 @@ def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> D
     """
     clicks = clicks.where(filled("userid", "productid", "ts"))
     cutoff = clicks.agg(F.try_subtract(F.max("ts"), F.lit(held_out_hours * HOUR_MS))).scalar()
-    history = materialize(clicks.where(F.col("ts") <= cutoff).groupBy("userid", "productid").agg(F.min("ts").alias("ts")))
+    earlier = clicks.where(F.col("ts") <= cutoff)
+    history = materialize(earlier.groupBy("userid", "productid").agg(F.min("ts").alias("ts")))
 
     votes = lookup(history, product_affinities(history), ["productid"], "inner")
     # A shopper's own products take part with a null weight, which marks them as known without another join.
@@ -49,7 +50,7 @@ def product_affinities(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("userid", "hour").orderBy("ts", "productid")
     following = F.array(*[F.lead("productid", step).over(in_order) for step in range(1, _STEPS + 1)])
     steps = spread(history.withColumn("hour", floor_div(F.col("ts"), HOUR_MS)), "userid", "hour")
-    steps = steps.withColumn("following", following).select("productid", F.explode(F.array_compact("following")).alias("next"))
+    steps = steps.withColumn("following", following).withColumn("next", F.explode(F.array_compact("following")))
     both_ways = F.array(
         F.struct(F.col("productid").alias("known"), F.col("next").alias("productid")),
         F.struct(F.col("next").alias("known"), F.col("productid")),

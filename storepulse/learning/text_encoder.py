@@ -5,8 +5,8 @@ Words that tend to describe the same products get similar vectors, so a search a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_blank
 from storepulse.functions.text import words
-from storepulse.operators.kernels import add_rows, as_lists, as_matrix, project_words, word_moments
+from storepulse.operators.frames import sum_matrices
+from storepulse.operators.kernels import as_lists, as_matrix, project_words, word_moments
 from storepulse.sources.schemas import VECTOR
 from storepulse.sources.sinks import KeyedTable
 
@@ -23,8 +24,6 @@ DIMENSIONS = 64
 # The vocabulary's square is the size of the one matrix that is factorised, whatever the size of the catalog.
 VOCABULARY = 2048
 
-_MATRIX_ROW = "row int, values array<double>"
-
 
 @dataclass(frozen=True)
 class TextEncoder:
@@ -33,7 +32,9 @@ class TextEncoder:
     terms: pa.Table
 
     @classmethod
-    def fit(cls, texts: DataFrame, column: str, dimensions: int = DIMENSIONS, vocabulary: int = VOCABULARY) -> TextEncoder:
+    def fit(
+        cls, texts: DataFrame, column: str, dimensions: int = DIMENSIONS, vocabulary: int = VOCABULARY
+    ) -> TextEncoder:
         """Learn from all ``texts`` in two passes: one counts words, the other sums their co-occurrence matrix."""
         tokens = texts.select(words(or_blank(column)).alias("words"))
         used = tokens.select(F.explode(F.array_union("words", F.array(F.lit("")))).alias("word"))
@@ -42,14 +43,8 @@ class TextEncoder:
             common = pa.table({"word": [""], "count": [1]})
         known, counts = common["word"].combine_chunks(), common["count"].to_numpy()
         weights = np.log((counts[0] + 1) / (counts + 1))
-
-        def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return word_moments((batch["words"] for batch in batches), known, weights)
-
-        partials = tokens.mapInArrow(partial_moments, _MATRIX_ROW)
-        summed = partials.repartition("row").mapInArrow(add_rows, _MATRIX_ROW).toArrow().sort_by("row")
-        moments = as_matrix(summed["values"]) / counts[0] if len(summed) else np.ones((1, 1))
-        vectors = _principal_directions(moments, dimensions)
+        sums = sum_matrices(tokens, partial(word_moments, known=known, weights=weights))
+        vectors = _principal_directions(sums / counts[0] if len(sums) else np.ones((1, 1)), dimensions)
         return cls(pa.table({"word": known, "weight": weights, "vector": as_lists(vectors)}))
 
     @classmethod

@@ -83,7 +83,7 @@ def agent_promotions(products: DataFrame, model: LanguageModel) -> DataFrame:
     prompt = fill(PROMOTION_PROMPT, count=F.lit(PROMOTED_PRODUCTS), channels=F.lit(", ".join(CHANNELS)))
     asked = ask(shortlist.agg(_as_options(*shortlist.columns)), prompt, model)
     reply = F.from_json("reply", "array<struct<productid: string, reason: string, channel: string, impact: string>>")
-    named = asked.select(F.posexplode(reply).alias("place", "advice")).withColumn("productid", F.col("advice.productid"))
+    named = asked.select(F.posexplode(reply).alias("place", "advice")).select("*", "advice.productid")
     chosen = top_per_group(named, ["productid"], ["place"], 1).drop("rank")
 
     channel = F.col("advice.channel")

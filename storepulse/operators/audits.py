@@ -35,7 +35,7 @@ def format_check(recommendations: DataFrame) -> DataFrame:
 
 
 def guardrail_audit(recommendations: DataFrame, user_log: DataFrame, product_log: DataFrame) -> DataFrame:
-    """Judge each personalization event against the user and product profiles as they stood when it was logged."""
+    """Check each personalization event against the user and product profiles as they stood when it was logged."""
     events = recommendations.where(F.col("agent_type") == PERSONALIZATION)
     events = events.select("log_offset", "logged_at", "userid", _named_product())
     products = live_versions(product_log).select(

@@ -58,12 +58,20 @@ def submitted_events(tool_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """Events as messages keyed by user. ``call_id`` stays beside the message for those that a client submitted."""
+    """Events as log entries: a JSON message keyed by user, beside the columns of the ``recommendations`` table.
+
+    Nothing depends on the order of events, so ``log_offset`` only tells them apart.
+    """
     call_id = F.col("call_id") if "call_id" in events.columns else F.lit(None).cast("long")
+    message = to_payload(*schemas.ADVICE.names, F.col("published_at").alias("timestamp"))
     return events.select(
+        F.xxhash64(call_id, "run_id", "userid", F.current_timestamp()).alias("log_offset"),
+        F.current_timestamp().alias("logged_at"),
+        *schemas.ADVICE.names,
+        "published_at",
         call_id.alias("call_id"),
         F.col("userid").cast("string").alias("msg_key"),
-        to_payload(*schemas.ADVICE.names, F.col("published_at").alias("timestamp")).alias("msg_value"),
+        message.alias("msg_value"),
     )
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.operators.kernels import add_rows, as_matrix
 from storepulse.workspace import shuffle_partitions
 
 
@@ -32,6 +35,17 @@ def explode_range(df: DataFrame, first: Column, last: Column, name: str, run_len
     return spread(runs, *runs.columns).select(*df.columns, F.explode(numbers).alias(name))
 
 
+def sum_matrices(column: DataFrame, partial: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]]) -> np.ndarray:
+    """Add up the fixed-size matrix that ``partial`` makes of each task's share of a one-column frame.
+
+    The tasks' matrices are summed row by row on the executors, and only the total is fetched.
+    """
+    matrix_row = "row int, values array<double>"
+    partials = column.mapInArrow(lambda batches: partial(batch.column(0) for batch in batches), matrix_row)
+    total = partials.repartition("row").mapInArrow(add_rows, matrix_row).toArrow().sort_by("row")
+    return as_matrix(total["values"]) if len(total) else np.zeros((0, 0))
+
+
 def literal_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few fixed rows, built inside the JVM so that reading them starts no Python worker."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)]) for row in rows]

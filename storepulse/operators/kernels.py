@@ -108,9 +108,9 @@ def nearest_cells(
     """
     count = min(count, len(centroids))
     chosen = np.empty((len(vectors), count), np.int32)
-    step = max(1, _MATRIX_CELLS // len(centroids))
+    step = max(64, _MATRIX_CELLS // len(centroids))
     for start in range(0, len(vectors), step):
-        closeness = as_matrix(vectors.slice(start, step)) @ centroids.T
+        closeness = unit_rows(as_matrix(vectors.slice(start, step))).astype(np.float32) @ centroids.T
         closeness[:, empty] = -np.inf
         if allowed is not None:
             cells = allowed.slice(start, step)
@@ -122,27 +122,36 @@ def nearest_cells(
     return as_lists(chosen)
 
 
+def cell_sums(blocks: Iterable[pa.Array], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sum of the unit vectors that lie nearest to each centroid, as numbered matrix rows."""
+    total, used = np.zeros(centroids.shape), np.zeros(len(centroids), bool)
+    for vectors in blocks:
+        cells = nearest_cells(centroids, [], 1, vectors).flatten().to_numpy()
+        np.add.at(total, cells, unit_rows(as_matrix(vectors)))
+        used[cells] = True
+    yield _matrix_rows(np.flatnonzero(used), total[used])
+
+
 def word_moments(blocks: Iterable[pa.Array], known: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The sum, over blocks of word lists, of the products of each text's word weights, as numbered matrix rows."""
     total = np.zeros((len(known), len(known)))
-    step = max(1, _MATRIX_CELLS // len(known))
-    for texts in (block.slice(start, step) for block in blocks for start in range(0, len(block), step)):
+    for texts in (block.slice(start, len(known)) for block in blocks for start in range(0, len(block), len(known))):
         row, word, value = _weigh_words(texts, known, weights)
         dense = np.zeros((len(texts), len(known)))
         dense[row, word] = value
         total += dense.T @ dense
     if total.any():
-        yield pa.record_batch({"row": np.arange(len(known), dtype=np.int32), "values": as_lists(total)})
+        yield _matrix_rows(range(len(known)), total)
 
 
 def add_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the ``values`` that have the same ``row`` number, holding only the sums."""
+    """Sum the matrix rows that have the same number, holding only the sums."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for row, values in zip(batch["row"].to_pylist(), as_matrix(batch["values"])):
             sums[row] = sums.get(row, 0) + values
     if sums:
-        yield pa.record_batch({"row": np.array(list(sums), np.int32), "values": as_lists(np.stack(list(sums.values())))})
+        yield _matrix_rows(sums, np.stack(list(sums.values())))
 
 
 def project_words(texts: pa.Array, known: pa.Array, weights: np.ndarray, vectors: np.ndarray) -> pa.Array:
@@ -170,7 +179,7 @@ def link_to_lowest(links: pa.Table) -> pa.Table:
 def finish_routes(routes: pa.Table) -> pa.Table:
     """Add to a block of routes each source's shortest way to a target with ``stock`` that the block itself holds."""
     leading_to, queue, best = defaultdict(list), [], {}
-    for source, target, hops, stock in zip(*(routes[name].to_pylist() for name in ("source", "target", "hops", "stock"))):
+    for source, target, hops, stock in zip(*routes.select(["source", "target", "hops", "stock"]).to_pydict().values()):
         if stock is None:
             leading_to[target].append((source, hops))
         else:
@@ -196,6 +205,10 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pending
 
 
+def _matrix_rows(numbers: Iterable[int], values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"row": np.fromiter(numbers, np.int32), "values": as_lists(values)})
+
+
 def _grades(scores: np.ndarray) -> np.ndarray:
     grades = scores * 1e9
     grades += 0.5

@@ -27,7 +27,8 @@ _LONGEST_ROUTE = 2**31 - 1
 def link_graph(metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The described products, and the distinct ``source`` to ``target`` links among their latest versions."""
     listed = materialize(latest_products(metadata, "similar_products", keep_blank_id=False))
-    named = listed.select(F.col("productid").alias("source"), F.explode(F.array_distinct("similar_products")).alias("target"))
+    target = F.explode(F.array_distinct("similar_products")).alias("target")
+    named = listed.select(F.col("productid").alias("source"), target)
     known = listed.select(F.col("productid").alias("target"))
     links = named.where(F.col("source") != F.col("target")).join(known, "target", "left_semi")
     return listed.select("productid"), links.select("source", "target")
@@ -75,7 +76,8 @@ def link_rank(products: DataFrame, links: DataFrame, iterations: int = RANK_ITER
             flow = DAMPING * (base + or_zero("inflow")) / F.col("links_out")
             by_target = outgoing.join(inflow, "productid", "left").groupBy(F.col("target").alias("productid"))
             total = Observation()
-            inflow = checkpointed(by_target.agg(F.sum(flow).alias("inflow")).observe(total, F.sum("inflow").alias("sum")))
+            inflow = by_target.agg(F.sum(flow).alias("inflow"))
+            inflow = checkpointed(inflow.observe(total, F.sum("inflow").alias("sum")))
             base = (1 - total.get["sum"]) / size
     return nodes.join(inflow, "productid", "left").select(*nodes.columns, (base + or_zero("inflow")).alias("score"))
 
@@ -127,7 +129,8 @@ def _nearest_stocked(routes: DataFrame, links_per_block: int) -> DataFrame:
         promising = routes.where(~finished).join(own_best, "source").where(~or_false(F.col("hops") >= F.col("to_beat")))
         reached = lookup(promising, standing.withColumnRenamed("source", "target"), ["target"], "inner")
         still_open = F.when(F.col("ways") > 1, route).otherwise(_continued("way"))
-        extended = reached.select("source", F.inline(F.array(_continued("best"), still_open)), F.lit(True).alias("is_new"))
+        tries = F.inline(F.array(_continued("best"), still_open))
+        extended = reached.select("source", tries, F.lit(True).alias("is_new"))
         kept = standing.select("source", "best.*", F.lit(False).alias("is_new"))
         routes = stack(kept, extended).where(F.col("hops") <= _LONGEST_ROUTE)
 

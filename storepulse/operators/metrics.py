@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import rules
@@ -15,7 +15,7 @@ from storepulse.functions.nulls import or_blank, or_false, or_unknown, or_zero
 from storepulse.functions.payloads import to_payload
 from storepulse.operators.frames import stack
 from storepulse.operators.history import validity
-from storepulse.operators.ordered import running_sum, top_overall, top_per_group, with_running
+from storepulse.operators.ordered import running_sum, top_overall, top_per_group, with_rank, with_running
 from storepulse.operators.snapshots import live_versions
 from storepulse.settings import METRIC_INTERVAL_SECONDS
 
@@ -160,14 +160,13 @@ def dashboard_panels(sample: DataFrame) -> DataFrame:
         .unpivot([], list(FIGURE_PANELS), "panel", "value")
         .select("panel", F.lit(1).alias("position"), F.lit("").alias("label"), "value")
     )
-    by_label = F.row_number().over(Window.partitionBy("panel").orderBy("label"))
+    breakdowns = with_rank(shown_in(BREAKDOWN_PANELS), ["panel"], ["label"], "position")
     # The context gauges are all 1, so one order serves the three lists.
     userid = F.when(F.col("panel") == "user_context", F.col("label").try_cast("long"))
     lists = top_per_group(shown_in(LIST_PANELS), ["panel"], [F.desc("value"), userid, "label"], CONTEXT_ROWS)
     lists = lists.where((F.col("panel") != "top_prices") | (F.col("rank") <= TOP_PRICES))
-    return stack(
-        figures, shown_in(BREAKDOWN_PANELS).withColumn("position", by_label), lists.withColumnRenamed("rank", "position")
-    )
+    panels = stack(figures, breakdowns, lists.withColumnRenamed("rank", "position"))
+    return panels.withColumn("position", F.col("position").cast("int"))
 
 
 def metric_history(user_log: DataFrame, product_log: DataFrame, seconds: int = METRIC_INTERVAL_SECONDS) -> DataFrame:

@@ -120,6 +120,8 @@ def _carry(sliced: DataFrame, keys: Sequence[str], aggregates: dict[str, Running
         {name: running.aggregate(F.col(name)).over(in_group) for name, running in totals.items()}
     )
     handed_on = reached.select(
-        F.col("_slice").alias("_into"), "_first", *[F.lag(name).over(in_order).alias(name) for name in ("_last", *totals)]
+        F.col("_slice").alias("_into"),
+        "_first",
+        *[F.lag(name).over(in_order).alias(name) for name in ("_last", *totals)],
     )
     return handed_on.where(F.col("_last") == F.col("_first"))

@@ -19,7 +19,10 @@ SIGNALS = ("stock", "stock_trend", "demand_score", "on_sale", "avg_rating")
 
 # The wording of the published report, which its readers rely on: a heading, then one entry per product.
 REPORT_HEADING = f"Top {PROMOTED_PRODUCTS} products to promote right now:"
-REPORT_ENTRY = "{rank}. {name} ({productid})\nReason: {reason}\nRecommended channel: {channel}\nExpected impact: {impact}"
+REPORT_ENTRY = """{rank}. {name} ({productid})
+Reason: {reason}
+Recommended channel: {channel}
+Expected impact: {impact}"""
 STANDARD_REASON = "stock={stock}, stock_trend={stock_trend}, demand_score={demand_score}, {sale}"
 STANDARD_IMPACT = "prioritize live demand while inventory and pricing signals are current"
 SALE_NOTE, NO_SALE_NOTE, MISSING_VALUE = "sale price ${amount}", "not on sale", "None"

@@ -83,7 +83,12 @@ def _serve_band(shelf: DataFrame, band: str) -> DataFrame:
     fits = rules.in_price_band(F.lit(band), F.col("eff_price"))
     units = F.when(fits, F.col("left")).otherwise(0)
     counted = with_running(
-        shelf, ["category"], by_demand(), inclusive=False, filled=running_sum(units), ahead=running_sum(fits.cast("int"))
+        shelf,
+        ["category"],
+        by_demand(),
+        inclusive=False,
+        filled=running_sum(units),
+        ahead=running_sum(fits.cast("int")),
     )
     taken = F.greatest(F.least(units, F.col(f"waiting_{band}") - F.col("filled")), F.lit(0))
     grant = F.struct(

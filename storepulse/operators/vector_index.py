@@ -11,15 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.nulls import or_blank
+from storepulse.operators.frames import sum_matrices
 from storepulse.operators.joins import lookup
-from storepulse.operators.kernels import as_lists, as_matrix, nearest_cells, unit_rows, vector_cosines
+from storepulse.operators.kernels import as_lists, as_matrix, cell_sums, nearest_cells, unit_rows, vector_cosines
 from storepulse.operators.nearest import top_matches_by_cell
 from storepulse.operators.ordered import top_per_group
 from storepulse.operators.search import QUESTION, as_questions, has_direction, vector_probes
@@ -29,8 +28,7 @@ from storepulse.workspace import materialize
 
 # The centroids go to every task, so their number is capped: 32 MB at 64 dimensions.
 MAX_CELLS = 65_536
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_ITERATIONS = 4
+_TRAINING_ITERATIONS = 3
 _FEWEST_VISITS = 8
 
 
@@ -73,7 +71,8 @@ class VectorIndex:
         if by_category:
             listed_under = F.explode(F.array_distinct(F.array(F.lit(""), or_blank("category")))).alias("scope")
             # A list of cells is bounded by MAX_CELLS, however many products the category has.
-            stocked = self.postings.select(listed_under, "cell").groupBy("scope").agg(F.collect_set("cell").alias("cells"))
+            by_scope = self.postings.select(listed_under, "cell").groupBy("scope")
+            stocked = by_scope.agg(F.collect_set("cell").alias("cells"))
             probes = lookup(probes.withColumn("scope", or_blank("category")), stocked, ["scope"], "inner")
             cells = _router(spark, self.centroids, visits)("features", "cells")
         else:
@@ -82,7 +81,8 @@ class VectorIndex:
             cells = _router(spark, self.centroids, visits, empty)("features")
         routed = materialize(probes.select("probe", "category", "features", cells.alias("cells")))
         visiting = routed.select("probe", "category", "features", F.explode("cells").alias("cell"))
-        return top_matches_by_cell(visiting, self.postings.withColumnRenamed("embedding", "features"), vector_cosines, k)
+        items = self.postings.withColumnRenamed("embedding", "features")
+        return top_matches_by_cell(visiting, items, vector_cosines, k)
 
 
 def approx_vector_search(
@@ -122,17 +122,21 @@ def product_neighbours(product_vectors: DataFrame, index_path: str, k: int = SEA
 
 
 def _train_centroids(vectors: DataFrame, cells: int | None) -> np.ndarray:
-    """Centroids from a sample; it only shapes the cells, and every vector is indexed afterwards."""
-    size = vectors.count()
-    cells = min(cells or int(math.sqrt(size) / 2), size, MAX_CELLS)
-    if cells < 2:
-        width = vectors.select(F.size("embedding")).first() if size else None
-        return np.zeros((1, width[0] if width else 1), np.float32)
-    one_in = max(1, size // (cells * _TRAINING_ROWS_PER_CELL))
-    sample = vectors.where(F.pmod(F.xxhash64("productid"), F.lit(one_in)) == 0)
-    trainer = KMeans(k=cells, initMode="random", maxIter=_TRAINING_ITERATIONS, distanceMeasure="cosine", seed=1)
-    model = trainer.fit(sample.select(array_to_vector(F.col("embedding")).alias("features")))
-    return unit_rows(np.nan_to_num(model.clusterCenters())).astype(np.float32)
+    """A few steps of spherical k-means over all vectors. The cells need only be even, not converged."""
+    cells = max(1, min(cells or math.isqrt(vectors.count()) // 2, MAX_CELLS))
+    seeds = vectors.orderBy(F.xxhash64("productid")).limit(cells).toArrow()["embedding"]
+    if not len(seeds):
+        return np.zeros((1, 1), np.float32)
+    centroids = np.unique(unit_rows(as_matrix(seeds)).astype(np.float32), axis=0)
+    for _ in range(_TRAINING_ITERATIONS):
+        centroids = _move_centroids(vectors.select("embedding"), centroids)
+    return centroids
+
+
+def _move_centroids(embeddings: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    shared = embeddings.sparkSession.sparkContext.broadcast(centroids)
+    sums = sum_matrices(embeddings, lambda columns: cell_sums(columns, shared.value))
+    return unit_rows(sums).astype(np.float32)
 
 
 def _router(spark: SparkSession, centroids: np.ndarray, count: int, empty_cells: Sequence[int] = ()):

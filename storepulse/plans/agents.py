@@ -18,7 +18,9 @@ from storepulse.sources.tables import input_version
 from storepulse.workspace import materialize_all, output_folder
 
 
-def semantic_product_search(spark: SparkSession, source: str, model_folder: str, output: str | None = None) -> DataFrame:
+def semantic_product_search(
+    spark: SparkSession, source: str, model_folder: str, output: str | None = None
+) -> DataFrame:
     """Embed documents and search requests with a pretrained sentence model, and answer each request by meaning."""
     return index_search(spark, source, output, sentence_encoder(spark, model_folder))
 

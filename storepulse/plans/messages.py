@@ -125,7 +125,8 @@ def _decode(spark: SparkSession, source: str, output: str, topic: str) -> DataFr
     log = read_table(spark, source, "topic_log").where(F.col("topic") == topic).distinct()
     with cached(messages.check_messages(log, topic)) as checked:
         KeyedTable(spark, f"{output}/quarantine/{topic}").replace(messages.quarantined(checked))
-        return KeyedTable(spark, f"{output}/decoded/{topic}").replace(messages.accepted(checked, topic).drop("logged_at"))
+        typed = messages.accepted(checked, topic).drop("logged_at")
+        return KeyedTable(spark, f"{output}/decoded/{topic}").replace(typed)
 
 
 def _decode_all(spark: SparkSession, source: str, output: str, *topics: str) -> list[DataFrame]:

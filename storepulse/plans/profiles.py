@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import intent, orders, profiles, requests
 from storepulse.operators.snapshots import current_profiles
 from storepulse.sources.sinks import KeyedTable
-from storepulse.sources.tables import read_table, read_tables
-from storepulse.workspace import materialize, output_folder
+from storepulse.sources.tables import input_version, read_table, read_tables
+from storepulse.workspace import output_folder
+
+_USER_INPUTS = ("clickstream", "cart_updates")
+_PRODUCT_INPUTS = ("inventory", "cart_updates", "product_metadata")
 
 
 def current_users(spark: SparkSession, source: str) -> DataFrame:
@@ -36,13 +39,15 @@ def live_product_profile(spark: SparkSession, source: str, output: str | None =
 def user_profile_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge fresh user profiles into the table ``user_profile_store``, which starts from the user changelog."""
     store = KeyedTable(spark, f"{output_folder(spark, output)}/user_profile_store", ["userid"])
-    return _upsert(store, current_users(spark, source), _fresh_users(spark, source).drop("window_end"))
+    fresh = _fresh_users(spark, source).drop("window_end")
+    return _upsert(store, current_users(spark, source), fresh, input_version(spark, source, *_USER_INPUTS))
 
 
 def product_profile_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge fresh product profiles into the table ``product_profile_store``, which starts from the product changelog."""
+    """Merge fresh product profiles into the table ``product_profile_store``, which starts from their changelog."""
     store = KeyedTable(spark, f"{output_folder(spark, output)}/product_profile_store", ["productid"])
-    return _upsert(store, current_products(spark, source), _fresh_products(spark, source))
+    fresh = _fresh_products(spark, source)
+    return _upsert(store, current_products(spark, source), fresh, input_version(spark, source, *_PRODUCT_INPUTS))
 
 
 def user_profile_windows(spark: SparkSession, source: str) -> DataFrame:
@@ -104,15 +109,17 @@ def profile_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _fresh_users(spark: SparkSession, source: str) -> DataFrame:
-    return profiles.live_user_profile(*read_tables(spark, source, "clickstream", "cart_updates"))
+    return profiles.live_user_profile(*read_tables(spark, source, *_USER_INPUTS))
 
 
 def _fresh_products(spark: SparkSession, source: str) -> DataFrame:
-    return profiles.live_product_profile(*read_tables(spark, source, "inventory", "cart_updates", "product_metadata"))
+    return profiles.live_product_profile(*read_tables(spark, source, *_PRODUCT_INPUTS))
 
 
-def _upsert(store: KeyedTable, initial: DataFrame, fresh: DataFrame) -> DataFrame:
-    stored = store.replace(initial) if store.is_empty() else store.read()
-    fresh = materialize(fresh)
-    store.upsert(fresh)
-    return profiles.with_upsert_outcome(store.read(), stored, fresh, store.keys[0])
+def _upsert(store: KeyedTable, initial: DataFrame, fresh: DataFrame, run_key: str) -> DataFrame:
+    """Upsert once per ``run_key``; a rerun over the same inputs changes nothing and reports the same outcome."""
+    if store.is_empty():
+        store.replace(initial)
+    version = store.upsert_once(fresh, run_key)
+    before, after = store.read(before=version), store.read(before=version + 1)
+    return profiles.with_upsert_outcome(after, before, store.changes(version), store.keys[0])

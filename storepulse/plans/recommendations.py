@@ -40,7 +40,8 @@ def candidate_overlap(spark: SparkSession, source: str) -> DataFrame:
     """For each query and segment that shoppers have, the search results that also pass the guardrails."""
     tastes = materialize(user_search_queries(spark, source).select(*recommend.TASTE).distinct())
     product_vectors, query_vectors = read_tables(spark, source, *_VECTORS)
-    overlap = recommend.candidate_overlap(similar_products(tastes, query_vectors, product_vectors), _offers(spark, source))
+    similar = similar_products(tastes, query_vectors, product_vectors)
+    overlap = recommend.candidate_overlap(similar, _offers(spark, source))
     wanted = overlap.join(tastes, recommend.TASTE, "left_semi")
     return wanted.select(*recommend.TASTE, "productid", "similarity_score", "eff_price", "demand_score")
 

@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 from storepulse.operators.events import as_events, decode_events, encode_events
 from storepulse.sources import schemas
 from storepulse.sources.sinks import AppendTable
+from storepulse.sources.tables import table_path
 
 _MESSAGE = schemas.struct(schemas.struct(call_id=schemas.LONG), schemas.KEYED_MESSAGE)
 _SUBMITTED = "submitted-"
 
 
 class RecommendationLog:
-    """Keyed JSON events in ``OUTPUT/recommendations``, and the decisions behind them in ``OUTPUT/decisions``."""
+    """The table ``recommendations`` of an output folder, and the ``decisions`` behind its events."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.messages = AppendTable(spark, f"{output}/recommendations", _MESSAGE)
+        self.messages = AppendTable(spark, table_path(output, "recommendations"), _MESSAGE)
 
     def publish(self, agent_type: str, run_key: str, decide: Callable[[], DataFrame]) -> DataFrame:
         """Publish the advice of one run, and return it stamped as events.

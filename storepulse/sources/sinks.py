@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from storepulse.operators.snapshots import latest_per_key
 from storepulse.sources import schemas
 from storepulse.sources.folders import Folder
+from storepulse.sources.tables import stream_files
 
 
 def timestamped_part() -> str:
@@ -27,6 +28,8 @@ def timestamped_part() -> str:
 
 
 def _commit(df: DataFrame, table: Folder, name: str) -> bool:
+    if not re.fullmatch(r"(part=)?[\w.-]+", name, re.ASCII):
+        raise ValueError(f"a part name may hold only letters, digits, '_', '.' and '-': {name!r}")
     target = table / name
     if target.exists():
         return False
@@ -55,8 +58,6 @@ class AppendTable:
 
     def append(self, df: DataFrame, part: str) -> bool:
         """Add ``df`` under the name ``part``. If an earlier attempt already did, return False and compute nothing."""
-        if not re.fullmatch(r"[\w.-]+", part, re.ASCII):
-            raise ValueError(f"a part name may hold only letters, digits, '_', '.' and '-': {part!r}")
         self.schema = df.schema
         return _commit(df, self.folder, f"part={part}")
 
@@ -75,7 +76,7 @@ class AppendTable:
     def stream(self) -> DataFrame:
         """The table as a stream that delivers each part once it is complete."""
         self.folder.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/part=*/*.parquet")
+        return stream_files(self.folder, self.schema)
 
 
 class KeyedTable:
@@ -110,19 +111,30 @@ class KeyedTable:
         _commit(df, self.folder, name)
         return _read(self.folder, [name], self.schema)
 
-    def upsert(self, df: DataFrame, version: int | None = None) -> bool:
+    def upsert(self, df: DataFrame, version: int, label: str = "") -> bool:
         """Insert the rows of ``df``, one per key, replacing stored rows whole.
 
         A stream passes its batch number as ``version``; if that was written before, this returns False.
         """
         self.schema = df.schema
-        version = self._next_version() if version is None else version
         changes = df.withColumn("_version", F.lit(version).cast("long"))
-        written = _commit(changes, self.folder, f"v{version:012d}-changes")
+        written = _commit(changes, self.folder, f"v{version:012d}-changes{label}")
         if len(self._live(version + 1)) > self.compact_after:
             _commit(self.read(before=version + 1), self.folder, f"v{version:012d}-full")
         return written
 
+    def upsert_once(self, df: DataFrame, run_key: str) -> int:
+        """Upsert as the next version unless a run with this key already has, and return that run's version."""
+        earlier = [_number(name) for name in self._names() if name.endswith(f"-changes-{run_key}")]
+        version = earlier[0] if earlier else self._next_version()
+        self.upsert(df, version, f"-{run_key}")
+        return version
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        names = [name for name in self._names() if name.startswith(f"v{version:012d}-changes")]
+        return _read(self.folder, names, self.schema).drop("_version")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
         live = self._live(before)
@@ -133,12 +145,18 @@ class KeyedTable:
         rows = _read(self.folder, live, schemas.struct(columns, _version=schemas.LONG)).fillna({"_version": -1})
         return latest_per_key(rows, self.keys, "_version").select(*columns.names)
 
+    def _names(self) -> list[str]:
+        return [name for name in self.folder.names() if re.match(r"v\d{12}-", name)]
+
     def _live(self, before: int | None = None) -> list[str]:
         """The newest full version and the changes after it."""
-        names = [name for name in self.folder.names() if re.fullmatch(r"v\d{12}-(changes|full)", name)]
-        names = [name for name in names if before is None or int(name[1:13]) < before]
-        start = max((index for index, name in enumerate(names) if name.endswith("-full")), default=0)
-        return names[start:]
+        names = [name for name in self._names() if before is None or _number(name) < before]
+        full = [index for index, name in enumerate(names) if name == f"v{_number(name):012d}-full"]
+        return names[max(full, default=0) :]
 
     def _next_version(self) -> int:
-        return max((int(name[1:13]) + 1 for name in self._live()), default=0)
+        return max(map(_number, self._names()), default=-1) + 1
+
+
+def _number(version_name: str) -> int:
+    return int(version_name[1:].split("-")[0])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storepulse.sources.folders import Folder
 from storepulse.sources.schemas import TABLES
@@ -30,14 +31,20 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
 
     Without ``files_per_batch`` everything stored at the start forms the first batch, so none of it is late.
     """
-    path = table_path(source, table)
-    reader = spark.readStream.schema(TABLES[table])
+    return stream_files(Folder(spark, table_path(source, table)), TABLES[table], files_per_batch)
+
+
+def stream_files(location: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """One Parquet file, or all that appear in a folder, as a stream."""
+    reader = location.spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, path).is_file():
+    if location.is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        path = table_path(source, f"{{{table}}}")
-    return reader.parquet(path).select(*TABLES[table].names)
+        parent, name = location.path.rsplit("/", 1)
+        return reader.parquet(f"{parent}/{{{name}}}")
+    is_partitioned = any(name.split("=")[0] in schema.names for name in location.names())
+    return reader.option("recursiveFileLookup", not is_partitioned).parquet(location.path).select(*schema.names)
 
 
 def input_version(spark: SparkSession, source: str, *tables: str) -> str:

@@ -59,7 +59,8 @@ class Storefront:
 
     def publish(self, userid: int, recommendation: str, agent_type: str = events.OUTSIDE_CLIENT) -> None:
         """Append one recommendation to the log."""
-        advice = literal_rows(self.spark, ["userid", "recommendation", "agent_type"], [(userid, recommendation, agent_type)])
+        columns = ["userid", "recommendation", "agent_type"]
+        advice = literal_rows(self.spark, columns, [(F.lit(userid).cast("long"), recommendation, agent_type)])
         event = events.as_client_events(advice, F.current_timestamp())
         log = RecommendationLog(self.spark, self.output)
         log.messages.append(events.encode_events(event), f"direct-{timestamped_part()}")

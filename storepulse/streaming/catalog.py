@@ -61,7 +61,8 @@ def stream_low_stock_alerts(
         last_stock = KeyedTable(spark, job.path("last_stock"), ["productid"], _LAST_STOCK)
 
         def write(batch: DataFrame, number: int) -> bool:
-            versions = stack(batch, last_stock.read(before=number).join(batch, "productid", "left_semi"))
+            carried = last_stock.read(before=number).join(batch.select("productid").distinct(), "productid")
+            versions = stack(batch, carried) if number else batch
             # The carried rows have no time; they only serve as predecessors.
             alerts.append(low_stock_alerts(versions).where(filled("logged_at")), batch_part(number))
             last_stock.upsert(latest_per_key(versions.select(*_LAST_STOCK.names), ["productid"]), number)

@@ -47,7 +47,8 @@ def topic_ingest(
             with cached(messages.check_messages(batch, topic)) as checked:
                 typed = AppendTable(spark, table_path(job.output, schemas.EVENT_TABLES[topic]))
                 typed.append(messages.accepted(checked, topic), part)
-                AppendTable(spark, job.path("ingest_quarantine")).append(messages.quarantined(checked), f"{part}-{topic}")
+                quarantine = AppendTable(spark, job.path("ingest_quarantine"))
+                quarantine.append(messages.quarantined(checked), f"{part}-{topic}")
                 ledger.append(checked.groupBy("topic", "status").count(), f"{part}-{topic}")
 
         def write(batch: DataFrame, number: int) -> bool:

@@ -9,11 +9,11 @@ from storepulse.functions.clock import MINUTE_MS, minute_start, real_time, strea
 from storepulse.functions.nulls import filled
 from storepulse.operators import intent, orders, profiles
 from storepulse.operators.frames import stack
-from storepulse.operators.snapshots import as_versions, latest_version
+from storepulse.operators.snapshots import as_versions, current_profiles, latest_version
 from storepulse.settings import INTENT_WINDOW_MINUTES, LATENESS_SECONDS
 from storepulse.sources import schemas
 from storepulse.sources.sinks import AppendTable, KeyedTable
-from storepulse.sources.tables import read_table
+from storepulse.sources.tables import read_table, table_path
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
 
 _INTENT_ROW = schemas.struct(schemas.struct(userid=schemas.LONG, window_end=schemas.INSTANT), schemas.INTENT)
@@ -32,7 +32,7 @@ def stream_user_intent(
 def stream_user_profile(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Upsert ``live_user_profiles`` whenever one of a shopper's windows closes or a cart event of theirs arrives.
+    """Upsert a shopper's profile into ``user_profile_log`` whenever a window of theirs closes or they order.
 
     Windows close in append mode while profiles change in update mode, so this is two queries: the first logs each
     user's newest closed window, and the second folds that log and the cart stream into one state per user.
@@ -41,20 +41,18 @@ def stream_user_profile(
         newest_windows = AppendTable(spark, job.path("newest_user_intent"), _INTENT_ROW)
         _append_closed_windows(job, "newest_user_intent", newest_windows, newest_only=True)
         changes = user_profile_changes(newest_windows.stream(), job.read("cart_updates"))
-        table = KeyedTable(spark, job.path("live_user_profiles"), ["userid"], changes.schema)
-        job.run("live_user_profiles", changes, "update", table.upsert)
-    return table.read()
+        changelog = _publish_changes(job, "user_profile_log", changes)
+    return current_profiles(changelog.read(), "userid")
 
 
 def stream_product_profile(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Upsert ``live_product_profiles`` whenever a product's inventory, orders or metadata change."""
+    """Upsert a product's profile into ``product_profile_log`` whenever its inventory, orders or metadata change."""
     with StreamJob(spark, source, output, pace) as job:
         changes = product_profile_changes(job.read("inventory"), job.read("cart_updates"), job.read("product_metadata"))
-        table = KeyedTable(spark, job.path("live_product_profiles"), ["productid"], changes.schema)
-        job.run("live_product_profiles", changes, "update", table.upsert)
-    return table.read()
+        changelog = _publish_changes(job, "product_profile_log", changes)
+    return current_profiles(changelog.read(), "productid")
 
 
 def stream_order_totals(
@@ -112,6 +110,22 @@ def product_profile_changes(inventory: DataFrame, carts: DataFrame, metadata: Da
     return profiles.as_product_profiles(stocked)
 
 
+def _publish_changes(job: StreamJob, table: str, changes: DataFrame) -> AppendTable:
+    """Write changed profiles to a keyed changelog, which the recommendation and metric jobs can take as input.
+
+    A key changes at most once per batch, so the batch number orders its versions.
+    """
+    entry = schemas.struct(changes.schema, schemas.LOG_POSITION, tombstone=schemas.FLAG)
+    changelog = AppendTable(job.spark, table_path(job.output, table), entry)
+
+    def write(batch: DataFrame, number: int) -> bool:
+        position = {"log_offset": F.lit(number).cast("long"), "logged_at": F.current_timestamp()}
+        return changelog.append(batch.withColumns({**position, "tombstone": F.lit(False)}), batch_part(number))
+
+    job.run(table, changes, "update", write)
+    return changelog
+
+
 def _append_closed_windows(job: StreamJob, name: str, table: AppendTable, newest_only: bool) -> None:
     """Append the intent of every window that closes; with ``newest_only``, just each user's newest of a batch.
 

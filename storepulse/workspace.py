@@ -24,7 +24,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The partition count for shuffles that adaptive execution does not resize: the session's, or locally one per core."""
+    """The partition count for shuffles that are never resized: the session's, or locally one per core if unset."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -55,7 +55,8 @@ def materialize(df: DataFrame) -> DataFrame:
     measured size in place of an estimate, which in a loop of joins would otherwise grow without limit.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/storepulse-scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    scratch = f"{shared_folder(spark).rstrip('/')}/storepulse-scratch/{spark.sparkContext.applicationId}"
+    path = f"{scratch}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -25,7 +25,7 @@ QUERIES = [
     for habit in ("versatile everyday", "trendy popular", "comfortable classic")
     for category in ("running", "hiking")
 ]
-BROKEN_MESSAGES = [None, "", " ", "{}", "[]", "17", '"ping"', "timed out", '{"userid": 1', '{"userid": 1} x', "{'a': 1}"]
+BROKEN_MESSAGES = [None, "", " ", "{}", "[]", "17", '"ping"', "timed out", '{"ts": 1', '{"userid": 1} x', "{'a': 1}"]
 
 
 class _Maker:
@@ -51,7 +51,8 @@ class _Maker:
         payloads = [make() for _ in range(count)]
         payloads += self.random.sample(payloads, count // 20)
         entries = [
-            {"log_offset": 3 * n, "logged_at": instant(21_000 + 15 * (n * 90 // count) + self.arrival_jitter()), **payload}
+            {"log_offset": 3 * n, "logged_at": instant(21_000 + 15 * (n * 90 // count) + self.arrival_jitter())}
+            | payload
             for n, payload in enumerate(payloads)
         ]
         return self.random.sample(entries, len(entries))
@@ -93,7 +94,8 @@ class _Maker:
         )
 
     def inventory(self) -> dict:
-        return self.offer() | self.record(productid=PRODUCTS, sizes_available=[self.some([7, 8], 3)], updated_at=[self.time()])
+        sizes = self.some([7, 8], 3)
+        return self.offer() | self.record(productid=PRODUCTS, sizes_available=[sizes], updated_at=[self.time()])
 
     def metadata(self) -> dict:
         return self.record(

@@ -39,7 +39,10 @@ def instant(seconds: float) -> datetime:
 def as_table(name: str, records: Iterable[Mapping], first_offset: int = 0) -> pa.Table:
     """Records as the table ``name``. Log positions default to the records' order, other fields to null."""
     numbered = enumerate(records, first_offset)
-    complete = [{"log_offset": n, "logged_at": instant(n), "log_partition": 0, "tombstone": False, **r} for n, r in numbered]
+    complete = [
+        {"log_offset": n, "logged_at": instant(n), "log_partition": 0, "tombstone": False, **record}
+        for n, record in numbered
+    ]
     return pa.Table.from_pylist(complete, to_arrow_schema(TABLES[name]))
 
 
@@ -67,7 +70,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     picked = table.select(columns or table.column_names)
     values = zip(*[map(_plain, column.to_pylist()) for column in picked.columns])
-    return sorted(values, key=lambda row: [(value is None, str(value) if isinstance(value, tuple) else value) for value in row])
+    return sorted(values, key=lambda row: [(v is None, str(v) if isinstance(v, tuple) else v) for v in row])
 
 
 def run_sql(source: str | Path, statement: str) -> pa.Table:

@@ -43,7 +43,7 @@ def test_samples_pile_up_and_the_dashboard_shows_the_newest(spark, tmp_path, out
     source = write_store(tmp_path, product_profile_log=[{"productid": "A", "name": "One", "price": 84.995}])
     details = dict(rows(metrics.metrics_export(spark, source, output).where("label = 'A'"), "metric", "details"))
     assert json.loads(details["product_stock"]) == {"name": "One", "category": ""}
-    assert [json.loads(details["product_profile_info"])] == metrics.product_context_table(spark, source).toArrow().to_pylist()
+    assert json.loads(details["product_profile_info"]) == metrics.product_context_table(spark, source).first().asDict()
 
     add_file(source, "product_profile_log", [{"productid": "B"}])
     metrics.metrics_export(spark, source, output)
@@ -72,4 +72,5 @@ def test_single_requests(spark, tmp_path, output):
     assert ids(store.qualified_catalog("high", 70, "run")) == "A"
     assert ids(store.search("trail", "run")) == "BAC"
     store.publish(1, "try B")
-    assert rows(RecommendationLog(spark, output).read(), "msg_key", "agent_type", "run_id") == [("1", "mcp-client", None)]
+    published = RecommendationLog(spark, output).read()
+    assert rows(published, "msg_key", "agent_type", "run_id") == [("1", "mcp-client", None)]

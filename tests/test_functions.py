@@ -13,7 +13,8 @@ from tests.support import settings
 
 def apply(spark, function, kind: str, values) -> list:
     column = F.array(*[F.lit(value).cast(kind) for value in values])
-    return [row[0] for row in spark.range(1).select(F.explode(column).alias("x")).select(function(F.col("x"))).collect()]
+    inputs = spark.range(1).select(F.explode(column).alias("x"))
+    return [row[0] for row in inputs.select(function(F.col("x"))).collect()]
 
 
 CASES = [

@@ -61,6 +61,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregated_table(spark):
 def test_followed_within_equals_a_range_join(spark):
     events = spark.range(-40, 120).select((F.col("id") % 2).alias("key"), F.col("id").alias("start"))
     times = [(0, -21), (0, 0), (0, 9), (0, 50), (1, 10), (1, 99), (1, 100), (1, None), (None, 30)]
-    flagged = followed_within(events, spark.createDataFrame(times, "key long, ts long"), ["key"], F.col("start"), 10, "hit")
+    followers = spark.createDataFrame(times, "key long, ts long")
+    flagged = followed_within(events, followers, ["key"], F.col("start"), 10, "hit")
     for key, start, hit in rows(flagged):
         assert hit == any(k == key and ts is not None and start <= ts < start + 10 for k, ts in times)

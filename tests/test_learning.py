@@ -102,7 +102,8 @@ def test_user_recommendations(spark, source, is_learnable):
     if is_learnable:
         chart = sorted(audience, key=lambda productid: (-audience[productid], productid))
         by_model = sum(not later[user].isdisjoint(lists[user]) for user in known)
-        by_chart = sum(not later[user].isdisjoint(islice((p for p in chart if p not in known[user]), 10)) for user in known)
+        popular = {user: list(islice((p for p in chart if p not in known[user]), 10)) for user in known}
+        by_chart = sum(not later[user].isdisjoint(popular[user]) for user in known)
         assert by_model > 1.3 * by_chart
 
 

@@ -52,7 +52,8 @@ def test_substitutes_in_a_mostly_sold_out_catalog(spark, tmp_path, many_partitio
 
 
 def test_link_rank_equals_twenty_steps_of_the_power_method(spark, messy_store):
-    ids = [row[0] for row in rows(run_sql(messy_store, "SELECT DISTINCT productid FROM product_metadata WHERE productid <> ''"))]
+    described = run_sql(messy_store, "SELECT DISTINCT productid FROM product_metadata WHERE productid <> ''")
+    ids = sorted(described["productid"].to_pylist())
     linked = np.zeros((len(ids), len(ids)))
     for source, target in rows(run_sql(messy_store, load_sql("product_links"))):
         linked[ids.index(source), ids.index(target)] = 1

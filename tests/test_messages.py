@@ -55,11 +55,12 @@ def test_each_bad_message_gets_its_reason(spark):
 def test_quoted_numbers_bare_text_and_lists_are_converted(spark):
     value = '{"productid": 12, "name": "\\u00e9\\n", "price": "9.5", "stock": "007", "sizes_available": [9, null, "9"]}'
     decoded = messages.accepted(check(spark, "inventory", [value, None, ""]), "inventory")
-    assert rows(decoded, "productid", "name", "price", "stock", "sizes_available") == [("12", "é\n", 9.5, 7, (9, None, 9))]
+    columns = ("productid", "name", "price", "stock", "sizes_available")
+    assert rows(decoded, *columns) == [("12", "é\n", 9.5, 7, (9, None, 9))]
 
 
 def test_text_lists_take_numbers_but_no_nested_values(spark):
-    values = ['{"attributes": ["a", 1, null]}', '{"attributes": [["a"]]}', '{"attributes": [true]}', '{"attributes": "a"}']
+    values = [json.dumps({"attributes": attributes}) for attributes in (["a", 1, None], [["a"]], [True], "a")]
     decoded = messages.accepted(check(spark, "product-metadata", values), "product-metadata")
     assert rows(decoded, "attributes") == [(("a", "1", None),)]
 

@@ -87,7 +87,8 @@ def test_the_model_chooses_and_explains_but_cannot_leave_the_guardrails(spark, s
 
         return [reply(prompt) for prompt in prompts]
 
-    advice = rows(jobs.agent_written_recommendations(spark, shop, model), "userid", "query", "productid", "recommendation")
+    published = jobs.agent_written_recommendations(spark, shop, model)
+    advice = rows(published, "userid", "query", "productid", "recommendation")
     assert [row[:3] for row in advice] == [
         (0, "a sturdy winter boot", "B"),
         (1, "a sturdy winter boot", "B"),

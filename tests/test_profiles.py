@@ -50,7 +50,8 @@ def test_sensitivity_follows_the_exact_mean_of_all_cart_rows(spark):
 def test_absurd_times_and_prices_do_not_stop_the_job(spark):
     clicks = frame(spark, "clickstream", [click(1, 0), {"userid": 2, "ts": 2**63 - 1}, {"userid": 3, "ts": -(2**63)}])
     carts = frame(spark, "cart_updates", [{"userid": 1, "price": 1e308}])
-    assert rows(profiles.live_user_profile(clicks, carts), "userid", "price_sensitivity") == [(1, "low"), (3, "unknown")]
+    result = profiles.live_user_profile(clicks, carts)
+    assert rows(result, "userid", "price_sensitivity") == [(1, "low"), (3, "unknown")]
     assert rows(intent.late_clicks(clicks), "userid", "windows_missed") == [(3, 15)]
 
 
@@ -59,7 +60,8 @@ def test_a_rerun_leaves_one_current_row_per_product(spark, tmp_path, output):
     jobs.live_product_profile(spark, source, output)
     add_file(source, "inventory", [{"productid": "A", "stock": 70}])
     jobs.live_product_profile(spark, source, output)
-    [(productid, stock, updated_at)] = rows(KeyedTable(spark, f"{output}/product_profiles").read(), "productid", "stock", "updated_at")
+    table = KeyedTable(spark, f"{output}/product_profiles").read()
+    [(productid, stock, updated_at)] = rows(table, "productid", "stock", "updated_at")
     assert (productid, stock) == ("A", 70)
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}", updated_at)
 
@@ -68,10 +70,14 @@ def test_an_upsert_replaces_whole_profiles_and_can_be_repeated(spark, tmp_path,
     stored = [{"productid": name, "brand": "old", "updated_at": "earlier"} for name in "AB"]
     source = write_store(tmp_path, product_profile_log=stored, inventory=[{"productid": "B"}, {"productid": "C"}])
     first = jobs.product_profile_upsert(spark, source, output)
-    assert rows(first, "productid", "brand", "outcome") == [("A", "old", "kept"), ("B", None, "updated"), ("C", None, "inserted")]
+    expected = [("A", "old", "kept"), ("B", None, "updated"), ("C", None, "inserted")]
+    assert rows(first, "productid", "brand", "outcome") == expected
     assert rows(first.where("updated_at = 'earlier'"), "productid") == [("A",)]
-    second = jobs.product_profile_upsert(spark, source, output)
-    assert rows(second.drop("updated_at", "outcome")) == rows(first.drop("updated_at", "outcome"))
+    assert rows(jobs.product_profile_upsert(spark, source, output)) == rows(first)
+
+    add_file(source, "inventory", [{"productid": "C", "brand": "new"}])
+    later = jobs.product_profile_upsert(spark, source, output)
+    assert rows(later, "productid", "brand", "outcome")[2] == ("C", "new", "updated")
 
 
 def test_a_snapshot_scans_only_the_columns_that_are_used(spark, messy_store):

@@ -35,7 +35,8 @@ def test_demand_decides_only_within_the_similarity_tolerance(spark, overlap, exp
 def test_our_own_advice_passes_the_format_check_and_names_the_shoppers_signals(spark, messy_store):
     advice = rows(jobs.recommendation_text(spark, messy_store), "userid", "productid", "recommendation")
     checked = audits.format_check(frame(spark, "recommendations", [{"recommendation": text} for *_, text in advice]))
-    assert rows(checked, "log_offset", "well_formed", "productid") == [(n, True, row[1] or None) for n, row in enumerate(advice)]
+    expected = [(n, True, productid or None) for n, (_, productid, _) in enumerate(advice)]
+    assert rows(checked, "log_offset", "well_formed", "productid") == expected
     shoppers = {row[0]: row for row in rows(jobs.user_search_queries(spark, messy_store))}
     for userid, _, text in advice:
         _, category, sensitivity, _ = shoppers[userid]
@@ -89,7 +90,9 @@ def shop(request, sample_data, messy_store, empty_store, tmp_path) -> str:
     if request.param != "scarce":
         return {"sample": str(sample_data / "sf0.01"), "messy": messy_store, "empty": empty_store}[request.param]
     sensitivities = ["high", "medium", "medium", "low", "low", "low"]
-    users = [{"userid": n, "active_interest_category": "x", "price_sensitivity": sensitivities[n % 6]} for n in range(90)]
+    users = [
+        {"userid": n, "active_interest_category": "x", "price_sensitivity": sensitivities[n % 6]} for n in range(90)
+    ]
     products = [
         {"productid": f"P{n}", "category": "x", "price": 70.0 + n * 7 % 60, "stock": n % 6 - 1, "demand_score": n % 3}
         for n in range(40)
@@ -100,11 +103,11 @@ def shop(request, sample_data, messy_store, empty_store, tmp_path) -> str:
 def test_allocation_respects_stock_and_leaves_no_preferred_unit_unused(spark, shop, many_partitions):
     allocation = rows(catalog.stock_limited_allocation(spark, shop))
     assert [row[:3] for row in allocation] == [row[:3] for row in rows(run_sql(shop, load_sql("user_search_queries")))]
-    options = [option for option in run_sql(shop, load_sql("qualified_candidates")).to_pylist() if (option["stock"] or 0) > 0]
+    options = run_sql(shop, f"FROM ({load_sql('qualified_candidates')}) WHERE stock > 0").to_pylist()
     given = Counter(row[3] for row in allocation)
     assert all(given[option["productid"]] <= option["stock"] for option in options)
     for _, category, sensitivity, productid, rank in allocation:
-        own = [option for option in options if (option["category"], option["price_sensitivity"]) == (category, sensitivity)]
+        own = [o for o in options if (o["category"], o["price_sensitivity"]) == (category, sensitivity)]
         assert (productid, rank) in [(None, None), *[(option["productid"], option["demand_rank"]) for option in own]]
         preferred = [option for option in own if rank is None or option["demand_rank"] < rank]
         assert all(given[option["productid"]] == option["stock"] for option in preferred)

@@ -20,7 +20,8 @@ from tests.support import frame, rows, run_sql, settings, write_store
 
 def unit_vectors(source) -> dict[str, np.ndarray]:
     stored = run_sql(source, "SELECT productid, embedding FROM product_vectors").to_pylist()
-    return {row["productid"]: row["embedding"] / np.linalg.norm(row["embedding"]) for row in stored if any(row["embedding"])}
+    usable = [row for row in stored if any(row["embedding"])]
+    return {row["productid"]: row["embedding"] / np.linalg.norm(row["embedding"]) for row in usable}
 
 
 def lists_by_owner(result) -> dict:
@@ -42,7 +43,7 @@ def test_tiles_and_small_batches_give_the_same_matches_as_one_block(spark, messy
         items = read_table(spark, messy_store, "product_vectors").withColumn("features", F.col("embedding"))
     else:
         items = jobs.product_documents(spark, messy_store).withColumn("features", words(F.col("document")))
-    probes = items.select(F.col("productid").alias("probe"), F.nullif("category", F.lit("hiking")).alias("category"), "features")
+    probes = items.withColumns({"probe": F.col("productid"), "category": F.nullif("category", F.lit("hiking"))})
 
     def matches(**limits):
         similarity = vector_cosines if kind == "vectors" else word_cosines
@@ -72,7 +73,8 @@ def test_approximate_search_fills_every_list_and_finds_nine_in_ten(spark, source
 
     wanted = dict(rows(run_sql(source, "SELECT call_id, category FROM tool_calls WHERE category <> ''")))
     categories = dict(rows(run_sql(source, "SELECT productid, category FROM product_vectors")))
-    assert all(categories[p] == wanted[call] for call in wanted.keys() & approximate.keys() for p, _ in approximate[call])
+    for call in wanted.keys() & approximate.keys():
+        assert {categories[productid] for productid, _ in approximate[call]} == {wanted[call]}
 
 
 def test_neighbour_lists_are_full_ordered_and_mostly_the_true_ones(spark, source):
@@ -99,6 +101,13 @@ def test_copies_of_a_vector_are_each_others_neighbours(spark, output):
     assert lists["D"] == [(f"C00{n}", 0.0) for n in range(5)]
 
 
+def test_an_index_of_equal_and_opposite_vectors_still_answers(spark, tmp_path):
+    vectors = [{"productid": f"P{n:02d}", "embedding": [(-1.0) ** n, 0.0]} for n in range(60)]
+    asked = {"call_id": 1, "tool": "search", "query": "q", "embedding": [2.0, 0.0]}
+    source = write_store(tmp_path, product_vectors=vectors, query_vectors=[asked], tool_calls=[asked])
+    assert rows(jobs.approx_vector_search(spark, source)) == [(1, n + 1, f"P0{2 * n}", 1.0) for n in range(5)]
+
+
 def test_a_stored_index_loads_as_it_was_built(spark, messy_store, output):
     built = VectorIndex.build(read_table(spark, messy_store, "product_vectors"), output, cells=4)
     loaded = VectorIndex.load(spark, output)
@@ -120,10 +129,12 @@ def test_the_index_answers_queries_within_their_category(spark, tmp_path, output
         {"productid": "A", "name": "Trail One", "description": "Light shoe", "attributes": ["light", None, "trail"]},
         {"productid": "B", "name": "Summit", "description": "Heavy boot"},
     ]
-    calls = [{"call_id": n, "tool": "search", "query": "light trail", "category": c} for n, c in enumerate(["hiking", "ski"])]
+    search = {"tool": "search", "query": "light trail"}
+    calls = [{"call_id": 0, "category": "hiking", **search}, {"call_id": 1, "category": "ski", **search}]
     inventory = [{"productid": "B", "category": "hiking"}]
     source = write_store(tmp_path, product_metadata=metadata, inventory=inventory, tool_calls=calls)
-    assert rows(jobs.index_search(spark, source, output), "call_id", "rank", "productid") == [(0, 1, "B"), (1, 1, "A"), (1, 2, "B")]
+    results = jobs.index_search(spark, source, output)
+    assert rows(results, "call_id", "rank", "productid") == [(0, 1, "B"), (1, 1, "A"), (1, 2, "B")]
     assert rows(jobs.product_documents(spark, source), "productid", "document")[0][1] == (
         "Trail One: Light shoe. Category: lifestyle. Price tier: budget. Priced at $0.00. Attributes: light, trail."
     )

@@ -17,7 +17,7 @@ from tests.support import at, rows, run_sql, write_store
 def crowded_store(tmp_path_factory) -> str:
     """Enough distinct users, terms and prices in one group that every sketch has to approximate."""
     clicks = [
-        {"userid": n, "ts": at(n % 200), "category": "x", "event_type": "search", "query": f"t{n if n % 9 else n % 450}"}
+        {"userid": n, "ts": at(n % 200), "category": "x", "event_type": "search", "query": str(n if n % 9 else n % 450)}
         for n in range(400_000)
     ]
     carts = [{"price": n * 7919 % 50_000 / 100} for n in range(50_000)]
@@ -34,7 +34,8 @@ def test_audience(spark, source):
                     FROM ({load_sql("windowed_clicks")}) WHERE category IS NOT NULL GROUP BY ALL"""
     exact, estimated = rows(run_sql(source, statement)), rows(jobs.approx_category_audience(spark, source))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert all(guess[3] >= 1 and abs(guess[3] - true[3]) <= max(2, 0.05 * true[3]) for guess, true in zip(estimated, exact))
+    for (*_, guess), (*_, users) in zip(estimated, exact):
+        assert guess >= 1 and abs(guess - users) <= max(2, 0.05 * users)
 
 
 def test_price_quantiles(spark, source):
@@ -52,7 +53,8 @@ def test_price_quantiles(spark, source):
 
 def test_frequent_searches(spark, source):
     queries = run_sql(source, "SELECT query FROM clickstream WHERE event_type = 'search' AND query IS NOT NULL")
-    terms = Counter(re.sub("[ \t\r\n]+", " ", q.encode().lower().decode()).strip(" ") for q in queries["query"].to_pylist())
+    lowered = [query.encode().lower().decode() for query in queries["query"].to_pylist()]
+    terms = Counter(re.sub("[ \t\r\n]+", " ", query).strip(" ") for query in lowered)
     del terms[""]
     total = terms.total()
     result = rows(jobs.approx_frequent_searches(spark, source))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,15 +12,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storepulse.cli import find_jobs
-from storepulse.plans.profiles import user_orders
+from storepulse.plans.profiles import current_users, user_orders
+from storepulse.plans.recommendations import recommendation_guardrail_audit
 from storepulse.sources import recommendation_log
 from storepulse.sources.recommendation_log import RecommendationLog
-from storepulse.sources.sinks import AppendTable, KeyedTable
+from storepulse.sources.sinks import AppendTable
 from storepulse.sql_checks import load_sql
 from storepulse.streaming.catalog import stream_index_refresh, stream_promotions
 from storepulse.streaming.ingest import topic_ingest
 from storepulse.streaming.metrics import stream_metric_samples
-from storepulse.streaming.profiles import stream_user_intent, stream_user_profile
+from storepulse.streaming.profiles import stream_product_profile, stream_user_intent, stream_user_profile
 from storepulse.streaming.runner import Pace, StreamJob
 from storepulse.streaming.shoppers import stream_cart_conversion, stream_recommendation_trigger
 from tests.messy_store import messy_tables
@@ -118,10 +120,10 @@ def test_stored_rows_from_before_1970_are_on_time_too(spark, tmp_path):
 
 def test_a_running_job_updates_a_profile_on_a_cart_event_alone(spark, tmp_path, output):
     source = write_store(tmp_path, clickstream=[{"userid": 1, "ts": at(10)}, {"userid": 9, "ts": at(70)}])
-    table = KeyedTable(spark, f"{output}/live_user_profiles", ["userid"])
+    changelog = AppendTable(spark, f"{output}/user_profile_log.parquet")
 
     def profiles():
-        return [] if table.is_empty() else rows(table.read(), "userid", "price_sensitivity")
+        return rows(current_users(spark, output), "userid", "price_sensitivity") if changelog.parts() else []
 
     with following(spark, stream_user_profile, source, output):
         eventually(lambda: profiles() == [(1, "unknown")])
@@ -183,3 +185,27 @@ def test_ingest_can_start_with_new_messages_and_feeds_the_other_jobs(spark, tmp_
     assert ("cart-updates", 4, 1, 2, 1) in rows(topic_ingest(spark, source, output, new_only=True))
     assert rows(user_orders(spark, output), "userid") == [(2,), (3,)]
     assert rows(spark.read.parquet(f"{output}/ingest_quarantine"), "log_offset", "msg_value") == [(3, "{oops")]
+
+
+def test_the_streams_chain_from_raw_messages_to_audited_advice_and_metrics(spark, tmp_path, output):
+    payloads = [
+        ("clickstream", {"userid": 1, "category": "hiking", "ts": at(0)}),
+        ("clickstream", {"userid": 2, "ts": at(90)}),
+        ("cart-updates", {"userid": 1, "productid": "A", "price": 60.0}),
+        ("inventory", {"productid": "A", "category": "hiking", "price": 150.0, "stock": 5}),
+        ("inventory", {"productid": "B", "category": "hiking", "price": 70.0, "stock": 90}),
+    ]
+    raw = write_store(tmp_path, topic_log=[{"topic": topic, "msg_value": json.dumps(p)} for topic, p in payloads])
+    topic_ingest(spark, raw, output)
+    for table in ("product_vectors", "query_vectors"):
+        add_file(output, table, [])
+    for job in (stream_user_profile, stream_product_profile, stream_recommendation_trigger, stream_promotions):
+        job(spark, output, output)
+
+    assert rows(recommendation_guardrail_audit(spark, output), "userid", "productid", "verdict") == [(1, "B", "ok")]
+    assert {
+        ("live_products_total", "", 2),
+        ("users_by_price_sensitivity", "high", 1),
+        ("recommendations_total", "merchandising", 1),
+        ("recommendations_total", "personalization", 1),
+    } <= set(rows(stream_metric_samples(spark, output, output), "metric", "label", "value"))
