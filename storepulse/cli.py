@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -15,7 +16,7 @@ from storepulse.session import build_session
 from storepulse.sources.sinks import KeyedTable
 from storepulse.streaming.runner import Pace
 
-Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame | None]
 
 # The command-line option for each job parameter that has one.
 _OPTIONS = {
@@ -24,7 +25,7 @@ _OPTIONS = {
     "lateness": {"help": "how long a row waits for its partners, such as '2 days'"},
     "model_folder": {"help": "folder with the sentence model's model.onnx and tokenizer.json"},
     "language_model": {"type": pkgutil.resolve_name, "help": "module:function that answers a list of prompts"},
-    "brokers": {"help": "also send the messages to kafka://BROKERS"},
+    "brokers": {"help": "where to send the messages, as kafka://HOST:PORT,..."},
 }
 
 
@@ -71,6 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job and return the exit status, which is 1 if it is a check and any of its rows failed."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("storepulse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"storepulse {options.name}", options.master)
     parameters = inspect.signature(options.job).parameters
     settings = {name: value for name, value in vars(options).items() if name in parameters}
@@ -80,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = options.job(spark, options.input, **settings)
     if "output" not in parameters:
         result = KeyedTable(spark, f"{options.output}/{options.name}").replace(result)
-    if "passed" not in result.columns:
+    if result is None or "passed" not in result.columns:
         return 0
     result.orderBy("passed", *result.columns[:2]).show(truncate=False)
     return 0 if result.where("NOT passed").isEmpty() else 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_false, or_zero
@@ -75,10 +75,8 @@ def link_rank(products: DataFrame, links: DataFrame, iterations: int = RANK_ITER
         for _ in range(iterations if link_count else 0):
             flow = DAMPING * (base + or_zero("inflow")) / F.col("links_out")
             by_target = outgoing.join(inflow, "productid", "left").groupBy(F.col("target").alias("productid"))
-            total = Observation()
-            inflow = by_target.agg(F.sum(flow).alias("inflow"))
-            inflow = checkpointed(inflow.observe(total, F.sum("inflow").alias("sum")))
-            base = (1 - total.get["sum"]) / size
+            inflow = checkpointed(by_target.agg(F.sum(flow).alias("inflow")))
+            base = inflow.agg((1 - F.sum("inflow")) / size).scalar()
     return nodes.join(inflow, "productid", "left").select(*nodes.columns, (base + or_zero("inflow")).alias("score"))
 
 

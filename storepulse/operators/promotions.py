@@ -48,7 +48,7 @@ def promotion_ranking(products: DataFrame) -> DataFrame:
 
 def promotion_candidates(products: DataFrame, limit: int = PROMOTED_PRODUCTS) -> DataFrame:
     """The head of the ranking, found without sorting the catalog."""
-    leaders = top_overall(products, by_urgency(), limit)
+    leaders = top_overall(products.withColumn("on_sale", or_false("on_sale")), by_urgency(), limit)
     return leaders.select("rank", "productid", "name", *SIGNALS, "sale_price", _channel())
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CONNECTOR = "kafka"
 SCHEME = "kafka://"
 
 
@@ -19,22 +20,22 @@ def read_topics(
     spark: SparkSession, location: str, topics: Iterable[str], streaming: bool = True, new_only: bool = False
 ) -> DataFrame:
     """The messages of ``topics`` in the columns of the ``topic_log`` table. Only a stream can skip old messages."""
-    reader = (spark.readStream if streaming else spark.read).format("kafka")
+    reader = (spark.readStream if streaming else spark.read).format(CONNECTOR)
     options = {
         "kafka.bootstrap.servers": location.removeprefix(SCHEME),
         "subscribe": ",".join(topics),
         "startingOffsets": "latest" if new_only else "earliest",
     }
-    return from_records(reader.options(**options).load())
+    return _from_records(reader.options(**options).load())
 
 
 def write_topic(messages: DataFrame, location: str, topic: str) -> None:
     """Send rows of ``msg_key`` and ``msg_value`` to a topic, at least once each."""
-    writer = to_records(messages, topic).write.format("kafka")
+    writer = _to_records(messages, topic).write.format(CONNECTOR).mode("append")
     writer.option("kafka.bootstrap.servers", location.removeprefix(SCHEME)).save()
 
 
-def from_records(records: DataFrame) -> DataFrame:
+def _from_records(records: DataFrame) -> DataFrame:
     """The connector's records in the columns of the ``topic_log`` table."""
     return records.select(
         "topic",
@@ -46,7 +47,7 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_records(messages: DataFrame, topic: str) -> DataFrame:
+def _to_records(messages: DataFrame, topic: str) -> DataFrame:
     """Keyed messages in the columns that the connector writes."""
     return messages.select(
         F.lit(topic).alias("topic"),

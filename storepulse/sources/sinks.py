@@ -7,6 +7,7 @@ renames and one writer per part name.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ from storepulse.sources import schemas
 from storepulse.sources.folders import Folder
 from storepulse.sources.tables import stream_files
 
+logger = logging.getLogger(__name__)
+
 
 def timestamped_part() -> str:
     """A new part name that sorts after those made earlier."""
@@ -32,10 +35,12 @@ def _commit(df: DataFrame, table: Folder, name: str) -> bool:
         raise ValueError(f"a part name may hold only letters, digits, '_', '.' and '-': {name!r}")
     target = table / name
     if target.exists():
+        logger.info("kept %s from an earlier attempt", target.path)
         return False
     staged = table / f"_staging/{uuid.uuid4().hex}"
     df.write.parquet(staged.path)
     staged.publish_as(target)
+    logger.info("wrote %s", target.path)
     return True
 
 

@@ -7,8 +7,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storepulse.sources import kafka
 from storepulse.sources.folders import Folder
-from storepulse.sources.schemas import TABLES
+from storepulse.sources.schemas import TABLES, TOPICS
 
 
 def table_path(source: str, table: str) -> str:
@@ -17,7 +18,9 @@ def table_path(source: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A whole table, with its declared schema."""
+    """A whole table, with its declared schema. The ``topic_log`` can also come from ``kafka://BROKERS``."""
+    if table == "topic_log" and kafka.is_kafka(source):
+        return kafka.read_topics(spark, source, TOPICS, streaming=False)
     return spark.read.schema(TABLES[table]).parquet(table_path(source, table)).select(*TABLES[table].names)
 
 

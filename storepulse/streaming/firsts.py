@@ -6,25 +6,31 @@ aggregate finds each new key's least offset, and the state holds only that offse
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import filled
 from storepulse.operators.frames import stack
 
 
-def mark_firsts(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, plus a marker for the first row of each key that is new in a batch. Run in update mode."""
+def mark_firsts(stream: DataFrame, *keys: str) -> DataFrame:
+    """The stream's rows, plus a marker for the first row of each key that is new in a batch.
+
+    Run it in update mode and pass each batch to ``keep_firsts``. Every row without a key counts as a first.
+    """
+    place = list(dict.fromkeys([*keys, "log_offset"]))
+    rest = F.struct(*stream.drop(*place).columns)
+    rows = stream.select(*place, rest.alias("rest"), (~filled(*keys)).alias("is_first"))
     # In a stream, current_timestamp() is the batch's time, which is logged and repeats on a replay.
-    seen = stream.where(filled(key)).withColumn("batch_time", F.current_timestamp())
-    markers = seen.groupBy(key).agg(
-        F.min("log_offset").alias("log_offset"), (F.min("batch_time") == F.max("batch_time")).alias("is_marker")
+    seen = stream.where(filled(*keys)).withColumn("batch_time", F.current_timestamp())
+    markers = seen.groupBy(*keys).agg(
+        F.min("log_offset").alias("least"), (F.min("batch_time") == F.max("batch_time")).alias("is_first")
     )
-    return stack(stream.withColumn("is_marker", F.lit(False)), markers.where("is_marker"))
+    return stack(rows, markers.where("is_first").withColumn("log_offset", F.col("least")).drop("least"))
 
 
-def keep_firsts(batch: DataFrame, key: str) -> DataFrame:
-    """The marked rows of one batch of ``mark_firsts``, and all rows without a key."""
-    marked = batch.withColumn("is_first", F.max("is_marker").over(Window.partitionBy(key, "log_offset")))
-    kept = marked.where(~F.col("is_marker") & (F.col("is_first") | F.col(key).isNull()))
-    return kept.drop("is_marker", "is_first")
+def keep_firsts(batch: DataFrame) -> DataFrame:
+    """The marked rows of one batch of ``mark_firsts``. Copies of a row are merged before the shuffle."""
+    place = batch.drop("rest", "is_first").columns
+    merged = batch.groupBy(*place).agg(F.any_value("rest", True).alias("rest"), F.max("is_first").alias("is_first"))
+    return merged.where("is_first").select(*place, "rest.*")

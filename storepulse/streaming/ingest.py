@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from storepulse.streaming.firsts import keep_firsts, mark_firsts
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
 from storepulse.workspace import cached, concurrently
 
+BatchFilter = Callable[[DataFrame], DataFrame]
+
 _LEDGER_ROW = schemas.struct(topic=schemas.TEXT, status=schemas.TEXT, count=schemas.LONG)
 _STATUSES = (messages.SKIPPED, messages.ACCEPTED, messages.QUARANTINED)
 
@@ -33,32 +36,17 @@ def topic_ingest(
     """
     with StreamJob(spark, source, output, pace) as job:
         ledger = AppendTable(spark, job.path("ingest_ledger"), _LEDGER_ROW)
-        passed_over = AppendTable(spark, job.path("ingest_start"))
-        if kafka.is_kafka(source):
-            log = kafka.read_topics(spark, source, schemas.EVENT_TABLES, new_only=new_only)
-        else:
-            if new_only and not ledger.parts():
-                passed_over.append(messages.end_offsets(read_table(spark, source, "topic_log")), "offsets")
-            # Unlike a broker, an archive can hold a message twice.
-            log = job.read("topic_log").where(F.col("topic").isin(*schemas.EVENT_TABLES))
-            log = log.dropDuplicates(["topic", *messages.POSITION])
-
-        def ingest_topic(batch: DataFrame, topic: str, part: str) -> None:
-            with cached(messages.check_messages(batch, topic)) as checked:
-                typed = AppendTable(spark, table_path(job.output, schemas.EVENT_TABLES[topic]))
-                typed.append(messages.accepted(checked, topic), part)
-                quarantine = AppendTable(spark, job.path("ingest_quarantine"))
-                quarantine.append(messages.quarantined(checked), f"{part}-{topic}")
-                ledger.append(checked.groupBy("topic", "status").count(), f"{part}-{topic}")
+        log, fresh = _broker_messages(job, new_only) if kafka.is_kafka(source) else _archived_messages(job, new_only)
 
         def write(batch: DataFrame, number: int) -> bool:
-            with cached(_after(batch, passed_over.read()) if passed_over.parts() else batch) as new:
+            with cached(fresh(batch)) as new:
                 # Counting updates the state even on a replay, where every write below finds its part and is skipped.
                 new.count()
-                concurrently(spark, *[partial(ingest_topic, new, t, batch_part(number)) for t in schemas.EVENT_TABLES])
+                steps = [partial(_ingest_topic, job, ledger, new, topic, number) for topic in schemas.EVENT_TABLES]
+                concurrently(spark, *steps)
             return True
 
-        job.run("topic_ingest", log, "append", write)
+        job.run("topic_ingest", log, "update", write)
 
     entries = stack(ledger.read(), literal_rows(spark, ["topic"], [[topic] for topic in schemas.EVENT_TABLES]))
     by_status = [or_zero(F.sum(F.when(F.col("status") == name, F.col("count")))).alias(name) for name in _STATUSES]
@@ -74,12 +62,36 @@ def stream_click_dedup(
         table = AppendTable(spark, job.path("unique_clicks"), clicks.schema)
 
         def write(batch: DataFrame, number: int) -> bool:
-            return table.append(keep_firsts(batch, "event_id"), batch_part(number))
+            return table.append(keep_firsts(batch).select(*clicks.columns), batch_part(number))
 
         job.run("unique_clicks", mark_firsts(clicks, "event_id"), "update", write)
     return table.read()
 
 
-def _after(log: DataFrame, ends: DataFrame) -> DataFrame:
-    placed = lookup(log, ends, ["topic", "log_partition"])
-    return placed.where(~or_false(F.col("log_offset") < F.col("end_offset"))).drop("end_offset")
+def _broker_messages(job: StreamJob, new_only: bool) -> tuple[DataFrame, BatchFilter]:
+    """The message stream of a broker, which delivers each position once."""
+    return kafka.read_topics(job.spark, job.source, schemas.EVENT_TABLES, new_only=new_only), lambda batch: batch
+
+
+def _archived_messages(job: StreamJob, new_only: bool) -> tuple[DataFrame, BatchFilter]:
+    """The message stream of an archive, which can hold a message twice, and how to get a batch's new messages."""
+    log = job.read("topic_log").where(F.col("topic").isin(*schemas.EVENT_TABLES))
+    passed_over = AppendTable(job.spark, job.path("_checkpoints/ingest_start"))
+    if new_only and not job.has_started("topic_ingest"):
+        passed_over.append(messages.end_offsets(read_table(job.spark, job.source, "topic_log")), "offsets")
+
+    def after_start(batch: DataFrame) -> DataFrame:
+        placed = lookup(keep_firsts(batch), passed_over.read(), ["topic", "log_partition"])
+        return placed.where(~or_false(F.col("log_offset") < F.col("end_offset"))).drop("end_offset")
+
+    return mark_firsts(log, "topic", *messages.POSITION), after_start if passed_over.parts() else keep_firsts
+
+
+def _ingest_topic(job: StreamJob, ledger: AppendTable, log: DataFrame, topic: str, number: int) -> None:
+    typed = AppendTable(job.spark, table_path(job.output, schemas.EVENT_TABLES[topic]))
+    quarantine = AppendTable(job.spark, job.path("ingest_quarantine"))
+    part = f"{batch_part(number)}-{topic}"
+    with cached(messages.check_messages(log, topic)) as checked:
+        typed.append(messages.accepted(checked, topic), part)
+        quarantine.append(messages.quarantined(checked), part)
+        ledger.append(checked.groupBy("topic", "status").count(), part)

@@ -44,6 +44,8 @@ def stream_metric_samples(
 
         def write(batch: DataFrame, number: int) -> bool:
             with cached(batch) as current:
+                # One pass updates the state, before the gauges read it side by side.
+                current.count()
                 gauges = summary_gauges(
                     current.where(filled("userid")).select("shopper.*"),
                     current.where(filled("productid")).select("product.*"),

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from storepulse.sources.folders import Folder
 from storepulse.sources.tables import stream_table
 from storepulse.workspace import SHUFFLE_PARTITIONS, output_folder, shuffle_partitions
 
@@ -73,6 +74,10 @@ class StreamJob:
         """The location of one of the job's output tables."""
         return f"{self.output}/{name}"
 
+    def has_started(self, name: str) -> bool:
+        """Whether the query ``name`` has run before, so that it will resume."""
+        return Folder(self.spark, self._checkpoint(name)).exists()
+
     def run(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> None:
         """Start a query. Unless the job follows its input, this returns when the stored input is used up."""
 
@@ -84,7 +89,7 @@ class StreamJob:
         every = {"processingTime": f"{round(self._interval * 1000)} milliseconds"}
         writer = (
             rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
+            .option("checkpointLocation", self._checkpoint(name))
             .trigger(**(every if self.pace.follow else {"availableNow": True}))
             .foreachBatch(write_batch)
         )
@@ -93,6 +98,9 @@ class StreamJob:
         if not self.pace.follow:
             self._queries[-1].awaitTermination()
 
+    def _checkpoint(self, name: str) -> str:
+        return self.path(f"_checkpoints/{name}")
+
     def _wait(self) -> None:
         """Return when any query stops or the time is up; raise if one fails."""
         deadline = time.monotonic() + (self.pace.run_seconds or float("inf"))

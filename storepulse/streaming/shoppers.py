@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from storepulse.functions.clock import MINUTE_MS, floor_div, stream_time
 from storepulse.functions.nulls import filled
 from storepulse.operators import events, recommend
-from storepulse.operators.snapshots import live_versions
-from storepulse.plans.profiles import current_products, current_users
+from storepulse.operators.joins import lookup
+from storepulse.operators.snapshots import current_profiles, live_versions
+from storepulse.plans.profiles import current_products
 from storepulse.settings import CART_ADD, INTENT_WINDOW_MINUTES, PURCHASE
 from storepulse.sources import schemas
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import LONG, TEXT
 from storepulse.sources.sinks import AppendTable
-from storepulse.sources.tables import read_tables
+from storepulse.sources.tables import read_table, read_tables
 from storepulse.streaming.firsts import keep_firsts, mark_firsts
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
 from storepulse.workspace import checkpointed
@@ -39,14 +40,15 @@ def stream_recommendation_trigger(
         log = RecommendationLog(spark, job.output)
 
         def decide(triggered: DataFrame) -> DataFrame:
-            shoppers = recommend.as_shoppers(current_users(spark, source).join(triggered, "userid"))
+            their_updates = lookup(read_table(spark, source, "user_profile_log"), triggered, ["userid"], "inner")
+            shoppers = recommend.as_shoppers(current_profiles(their_updates, "userid"))
             state = checkpointed(shoppers), checkpointed(current_products(spark, source))
             picks = recommend.recommend(*state, *read_tables(spark, source, "product_vectors", "query_vectors"))
             return recommend.as_decisions(recommend.with_advice(picks))
 
         def write(batch: DataFrame, number: int) -> bool:
             part = batch_part(number)
-            is_new = triggers.append(keep_firsts(batch, "userid").toDF(*_TRIGGER.names), part)
+            is_new = triggers.append(keep_firsts(batch).toDF(*_TRIGGER.names), part)
             triggered = triggers.read([part])
             if not triggered.isEmpty():
                 log.publish(events.PERSONALIZATION, part, partial(decide, triggered))

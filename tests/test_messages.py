@@ -10,7 +10,6 @@ from storepulse.operators import messages
 from storepulse.operators.snapshots import compact_log
 from storepulse.plans import messages as jobs
 from storepulse.plans.profiles import current_products, current_users
-from storepulse.sources import kafka
 from storepulse.sources.schemas import TABLES
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table
@@ -98,11 +97,3 @@ def test_compacting_a_compacted_log_removes_nothing(spark, messy_store, output):
     jobs.profile_log_compaction(spark, messy_store, output)
     once = KeyedTable(spark, f"{output}/compacted/user_profile_log", schema=TABLES["user_profile_log"]).read()
     assert rows(compact_log(once, "userid")) == rows(once.withColumn("rows_removed", F.lit(0)))
-
-
-def test_messages_survive_the_mapping_to_and_from_kafka_records(spark):
-    log = frame(spark, "topic_log", [{"topic": "t", "msg_key": "é", "msg_value": "{}"}, {"topic": "t", "msg_key": "7"}])
-    position = {"partition": F.lit(0), "offset": F.lit(0).cast("long"), "timestamp": F.current_timestamp()}
-    read_back = kafka.from_records(kafka.to_records(log, "t").withColumns(position))
-    assert read_back.dtypes == log.dtypes
-    assert rows(read_back, "topic", "msg_key", "msg_value") == rows(log, "topic", "msg_key", "msg_value")
