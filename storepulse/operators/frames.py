@@ -20,7 +20,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+    """Hash rows over all shuffle partitions ahead of a step that multiplies them or does much work for each.
 
     Adaptive execution sizes partitions by what goes into that step and would merge them; a stated count stops it.
     """

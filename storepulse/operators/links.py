@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_false, or_zero
-from storepulse.operators.frames import stack
+from storepulse.operators.frames import spread, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import finish_routes, in_blocks, link_to_lowest
 from storepulse.operators.snapshots import latest_products
@@ -70,8 +70,8 @@ def link_rank(products: DataFrame, links: DataFrame, iterations: int = RANK_ITER
 
     # A score is a base that all products share plus what flows in over links. Scores sum to 1, which fixes the base.
     base, inflow = 1 / max(size, 1), products.limit(0).withColumn("inflow", F.lit(0.0))
-    # The links stay partitioned by source, so only the scores are shuffled in each iteration.
-    with cached(weighted.repartition("productid")) as outgoing:
+    # The links stay partitioned and sorted by source, so only the scores are shuffled in each iteration.
+    with cached(spread(weighted, "productid").sortWithinPartitions("productid")) as outgoing:
         for _ in range(iterations if link_count else 0):
             flow = DAMPING * (base + or_zero("inflow")) / F.col("links_out")
             by_target = outgoing.join(inflow, "productid", "left").groupBy(F.col("target").alias("productid"))

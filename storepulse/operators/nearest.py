@@ -107,4 +107,5 @@ def _match_schema(probes: DataFrame) -> T.StructType:
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_per_group(matches, ["probe"], [F.desc("grade"), "productid"], k)
+    """Merge the tasks' matches and store them. With their size known, a join to the catalog need not shuffle it."""
+    return materialize(top_per_group(matches, ["probe"], [F.desc("grade"), "productid"], k))

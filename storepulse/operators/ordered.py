@@ -94,8 +94,8 @@ def _sliced_with_carry(
         {"_slice": F.shiftright(place, _ROW_BITS).cast("int"), "_row": place.bitwiseAND((1 << _ROW_BITS) - 1)}
     )
     if slices <= 1:
-        # Adaptive execution has measured that the rows fit one task, so there is nothing to carry.
-        return sliced.coalesce(1).withColumns({f"_before_{name}": F.lit(None) for name in aggregates})
+        # Adaptive execution merges the slices of a small input, and then there is nothing to carry.
+        return sliced.withColumns({f"_before_{name}": F.lit(None) for name in aggregates})
 
     continues = [F.col("_slice") == F.col("_into"), *[F.col(key).eqNullSafe(F.col("_first")[key]) for key in keys]]
     one_per_task = sliced.repartitionById(slices, "_slice") if for_window else sliced

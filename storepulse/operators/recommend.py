@@ -21,6 +21,7 @@ from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import top_per_group
 from storepulse.operators.search import similar_products
 from storepulse.settings import SEARCH_RESULTS, SIMILARITY_TOLERANCE, UNKNOWN
+from storepulse.workspace import materialize
 
 TASTE = [*SEGMENT, "query"]
 PICK = ["productid", "basis", "similarity_score", "eff_price", "demand_score"]
@@ -94,7 +95,8 @@ def recommend(
     matches = choose(candidate_overlap(similar_products(tastes, query_vectors, product_vectors, k), offers))
     fallbacks = lookup(tastes, fallback_picks(offers), SEGMENT, "inner")
     options = stack(matches.withColumn("basis", F.lit("match")), fallbacks.withColumn("basis", F.lit("fallback")))
-    picks = top_per_group(options, TASTE, [F.col("basis") != "match"], 1).drop("rank")
+    # Once stored, the picks have a measured size, so Spark can broadcast them and leave the shoppers unshuffled.
+    picks = materialize(top_per_group(options, TASTE, [F.col("basis") != "match"], 1).drop("rank"))
     return lookup(shoppers, picks, TASTE, "inner")
 
 

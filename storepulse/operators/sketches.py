@@ -35,8 +35,10 @@ def category_audience(clicks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.hll_sketch_agg("userid", _AUDIENCE_PRECISION).alias("users"))
     )
     windows = per_minute.withColumn("end_minute", F.explode(F.sequence(minute + 1, minute + INTENT_WINDOW_MINUTES)))
+    # A union with itself makes the estimate depend on the registers alone, and not on the order of the clicks.
+    users = F.hll_union(F.hll_union_agg("users"), F.hll_union_agg("users"))
     return windows.groupBy(minute_start(F.col("end_minute")).alias("window_end"), "category").agg(
-        F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+        F.sum("events").alias("events"), F.hll_sketch_estimate(users).alias("approx_users")
     )
 
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.sources.folders import Folder
 from storepulse.sources.tables import stream_table
-from storepulse.workspace import SHUFFLE_PARTITIONS, output_folder, shuffle_partitions
+from storepulse.workspace import SHUFFLE_PARTITIONS, default_settings, output_folder, shuffle_partitions
 
 # Writes one micro-batch under its number, and returns False if an earlier attempt had already written it.
 BatchWriter = Callable[[DataFrame, int], bool]
@@ -62,6 +61,8 @@ class StreamJob:
         try:
             if error is None:
                 self._wait()
+                for query in self._queries:
+                    _stop_between_batches(query)
         finally:
             for query in self._queries:
                 query.stop()
@@ -93,7 +94,7 @@ class StreamJob:
             .trigger(**(every if self.pace.follow else {"availableNow": True}))
             .foreachBatch(write_batch)
         )
-        with _defaults(self.spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        with default_settings(self.spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             self._queries.append(writer.start())
         if not self.pace.follow:
             self._queries[-1].awaitTermination()
@@ -114,14 +115,15 @@ def batch_part(number: int) -> str:
     return f"batch-{number:012d}"
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that are unset while a query starts; the query keeps its own copy of them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch under way finish first, so that its work is not thrown away."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return progress["timestamp"] if progress else None
+
+    if query.isActive:
+        earlier = last_finished()
+        while query.isActive and last_finished() == earlier and (not earlier or query.status["isTriggerActive"]):
+            query.awaitTermination(0.02)
+        query.stop()

@@ -1,10 +1,11 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""How jobs use the cluster: its shared folder for results that must outlive executors, its cache and its cores."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_settings_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs inside one process rather than on a cluster."""
@@ -30,6 +33,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, for a short step that takes its own copy of them."""
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
@@ -74,9 +91,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` kept on the executors while several writes read it. Its lineage stays, so lost blocks are recomputed."""
+    """``df`` kept on the executors while several steps read it. Its lineage stays, so lost blocks are recomputed."""
+    # Unless adaptive execution may size the cached partitions, a small frame is written as hundreds of files.
+    with default_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 

@@ -12,7 +12,7 @@ import random
 from storepulse.sources.schemas import TOPICS
 from tests.support import at, instant
 
-USERS = [7] * 14 + list(range(1, 31)) + [-3]
+USERS = [7] * 30 + list(range(1, 61)) + [-3]
 PRODUCTS = ["P-1"] * 20 + [f"P-{n}" for n in range(2, 38)] + ["", "p-1", "007", "7", "Ü-1", "\U0001f45f", "Ａ"]
 CATEGORIES = ["running"] * 5 + ["hiking"] * 3 + ["Running", "running ", "", "écru"]
 PRICES = [0.0, -5.0, 2.675, 60.0, 79.99, 79.995, 80.0, 80.01, 84.995, 90.0, 90.004, 100.0, 110.0, 120.0, 130.0, 9999.5]
@@ -195,18 +195,23 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     calls = [make.tool_call(number) for number in range(250)]
     messages = [make.message(number) for number in range(700)]
+    products = make.log(200, lambda: make.change("productid", PRODUCTS, make.product_profile))
+    # Most vectors are filed under their product's current category, so that searches find products that qualify.
+    versions = sorted((row for row in products if not row["tombstone"]), key=lambda row: row["log_offset"])
+    categories = {row["productid"]: row["category"] for row in versions}
     return {
         "clickstream": make.log(700, make.click),
         "cart_updates": make.log(200, make.cart_update),
         "inventory": make.log(200, make.inventory),
         "product_metadata": make.log(150, make.metadata),
         "user_profile_log": make.log(200, lambda: make.change("userid", USERS, make.user_profile)),
-        "product_profile_log": make.log(200, lambda: make.change("productid", PRODUCTS, make.product_profile)),
+        "product_profile_log": products,
         "recommendations": make.log(150, make.advice),
         "tool_calls": calls + calls[::9],
         "topic_log": messages + messages[::9],
         "product_vectors": [
-            {"productid": productid, "embedding": make.vector(), **make.record(category=CATEGORIES)}
+            {"productid": productid, "embedding": make.vector()}
+            | make.record(category=[categories.get(productid)] * 60 + CATEGORIES)
             for productid in dict.fromkeys(PRODUCTS + ["gone"])
         ],
         "query_vectors": [{"query": query, "embedding": make.vector()} for query in QUERIES[2:]]

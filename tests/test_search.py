@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -50,7 +50,12 @@ def test_tiles_and_small_batches_give_the_same_matches_as_one_block(spark, messy
         return rows(top_matches(probes, items, similarity, 3, **limits), "probe", "rank", "productid", "grade")
 
     expected = matches()
-    assert len(expected) > 100
+    stocked = [category for (category,) in rows(items, "category")]
+    assert Counter(probe for probe, *_ in expected) == {
+        probe: min(3, sum(wanted in (None, category) for category in stocked))
+        for probe, wanted in rows(probes, "probe", "category")
+    }
+    assert len(stocked) > 3 * 9, "the items must fill several tiles"
     assert matches(broadcast_probes=5, tile_rows=9) == expected
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert matches() == expected

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from storepulse.operators.sketches import category_audience
 from storepulse.plans import behaviour as jobs
+from storepulse.sources.tables import read_table
 from storepulse.sql_checks import load_sql
 from tests.support import at, rows, run_sql, write_store
 
@@ -38,6 +40,12 @@ def test_audience(spark, source):
         assert guess >= 1 and abs(guess - users) <= max(2, 0.05 * users)
 
 
+def test_audience_ignores_resent_clicks_and_row_order(spark, crowded_store):
+    clicks = read_table(spark, crowded_store, "clickstream").where("userid < 5000")
+    resent = clicks.union(clicks.where("userid % 7 = 0")).repartition(5)
+    assert rows(category_audience(resent).drop("events")) == rows(category_audience(clicks).drop("events"))
+
+
 def test_price_quantiles(spark, source):
     statement = f"""SELECT ifnull(category, 'unknown') AS category, list(cart_updates.price) AS prices
                     FROM cart_updates LEFT JOIN ({load_sql("latest_inventory")}) USING (productid)

@@ -118,6 +118,21 @@ def test_stored_rows_from_before_1970_are_on_time_too(spark, tmp_path):
     assert_matches_sql(stream_cart_conversion(spark, source), source, "stream_cart_conversion")
 
 
+def test_purchases_wait_across_a_restart_for_clicks_that_are_read_later(spark, tmp_path, output):
+    action = {"userid": 1, "productid": "A", "event_type": "add_to_cart", "action": "purchase"}
+    source = write_store(tmp_path, cart_updates=[{**action, "ts": at(seconds)} for seconds in (900, 900.001, 9e6)])
+    assert stream_cart_conversion(spark, source, output).isEmpty()
+    add_file(source, "clickstream", [{**action, "ts": at(0)}])
+    assert rows(stream_cart_conversion(spark, source, output), "cart_offset", "delay_ms") == [(0, 900_000)]
+
+
+def test_a_timed_run_finishes_its_batch_before_it_stops_and_also_stops_when_idle(spark, messy_store, output):
+    for _ in range(2):
+        result = stream_product_profile(spark, messy_store, output, Pace(follow=True, run_seconds=0.5))
+        assert not spark.streams.active
+        assert_matches_sql(result, messy_store, "stream_product_profile")
+
+
 def test_a_running_job_updates_a_profile_on_a_cart_event_alone(spark, tmp_path, output):
     source = write_store(tmp_path, clickstream=[{"userid": 1, "ts": at(10)}, {"userid": 9, "ts": at(70)}])
     changelog = AppendTable(spark, f"{output}/user_profile_log.parquet")
