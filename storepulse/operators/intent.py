@@ -1,7 +1,8 @@
 """What a shopper is doing right now: activity counts and top category over sliding windows.
 
 Windows are ``INTENT_WINDOW_MINUTES`` long and one ends at every whole minute. Clicks are first counted per user,
-minute and category; that aggregate absorbs hot users, and everything else works on the counts.
+minute and category; that aggregate absorbs hot users, and everything else works on the counts. A user's counts change
+only when an active minute enters or leaves the window, so they are worked out once for each run of equal windows.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.bits import bit, next_set_bit
 from storepulse.functions.clock import SECOND_MS, floor_div, minute_of, minute_start
 from storepulse.functions.nulls import filled, or_unknown, or_zero
 from storepulse.operators.frames import spread
@@ -21,7 +23,9 @@ from storepulse.sources.schemas import INTENT
 COUNTED_EVENTS = {"recent_page_views": VIEW, "recent_searches": SEARCH, "recent_cart_adds": CART_ADD}
 
 # A user's windows are worked on in stretches of this many, so that an always-active account spreads over tasks.
-_STRETCH_MINUTES = 360
+# Each window of a stretch has one bit in a bigint.
+_STRETCH_MINUTES = 62
+_RUN = ("userid", "stretch", "first_end", "last_end")
 
 
 def attributable(clicks: DataFrame) -> DataFrame:
@@ -60,10 +64,20 @@ def closed_until(clicks: DataFrame) -> DataFrame:
     return attributable(clicks).agg(_last_closed_end(F.max("ts")).alias("end_minute"))
 
 
+def intent_runs(clicks: DataFrame) -> DataFrame:
+    """Each user's intent over every run of equal windows, which end from ``first_end`` to ``last_end``."""
+    return fold_categories(_run_activity(clicks), _RUN).drop("stretch")
+
+
+def each_window(runs: DataFrame) -> DataFrame:
+    """Repeat every run for each of its windows, which ``window_end`` names."""
+    windows = runs.withColumn("end_minute", F.explode(F.sequence("first_end", "last_end")))
+    return windows.select("userid", _window_end(), *runs.drop(*_RUN).columns)
+
+
 def user_intent(clicks: DataFrame) -> DataFrame:
     """The intent of every user in every window that holds a click of theirs, open windows included."""
-    intent = fold_categories(_window_activity(clicks), ["userid", "stretch", "end_minute"])
-    return intent.select("userid", _window_end(), *INTENT.names)
+    return each_window(intent_runs(clicks))
 
 
 def latest_intent(clicks: DataFrame, until_minute: int | None = None) -> DataFrame:
@@ -110,40 +124,24 @@ def user_intent_totals(clicks: DataFrame) -> DataFrame:
 
 def user_category_interest(clicks: DataFrame) -> DataFrame:
     """Events of any type per user, window and category."""
-    events = F.col("events").alias("active_interest_events")
-    return _window_activity(clicks.where(filled("category"))).select("userid", _window_end(), "category", events)
+    return each_window(_category_runs(clicks))
 
 
 def ranked_category_interest(clicks: DataFrame) -> DataFrame:
     """Events per user, window and category, ranked within the window: most events first, then by name."""
-    busiest_first = Window.partitionBy("userid", "stretch", "end_minute").orderBy(F.desc("events"), "category")
-    return _window_activity(clicks.where(filled("category"))).select(
-        "userid",
-        _window_end(),
-        "category",
-        F.col("events").alias("active_interest_events"),
-        F.row_number().over(busiest_first).alias("category_rank"),
-    )
+    busiest_first = Window.partitionBy(*_RUN).orderBy(F.desc("active_interest_events"), "category")
+    return each_window(_category_runs(clicks).withColumn("category_rank", F.row_number().over(busiest_first)))
 
 
 def interest_shifts(clicks: DataFrame) -> DataFrame:
     """How often users' top category changes from one to another between their successive windows."""
-    windows = fold_categories(_window_activity(clicks.where(filled("category"))), ["userid", "stretch", "end_minute"])
-    category = F.col("active_interest_category")
-
-    # Inside a stretch only the first and last window of each run matter, so only those are compared across stretches.
-    in_stretch = Window.partitionBy("userid", "stretch").orderBy("end_minute")
-    mid_run = category.eqNullSafe(F.lag(category).over(in_stretch)) & category.eqNullSafe(
-        F.lead(category).over(in_stretch)
-    )
-    run_ends = windows.withColumn("mid_run", mid_run).where(~F.col("mid_run"))
-
-    in_time = Window.partitionBy("userid").orderBy("end_minute")
-    steps = run_ends.select(
+    # A user has at most one run per minute of the log, however many clicks they make.
+    in_time = Window.partitionBy("userid").orderBy("first_end")
+    steps = intent_runs(clicks.where(filled("category"))).select(
         "userid",
-        F.lag(category).over(in_time).alias("from_category"),
-        category.alias("to_category"),
-        (F.col("end_minute") - F.lag("end_minute").over(in_time)).alias("minutes_apart"),
+        F.lag("active_interest_category").over(in_time).alias("from_category"),
+        F.col("active_interest_category").alias("to_category"),
+        (F.col("first_end") - F.lag("last_end").over(in_time)).alias("minutes_apart"),
     )
     return (
         steps.where(F.col("from_category") != F.col("to_category"))
@@ -183,26 +181,38 @@ def _stretches_fed(minute: Column, length: int) -> Column:
     return F.explode(F.sequence(floor_div(minute + 1, length), floor_div(minute + INTENT_WINDOW_MINUTES, length)))
 
 
-def _window_activity(clicks: DataFrame) -> DataFrame:
-    """Activity counts per user, window and category.
+def _run_activity(clicks: DataFrame) -> DataFrame:
+    """Activity counts per user, run of equal windows and category.
 
-    Minutes are shuffled to their stretch first and fanned out to windows afterwards, so the fifteenfold copy never
-    crosses the network, and later steps that also group by user and stretch need no shuffle either.
+    Minutes are shuffled to their stretch first and fanned out to runs afterwards, so the copies never cross the
+    network, and later steps that also group by user and stretch need no shuffle either.
     """
-    minute, first_end = F.col("minute"), F.col("stretch") * _STRETCH_MINUTES
-    ends = F.sequence(
-        F.greatest(minute + 1, first_end), F.least(minute + INTENT_WINDOW_MINUTES, first_end + _STRETCH_MINUTES - 1)
-    )
+    minute, origin = F.col("minute"), F.col("stretch") * _STRETCH_MINUTES
     minutes = minute_activity(clicks).withColumn("stretch", _stretches_fed(minute, _STRETCH_MINUTES))
-    # Sorting the few minutes first keeps the many windows close together in memory for the aggregates that follow.
-    in_order = spread(minutes, "userid", "stretch").sortWithinPartitions("userid", "stretch", "minute")
-    windows = in_order.withColumn("end_minute", F.explode(ends))
-    return _add_up(windows, "userid", "stretch", "end_minute")
+
+    # A minute counts in the windows [enters, leaves) of its stretch, and a run starts wherever any enters or leaves.
+    enters = F.greatest(minute + 1 - origin, F.lit(0)).cast("int")
+    leaves = F.least(minute + 1 + INTENT_WINDOW_MINUTES - origin, F.lit(_STRETCH_MINUTES)).cast("int")
+    starts = F.bit_or(bit(enters).bitwiseOR(bit(leaves))).over(Window.partitionBy("userid", "stretch"))
+    start = F.col("start")
+    runs = (
+        spread(minutes, "userid", "stretch")
+        .withColumn("starts", starts)
+        .withColumn("start", F.explode(F.sequence(enters, leaves - 1)))
+        .where(F.bit_get("starts", start) == 1)
+        .withColumns({"first_end": origin + start, "last_end": origin + next_set_bit(F.col("starts"), start) - 1})
+    )
+    return _add_up(runs, *_RUN)
+
+
+def _category_runs(clicks: DataFrame) -> DataFrame:
+    events = F.col("events").alias("active_interest_events")
+    return _run_activity(clicks.where(filled("category"))).select(*_RUN, "category", events)
 
 
 def _window_totals(clicks: DataFrame, *counts: str) -> DataFrame:
     uncategorised = clicks.withColumn("category", F.lit(None).cast("string"))
-    return _window_activity(uncategorised).select("userid", _window_end(), *counts)
+    return each_window(_run_activity(uncategorised).select(*_RUN, *counts))
 
 
 def _add_up(activity: DataFrame, *keys: str) -> DataFrame:

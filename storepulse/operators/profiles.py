@@ -9,7 +9,7 @@ from storepulse.functions import rules
 from storepulse.functions.clock import utc_millis
 from storepulse.functions.nulls import filled, or_unknown, or_zero
 from storepulse.operators.frames import stack
-from storepulse.operators.intent import latest_intent, user_intent
+from storepulse.operators.intent import each_window, intent_runs, latest_intent
 from storepulse.operators.joins import lookup
 from storepulse.operators.orders import product_orders, user_orders
 from storepulse.operators.snapshots import latest_products
@@ -51,7 +51,8 @@ def live_user_profile(clicks: DataFrame, carts: DataFrame) -> DataFrame:
 
 def user_profile_windows(clicks: DataFrame, carts: DataFrame) -> DataFrame:
     """One profile per shopper and window with activity."""
-    return as_user_profiles(lookup(user_intent(clicks), user_orders(carts), ["userid"])).drop("updated_at")
+    runs = lookup(intent_runs(clicks), user_orders(carts), ["userid"])
+    return as_user_profiles(each_window(runs)).drop("updated_at")
 
 
 def live_product_profile(inventory: DataFrame, carts: DataFrame, metadata: DataFrame) -> DataFrame:

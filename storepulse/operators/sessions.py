@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.bits import bit
 from storepulse.functions.clock import MINUTE_MS
 from storepulse.functions.nulls import filled, or_false, or_zero
 from storepulse.operators.frames import spread, stack
@@ -86,8 +87,8 @@ def _counts_with_long_sessions(views: DataFrame, long_sessions: DataFrame, k: in
     only if it is among their ``k + 1`` lowest ids. Only those delegates are paired with the giant's members; for the
     largest giant that is ``k + 1`` products in all. Other long sessions are paired basket by basket, across tasks.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("rank") - 1).alias("bit")
-    giants = top_overall(long_sessions, [F.desc("count"), *SESSION], _GIANT_SESSIONS).select(*SESSION, bit)
+    longest = top_overall(long_sessions, [F.desc("count"), *SESSION], _GIANT_SESSIONS)
+    giants = longest.select(*SESSION, bit(F.col("rank") - 1).alias("bit"))
     layout = long_sessions.join(giants, SESSION, "left").withColumn("baskets", F.ceil(F.col("count") / basket_size))
     placed = materialize(lookup(views, layout.drop("count"), SESSION))
     in_long, in_giant = placed.where(filled("baskets")), placed.where(filled("bit"))
