@@ -35,7 +35,11 @@ _HELD_OUT_HOURS = 48
 
 
 def product_category(metadata: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Predict every described product's category from its name, description and attributes, by naive Bayes."""
+    """Predict every described product's category from its name, description and attributes.
+
+    The model is complement naive Bayes (Rennie et al., 2003), which trains in one pass and, unlike the plain kind,
+    does not favour the large categories.
+    """
     described = latest_products(metadata, "name", "description", "attributes", keep_blank_id=False)
     known = blank_as_null("category")
     products = described.join(latest_products(inventory, "category"), "productid", "left").select(
@@ -46,7 +50,8 @@ def product_category(metadata: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
     examples = hashing.transform(products).drop("words")
-    return _classify(examples, "known_category", "predicted_category", NaiveBayes(smoothing=0.1), None)
+    estimator = NaiveBayes(modelType="complement", smoothing=0.1)
+    return _classify(examples, "known_category", "predicted_category", estimator, None)
 
 
 def price_sensitivity(clicks: DataFrame, carts: DataFrame, inventory: DataFrame) -> DataFrame:
