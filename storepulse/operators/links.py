@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_false, or_zero
+from storepulse.operators.components import connected_components
 from storepulse.operators.frames import spread, stack
 from storepulse.operators.joins import lookup
-from storepulse.operators.kernels import finish_routes, in_blocks, link_to_lowest
+from storepulse.operators.kernels import finish_routes, in_blocks
 from storepulse.operators.snapshots import latest_products
 from storepulse.workspace import cached, checkpointed, materialize
 
@@ -35,19 +36,8 @@ def link_graph(metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def product_families(products: DataFrame, links: DataFrame, links_per_block: int = _LINKS_PER_BLOCK) -> DataFrame:
-    """Each product's connected family, named by its lowest id, and the family's size.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which need a number of iterations that is polylogarithmic in the family's size. Between them
-    each task merges whatever its own links already connect, which saves most of those iterations.
-    """
-    downward = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
-    while True:
-        downward = _settle_locally(downward, link_to_lowest, links_per_block)
-        if _is_flat(downward):
-            break
-        downward = _small_star(materialize(_large_star(downward)))
-
+    """Each product's connected family, named by its lowest id, and the family's size."""
+    downward = connected_components(links, links_per_block)
     members = products.join(downward.withColumnRenamed("node", "productid"), "productid", "left")
     members = members.select("productid", F.coalesce("parent", "productid").alias("family_id"))
     sizes = downward.groupBy(F.col("parent").alias("family_id")).agg((F.count("*") + 1).alias("family_size"))
@@ -146,27 +136,3 @@ def _settle_locally(links: DataFrame, step: Callable[[pa.Table], pa.Table], link
             yield from step(block).to_batches()
 
     return materialize(links.distinct().mapInArrow(settle, links.schema.toNullable()))
-
-
-def _lowest_parents(downward: DataFrame) -> DataFrame:
-    return downward.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _large_star(downward: DataFrame) -> DataFrame:
-    """Point every link at the lowest parent of its parent."""
-    grandparents = _lowest_parents(downward).withColumnRenamed("node", "parent")
-    return lookup(downward, grandparents, ["parent"]).select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(downward: DataFrame) -> DataFrame:
-    """Keep only each node's lowest parent, and hang its other parents under that one."""
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = lookup(downward, _lowest_parents(downward), ["node"])
-    return joined.select(child.alias("node"), F.col("lowest").alias("parent"))
-
-
-def _is_flat(downward: DataFrame) -> bool:
-    """Whether every node has one parent, and no parent has one of its own."""
-    roles = downward.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
-    uses = roles.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return uses.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
