@@ -37,6 +37,10 @@ class Ragged(NamedTuple):
         """The number of the list that each value is in."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def lists(self) -> list[np.ndarray]:
+        """Each list as a view of ``values``."""
+        return [self.values[start:end] for start, end in pairwise(self.offsets().tolist())]
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """The total of each list, given an amount for each value."""
         totals = np.zeros((len(self.lengths), *amounts.shape[1:]), np.result_type(amounts, np.int64))
@@ -46,12 +50,12 @@ class Ragged(NamedTuple):
 
     def as_sets(self) -> Ragged:
         """The distinct values of each list in ascending order."""
-        values, offsets = self.values.copy(), self.offsets()
-        for start, end in pairwise(offsets.tolist()):
-            values[start:end].sort()
-        is_new = starts_run(values)
-        is_new[offsets[:-1][self.lengths > 0]] = True
-        return Ragged(values[is_new], self.sums(is_new))
+        ordered = Ragged(self.values.copy(), self.lengths)
+        for values in ordered.lists():
+            values.sort()
+        is_new = starts_run(ordered.values)
+        is_new[self.offsets()[:-1][self.lengths > 0]] = True
+        return Ragged(ordered.values[is_new], self.sums(is_new))
 
     def tally(self) -> tuple[Ragged, np.ndarray]:
         """The distinct values of each list in ascending order, and how often each occurs. Values must fit 32 bits."""

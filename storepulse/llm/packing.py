@@ -171,5 +171,5 @@ def _tokenised(
     for block in (batch[run] for batch in batches for run in block_slices(batch["text"])):
         tokens = encode(block["text"])
         ended = Ragged(np.insert(tokens.values.astype("<u4"), tokens.offsets()[1:], end_id), tokens.lengths + 1)
-        for doc_id, ids in zip(block["doc_id"].to_pylist(), np.split(ended.values, ended.offsets()[1:-1])):
+        for doc_id, ids in zip(block["doc_id"].to_pylist(), ended.lists()):
             yield Piece(doc_id, next(row_ids), len(ids), 0, ids.tobytes())
