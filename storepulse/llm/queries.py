@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import credentials, exact_dedup, mixing, packing, token_counts
+from storepulse.functions.nulls import or_false
+from storepulse.llm import (
+    credentials,
+    exact_dedup,
+    fertility,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality_model,
+    token_counts,
+    toxicity,
+)
 from storepulse.sources.tables import table_path
 
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+QUALITY_THRESHOLD = 0.3
+FOLDS = 5
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -25,6 +40,28 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, source)).drop("document_key")
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document passes the rules on length, repetition and tokeniser fertility."""
+    return fertility.quality_rules(read_documents(spark, source), FERTILITY_VOCABULARIES)
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's quality by a model of the labels that are not held out. Its metadata is the stated size."""
+    docs, size_class = read_documents(spark, source), F.floor(F.log2("n_chars"))
+    model = quality_model.fit_quality(docs, _training_labels(spark, source, "quality"), [size_class])
+    return _with_predictions(quality_model.score_quality(docs, model), QUALITY_THRESHOLD)
+
+
+def documents_without_duplicate_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that are near copies of earlier ones."""
+    return line_dedup.remove_duplicate_lines(read_documents(spark, source))
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the smallest id in its group of near copies."""
+    return near_dedup.near_duplicates(read_documents(spark, source)).drop("keep_key")
+
+
 def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it is over the token limit."""
     counts = token_counts.count_tokens(read_documents(spark, source), COUNTING_VOCABULARY)
@@ -58,8 +95,33 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return mixing.mix_report(read_documents(spark, source), RECIPE)
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity by a model of the labels that are not held out."""
+    scores = toxicity.score_toxicity(read_documents(spark, source), toxicity_model(spark, source))
+    return _with_predictions(scores, toxicity.THRESHOLD)
+
+
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the folder's labelled documents."""
+    return toxicity.fit_toxicity(read_documents(spark, source), _training_labels(spark, source, "toxic"))
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs`` under the production vocabulary, with their ``ids`` and a checksum of those."""
     pieces = packing.pack_documents(docs, PACKING_VOCABULARY, END_ID, by_word=True)
     placement = ["doc_tokens", "sequence_id", "offset", "row_id"]
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placement, "ids")
+
+
+def _held_out() -> Column:
+    return or_false(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0)
+
+
+def _training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
+    labels = spark.read.parquet(table_path(source, "labels"))
+    return labels.where(~_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)

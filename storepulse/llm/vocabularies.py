@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterable, Sequence
 from itertools import chain
@@ -9,12 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from storepulse.llm.blocks import Ragged
 
 # The library keeps a large record of every encoded word, so it is given only this many at a time.
 _WORDS_PER_CALL = 512
+# How byte-level vocabularies split a text before merging; a file of ranks does not say.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -30,6 +34,12 @@ def load_tokenizer(vocabulary: bytes) -> Tokenizer:
     return tokenizer
 
 
+def load_ranks(vocabulary: bytes) -> Encoding:
+    """The encoder of a file that lists byte-level tokens in Base64, each with its rank."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    return Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     """The token ids of each word on its own."""
     # Spark already runs one task on every core.
