@@ -93,6 +93,8 @@ def _split_chunks(texts: pa.Array, plain_start: np.ndarray) -> Words:
     raw = Ragged(np.frombuffer(data, np.uint8), pc.binary_length(texts).to_numpy())
     is_cut, leading = np.zeros(len(data) + 1, bool), raw.values[:-1]
     is_cut[: len(leading)] = ((leading == ord(" ")) | (leading == ord("\n"))) & plain_start[raw.values[1:]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[raw.offsets() - 1] = False
     is_cut[raw.offsets()] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pc.dictionary_encode(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
