@@ -22,7 +22,11 @@ Job = Callable[..., DataFrame | None]
 _OPTIONS = {
     "run_key": {"help": "name of this run; running again under the same name publishes nothing twice"},
     "new_only": {"action": "store_true", "help": "pass over the messages that exist at the first start"},
-    "lateness": {"help": "how long a row waits for its partners, such as '2 days'"},
+    "lateness": {"help": "how long a row waits for its partners, such as '2 days'; by default for ever"},
+    "userids": {"type": int, "nargs": "+", "help": "the shoppers to recommend to, in place of the stored requests"},
+    "campaign": {"action": "store_true", "help": "add the promotion report to each recommendation"},
+    "promotion_seconds": {"type": float, "help": "time between promotion reports when following"},
+    "shortlist": {"type": int, "help": "show the model only this many of the most urgent products"},
     "model_folder": {"help": "folder with the sentence model's model.onnx and tokenizer.json"},
     "language_model": {"type": pkgutil.resolve_name, "help": "module:function that answers a list of prompts"},
     "brokers": {"help": "where to send the messages, as kafka://HOST:PORT,..."},

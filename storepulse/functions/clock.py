@@ -14,6 +14,7 @@ DAY_MS = 24 * HOUR_MS
 EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 # Five 400-year cycles of the calendar.
 _STREAM_LEAD_MS = 5 * 146_097 * DAY_MS
+_LAST_STREAM_MS = 2**63 // 1000 - _STREAM_LEAD_MS - DAY_MS
 
 
 def floor_div(number: Column, width: int) -> Column:
@@ -32,17 +33,14 @@ def event_time(millis: Column) -> Column:
 
 
 def stream_time(millis: Column) -> Column:
-    """Non-null epoch milliseconds, held within the years 1 to 9999, on the clock that watermarks follow.
+    """Non-null epoch milliseconds on the clock that watermarks follow, which only decides when windows close.
 
     Spark's watermark starts in 1970 and would drop anything older as late, even in the first batch. So this clock
-    runs exactly 2,000 years ahead, and progress reports show a watermark in 2025 as the same date in 4025.
+    runs exactly 2,000 years ahead, and progress reports show a watermark in 2025 as the same date in 4025. It stands
+    still before the year 1 and near the end of what a timestamp can hold.
     """
-    return F.timestamp_millis(F.least(F.greatest(millis, F.lit(EARLIEST_MS)), F.lit(LATEST_MS)) + _STREAM_LEAD_MS)
-
-
-def real_time(stream_instant: Column) -> Column:
-    """The instant that a time on the clock of ``stream_time`` stands for."""
-    return F.timestamp_millis(F.unix_millis(stream_instant) - _STREAM_LEAD_MS)
+    on_the_dial = F.least(F.greatest(millis, F.lit(EARLIEST_MS)), F.lit(_LAST_STREAM_MS))
+    return F.timestamp_millis(on_the_dial + _STREAM_LEAD_MS)
 
 
 def minute_start(minute: Column) -> Column:

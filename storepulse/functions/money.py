@@ -1,39 +1,59 @@
 """Exact arithmetic and fixed formats for amounts that the logs hold as doubles.
 
 Amounts are added as decimals, so a total never depends on row order or partitioning and a mean of exactly 80.00
-cannot slip into the band below.
+cannot slip into the band below. Amounts too large for a decimal are kept apart as doubles, so they count in full
+and cannot stop a job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(34,18)"
-_LARGEST_AMOUNT = 1e15
+_OUTSIZED = 1e15
 _DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
-def exact(amount: Column) -> Column:
-    """The shortest decimal form of a double.
+class Total(NamedTuple):
+    """An amount, or a sum of amounts, as a decimal part and a double part that are added up separately."""
+
+    ordinary: Column
+    outsized: Column
+
+    @classmethod
+    def of(cls, amount: Column) -> Total:
+        """A double in its shortest decimal form, unless it is beyond a quadrillion. Null counts as 0."""
+        is_ordinary = F.abs(amount) <= _OUTSIZED
+        return cls(F.when(is_ordinary, amount).otherwise(0).cast(AMOUNT), F.when(~is_ordinary, amount).otherwise(0.0))
 
-    A corrupt amount beyond a quadrillion dollars counts as that limit, so one such row cannot stop a job.
-    """
-    limited = F.when(F.abs(amount) > _LARGEST_AMOUNT, F.signum(amount) * _LARGEST_AMOUNT).otherwise(amount)
-    return limited.cast(AMOUNT)
+    def mean(self, count: Column, form: Callable[[Column], Column] = lambda mean: mean.cast("double")) -> Column:
+        """``form`` of the mean over ``count`` amounts, which is null for none and exact unless any is outsized."""
+        with_outsized = F.try_divide(self.outsized + self.ordinary, count)
+        return F.when(self.outsized != 0, form(with_outsized)).otherwise(form(F.try_divide(self.ordinary, count)))
 
 
-def exact_mean(amount: Column) -> Column:
-    """Aggregate: the decimal mean of the non-null amounts, or null without any."""
-    return F.try_divide(F.sum(exact(amount)), F.count(amount))
+def comparable(number: Column) -> Column:
+    """A double or a numeral as a struct that sorts by size: its ``value``, and its ``exact`` decimal if one fits."""
+    return F.struct(number.try_cast("double").alias("value"), number.try_cast(AMOUNT).alias("exact"))
 
 
 def parse_amount(text: Column) -> Column:
-    """The decimal number that ``text`` spells, or 0 for anything else, such as '$95' or '88,50'."""
-    number = F.when(text.rlike(_DECIMAL_TEXT), text)
-    approximate = number.try_cast("double")
-    outsized = F.when(F.abs(approximate) < float("inf"), exact(approximate))
-    return F.coalesce(number.try_cast(AMOUNT), outsized, F.lit(0).cast(AMOUNT))
+    """The ``comparable`` number that ``text`` spells, or 0 for anything else, such as '$95' or '88,50'."""
+    is_number = text.rlike(_DECIMAL_TEXT) & (F.abs(text.try_cast("double")) < float("inf"))
+    return comparable(F.when(is_number, text).otherwise("0"))
+
+
+def distance(price: Column, spend: Column) -> Column:
+    """How far apart two ``comparable`` amounts are, as a struct that has the double ``value`` and sorts by size."""
+    exact, difference = F.abs(price["exact"] - spend["exact"]), price["value"] - spend["value"]
+    # Next to a vast spend, different prices round to one distance. The price further towards it is still the closer.
+    lean = F.when(exact.isNull(), F.signum(difference) * price["value"])
+    value = F.coalesce(exact.cast("double"), F.abs(difference))
+    return F.struct(value.alias("value"), exact.alias("exact"), lean.alias("lean"))
 
 
 def two_decimals(amount: Column) -> Column:

@@ -45,8 +45,8 @@ PROMOTION_PROMPT = (
     'Reply with JSON only: [{{"productid": "...", "reason": "...", "channel": "...", "impact": "..."}}, ...]'
 )
 
-# The model picks its promotions from this many of the most urgent products, so the prompt has a fixed size.
-PROMOTION_SHORTLIST = 12
+# One prompt cannot show more products than this.
+_MOST_OPTIONS = 1000
 _PROMPTS_PER_CALL = 32
 
 
@@ -77,9 +77,14 @@ def agent_advice(
     return recommend.with_advice(picks, reason=F.col("reason"))
 
 
-def agent_promotions(products: DataFrame, model: LanguageModel) -> DataFrame:
-    """The model's promotions in the form of ``promotion_candidates``, each with its ``reason`` and ``impact``."""
-    shortlist = materialize(promotions.promotion_candidates(products, PROMOTION_SHORTLIST))
+def agent_promotions(products: DataFrame, model: LanguageModel, options: int | None = None) -> DataFrame:
+    """The model's promotions in the form of ``promotion_candidates``, each with its ``reason`` and ``impact``.
+
+    It chooses among the most urgent ``options``, or among all products. Too many for one prompt are an error.
+    """
+    shortlist = materialize(promotions.promotion_candidates(products, options or _MOST_OPTIONS + 1))
+    if shortlist.count() > _MOST_OPTIONS:
+        raise ValueError(f"a prompt holds at most {_MOST_OPTIONS} products; choose the length of a shortlist")
     prompt = fill(PROMOTION_PROMPT, count=F.lit(PROMOTED_PRODUCTS), channels=F.lit(", ".join(CHANNELS)))
     asked = ask(shortlist.agg(_as_options(*shortlist.columns)), prompt, model)
     reply = F.from_json("reply", "array<struct<productid: string, reason: string, channel: string, impact: string>>")

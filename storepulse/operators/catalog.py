@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import rules
-from storepulse.functions.money import exact, parse_amount
+from storepulse.functions.money import comparable, distance, parse_amount
 from storepulse.functions.nulls import filled, or_blank, or_false, or_zero
 from storepulse.operators.frames import stack
 from storepulse.operators.joins import lookup
@@ -24,7 +24,7 @@ def by_demand() -> list[Column]:
     return [or_zero("demand_score").desc(), F.col("productid")]
 
 
-def product_catalog(products: DataFrame) -> DataFrame:
+def product_catalog(products: DataFrame, *carried: str) -> DataFrame:
     """Product profiles as catalog rows, with ``eff_price``: what the product costs now, in whole cents."""
     return products.select(
         "productid",
@@ -39,6 +39,7 @@ def product_catalog(products: DataFrame) -> DataFrame:
         "stock_trend",
         "demand_score",
         "avg_rating",
+        *carried,
     )
 
 
@@ -90,13 +91,13 @@ def price_qualified_catalog(catalog: DataFrame, usual_spend: Mapping[str, float]
         "name",
         "category",
         "eff_price",
-        F.abs(exact(F.col("eff_price")) - exact(spend)).alias("price_gap"),
+        distance(comparable(F.col("eff_price")), comparable(spend)).alias("price_gap"),
         "stock",
         "demand_score",
     )
     ranked = with_rank(gaps, ["price_sensitivity"], ["price_gap", *by_demand()], "rank")
     ranked = ranked.select(*gaps.columns[:2], "rank", *gaps.columns[2:])
-    return ranked.withColumn("price_gap", F.col("price_gap").cast("double"))
+    return ranked.withColumn("price_gap", F.col("price_gap.value"))
 
 
 def closest_priced(requests: DataFrame, catalog: DataFrame, k: int = SEARCH_RESULTS) -> DataFrame:
@@ -123,7 +124,7 @@ def closest_priced(requests: DataFrame, catalog: DataFrame, k: int = SEARCH_RESU
         top_per_group(offers, [*SEGMENT, "eff_price"], by_demand(), k)
         .groupBy(*SEGMENT, "eff_price")
         .agg(F.collect_list(F.struct("productid", "eff_price", "demand_score")).alias("leaders"))
-        .select(*SEGMENT, exact(F.col("eff_price")).alias("amount"), "leaders")
+        .select(*SEGMENT, comparable(F.col("eff_price")).alias("amount"), "leaders")
     )
 
     is_rung = F.col("leaders").isNotNull()
@@ -136,9 +137,9 @@ def closest_priced(requests: DataFrame, catalog: DataFrame, k: int = SEARCH_RESU
         ladder.where(is_rung).select(*SEGMENT, "rung", F.col("amount").alias("rung_price"), "leaders"),
         [*SEGMENT, "rung"],
         "inner",
-    ).select(*question, F.abs(F.col("rung_price") - F.col("amount")).alias("price_gap"), F.inline("leaders"))
+    ).select(*question, distance(F.col("rung_price"), F.col("amount")).alias("price_gap"), F.inline("leaders"))
 
     answers = lookup(top_per_group(nearby, question, ["price_gap", *by_demand()], k), totals, SEGMENT)
     return lookup(asked, answers, question, "inner").select(
-        "call_id", "rank", "productid", "eff_price", F.col("price_gap").cast("double"), "qualified_total"
+        "call_id", "rank", "productid", "eff_price", F.col("price_gap.value").alias("price_gap"), "qualified_total"
     )

@@ -22,9 +22,9 @@ STORE_USER = 0
 def as_events(advice: DataFrame, agent_type: str, run_key: str) -> DataFrame:
     """Stamp rows of ``userid`` and ``recommendation`` as the events of one run.
 
-    The ``run_id`` follows from the run and the user, so a retried task or job gives every event the same id again.
+    The ``run_id`` follows from the run, the user and any ``call_id``, so a retry gives every event the same id again.
     """
-    digest = F.sha2(F.concat_ws("/", F.lit(agent_type), F.lit(run_key), "userid"), 256)
+    digest = F.sha2(F.concat_ws("/", F.lit(agent_type), F.lit(run_key), "userid", _call_id(advice)), 256)
     return advice.withColumns(
         {
             "agent_type": F.lit(agent_type),
@@ -58,18 +58,12 @@ def submitted_events(tool_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """Events as log entries: a JSON message keyed by user, beside the columns of the ``recommendations`` table.
-
-    Nothing depends on the order of events, so ``log_offset`` only tells them apart.
-    """
-    call_id = F.col("call_id") if "call_id" in events.columns else F.lit(None).cast("long")
+    """Events as a JSON message keyed by user, beside the payload columns of the ``recommendations`` table."""
     message = to_payload(*schemas.ADVICE.names, F.col("published_at").alias("timestamp"))
     return events.select(
-        F.xxhash64(call_id, "run_id", "userid", F.current_timestamp()).alias("log_offset"),
-        F.current_timestamp().alias("logged_at"),
         *schemas.ADVICE.names,
         "published_at",
-        call_id.alias("call_id"),
+        _call_id(events).alias("call_id"),
         F.col("userid").cast("string").alias("msg_key"),
         message.alias("msg_value"),
     )
@@ -80,3 +74,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     event = F.from_json("msg_value", schemas.RECOMMENDATION, {"mode": "FAILFAST"})
     events = messages.withColumn("event", event).select("call_id", "msg_key", "event.*")
     return events.withColumnRenamed("timestamp", "published_at")
+
+
+def _call_id(events: DataFrame) -> Column:
+    return F.col("call_id") if "call_id" in events.columns else F.lit(None).cast("long")

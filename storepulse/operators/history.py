@@ -27,29 +27,36 @@ def validity(versions: DataFrame, keys: Sequence[str], seconds: int) -> DataFram
 def leaders_over_time(
     versions: DataFrame, key: str, order: Sequence[Column | str], k: int, seconds: int
 ) -> DataFrame:
-    """The ``k`` current versions that come first in ``order`` at every tick that saw a message.
+    """The ``k`` current versions that come first in ``order`` at every tick that saw a message."""
+    ticks = versions.select(tick_of(F.col("logged_at"), seconds).alias("tick")).distinct()
+    return leaders_at(ticks, validity(versions, [key], seconds), [], order, k)
+
+
+def leaders_at(
+    ticks: DataFrame, lifetimes: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """For each group and ``tick``, the ``k`` versions first in ``order`` whose lifetime [tick, until) covers it.
 
     Each version's lifetime is cut into aligned blocks of 1, 2, 4, ... ticks, at most two of each length, and every
     block keeps its own ``k`` leaders. A tick lies in one block of each length, and its leaders are among theirs.
     The work is versions times log(ticks), rather than products times ticks.
     """
-    ticks = versions.select(tick_of(F.col("logged_at"), seconds).alias("tick")).distinct()
     first, last = ticks.agg(F.min("tick"), F.max("tick")).first()
     end, levels = (0, 1) if last is None else (last + 1, (last + 1 - first).bit_length())
 
     level = F.col("level")
-    lifetimes = validity(versions, [key], seconds).fillna({"until": end})
-    lifetimes = lifetimes.withColumn("level", F.explode(F.lit(list(range(levels)))))
+    within = {"tick": F.greatest("tick", F.lit(first)), "until": F.least("until", F.lit(end))}
+    lifetimes = lifetimes.withColumns(within).withColumn("level", F.explode(F.lit(list(range(levels)))))
     low, high = -_block(-F.col("tick"), level), _block(F.col("until"), level)
     # A block at either end stands alone if it cannot pair up into a block of twice the length.
     alone = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
     blocks = lifetimes.where(low < high).withColumn("block", F.explode(alone)).where(F.col("block").isNotNull())
-    block_leaders = top_per_group(blocks.drop("tick", "until"), ["level", "block"], order, k).drop("rank")
+    block_leaders = top_per_group(blocks.drop("tick", "until"), [*groups, "level", "block"], order, k).drop("rank")
 
     covering = ticks.withColumn("level", F.explode(F.lit(list(range(levels)))))
     covering = covering.withColumn("block", _block(F.col("tick"), level))
-    contenders = lookup(covering, block_leaders, ["level", "block"], "inner")
-    return top_per_group(contenders, ["tick"], order, k).drop("level", "block")
+    contenders = lookup(covering, block_leaders, [*groups, "level", "block"], "inner")
+    return top_per_group(contenders, [*groups, "tick"], order, k).drop("level", "block")
 
 
 def _block(tick: Column, level: Column) -> Column:

@@ -75,9 +75,13 @@ def each_window(runs: DataFrame) -> DataFrame:
     return windows.select("userid", _window_end(), *runs.drop(*_RUN).columns)
 
 
-def user_intent(clicks: DataFrame) -> DataFrame:
-    """The intent of every user in every window that holds a click of theirs, open windows included."""
-    return each_window(intent_runs(clicks))
+def user_intent(clicks: DataFrame, until_minute: int | None = None) -> DataFrame:
+    """The intent of every user in every window that holds a click of theirs; all, or those ending by a minute."""
+    runs = intent_runs(clicks)
+    if until_minute is not None:
+        until = F.lit(until_minute)
+        runs = runs.where(F.col("first_end") <= until).withColumn("last_end", F.least("last_end", until))
+    return each_window(runs)
 
 
 def latest_intent(clicks: DataFrame, until_minute: int | None = None) -> DataFrame:

@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from storepulse.functions import payloads
 from storepulse.functions.clock import event_time
+from storepulse.functions.conditions import any_of
 from storepulse.functions.nulls import or_blank
 from storepulse.functions.text import fill
 from storepulse.operators.frames import literal_rows, stack
 from storepulse.operators.joins import lookup
+from storepulse.operators.ordered import with_rank
 from storepulse.operators.snapshots import latest_per_key
 from storepulse.settings import TAIL_OFFSETS
 from storepulse.sources import schemas
+from storepulse.workspace import materialize
 
 POSITION = ("log_partition", "log_offset")
 ACCEPTED, QUARANTINED, SKIPPED = "accepted", "quarantined", "skipped"
@@ -47,8 +50,10 @@ REQUIRED_FIELDS = {
     schemas.PRODUCT_PROFILE_TOPIC: ("productid", "category", "stock_trend", "demand_score", "avg_rating"),
 }
 
-# Up to this many topic partitions, their tails are written into the scan's filter.
+# The scan's filter names the tails of this many topic partitions, or of this many ranges of them.
 _PUSHED_PARTITIONS = 256
+# The most partitions that a topic may have if its messages are to be numbered as one log.
+_MOST_PARTITIONS = 1 << 16
 
 
 def check_messages(log: DataFrame, topic: str) -> DataFrame:
@@ -98,6 +103,15 @@ def in_log_order(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("log_offset", F.struct("log_offset", "log_partition"))
 
 
+def as_one_log(decoded: DataFrame) -> DataFrame:
+    """Number a topic's messages in the order of ``in_log_order``, keeping their own offsets as ``topic_offset``."""
+    partition = F.col("log_partition")
+    refusal = F.raise_error(f"partitions must be numbered from 0 to {_MOST_PARTITIONS - 1}")
+    position = F.col("log_offset") * _MOST_PARTITIONS + partition
+    checked = F.when(partition.between(0, _MOST_PARTITIONS - 1), position).otherwise(refusal)
+    return decoded.withColumns({"topic_offset": F.col("log_offset"), "log_offset": checked})
+
+
 def valid_records(log: DataFrame, key_fields: Mapping[str, str] = KEY_FIELDS) -> DataFrame:
     """The messages of keyed topics that are one JSON object with a usable id, which is added as ``record_key``."""
     text, topic = F.col("msg_value"), F.col("topic")
@@ -125,20 +139,27 @@ def end_offsets(log: DataFrame) -> DataFrame:
 def tail_log(log: DataFrame, offsets: int = TAIL_OFFSETS, pushed_partitions: int = _PUSHED_PARTITIONS) -> DataFrame:
     """The messages in the last ``offsets`` offsets of each topic partition, each once.
 
-    The end offsets take a pass over three narrow columns. When there are few partitions they then become a filter
-    that Parquet checks against its statistics, so the bulk of the archive is neither read nor shuffled.
+    The end offsets take a pass over three narrow columns. They then become a filter that Parquet checks against its
+    statistics, so the bulk of the archive is neither read nor shuffled. Where there are many partitions, each range
+    of them is filtered by its earliest tail.
     """
     ends = end_offsets(log)
     few = ends.take(pushed_partitions + 1)
-    if 0 < len(few) <= pushed_partitions:
-        tails = [
-            (F.col("topic") == topic) & (F.col("log_partition") == partition) & (F.col("log_offset") >= end - offsets)
-            for topic, partition, end in few
-        ]
-        log = log.where(_any_of(tails))
+    ranges = [(topic, topic, partition, partition, end) for topic, partition, end in few]
+    if len(few) > pushed_partitions:
+        ends = materialize(with_rank(ends, [], ["topic", "log_partition"], "rank"))
+        by_range = ends.groupBy(F.ceil(F.col("rank") * pushed_partitions / ends.count()).alias("range"))
+        limits = [limit(name) for name in ("topic", "log_partition") for limit in (F.min, F.max)]
+        ranges = by_range.agg(*limits, F.min("end_offset")).drop("range").collect()
+    elif few:
         ends = F.broadcast(literal_rows(log.sparkSession, ends.columns, few))
+    topic, partition, offset = map(F.col, ("topic", *POSITION))
+    tails = [
+        topic.between(first_topic, last_topic) & partition.between(first, last) & (offset >= end - offsets)
+        for first_topic, last_topic, first, last, end in ranges
+    ]
     return (
-        lookup(log, ends, ["topic", "log_partition"], "inner")
+        lookup(log.where(any_of(tails)), ends, ["topic", "log_partition"], "inner")
         .where(F.col("log_offset") >= F.col("end_offset") - offsets)
         .select("topic", *POSITION, F.col("end_offset").cast("long"), "logged_at", "msg_key", "msg_value")
         .distinct()
@@ -189,14 +210,6 @@ def _with_fenced(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """A balanced OR, which stays shallow however many conditions there are."""
-    if len(conditions) <= 2:
-        return reduce(lambda a, b: a | b, conditions)
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
-
-
 def _verdicts(observed: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
     expected = literal_rows(observed.sparkSession, ["check_name", "topic"], checks).withColumn("observed", F.lit(0))
     totals = stack(expected, observed).groupBy("check_name", "topic").agg(F.sum("observed").alias("observed"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import rules
 from storepulse.functions.clock import tick_time
-from storepulse.functions.money import AMOUNT, exact, two_decimals
+from storepulse.functions.money import Total, two_decimals
 from storepulse.functions.nulls import or_blank, or_false, or_unknown, or_zero
 from storepulse.functions.payloads import to_payload
-from storepulse.operators.frames import stack
+from storepulse.operators.frames import literal_rows, stack
 from storepulse.operators.history import validity
 from storepulse.operators.ordered import running_sum, top_overall, top_per_group, with_rank, with_running
 from storepulse.operators.snapshots import live_versions
@@ -29,8 +29,8 @@ class Kpi(NamedTuple):
     per: str | None = None
 
     def value(self) -> Column:
-        mean = F.try_divide(self.total, self.per).cast("double") if self.per else None
-        return or_zero(self.total if mean is None else mean).alias(self.column)
+        amount = Total(F.col(self.total), F.col(f"outsized_{self.total}"))
+        return or_zero(amount.mean(F.col(self.per)) if self.per else self.total).alias(self.column)
 
 
 # The overall gauges: their column in wide tables, and the name under which they are exported.
@@ -45,6 +45,12 @@ PRODUCT_KPIS = (
     Kpi("products_on_sale", "products_on_sale_total", "discounted"),
     Kpi("avg_effective_price", "avg_effective_product_price", "prices", per="products"),
 )
+# The gauges that have one value for each label.
+BY_SENSITIVITY, BY_CATEGORY, BY_AGENT = BREAKDOWNS = (
+    "users_by_price_sensitivity",
+    "users_by_active_category",
+    "recommendations_total",
+)
 
 # Dashboard panels and the gauge that each shows: single figures, full breakdowns, and lists with their length.
 FIGURE_PANELS = {
@@ -105,21 +111,44 @@ def product_context_table(products: DataFrame) -> DataFrame:
     return products.select(*_product_labels())
 
 
-def summary_gauges(users: DataFrame, products: DataFrame, events_by_agent: DataFrame) -> DataFrame:
-    """The ten gauges that do not grow with the store, as ``metric``, ``label`` and ``value``.
+def gauge_totals(users: DataFrame, products: DataFrame, recommendations: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The sums behind the summary gauges for each combination of labels, on top of any ``earlier`` totals.
 
-    ``events_by_agent`` has two columns: the agent type and its number of published events.
+    Profiles may have a ``sign``; where it is negative, their contribution is taken back.
     """
-    breakdowns = {
-        "users_by_price_sensitivity": count_by(users, "price_sensitivity", "users"),
-        "users_by_active_category": count_by(users, "active_interest_category", "users"),
-        "recommendations_total": events_by_agent,
-    }
-    return stack(
-        _as_gauges(user_kpis(users), USER_KPIS),
-        _as_gauges(product_kpis(products), PRODUCT_KPIS),
-        *[counts.toDF("label", "value").withColumn("metric", F.lit(name)) for name, counts in breakdowns.items()],
+
+    def signed(profiles: DataFrame, contributions: dict[str, Column], *labels: Column) -> DataFrame:
+        is_replaced = F.col("sign") < 0 if "sign" in profiles.columns else F.lit(False)
+        amounts = [F.when(is_replaced, -value).otherwise(value).alias(name) for name, value in contributions.items()]
+        return profiles.select(*labels, *amounts)
+
+    sensitivity, category = or_unknown("price_sensitivity"), or_unknown("active_interest_category")
+    rows = stack(
+        signed(users, _user_contributions(), sensitivity.alias(BY_SENSITIVITY), category.alias(BY_CATEGORY)),
+        signed(products, _product_contributions()),
+        recommendations.select(or_unknown("agent_type").alias(BY_AGENT), F.lit(1).alias("events")),
+        *earlier,
     )
+    return _sums(rows, BREAKDOWNS)
+
+
+def summary_gauges(totals: DataFrame) -> DataFrame:
+    """The ten gauges that do not grow with the store, as ``metric``, ``label`` and ``value``, from ``gauge_totals``."""
+
+    def row(metric: Column | str, label: Column | str, *value: Column) -> Column:
+        numbers = [number.cast("double").alias("value") for number in value]
+        return F.struct(F.lit(metric).alias("metric"), F.lit(label).alias("label"), *numbers)
+
+    # The blank metric gathers the overall gauges, which exist even without any profile.
+    groups = F.array(row("", ""), *[row(name, F.col(name)) for name in BREAKDOWNS])
+    labelled = totals.select(F.inline(groups), "*").drop(*BREAKDOWNS).where(F.col("label").isNotNull())
+    keys = ["metric", "label"]
+    sums = _sums(stack(labelled, literal_rows(totals.sparkSession, keys, [("", "")])), keys)
+
+    is_overall, count = F.col("metric") == "", F.coalesce("users", "events")
+    overall = F.array(*[row(kpi.metric, "", kpi.value()) for kpi in USER_KPIS + PRODUCT_KPIS])
+    gauges = F.when(is_overall, overall).when(count > 0, F.array(row(F.col("metric"), F.col("label"), count)))
+    return sums.select(F.inline(gauges))
 
 
 def metric_sample(users: DataFrame, products: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -141,7 +170,7 @@ def metric_sample(users: DataFrame, products: DataFrame, recommendations: DataFr
     )
     per_user = F.array(gauge("user_profile_info", "userid", F.lit(1), _user_labels()))
     return stack(
-        summary_gauges(users, products, count_by(recommendations, "agent_type", "events")),
+        summary_gauges(gauge_totals(users, products, recommendations)),
         products.select(F.inline(per_product)),
         users.where(rules.is_valid_user()).select(F.inline(per_user)),
     ).withColumn("sampled_at", F.current_timestamp())
@@ -203,20 +232,24 @@ def metric_history(user_log: DataFrame, product_log: DataFrame, seconds: int = M
 
 def _user_contributions() -> dict[str, Column]:
     spends = or_false(rules.is_valid_user() & (F.col("avg_order_price") != 0))
+    spend = Total.of(F.when(spends, F.col("avg_order_price")))
     return {
         "users": F.lit(1),
         "valid": rules.is_valid_user().cast("int"),
         "spenders": spends.cast("int"),
-        "spend": F.when(spends, exact(F.col("avg_order_price"))).otherwise(F.lit(0).cast(AMOUNT)),
+        "spend": spend.ordinary,
+        "outsized_spend": spend.outsized,
     }
 
 
 def _product_contributions() -> dict[str, Column]:
+    price = Total.of(rules.effective_price())
     return {
         "products": F.lit(1),
         "scarce": F.col("stock_trend").eqNullSafe("low").cast("int"),
         "discounted": or_false("on_sale").cast("int"),
-        "prices": exact(rules.effective_price()),
+        "prices": price.ordinary,
+        "outsized_prices": price.outsized,
     }
 
 
@@ -225,10 +258,8 @@ def _kpis(profiles: DataFrame, contributions: dict[str, Column], kpis: Sequence[
     return totals.select(*[kpi.value() for kpi in kpis])
 
 
-def _as_gauges(row: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
-    exported = row.select(*[F.col(kpi.column).cast("double").alias(kpi.metric) for kpi in kpis])
-    gauges = exported.unpivot([], exported.columns, "metric", "value")
-    return gauges.select("metric", F.lit("").alias("label"), "value")
+def _sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
 def _user_labels() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import rules
 from storepulse.functions.clock import minute_of, minute_start
-from storepulse.functions.money import exact, exact_mean
+from storepulse.functions.money import Total
 from storepulse.functions.nulls import filled, or_unknown, or_zero
 from storepulse.operators.intent import COUNTED_EVENTS, intent_at
 from storepulse.operators.joins import as_of, lookup
@@ -17,13 +17,13 @@ from storepulse.settings import PURCHASE, RETURN
 
 def order_totals(order_marker: Column | str = "*") -> list[Column]:
     """Aggregates over a buyer's cart rows. Where other rows are mixed in, ``order_marker`` is null on those."""
-    mean_price = exact_mean(F.col("price"))
+    spend, priced = Total(*map(F.sum, Total.of(F.col("price")))), F.count("price")
     return [
         F.count(order_marker).alias("total_orders"),
         F.count_if(F.col("action") == PURCHASE).alias("total_purchases"),
         F.count_if(F.col("action") == RETURN).alias("total_returns"),
-        mean_price.cast("double").alias("avg_order_price"),
-        rules.price_sensitivity(mean_price).alias("price_sensitivity"),
+        spend.mean(priced).alias("avg_order_price"),
+        spend.mean(priced, rules.price_sensitivity).alias("price_sensitivity"),
     ]
 
 
@@ -60,21 +60,31 @@ def entity_order_totals(carts: DataFrame) -> DataFrame:
     return totals.withColumns({name: F.when(F.col("entity") == "user", F.col(name)) for name in user_only})
 
 
-def profile_at_order(carts: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Every cart event with the shopper's intent in the window before it and their sensitivity from earlier orders."""
+def with_prior_orders(carts: DataFrame) -> DataFrame:
+    """The cart rows that have a user, with the ``prior_orders``, ``prior_spend`` and ``prior_sensitivity`` so far."""
+    sums = {name: running_sum(part) for name, part in Total.of(F.col("price"))._asdict().items()}
     history = with_running(
-        carts.where(filled("userid")).select("log_offset", "userid", "ts", "price"),
+        carts.where(filled("userid")),
         ["userid"],
         ["log_offset"],
         inclusive=False,
         prior_orders=running_sum(F.lit(1)),
-        prior_priced=running_sum(F.col("price").isNotNull().cast("int")),
-        prior_spend=running_sum(exact(F.col("price"))),
+        priced=running_sum(F.col("price").isNotNull().cast("int")),
+        **sums,
     )
+    spend, priced = Total(*map(F.col, sums)), F.col("priced")
+    sensitivity = or_unknown(F.when(F.col("prior_orders") > 0, spend.mean(priced, rules.price_sensitivity)))
+    return history.select(
+        *carts.columns, "prior_orders", spend.mean(priced).alias("prior_spend"), sensitivity.alias("prior_sensitivity")
+    )
+
+
+def profile_at_order(carts: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Every cart event with the shopper's intent in the window before it and their sensitivity from earlier orders."""
+    history = with_prior_orders(carts.select("log_offset", "userid", "ts", "price"))
     end_minute = minute_of(F.col("ts"))
     intent = intent_at(carts.where(filled("userid", "ts")).withColumn("end_minute", end_minute), clicks)
     orders = history.where(filled("ts")).withColumn("end_minute", end_minute)
-    sensitivity = rules.price_sensitivity(F.try_divide("prior_spend", "prior_priced"))
     return lookup(orders, intent, ["userid", "end_minute"]).select(
         "log_offset",
         "userid",
@@ -82,7 +92,7 @@ def profile_at_order(carts: DataFrame, clicks: DataFrame) -> DataFrame:
         *[or_zero(name).alias(name) for name in COUNTED_EVENTS],
         or_unknown("active_interest_category").alias("active_interest_category"),
         "prior_orders",
-        or_unknown(F.when(F.col("prior_orders") > 0, sensitivity)).alias("prior_sensitivity"),
+        "prior_sensitivity",
     )
 
 

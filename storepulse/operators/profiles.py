@@ -11,6 +11,7 @@ from storepulse.functions.nulls import filled, or_unknown, or_zero
 from storepulse.operators.frames import stack
 from storepulse.operators.intent import each_window, intent_runs, latest_intent
 from storepulse.operators.joins import lookup
+from storepulse.operators.ordered import running_max, running_min, running_sum, with_running
 from storepulse.operators.orders import product_orders, user_orders
 from storepulse.operators.snapshots import latest_products
 from storepulse.settings import INTENT_WINDOW_MINUTES
@@ -31,10 +32,11 @@ def as_user_profiles(joined: DataFrame) -> DataFrame:
     )
 
 
-def as_product_profiles(joined: DataFrame) -> DataFrame:
+def as_product_profiles(joined: DataFrame, *period: str) -> DataFrame:
     """Shape rows that hold a product's offer, order count and rating, the last two possibly null, into profiles."""
     return joined.select(
         "productid",
+        *period,
         *OFFER.names,
         or_zero("total_orders").alias("total_orders"),
         rules.demand_score(F.col("total_orders")).alias("demand_score"),
@@ -67,6 +69,38 @@ def live_product_profile(inventory: DataFrame, carts: DataFrame, metadata: DataF
     )
 
 
+def product_profile_history(inventory: DataFrame, carts: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Every version of each product's profile, from ``valid_from`` until ``valid_to``, which is null for the last.
+
+    A profile at an instant is the live one over the rows logged by then. Rows of one instant take effect together,
+    and those that change nothing make no version.
+    """
+    moment = ["productid", "logged_at"]
+    arrivals = stack(
+        inventory.select(*moment, F.struct("log_offset", *OFFER.names).alias("offer")),
+        metadata.select(*moment, F.struct("log_offset", "avg_rating").alias("rating")),
+        carts.select(*moment, F.lit(1).alias("orders")),
+    )
+    steps = arrivals.where(filled("productid")).groupBy(*moment).agg(
+        F.max("offer").alias("offer"), F.max("rating").alias("rating"), F.count("orders").alias("orders")
+    )
+    offer, rating, orders = map(F.col, ("offer", "rating", "orders"))
+    so_far = {"old_offer": running_max(offer), "old_rating": running_max(rating), "old_orders": running_sum(orders)}
+    old_offer, old_rating, old_orders = map(F.col, so_far)
+
+    def state(offer: Column, rating: Column, orders: Column) -> Column:
+        fields = [offer[name].alias(name) for name in OFFER.names]
+        return F.struct(*fields, or_zero(rating["avg_rating"]).alias("avg_rating"), orders.alias("total_orders"))
+
+    new = state(F.greatest(offer, old_offer), F.greatest(rating, old_rating), old_orders + orders)
+    is_change = F.when(old_offer.isNull(), offer.isNotNull()).otherwise(new != state(old_offer, old_rating, old_orders))
+    changes = with_running(steps, ["productid"], ["logged_at"], inclusive=False, **so_far).where(is_change)
+    versions = changes.select("productid", F.col("logged_at").alias("valid_from"), new.alias("state"))
+    next_change = running_min(F.col("valid_from"))
+    periods = with_running(versions, ["productid"], [F.desc("valid_from")], inclusive=False, valid_to=next_change)
+    return as_product_profiles(periods.select("*", "state.*"), "valid_from", "valid_to").drop("updated_at")
+
+
 def with_upsert_outcome(merged: DataFrame, stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Label each row of ``merged``, the result of upserting ``new`` into ``stored``: inserted, updated or kept."""
     flagged = merged.join(stored.select(key, F.lit(True).alias("was_stored")), key, "left").join(

@@ -6,20 +6,21 @@ category, so each taste is decided once and users are never joined to products.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import rules
 from storepulse.functions.money import two_decimals
-from storepulse.functions.nulls import blank_as_null, or_blank, or_unknown, or_zero
+from storepulse.functions.nulls import blank_as_null, filled, or_blank, or_unknown, or_zero
 from storepulse.functions.text import fill, one_line
 from storepulse.operators.catalog import SEGMENT, by_demand, product_catalog, segment_offers
+from storepulse.operators.documents import Encoder
 from storepulse.operators.frames import stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import top_per_group
-from storepulse.operators.search import similar_products
+from storepulse.operators.search import QUESTION, encoded_search, similar_products
 from storepulse.settings import SEARCH_RESULTS, SIMILARITY_TOLERANCE, UNKNOWN
 from storepulse.workspace import materialize
 
@@ -37,7 +38,7 @@ def eligible_users(users: DataFrame) -> DataFrame:
     return users.where(rules.has_known_sensitivity())
 
 
-def as_shoppers(users: DataFrame) -> DataFrame:
+def as_shoppers(users: DataFrame, *carried: str) -> DataFrame:
     """Each eligible user's segment, recent behaviour, and a search ``query`` from their category, spend and habits."""
     searches, adds = or_zero("recent_searches"), or_zero("recent_cart_adds")
     category = or_unknown(blank_as_null("active_interest_category"))
@@ -54,6 +55,7 @@ def as_shoppers(users: DataFrame) -> DataFrame:
         fill(QUERY, tier=tier, behaviour=behaviour, category=category).alias("query"),
         searches.alias("recent_searches"),
         adds.alias("recent_cart_adds"),
+        *carried,
     )
 
 
@@ -62,14 +64,14 @@ def candidate_overlap(similar: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup(similar.drop("rank"), offers, ["productid", "category"], "inner")
 
 
-def best_match(overlap: DataFrame, tolerance: float = SIMILARITY_TOLERANCE) -> DataFrame:
+def best_match(overlap: DataFrame, tolerance: float = SIMILARITY_TOLERANCE, keys: Sequence[str] = TASTE) -> DataFrame:
     """Per taste, the most demanded product among those within ``tolerance`` of the best similarity."""
     # Scores are compared as whole thousandths, because 0.8 - 0.75 <= 0.05 is false in doubles.
     thousandths = F.round(F.col("similarity_score") * 1000)
-    behind = F.max(thousandths).over(Window.partitionBy(*TASTE)) - thousandths
+    behind = F.max(thousandths).over(Window.partitionBy(*keys)) - thousandths
     contenders = overlap.withColumn("behind", behind).where(F.col("behind") <= round(tolerance * 1000))
     order = [F.desc("demand_score"), F.desc("similarity_score"), "productid"]
-    return top_per_group(contenders, TASTE, order, 1).drop("behind", "rank")
+    return top_per_group(contenders, keys, order, 1).drop("behind", "rank")
 
 
 def fallback_picks(offers: DataFrame) -> DataFrame:
@@ -84,15 +86,51 @@ def recommend(
     query_vectors: DataFrame,
     k: int = SEARCH_RESULTS,
     choose: Callable[[DataFrame], DataFrame] = best_match,
+) -> DataFrame:
+    """Search the vectors for each shopper's query and ``pick`` from the results."""
+    return pick(shoppers, products, similar_products(shoppers, query_vectors, product_vectors, k), choose)
+
+
+def recommend_from_index(shoppers: DataFrame, products: DataFrame, index: DataFrame, encoder: Encoder) -> DataFrame:
+    """``pick`` from a search of the store's own index, adding the ``similar_ids`` and ``similar_scores`` it found."""
+    requests = shoppers.select(*QUESTION).distinct().withColumn("call_id", F.struct(*QUESTION))
+    found = encoded_search(requests, index, encoder).select("call_id.*", "rank", "productid", "similarity_score")
+    similar = materialize(found)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "productid", "similarity_score")))
+    lists = similar.groupBy(*QUESTION).agg(ranked.alias("found"))
+    return lookup(pick(shoppers, products, similar), lists, QUESTION).withColumns(
+        {
+            "similar_ids": F.coalesce("found.productid", F.array()),
+            "similar_scores": F.coalesce("found.similarity_score", F.array()),
+        }
+    )
+
+
+def answer_requests(requests: DataFrame, users: DataFrame, advice: DataFrame) -> DataFrame:
+    """Each request with its user's advice, and a ``status`` that says why if there is none."""
+    standing = users.select("userid", rules.has_known_sensitivity().eqNullSafe(True).alias("is_eligible"))
+    status = (
+        F.when(~filled("is_eligible"), "no_profile")
+        .when(~F.col("is_eligible"), "not_eligible")
+        .when(~filled("productid"), "no_product")
+        .otherwise("published")
+    )
+    return lookup(requests, standing.join(advice, "userid", "left"), ["userid"]).select(
+        *requests.columns, status.alias("status"), "productid", "basis", "recommendation"
+    )
+
+
+def pick(
+    shoppers: DataFrame, products: DataFrame, similar: DataFrame, choose: Callable[[DataFrame], DataFrame] = best_match
 ) -> DataFrame:
     """Each shopper's pick, with its catalog columns, ``basis`` and ``similarity_score``; none if nothing qualifies.
 
-    ``choose`` reduces each taste's qualified search results to one.
-    ``shoppers`` and ``products`` are read more than once; pass stored ones if they are costly to compute.
+    ``similar`` has the search results of each query and category, and ``choose`` reduces each taste's qualified ones
+    to one. ``shoppers`` and ``products`` are read more than once; pass stored ones if they are costly to compute.
     """
     offers = segment_offers(product_catalog(products))
     tastes = shoppers.select(*TASTE).distinct()
-    matches = choose(candidate_overlap(similar_products(tastes, query_vectors, product_vectors, k), offers))
+    matches = choose(candidate_overlap(similar, offers))
     fallbacks = lookup(tastes, fallback_picks(offers), SEGMENT, "inner")
     options = stack(matches.withColumn("basis", F.lit("match")), fallbacks.withColumn("basis", F.lit("fallback")))
     # Once stored, the picks have a measured size, so Spark can broadcast them and leave the shoppers unshuffled.
@@ -140,6 +178,7 @@ def with_promotion(advice: DataFrame, report: DataFrame) -> DataFrame:
     return advice.withColumn("report", shared).select(
         "userid",
         "productid",
+        "basis",
         F.array_contains("report.productids", F.col("productid")).alias("pick_promoted"),
         promotion.alias("promotion"),
         F.concat_ws("\n\n", "recommendation", promotion).alias("recommendation"),

@@ -22,7 +22,9 @@ def semantic_product_search(
     spark: SparkSession, source: str, model_folder: str, output: str | None = None
 ) -> DataFrame:
     """Embed documents and search requests with a pretrained sentence model, and answer each request by meaning."""
-    return index_search(spark, source, output, sentence_encoder(spark, model_folder))
+    output, encoder = output_folder(spark, output), sentence_encoder(spark, model_folder)
+    product_index_build(spark, source, output, encoder)
+    return index_search(spark, source, output, encoder)
 
 
 def agent_written_recommendations(
@@ -53,12 +55,16 @@ def agent_promotion_advice(
     language_model: LanguageModel,
     output: str | None = None,
     run_key: str | None = None,
+    shortlist: int | None = None,
 ) -> DataFrame:
-    """Have a language model choose three products to promote, with reason, channel and impact; then publish."""
+    """Have a language model choose three products to promote, with reason, channel and impact; then publish.
+
+    The model sees the whole catalog in one prompt, or only the most urgent products if you give a ``shortlist``.
+    """
     run_key = f"agent-{run_key or input_version(spark, source, 'product_profile_log')}"
 
     def decide() -> DataFrame:
-        chosen = agents.agent_promotions(current_products(spark, source), language_model)
+        chosen = agents.agent_promotions(current_products(spark, source), language_model, shortlist)
         return events.to_store(promotion_report(chosen, reason=F.col("reason"), impact=F.col("impact")))
 
     return RecommendationLog(spark, output_folder(spark, output)).publish(events.MERCHANDISING, run_key, decide)

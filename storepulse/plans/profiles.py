@@ -50,6 +50,12 @@ def product_profile_upsert(spark: SparkSession, source: str, output: str | None
     return _upsert(store, current_products(spark, source), fresh, input_version(spark, source, *_PRODUCT_INPUTS))
 
 
+def product_profile_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Rebuild the table ``product_profile_history``: every version of each product's profile, and when it held."""
+    history = profiles.product_profile_history(*read_tables(spark, source, *_PRODUCT_INPUTS))
+    return KeyedTable(spark, f"{output_folder(spark, output)}/product_profile_history").replace(history)
+
+
 def user_profile_windows(spark: SparkSession, source: str) -> DataFrame:
     """The full history of user profiles: one for every shopper and sliding window with activity."""
     return profiles.user_profile_windows(*read_tables(spark, source, "clickstream", "cart_updates"))

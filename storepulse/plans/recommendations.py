@@ -1,24 +1,33 @@
 """Jobs that decide and publish recommendations, and reports on what was published.
 
 A publishing job takes a ``run_key``. Running it again with the same key and output is a retry and publishes nothing
-twice. By default the key is derived from the input files, so a rerun over unchanged inputs counts as a retry.
+twice. By default the key is derived from the input files, so a rerun over unchanged inputs counts as a retry,
+and a run that was cut short is finished before a new one begins.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import audits, events, recommend
+from storepulse.operators.backtest import backtest
 from storepulse.operators.catalog import SEGMENT, product_catalog, segment_offers
+from storepulse.operators.documents import Encoder, hashed_words
+from storepulse.operators.profiles import product_profile_history
 from storepulse.operators.promotions import promotion_candidates, promotion_report
 from storepulse.operators.recommend import PICK, as_decisions
+from storepulse.operators.requests import calls_to
 from storepulse.operators.search import similar_products
 from storepulse.plans.profiles import current_products, current_users, live_product_profile, live_user_profile
+from storepulse.plans.search import product_index_build
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import EVENT_TABLES
-from storepulse.sources.sinks import KeyedTable
+from storepulse.sources.sinks import AppendTable, KeyedTable
 from storepulse.sources.tables import input_version, read_table, read_tables
 from storepulse.workspace import concurrently, materialize, materialize_all, output_folder
 
@@ -66,33 +75,76 @@ def personalized_recommendations(
     spark: SparkSession, source: str, output: str | None = None, run_key: str | None = None
 ) -> DataFrame:
     """Pick one product for every eligible shopper and publish it as a 'personalization' event."""
-    run_key = run_key or input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)
+    log, version = _log(spark, output), input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)
 
     def decide() -> DataFrame:
         return as_decisions(_advise(spark, source, *_stored_state(spark, source)))
 
-    return _log(spark, output).publish(events.PERSONALIZATION, run_key, decide).select("userid", *PICK)
+    with log.run("personalized_recommendations", run_key, version) as key:
+        return log.publish(events.PERSONALIZATION, key, decide).select("userid", *PICK)
+
+
+def requested_recommendations(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_key: str | None = None,
+    userids: Sequence[int] | None = None,
+    campaign: bool = False,
+) -> DataFrame:
+    """Publish a pick for each request that names a shopper, and give every request a ``status``.
+
+    The requests are the ``userids``, numbered from 0, or else the 'user_profile' calls in ``tool_calls``. With
+    ``campaign``, the events are 'full_crew' ones that also hold the promotion report.
+    """
+    log, agent_type = _log(spark, output), events.FULL_CAMPAIGN if campaign else events.PERSONALIZATION
+    if userids is None:
+        requests = calls_to(read_table(spark, source, "tool_calls"), "user_profile", "userid")
+        asked = input_version(spark, source, "tool_calls")
+    else:
+        requests = spark.createDataFrame(list(enumerate(userids)), "call_id long, userid long")
+        asked = hashlib.sha256(repr(list(userids)).encode()).hexdigest()[:16]
+    answers = AppendTable(spark, f"{log.output}/answered_requests/{agent_type}")
+
+    def answer() -> DataFrame:
+        named = current_users(spark, source).join(requests.select("userid").distinct(), "userid")
+        users, products = materialize_all(named, current_products(spark, source))
+        advice = _advise(spark, source, recommend.as_shoppers(users), products)
+        if campaign:
+            advice = recommend.with_promotion(advice, promotion_report(promotion_candidates(products)))
+        return recommend.answer_requests(requests, users, advice)
+
+    job = f"requested_{agent_type}" + ("" if userids is None else f"-{asked}")
+    with log.run(job, run_key, f"{asked}-{input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)}") as key:
+        if not answers.has(key):
+            answers.append(answer(), key)
+        answered = answers.read([key])
+        published = log.publish(agent_type, f"requested-{key}", lambda: answered.where(F.col("productid").isNotNull()))
+    return answered.join(published.select("call_id", "run_id"), "call_id", "left")
 
 
 def merchandising_report(
     spark: SparkSession, source: str, output: str | None = None, run_key: str | None = None
 ) -> DataFrame:
     """Publish the report on the three products that most need promotion as one 'merchandising' event."""
-    run_key = run_key or input_version(spark, source, "product_profile_log")
-    published = _publish_promotions(_log(spark, output), run_key, current_products(spark, source))
+    log = _log(spark, output)
+    with log.run("merchandising_report", run_key, input_version(spark, source, "product_profile_log")) as key:
+        published = _publish_promotions(log, key, current_products(spark, source))
     return published.select("userid", "agent_type", "productids", "recommendation", "run_id", "published_at")
 
 
 def full_campaign(spark: SparkSession, source: str, output: str | None = None, run_key: str | None = None) -> DataFrame:
     """Publish one combined event per shopper: their pick and the promotion report, from one state of the products."""
-    run_key = run_key or input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)
+    log, version = _log(spark, output), input_version(spark, source, *_PROFILE_LOGS, *_VECTORS)
 
     def decide() -> DataFrame:
         shoppers, products = _stored_state(spark, source)
         report = promotion_report(promotion_candidates(products))
         return recommend.with_promotion(_advise(spark, source, shoppers, products), report)
 
-    return _log(spark, output).publish(events.FULL_CAMPAIGN, run_key, decide).select(
+    with log.run("full_campaign", run_key, version) as key:
+        published = log.publish(events.FULL_CAMPAIGN, key, decide)
+    return published.select(
         "userid", "agent_type", "productid", "pick_promoted", "promotion", "recommendation", "run_id", "published_at"
     )
 
@@ -101,22 +153,46 @@ def events_to_recommendations(
     spark: SparkSession, source: str, output: str | None = None, run_key: str | None = None
 ) -> DataFrame:
     """Run the whole chain: rebuild both profile tables from the event logs, then publish picks and promotions."""
-    output = output_folder(spark, output)
-    run_key = run_key or input_version(spark, source, *EVENT_TABLES.values(), *_VECTORS)
-    log = RecommendationLog(spark, output)
-    users, products = concurrently(
-        spark, partial(live_user_profile, spark, source, output), partial(live_product_profile, spark, source, output)
-    )
+    log, version = _log(spark, output), input_version(spark, source, *EVENT_TABLES.values(), *_VECTORS)
+    users, products = _rebuild_profiles(spark, source, log.output)
 
     def decide() -> DataFrame:
         return as_decisions(_advise(spark, source, recommend.as_shoppers(users), products))
 
-    picks, _ = concurrently(
+    with log.run("events_to_recommendations", run_key, version) as key:
+        picks, _ = concurrently(
+            spark,
+            partial(log.publish, events.PERSONALIZATION, key, decide),
+            partial(_publish_promotions, log, key, products),
+        )
+    return picks.select("userid", *SEGMENT, *PICK, "avg_rating")
+
+
+def self_indexed_recommendations(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_key: str | None = None,
+    encoder: Encoder = hashed_words,
+) -> DataFrame:
+    """Go from the four event logs alone to one published pick per shopper, searching the store's own index.
+
+    Both profile tables and the index are rebuilt, and shoppers' queries are embedded by the index's ``encoder``.
+    """
+    log, version = _log(spark, output), input_version(spark, source, *EVENT_TABLES.values())
+    (users, products), index = concurrently(
         spark,
-        partial(log.publish, events.PERSONALIZATION, run_key, decide),
-        partial(_publish_promotions, log, run_key, products),
+        partial(_rebuild_profiles, spark, source, log.output),
+        partial(product_index_build, spark, source, log.output, encoder),
     )
-    return picks.select("userid", *SEGMENT, *PICK, "avg_rating")
+    columns = ["userid", *recommend.TASTE, "similar_ids", "similar_scores", *PICK]
+
+    def decide() -> DataFrame:
+        picks = recommend.recommend_from_index(recommend.as_shoppers(users), products, index, encoder)
+        return recommend.with_advice(picks).select(*columns, "recommendation")
+
+    with log.run("self_indexed_recommendations", run_key, version) as key:
+        return log.publish(events.PERSONALIZATION, f"indexed-{key}", decide).select(*columns)
 
 
 def publish_recommendations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -143,10 +219,22 @@ def recommendation_conversion(spark: SparkSession, source: str) -> DataFrame:
     return audits.conversion(*read_tables(spark, source, "recommendations", "clickstream", "cart_updates"))
 
 
+def recommendation_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the rule just before every purchase: would it have picked, allowed or excluded what was bought?"""
+    clicks, carts, inventory, metadata = read_tables(spark, source, *EVENT_TABLES.values())
+    history = materialize(product_profile_history(inventory, carts, metadata))
+    return backtest(clicks, carts, history, *read_tables(spark, source, *_VECTORS))
+
+
 def _advise(spark: SparkSession, source: str, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     return recommend.with_advice(recommend.recommend(shoppers, products, *read_tables(spark, source, *_VECTORS)))
 
 
+def _rebuild_profiles(spark: SparkSession, source: str, output: str) -> list[DataFrame]:
+    jobs = (live_user_profile, live_product_profile)
+    return concurrently(spark, *[partial(job, spark, source, output) for job in jobs])
+
+
 def _publish_promotions(log: RecommendationLog, run_key: str, products: DataFrame) -> DataFrame:
     report = events.to_store(promotion_report(promotion_candidates(products)))
     return log.publish(events.MERCHANDISING, run_key, lambda: report)

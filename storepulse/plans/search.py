@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators import documents, search, vector_index
 from storepulse.operators.documents import Encoder
 from storepulse.operators.requests import calls_to
+from storepulse.sources import schemas
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table, read_tables
 from storepulse.workspace import output_folder
 
 
+def index_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The one search index of an output folder: rebuilds replace it, the stream upserts it, and searches read it."""
+    return KeyedTable(spark, f"{output}/product_index", ["productid"], schemas.INDEX_ENTRY)
+
+
 def enriched_products(spark: SparkSession, source: str) -> DataFrame:
     """Every described product's latest metadata with its category, prices and price tier."""
     return documents.enriched_products(*read_tables(spark, source, "product_metadata", "inventory"))
@@ -26,7 +32,7 @@ def product_index_build(
     spark: SparkSession, source: str, output: str | None = None, encoder: Encoder = documents.hashed_words
 ) -> DataFrame:
     """Rebuild the table ``product_index``: a document, filter fields and a vector for every described product."""
-    index = KeyedTable(spark, f"{output_folder(spark, output)}/product_index", ["productid"])
+    index = index_table(spark, output_folder(spark, output))
     return index.replace(encoder(product_documents(spark, source), "document"))
 
 
@@ -49,20 +55,25 @@ def text_search(spark: SparkSession, source: str) -> DataFrame:
 def index_search(
     spark: SparkSession, source: str, output: str | None = None, encoder: Encoder = documents.hashed_words
 ) -> DataFrame:
-    """Rebuild the search index, embed every search request with the same encoder, and write ``search_results``."""
+    """Answer every search request from the stored index, which is built if there is none, in ``search_results``.
+
+    ``encoder`` must be the one that built the index.
+    """
     output = output_folder(spark, output)
-    index = product_index_build(spark, source, output, encoder)
-    results = search.encoded_search(_requests(spark, source), index, encoder)
+    index = index_table(spark, output)
+    if index.is_empty():
+        product_index_build(spark, source, output, encoder)
+    results = search.encoded_search(_requests(spark, source), index.read(), encoder)
     return KeyedTable(spark, f"{output}/search_results").replace(results)
 
 
 def approx_vector_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild the approximate ``vector_index``, answer every search request from it, and write ``search_results``."""
+    """Rebuild the approximate ``vector_index`` and answer every search request from it in ``approx_results``."""
     output = output_folder(spark, output)
     query_vectors, product_vectors = read_tables(spark, source, "query_vectors", "product_vectors")
     index = vector_index.VectorIndex.build(product_vectors, f"{output}/vector_index")
     results = vector_index.approx_vector_search(_requests(spark, source), query_vectors, index)
-    return KeyedTable(spark, f"{output}/search_results").replace(results)
+    return KeyedTable(spark, f"{output}/approx_results").replace(results)
 
 
 def approx_product_neighbours(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 
+# A local file system tests for a file and creates it in two steps.
+_claim_lock = threading.Lock()
+
 
 class Folder:
     """A location on a Hadoop file system. It can be listed and added to, but offers no way to delete."""
@@ -26,6 +31,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
+    def claim(self) -> bool:
+        """Create an empty file here, and return False if somebody else already has."""
+        with _claim_lock:
+            return self._system.createNewFile(self._location)
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder does not exist."""
         if not self.exists():

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storepulse.operators.events import as_events, decode_events, encode_events
 from storepulse.sources import schemas
-from storepulse.sources.sinks import AppendTable
+from storepulse.sources.folders import Folder
+from storepulse.sources.sinks import AppendTable, with_log_position
 from storepulse.sources.tables import table_path
+from storepulse.workspace import materialize
 
-_MESSAGE = schemas.struct(schemas.struct(call_id=schemas.LONG), schemas.KEYED_MESSAGE)
+_MESSAGE = schemas.struct(schemas.LOG_POSITION, schemas.KEYED_MESSAGE, call_id=schemas.LONG)
 _SUBMITTED = "submitted-"
 
 
@@ -35,15 +38,37 @@ class RecommendationLog:
         if not decisions.has(run_key):
             decisions.append(as_events(decide(), agent_type, run_key), run_key)
         events = decisions.read([run_key])
-        self.messages.append(encode_events(events), f"{agent_type}-{run_key}")
+        self.append(events, f"{agent_type}-{run_key}")
         return events
 
+    def append(self, events: DataFrame, part: str) -> None:
+        """Add stored events to the end of the log, unless it has the ``part`` already."""
+        if not self.messages.has(part):
+            self.messages.append(with_log_position(encode_events(events), self.messages.claim_number()), part)
+
+    @contextmanager
+    def run(self, job: str, run_key: str | None, input_version: str) -> Iterator[str]:
+        """Give a job the key to publish under, and note when it has finished.
+
+        Without a ``run_key``, a run that was cut short is taken up again, even if the inputs have grown since.
+        Otherwise the key is the ``input_version``, so that running over unchanged inputs counts as a retry too.
+        """
+        if run_key:
+            yield run_key
+            return
+        runs = Folder(self.spark, f"{self.output}/_runs/{job}")
+        started, finished = runs / "started", runs / "finished"
+        key = min(set(started.names()) - set(finished.names()), default=input_version)
+        (started / key).claim()
+        yield key
+        (finished / key).claim()
+
     def submit(self, events: DataFrame) -> None:
         """Append the events that clients submitted, except those whose ``call_id`` is in the log already."""
         earlier = [part for part in self.messages.parts() if part.startswith(_SUBMITTED)]
         if earlier:
             events = events.join(self.messages.read(earlier), "call_id", "left_anti")
-        self.messages.append(encode_events(events), f"{_SUBMITTED}{len(earlier):08d}")
+        self.append(materialize(events), f"{_SUBMITTED}{len(earlier):08d}")
 
     def decisions(self, agent_type: str, columns: StructType | None = None) -> AppendTable:
         """The stored decisions of one publisher, with one part per run; all their columns, or those given."""

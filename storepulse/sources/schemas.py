@@ -62,6 +62,10 @@ PRODUCT_PROFILE = struct(
     avg_rating=DOUBLE,
     updated_at=TEXT,
 )
+INDEX_ENTRY = struct(
+    productid=TEXT, name=TEXT, category=TEXT, price_tier=TEXT, avg_rating=DOUBLE, document=TEXT, embedding=VECTOR
+)
+SEARCH_RESULTS = T.ArrayType(struct(productid=TEXT, similarity_score=DOUBLE))
 ADVICE = struct(run_id=TEXT, userid=LONG, agent_type=TEXT, recommendation=TEXT)
 RECOMMENDATION = struct(ADVICE, timestamp=TEXT)
 

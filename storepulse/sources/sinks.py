@@ -12,11 +12,13 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storepulse.functions.conditions import any_of
 from storepulse.operators.snapshots import latest_per_key
 from storepulse.sources import schemas
 from storepulse.sources.folders import Folder
@@ -24,13 +26,27 @@ from storepulse.sources.tables import stream_files
 
 logger = logging.getLogger(__name__)
 
+# A log offset holds the number of its part above this many bits of row number.
+_PART_BITS = 35
+# Keyed rows are stored in key order and in small pages, so Parquet can skip to up to this many wanted keys.
+_PUSHED_KEYS = 256
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.dictionary.page.size": "16384"}
+
 
 def timestamped_part() -> str:
     """A new part name that sorts after those made earlier."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(df: DataFrame, table: Folder, name: str) -> bool:
+def with_log_position(rows: DataFrame, number: int) -> DataFrame:
+    """Give the stored or streamed rows of a log's n-th part unique offsets, all above those of earlier parts."""
+    partition = F.spark_partition_id().cast("long")
+    row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
+    offset = (number << _PART_BITS) + row_in_partition * rows.rdd.getNumPartitions() + partition
+    return rows.withColumns({"log_offset": offset, "logged_at": F.current_timestamp()})
+
+
+def _commit(df: DataFrame, table: Folder, name: str, keys: Sequence[str] = ()) -> bool:
     if not re.fullmatch(r"(part=)?[\w.-]+", name, re.ASCII):
         raise ValueError(f"a part name may hold only letters, digits, '_', '.' and '-': {name!r}")
     target = table / name
@@ -38,7 +54,8 @@ def _commit(df: DataFrame, table: Folder, name: str) -> bool:
         logger.info("kept %s from an earlier attempt", target.path)
         return False
     staged = table / f"_staging/{uuid.uuid4().hex}"
-    df.write.parquet(staged.path)
+    writer = df.sortWithinPartitions(*keys).write.options(**_SMALL_PAGES) if keys else df.write
+    writer.parquet(staged.path)
     staged.publish_as(target)
     logger.info("wrote %s", target.path)
     return True
@@ -66,6 +83,11 @@ class AppendTable:
         self.schema = df.schema
         return _commit(df, self.folder, f"part={part}")
 
+    def claim_number(self) -> int:
+        """A number above all that were claimed before, even by other writers, to order this table's parts by."""
+        claims = self.folder / "_numbers"
+        return next(number for number in count(len(claims.names())) if (claims / f"_{number}").claim())
+
     def has(self, part: str) -> bool:
         """Whether ``part`` has been written."""
         return (self.folder / f"part={part}").exists()
@@ -88,8 +110,8 @@ class KeyedTable:
     """A table with one row per key that is replaced or upserted in numbered versions.
 
     An upsert writes only the changed rows; reading merges them over the last full version. After ``compact_after``
-    upserts a new full version is written, which bounds the cost of a read. Versions before the newest full one
-    are no longer read and may be expired by the storage's retention rules.
+    upserts the changes are merged into one version, or into a new full one once they are half its size. That bounds
+    the cost of a read. Versions before the newest full one are no longer read and may be expired by the storage.
     """
 
     def __init__(
@@ -113,7 +135,7 @@ class KeyedTable:
         """Make ``df`` the whole table and return it as read back."""
         self.schema = df.schema
         name = f"v{self._next_version():012d}-full"
-        _commit(df, self.folder, name)
+        _commit(df, self.folder, name, self.keys)
         return _read(self.folder, [name], self.schema)
 
     def upsert(self, df: DataFrame, version: int, label: str = "") -> bool:
@@ -123,9 +145,12 @@ class KeyedTable:
         """
         self.schema = df.schema
         changes = df.withColumn("_version", F.lit(version).cast("long"))
-        written = _commit(changes, self.folder, f"v{version:012d}-changes{label}")
-        if len(self._live(version + 1)) > self.compact_after:
-            _commit(self.read(before=version + 1), self.folder, f"v{version:012d}-full")
+        written = _commit(changes, self.folder, f"v{version:012d}-changes{label}", self.keys)
+        base, *later = self._live(version + 1)
+        if len(later) >= self.compact_after:
+            is_large = 2 * sum((self.folder / name).size() for name in later) >= (self.folder / base).size()
+            rows, kind = (self.read(before=version + 1), "full") if is_large else (self._merge(later), "merged")
+            _commit(rows, self.folder, f"v{version:012d}-{kind}", self.keys)
         return written
 
     def upsert_once(self, df: DataFrame, run_key: str) -> int:
@@ -143,21 +168,36 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
         live = self._live(before)
-        if len(live) <= 1:
-            return _read(self.folder, live, self.schema).drop("_version")
-        columns = self.schema or _read(self.folder, live[-1:], None).drop("_version").schema
+        return (self._merge(live) if len(live) > 1 else _read(self.folder, live, self.schema)).drop("_version")
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose keys are among those of ``wanted``. For a few keys, only their pages are read."""
+        rows, keys = self.read(before), wanted.select(*self.keys).distinct()
+        if not self._live(before):
+            return rows
+        few = keys.take(_PUSHED_KEYS + 1)
+        if len(few) <= _PUSHED_KEYS:
+            rows = rows.where(any_of([F.col(self.keys[0]) == value for value in {key[0] for key in few}]))
+        return rows.join(keys, self.keys, "left_semi").select(*rows.columns)
+
+    def _merge(self, names: Sequence[str]) -> DataFrame:
+        columns = self.schema or _read(self.folder, names[-1:], None).drop("_version").schema
         # A full version stores no number of its own, and any change outranks it.
-        rows = _read(self.folder, live, schemas.struct(columns, _version=schemas.LONG)).fillna({"_version": -1})
-        return latest_per_key(rows, self.keys, "_version").select(*columns.names)
+        rows = _read(self.folder, names, schemas.struct(columns, _version=schemas.LONG)).fillna({"_version": -1})
+        return latest_per_key(rows, self.keys, "_version").select(*rows.columns)
 
     def _names(self) -> list[str]:
         return [name for name in self.folder.names() if re.match(r"v\d{12}-", name)]
 
     def _live(self, before: int | None = None) -> list[str]:
-        """The newest full version and the changes after it."""
-        names = [name for name in self._names() if before is None or _number(name) < before]
-        full = [index for index, name in enumerate(names) if name == f"v{_number(name):012d}-full"]
-        return names[max(full, default=0) :]
+        """The newest full version, the newest merged changes after it, and the changes after those."""
+
+        def from_newest(kind: str, names: list[str]) -> list[str]:
+            starts = [index for index, name in enumerate(names) if name == f"v{_number(name):012d}-{kind}"]
+            return names[max(starts, default=0) :]
+
+        live = from_newest("full", [name for name in self._names() if before is None or _number(name) < before])
+        return live[:1] + from_newest("merged", live[1:])
 
     def _next_version(self) -> int:
         return max(map(_number, self._names()), default=-1) + 1

@@ -13,9 +13,10 @@ from storepulse.operators.documents import Encoder, hashed_words
 from storepulse.operators.frames import literal_rows
 from storepulse.plans.catalog import product_catalog, sorted_catalog
 from storepulse.plans.profiles import active_users, current_products, current_users
-from storepulse.plans.search import product_index_build
+from storepulse.plans.recommendations import requested_recommendations
+from storepulse.plans.search import index_table, product_index_build
 from storepulse.sources.recommendation_log import RecommendationLog
-from storepulse.sources.sinks import KeyedTable, timestamped_part
+from storepulse.sources.sinks import timestamped_part
 from storepulse.workspace import output_folder
 
 
@@ -51,16 +52,19 @@ class Storefront:
 
     def search(self, query: str, category: str = "") -> DataFrame:
         """The five products closest to a free-text query, from the stored index; it is built if there is none."""
-        stored = KeyedTable(self.spark, f"{self.output}/product_index", ["productid"])
+        stored = index_table(self.spark, self.output)
         if stored.is_empty():
             product_index_build(self.spark, self.source, self.output, self.encoder)
         request = literal_rows(self.spark, ["call_id", *search.QUESTION], [(0, query, category)])
         return search.encoded_search(request, stored.read(), self.encoder).drop("call_id").orderBy("rank")
 
+    def recommend(self, *userids: int, campaign: bool = False) -> DataFrame:
+        """Publish a pick for each named shopper, plus the promotions if ``campaign``, or say why there is none."""
+        return requested_recommendations(self.spark, self.source, self.output, timestamped_part(), userids, campaign)
+
     def publish(self, userid: int, recommendation: str, agent_type: str = events.OUTSIDE_CLIENT) -> None:
         """Append one recommendation to the log."""
         columns = ["userid", "recommendation", "agent_type"]
         advice = literal_rows(self.spark, columns, [(F.lit(userid).cast("long"), recommendation, agent_type)])
         event = events.as_client_events(advice, F.current_timestamp())
-        log = RecommendationLog(self.spark, self.output)
-        log.messages.append(events.encode_events(event), f"direct-{timestamped_part()}")
+        RecommendationLog(self.spark, self.output).append(event, f"direct-{timestamped_part()}")

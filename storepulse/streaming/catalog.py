@@ -9,14 +9,17 @@ from storepulse.functions.nulls import filled
 from storepulse.operators import documents, events, promotions
 from storepulse.operators.documents import Encoder
 from storepulse.operators.frames import stack
-from storepulse.operators.snapshots import as_versions, current_profiles, latest_per_key, latest_version
+from storepulse.operators.snapshots import as_versions, latest_per_key, latest_version, live_versions
 from storepulse.operators.stock import low_stock_alerts
-from storepulse.settings import PROMOTION_INTERVAL_SECONDS
+from storepulse.plans.search import index_table
+from storepulse.settings import PROMOTED_PRODUCTS, PROMOTION_INTERVAL_SECONDS
 from storepulse.sources import schemas
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import DOUBLE, INT, LONG, TEXT
 from storepulse.sources.sinks import AppendTable, KeyedTable
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
+from storepulse.streaming.stores import Leaders, Snapshot
+from storepulse.workspace import materialize
 
 _LAST_STOCK = schemas.struct(productid=TEXT, log_offset=LONG, stock=INT)
 _ALERT = schemas.struct(schemas.LOG_POSITION, productid=TEXT, stock=INT, previous_stock=INT, channel=TEXT)
@@ -30,21 +33,22 @@ def stream_index_refresh(
     pace: Pace | None = None,
     encoder: Encoder = documents.hashed_words,
 ) -> DataFrame:
-    """Upsert ``live_product_index`` as metadata and inventory change, so that searches never use stale documents.
+    """Upsert ``product_index`` as metadata and inventory change, so that searches never use stale documents.
 
     Most inventory messages only move the stock, which is in no document; those products are not embedded again.
     """
     with StreamJob(spark, source, output, pace) as job:
         changes = document_changes(job.read("product_metadata"), job.read("inventory"))
-        entry = schemas.struct(changes.schema, embedding=schemas.VECTOR)
-        index = KeyedTable(spark, job.path("live_product_index"), ["productid"], entry)
+        index = index_table(spark, job.output)
 
-        def write(touched: DataFrame, number: int) -> bool:
-            if number:
-                touched = touched.join(index.read(before=number), touched.columns, "left_anti")
-            return index.upsert(encoder(touched, "document"), number)
+        def write(batch: DataFrame, number: int) -> bool:
+            touched = materialize(batch)
+            changed = touched.join(index.matching(touched), touched.columns, "left_anti")
+            if not changed.isEmpty():
+                index.upsert_once(encoder(changed, "document"), batch_part(number))
+            return True
 
-        job.run("live_product_index", changes, "update", write)
+        job.run("product_index", changes, "update", write)
     return index.read()
 
 
@@ -61,14 +65,14 @@ def stream_low_stock_alerts(
         last_stock = KeyedTable(spark, job.path("last_stock"), ["productid"], _LAST_STOCK)
 
         def write(batch: DataFrame, number: int) -> bool:
-            carried = last_stock.read(before=number).join(batch.select("productid").distinct(), "productid")
-            versions = stack(batch, carried) if number else batch
+            carried = last_stock.matching(batch, before=number)
+            versions = stack(batch, carried)
             # The carried rows have no time; they only serve as predecessors.
             alerts.append(low_stock_alerts(versions).where(filled("logged_at")), batch_part(number))
             last_stock.upsert(latest_per_key(versions.select(*_LAST_STOCK.names), ["productid"]), number)
             return True
 
-        job.run("low_stock_alerts", job.read("inventory").where(filled("productid")), "append", write)
+        job.run("low_stock_alerts", job.read_in_order("inventory").where(filled("productid")), "append", write)
     return alerts.read()
 
 
@@ -77,22 +81,32 @@ def stream_promotions(
 ) -> DataFrame:
     """Follow product profile updates and republish the top three promotions, by default every five minutes.
 
-    The state holds every product, so one that loses urgency gives way to others however old their last update is.
+    Every product is kept in a table, so one that loses urgency gives way to others however old their last update is.
     Returns the products of the last report.
     """
     with StreamJob(spark, source, output, pace, PROMOTION_INTERVAL_SECONDS) as job:
-        promoted = AppendTable(spark, job.path("promoted_products"), _PROMOTED)
-        log = RecommendationLog(spark, job.output)
+        promoted = follow_promotions(job, "promotions", job.read("product_profile_log"))
+    return promoted.read(promoted.parts()[-1:]).select(*_PROMOTED.names)
 
-        def write(products: DataFrame, number: int) -> bool:
-            part = batch_part(number)
-            is_new = promoted.append(promotions.promotion_candidates(products), part)
-            report = events.to_store(promotions.promotion_report(promoted.read([part])))
-            log.publish(events.MERCHANDISING, part, lambda: report)
-            return is_new
 
-        job.run("promotions", current_profiles(job.read("product_profile_log"), "productid"), "complete", write)
-    return promoted.read(promoted.parts()[-1:]).select(*_PROMOTED.names)
+def follow_promotions(job: StreamJob, name: str, product_log: DataFrame, seconds: float | None = None) -> AppendTable:
+    """Start the query that publishes a report for each batch of updates, and return the table of their products."""
+    versions = live_versions(product_log).select("productid", "log_offset", "name", "sale_price", *promotions.SIGNALS)
+    products = Snapshot(job, f"{name}_products", "productid", versions)
+    leaders = Leaders(products, [], promotions.by_urgency(), PROMOTED_PRODUCTS)
+    promoted, log = AppendTable(job.spark, job.path(name), _PROMOTED), RecommendationLog(job.spark, job.output)
+
+    def write(batch: DataFrame, number: int) -> bool:
+        part = batch_part(number)
+        if products.update(batch, number):
+            leaders.update(number)
+        promoted.append(promotions.promotion_candidates(leaders.read()), part)
+        report = events.to_store(promotions.promotion_report(promoted.read([part])))
+        log.publish(events.MERCHANDISING, f"{name}-{part}", lambda: report)
+        return True
+
+    job.run(name, products.feed, "append", write, interval_seconds=seconds)
+    return promoted
 
 
 def document_changes(metadata: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def topic_ingest(
     """Split the raw message stream into four typed tables and a quarantine, and account for every message.
 
     ``source`` is a folder with the table ``topic_log``, or ``kafka://BROKERS``. With ``new_only``, the messages that
-    exist at the job's first start are passed over. The typed tables are named like the input tables, so ``output``
-    can be the ``source`` of the profile jobs.
+    exist at the job's first start are passed over. The typed tables are named like the input tables and, like them,
+    have a ``log_offset`` that is unique across partitions, so ``output`` can be the ``source`` of the other jobs.
     """
     with StreamJob(spark, source, output, pace) as job:
         ledger = AppendTable(spark, job.path("ingest_ledger"), _LEDGER_ROW)
@@ -58,7 +58,7 @@ def stream_click_dedup(
 ) -> DataFrame:
     """Append to ``unique_clicks`` the first click of each event id, so that retries do not inflate intent counts."""
     with StreamJob(spark, source, output, pace) as job:
-        clicks = job.read("clickstream").drop("logged_at")
+        clicks = job.read_in_order("clickstream").drop("logged_at")
         table = AppendTable(spark, job.path("unique_clicks"), clicks.schema)
 
         def write(batch: DataFrame, number: int) -> bool:
@@ -75,7 +75,7 @@ def _broker_messages(job: StreamJob, new_only: bool) -> tuple[DataFrame, BatchFi
 
 def _archived_messages(job: StreamJob, new_only: bool) -> tuple[DataFrame, BatchFilter]:
     """The message stream of an archive, which can hold a message twice, and how to get a batch's new messages."""
-    log = job.read("topic_log").where(F.col("topic").isin(*schemas.EVENT_TABLES))
+    log = job.read_in_order("topic_log").where(F.col("topic").isin(*schemas.EVENT_TABLES))
     passed_over = AppendTable(job.spark, job.path("_checkpoints/ingest_start"))
     if new_only and not job.has_started("topic_ingest"):
         passed_over.append(messages.end_offsets(read_table(job.spark, job.source, "topic_log")), "offsets")
@@ -92,6 +92,6 @@ def _ingest_topic(job: StreamJob, ledger: AppendTable, log: DataFrame, topic: st
     quarantine = AppendTable(job.spark, job.path("ingest_quarantine"))
     part = f"{batch_part(number)}-{topic}"
     with cached(messages.check_messages(log, topic)) as checked:
-        typed.append(messages.accepted(checked, topic), part)
+        typed.append(messages.as_one_log(messages.accepted(checked, topic)), part)
         quarantine.append(messages.quarantined(checked), part)
         ledger.append(checked.groupBy("topic", "status").count(), part)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import filled, or_unknown
+from storepulse.operators import metrics
 from storepulse.operators.frames import stack
-from storepulse.operators.metrics import summary_gauges
-from storepulse.operators.snapshots import as_versions, latest_version, live_versions
+from storepulse.operators.snapshots import live_versions
 from storepulse.settings import METRIC_INTERVAL_SECONDS
 from storepulse.sources import schemas
 from storepulse.sources.sinks import AppendTable
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
-from storepulse.workspace import cached
+from storepulse.streaming.stores import Snapshot
+from storepulse.workspace import cached, concurrently
 
 _SAMPLE = schemas.struct(metric=schemas.TEXT, label=schemas.TEXT, value=schemas.DOUBLE, sampled_at=schemas.INSTANT)
-_USER_FIELDS = ("price_sensitivity", "active_interest_category", "avg_order_price")
-_PRODUCT_FIELDS = ("stock_trend", "on_sale", "price", "sale_price")
+_USER_FIELDS = ("userid", "log_offset", "price_sensitivity", "active_interest_category", "avg_order_price")
+_PRODUCT_FIELDS = ("productid", "log_offset", "stock_trend", "on_sale", "price", "sale_price")
 
 
 def stream_metric_samples(
@@ -25,33 +28,33 @@ def stream_metric_samples(
 ) -> DataFrame:
     """Append a sample of the ten summary gauges to ``metric_samples``, by default every 15 seconds.
 
-    The state holds the few fields that the gauges need for each user and product, and a count per agent type. Each
-    sample is aggregated from it in parallel, so a label that nobody holds any more has no row. Returns the last sample.
+    The gauges come from a small table of totals. A batch adds what its new profiles contribute and takes back what
+    the replaced ones did, so a label that nobody holds any more has no row. Returns the last sample.
     """
     with StreamJob(spark, source, output, pace, METRIC_INTERVAL_SECONDS) as job:
         samples = AppendTable(spark, job.path("metric_samples"), _SAMPLE)
+        totals = AppendTable(spark, job.path("_state/metric_totals"))
+        users, products = (
+            Snapshot(job, f"metric_{table}", fields[0], live_versions(job.read(table)).select(*fields))
+            for table, fields in (("user_profile_log", _USER_FIELDS), ("product_profile_log", _PRODUCT_FIELDS))
+        )
+        published = job.read("recommendations").select(or_unknown("agent_type").alias("agent_type"))
         # Spark starts a batch only for new input. This source always has a row, so sampling goes on while idle.
         heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        rows = stack(
-            as_versions(live_versions(job.read("user_profile_log")), "userid", "shopper", _USER_FIELDS),
-            as_versions(live_versions(job.read("product_profile_log")), "productid", "product", _PRODUCT_FIELDS),
-            job.read("recommendations").select(or_unknown("agent_type").alias("agent_type")),
-            heartbeat.select(F.lit(None).cast("string").alias("agent_type")),
-        )
-        state = rows.groupBy("userid", "productid", "agent_type").agg(
-            latest_version("shopper"), latest_version("product"), F.count("*").alias("events")
-        )
+
+        def add_up(batch: DataFrame, number: int) -> DataFrame:
+            concurrently(spark, partial(users.update, batch, number), partial(products.update, batch, number))
+            earlier = [totals.read([part]) for part in totals.parts()[-1:]]
+            changes = users.differences(number), products.differences(number), batch.where(filled("agent_type"))
+            return metrics.gauge_totals(*changes, *earlier)
 
         def write(batch: DataFrame, number: int) -> bool:
-            with cached(batch) as current:
-                # One pass updates the state, before the gauges read it side by side.
-                current.count()
-                gauges = summary_gauges(
-                    current.where(filled("userid")).select("shopper.*"),
-                    current.where(filled("productid")).select("product.*"),
-                    current.where(filled("agent_type")).select("agent_type", "events"),
-                )
-                return samples.append(gauges.withColumn("sampled_at", F.current_timestamp()), batch_part(number))
-
-        job.run("metric_samples", state, "complete", write)
+            part = batch_part(number)
+            with cached(batch.where(F.col("timestamp").isNull())) as news:
+                if not totals.has(part) and not (number and news.isEmpty()):
+                    totals.append(add_up(news, number), part)
+            gauges = metrics.summary_gauges(totals.read(totals.parts()[-1:]))
+            return samples.append(gauges.withColumn("sampled_at", F.current_timestamp()), part)
+
+        job.run("metric_samples", stack(users.feed, products.feed, published, heartbeat), "append", write)
     return samples.read(samples.parts()[-1:])

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import MINUTE_MS, minute_start, real_time, stream_time
+from storepulse.functions.clock import MINUTE_MS, minute_of, minute_start, stream_time
 from storepulse.functions.nulls import filled
 from storepulse.operators import intent, orders, profiles
 from storepulse.operators.frames import stack
 from storepulse.operators.snapshots import as_versions, current_profiles, latest_version
 from storepulse.settings import INTENT_WINDOW_MINUTES, LATENESS_SECONDS
 from storepulse.sources import schemas
-from storepulse.sources.sinks import AppendTable, KeyedTable
+from storepulse.sources.sinks import AppendTable, KeyedTable, with_log_position
 from storepulse.sources.tables import read_table, table_path
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
 
 _INTENT_ROW = schemas.struct(schemas.struct(userid=schemas.LONG, window_end=schemas.INSTANT), schemas.INTENT)
+_NEWEST_INTENT_ROW = schemas.struct(_INTENT_ROW, closed_minute=schemas.LONG)
+
+# Unless told that it has one stateful step, Spark judges lateness by the watermark of the batch before.
+_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def stream_user_intent(
@@ -38,10 +42,7 @@ def stream_user_profile(
     user's newest closed window, and the second folds that log and the cart stream into one state per user.
     """
     with StreamJob(spark, source, output, pace) as job:
-        newest_windows = AppendTable(spark, job.path("newest_user_intent"), _INTENT_ROW)
-        _append_closed_windows(job, "newest_user_intent", newest_windows, newest_only=True)
-        changes = user_profile_changes(newest_windows.stream(), job.read("cart_updates"))
-        changelog = _publish_changes(job, "user_profile_log", changes)
+        changelog = follow_user_profiles(job)
     return current_profiles(changelog.read(), "userid")
 
 
@@ -50,8 +51,7 @@ def stream_product_profile(
 ) -> DataFrame:
     """Upsert a product's profile into ``product_profile_log`` whenever its inventory, orders or metadata change."""
     with StreamJob(spark, source, output, pace) as job:
-        changes = product_profile_changes(job.read("inventory"), job.read("cart_updates"), job.read("product_metadata"))
-        changelog = _publish_changes(job, "product_profile_log", changes)
+        changelog = follow_product_profiles(job)
     return current_profiles(changelog.read(), "productid")
 
 
@@ -66,31 +66,46 @@ def stream_order_totals(
     return table.read()
 
 
+def follow_user_profiles(job: StreamJob) -> AppendTable:
+    """Start the queries that write ``user_profile_log``, and return that table."""
+    newest_windows = AppendTable(job.spark, job.path("newest_user_intent"), _NEWEST_INTENT_ROW)
+    _append_closed_windows(job, "newest_user_intent", newest_windows, newest_only=True)
+    changes = user_profile_changes(newest_windows.stream(), job.read("cart_updates"))
+    return _publish_changes(job, "user_profile_log", changes)
+
+
+def follow_product_profiles(job: StreamJob) -> AppendTable:
+    """Start the query that writes ``product_profile_log``, and return that table."""
+    changes = product_profile_changes(job.read("inventory"), job.read("cart_updates"), job.read("product_metadata"))
+    return _publish_changes(job, "product_profile_log", changes)
+
+
 def closed_window_activity(clicks: DataFrame) -> DataFrame:
-    """Activity counts per user, window and category, emitted in append mode when the window closes.
+    """Activity counts per user, ``end_minute`` and category, emitted in append mode when the window closes.
 
     The watermark follows the newest click of all partitions, so a quiet one holds nothing open. A late click misses
     the windows that have closed and still counts in the others. All categories of a window close in the same batch.
     """
     window = F.window("event_time", f"{INTENT_WINDOW_MINUTES} minutes", "1 minute")
+    lead = minute_of(F.unix_millis("event_time")) - minute_of(F.col("ts"))
     return (
         intent.attributable(clicks)
         .withColumn("event_time", stream_time(F.col("ts")))
         .withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
-        .groupBy(window, "userid", "category")
+        .groupBy(window, lead.alias("lead"), "userid", "category")
         .agg(*intent.activity_counts())
-        .withColumn("window_end", real_time(F.col("window.end")))
-        .drop("window")
+        .withColumn("end_minute", minute_of(F.unix_millis("window.end")) - F.col("lead"))
+        .drop("window", "lead")
     )
 
 
 def user_profile_changes(closed_intent: DataFrame, carts: DataFrame) -> DataFrame:
     """The profiles that change in each batch. One aggregate over both inputs lets either trigger an update."""
     rows = stack(
-        as_versions(closed_intent, "userid", "intent", schemas.INTENT.names, order="window_end"),
+        as_versions(closed_intent, "userid", "intent", ["window_end", *schemas.INTENT.names], order="closed_minute"),
         carts.where(filled("userid")).select("userid", "action", "price", F.lit(True).alias("is_order")),
     )
-    state = rows.groupBy("userid").agg(latest_version("intent", "window_end"), *orders.order_totals("is_order"))
+    state = rows.groupBy("userid").agg(latest_version("intent", "closed_minute"), *orders.order_totals("is_order"))
     return profiles.as_user_profiles(state.where(filled("intent")).select("*", "intent.*"))
 
 
@@ -119,8 +134,8 @@ def _publish_changes(job: StreamJob, table: str, changes: DataFrame) -> AppendTa
     changelog = AppendTable(job.spark, table_path(job.output, table), entry)
 
     def write(batch: DataFrame, number: int) -> bool:
-        position = {"log_offset": F.lit(number).cast("long"), "logged_at": F.current_timestamp()}
-        return changelog.append(batch.withColumns({**position, "tombstone": F.lit(False)}), batch_part(number))
+        entries = with_log_position(batch, number).withColumn("tombstone", F.lit(False))
+        return changelog.append(entries, batch_part(number))
 
     job.run(table, changes, "update", write)
     return changelog
@@ -136,18 +151,20 @@ def _append_closed_windows(job: StreamJob, name: str, table: AppendTable, newest
     handover = AppendTable(job.spark, job.path("_checkpoints/handover"))
     handover.append(intent.closed_until(stored), name)
     until = handover.read([name]).first()["end_minute"]
-    is_backlog = F.lit(False)
+    end = F.col("end_minute")
     if until is not None:
-        is_backlog = F.col("window_end") <= minute_start(F.lit(until).cast("long"))
-        backlog = intent.latest_intent(stored, until) if newest_only else intent.user_intent(stored).where(is_backlog)
-        table.append(backlog, "backlog")
-        clicks = clicks.where(F.col("ts") >= (until + 1 - INTENT_WINDOW_MINUTES) * MINUTE_MS)
+        backlog = (intent.latest_intent if newest_only else intent.user_intent)(stored, until)
+        backlog = backlog.withColumn("closed_minute", F.lit(until).cast("long"))
+        table.append(backlog.select(*table.schema.names), "backlog")
+        clicks = clicks.where(F.col("ts") >= max((until + 1 - INTENT_WINDOW_MINUTES) * MINUTE_MS, -(2**63)))
 
     def write(closed: DataFrame, number: int) -> bool:
-        closed = closed.where(~is_backlog)
+        closed = closed if until is None else closed.where(end > until)
         if newest_only:
-            recency = F.rank().over(Window.partitionBy("userid").orderBy(F.desc("window_end")))
+            recency = F.rank().over(Window.partitionBy("userid").orderBy(end.desc()))
             closed = closed.withColumn("recency", recency).where(F.col("recency") == 1)
-        return table.append(intent.fold_categories(closed, ["userid", "window_end"]), batch_part(number))
+        windows = intent.fold_categories(closed, ["userid", "end_minute"])
+        named = windows.withColumns({"window_end": minute_start(end), "closed_minute": end})
+        return table.append(named.select(*table.schema.names), batch_part(number))
 
-    job.run(name, closed_window_activity(clicks), "append", write)
+    job.run(name, closed_window_activity(clicks), "append", write, settings=_PROMPT_WATERMARK)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.sources.folders import Folder
 from storepulse.sources.tables import stream_table
-from storepulse.workspace import SHUFFLE_PARTITIONS, default_settings, output_folder, shuffle_partitions
+from storepulse.workspace import SHUFFLE_PARTITIONS, default_settings, output_folder, scratch_scope, shuffle_partitions
 
 # Writes one micro-batch under its number, and returns False if an earlier attempt had already written it.
 BatchWriter = Callable[[DataFrame, int], bool]
@@ -32,7 +32,8 @@ class Pace:
     """How a streaming job consumes its input.
 
     By default it works off what is stored and stops. With ``follow`` it starts a batch every ``interval_seconds``
-    until it is stopped or ``run_seconds`` have passed. ``files_per_batch`` cuts a backlog into smaller batches.
+    until it is stopped or ``run_seconds`` have passed. ``files_per_batch`` cuts a backlog into smaller batches,
+    except in jobs whose result depends on the order of the rows.
     """
 
     follow: bool = False
@@ -71,6 +72,13 @@ class StreamJob:
         """An input table as a stream."""
         return stream_table(self.spark, self.source, table, self.pace.files_per_batch)
 
+    def read_in_order(self, table: str) -> DataFrame:
+        """An input table as a stream whose batches follow the log: each takes all files that are stored by then.
+
+        The files of one write can hold offsets in any order, so a batch that took only some might jump ahead.
+        """
+        return stream_table(self.spark, self.source, table)
+
     def path(self, name: str) -> str:
         """The location of one of the job's output tables."""
         return f"{self.output}/{name}"
@@ -79,22 +87,33 @@ class StreamJob:
         """Whether the query ``name`` has run before, so that it will resume."""
         return Folder(self.spark, self._checkpoint(name)).exists()
 
-    def run(self, name: str, rows: DataFrame, mode: str, write: BatchWriter) -> None:
+    def run(
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: str,
+        write: BatchWriter,
+        settings: Mapping[str, str] | None = None,
+        interval_seconds: float | None = None,
+    ) -> None:
         """Start a query. Unless the job follows its input, this returns when the stored input is used up."""
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            if not write(batch, number):
-                # The output of a replayed batch is there already, but its changes to the state must still be made.
-                batch.write.format("noop").mode("append").save()
+            with scratch_scope(self.spark):
+                if not write(batch, number):
+                    # A replayed batch's output is there already, but its changes to the state must still be made.
+                    batch.write.format("noop").mode("append").save()
 
-        every = {"processingTime": f"{round(self._interval * 1000)} milliseconds"}
+        interval = self._interval if interval_seconds is None else interval_seconds
+        every = {"processingTime": f"{round(interval * 1000)} milliseconds"}
         writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", self._checkpoint(name))
             .trigger(**(every if self.pace.follow else {"availableNow": True}))
             .foreachBatch(write_batch)
         )
-        with default_settings(self.spark, {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with default_settings(self.spark, {**STATE_DEFAULTS, **partitions, **(settings or {})}):
             self._queries.append(writer.start())
         if not self.pace.follow:
             self._queries[-1].awaitTermination()

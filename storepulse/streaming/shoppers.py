@@ -4,103 +4,171 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import MINUTE_MS, floor_div, stream_time
+from storepulse.functions.clock import MINUTE_MS, floor_div
 from storepulse.functions.nulls import filled
 from storepulse.operators import events, recommend
-from storepulse.operators.joins import lookup
-from storepulse.operators.snapshots import current_profiles, live_versions
-from storepulse.plans.profiles import current_products
+from storepulse.operators.catalog import SEGMENT, by_demand, product_catalog, segment_offers
+from storepulse.operators.frames import stack
+from storepulse.operators.ordered import top_per_group
+from storepulse.operators.search import QUESTION, similar_products
+from storepulse.operators.snapshots import live_versions
 from storepulse.settings import CART_ADD, INTENT_WINDOW_MINUTES, PURCHASE
 from storepulse.sources import schemas
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.schemas import LONG, TEXT
-from storepulse.sources.sinks import AppendTable
-from storepulse.sources.tables import read_table, read_tables
-from storepulse.streaming.firsts import keep_firsts, mark_firsts
+from storepulse.sources.sinks import AppendTable, KeyedTable
+from storepulse.sources.tables import input_version, read_table, read_tables
 from storepulse.streaming.runner import Pace, StreamJob, batch_part
-from storepulse.workspace import checkpointed
+from storepulse.streaming.stores import Leaders, Snapshot
+from storepulse.workspace import cached, concurrently, materialize
 
-_TRIGGER = schemas.struct(userid=LONG, trigger_offset=LONG, trigger_sensitivity=TEXT)
 _OUTCOME = schemas.struct(userid=LONG, productid=TEXT, basis=TEXT)
+_SEARCH = schemas.struct(query=TEXT, category=TEXT, vectors_version=TEXT, results=schemas.SEARCH_RESULTS)
+_VECTORS = ("query_vectors", "product_vectors")
+# The cart adds of one user, product and time bucket are spread over this many state keys.
+_LANES = 4
 
 
 def stream_recommendation_trigger(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None, new_only: bool = False
 ) -> DataFrame:
     """Recommend to each shopper once, when a profile update first shows their price sensitivity.
 
     The trigger passes on only the user; the pick is made from the profiles and vectors stored at that moment. Users
-    count as served only when their batch commits, so if publishing fails they are tried again on the restart.
+    count as served only when their batch commits, so if publishing fails they are tried again on the restart. With
+    ``new_only``, the updates that exist at the job's first start trigger nobody.
     """
     with StreamJob(spark, source, output, pace) as job:
-        triggers = AppendTable(spark, job.path("recommendation_triggers"), _TRIGGER)
-        log = RecommendationLog(spark, job.output)
-
-        def decide(triggered: DataFrame) -> DataFrame:
-            their_updates = lookup(read_table(spark, source, "user_profile_log"), triggered, ["userid"], "inner")
-            shoppers = recommend.as_shoppers(current_profiles(their_updates, "userid"))
-            state = checkpointed(shoppers), checkpointed(current_products(spark, source))
-            picks = recommend.recommend(*state, *read_tables(spark, source, "product_vectors", "query_vectors"))
-            return recommend.as_decisions(recommend.with_advice(picks))
-
-        def write(batch: DataFrame, number: int) -> bool:
-            part = batch_part(number)
-            is_new = triggers.append(keep_firsts(batch).toDF(*_TRIGGER.names), part)
-            triggered = triggers.read([part])
-            if not triggered.isEmpty():
-                log.publish(events.PERSONALIZATION, part, partial(decide, triggered))
-            return is_new
-
-        eligible = recommend.eligible_users(live_versions(job.read("user_profile_log")))
-        updates = eligible.select("userid", "log_offset", "price_sensitivity")
-        job.run("recommendation_trigger", mark_firsts(updates, "userid"), "update", write)
+        name, start = "recommendation_trigger", AppendTable(spark, job.path("_checkpoints/trigger_start"))
+        if new_only and not job.has_started(name):
+            start.append(read_table(spark, source, "user_profile_log").agg(F.max("log_offset").alias("last")), name)
+        passed_over = start.read().first()["last"] if start.parts() else None
+        is_watched = F.lit(True) if passed_over is None else F.col("log_offset") > passed_over
+        logs = job.read_in_order("user_profile_log"), job.read_in_order("product_profile_log")
+        trigger = Trigger(job, name, *logs, is_watched)
+        trigger.start()
+    return trigger.served()
+
+
+class Trigger:
+    """The query that serves each shopper once, at their first eligible update that ``is_watched``.
+
+    It keeps the current profiles, each segment's fallback, and the results of the searches made so far. A batch so
+    reads only the shoppers that it triggers and a few products for each, and the vectors only for a new search.
+    """
 
-    decisions = log.decisions(events.PERSONALIZATION, _OUTCOME)
-    picks = decisions.read(sorted(set(decisions.parts()) & set(triggers.parts())))
-    return triggers.read().join(picks, "userid", "left")
+    def __init__(self, job: StreamJob, name: str, user_log: DataFrame, product_log: DataFrame, is_watched: Column):
+        self._job, self._name, self._is_watched = job, name, is_watched
+        self.users = Snapshot(job, f"{name}_users", "userid", live_versions(user_log))
+        self._products = Snapshot(job, f"{name}_products", "productid", live_versions(product_log))
+        self._fallbacks = Leaders(self._products, SEGMENT, by_demand(), 1, lambda p: segment_offers(product_catalog(p)))
+        self._searches = KeyedTable(job.spark, job.path(f"_state/{name}_searches"), QUESTION, _SEARCH)
+        offset = user_log.schema["log_offset"].dataType
+        trigger = schemas.struct(userid=LONG, trigger_offset=offset, trigger_sensitivity=TEXT)
+        self._triggers = KeyedTable(job.spark, job.path(f"{name}s"), ["userid"], trigger)
+        self._log = RecommendationLog(job.spark, job.output)
+
+    def start(self) -> None:
+        self._job.run(self._name, stack(self.users.feed, self._products.feed), "append", self._write)
+
+    def served(self) -> DataFrame:
+        """Every triggered shopper with the update that triggered them and their pick, if there was one."""
+        decisions = self._log.decisions(events.PERSONALIZATION, _OUTCOME)
+        picks = decisions.read([part for part in decisions.parts() if part.startswith(self._name)])
+        return self._triggers.read().join(picks, "userid", "left")
+
+    def _write(self, batch: DataFrame, number: int) -> bool:
+        with cached(batch):
+            steps = (self.users.update, self._update_products, self._record_triggers)
+            concurrently(self._job.spark, *[partial(step, batch, number) for step in steps])
+        triggered = self._triggers.changes(number)
+        if not triggered.isEmpty():
+            run_key = f"{self._name}-{batch_part(number)}"
+            self._log.publish(events.PERSONALIZATION, run_key, partial(self._decide, triggered, number))
+        return True
+
+    def _update_products(self, batch: DataFrame, number: int) -> None:
+        if self._products.update(batch, number):
+            self._fallbacks.update(number)
+
+    def _record_triggers(self, batch: DataFrame, number: int) -> None:
+        eligible = recommend.eligible_users(self.users.versions(batch)).where(self._is_watched)
+        updates = eligible.select("userid", "log_offset", "price_sensitivity")
+        if not updates.isEmpty():
+            firsts = top_per_group(updates, ["userid"], ["log_offset"], 1).drop("rank")
+            new = firsts.join(self._triggers.matching(updates, before=number), "userid", "left_anti")
+            self._triggers.upsert(new.toDF(*self._triggers.schema.names), number)
+
+    def _decide(self, triggered: DataFrame, number: int) -> DataFrame:
+        shoppers = materialize(recommend.as_shoppers(self.users.table.matching(triggered)))
+        similar = self._search(shoppers.select(*QUESTION).distinct(), number)
+        fallbacks = self._fallbacks.read().join(shoppers.select(*SEGMENT).distinct(), SEGMENT)
+        products = materialize(self._products.table.matching(stack(similar, fallbacks)))
+        return recommend.as_decisions(recommend.with_advice(recommend.pick(shoppers, products, similar)))
+
+    def _search(self, questions: DataFrame, number: int) -> DataFrame:
+        """The products similar to each question, searched for only if these vectors have not answered it before."""
+        spark, source = self._job.spark, self._job.source
+        version = input_version(spark, source, *_VECTORS)
+        answered = self._searches.matching(questions).where(F.col("vectors_version") == version)
+        new = materialize(questions.join(answered, QUESTION, "left_anti"))
+        if not new.isEmpty():
+            found = similar_products(new, *read_tables(spark, source, *_VECTORS)).groupBy(*QUESTION)
+            results = found.agg(F.collect_list(F.struct("productid", "similarity_score")).alias("results"))
+            answers = new.withColumn("vectors_version", F.lit(version)).join(results, QUESTION, "left")
+            self._searches.upsert(answers, number)
+        return self._searches.matching(questions).select(*QUESTION, F.inline("results"))
 
 
 def stream_cart_conversion(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None, lateness: str = "7 days"
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace | None = None, lateness: str | None = None
 ) -> DataFrame:
     """Append to ``cart_conversions`` each cart add paired with each purchase that follows it within 15 minutes.
 
-    A row waits for partners until both streams are ``lateness`` past it, and a row that comes later finds none.
+    Rows wait for their partners for ever. To bound the state, give a ``lateness`` such as '7 days': a row then waits
+    that long after it is read. All rows that are stored at the start are read together, so they always meet.
     """
     with StreamJob(spark, source, output, pace) as job:
-        pairs = cart_conversions(job.read("clickstream"), job.read("cart_updates"), lateness)
+        pairs = cart_conversions(job.read_in_order("clickstream"), job.read_in_order("cart_updates"), lateness)
         table = AppendTable(spark, job.path("cart_conversions"), pairs.schema)
         job.run("cart_conversions", pairs, "append", lambda batch, number: table.append(batch, batch_part(number)))
     return table.read()
 
 
-def cart_conversions(clicks: DataFrame, carts: DataFrame, lateness: str) -> DataFrame:
+def cart_conversions(clicks: DataFrame, carts: DataFrame, lateness: str | None = None) -> DataFrame:
     """Join cart adds to the purchases of the same user and product that follow within the intent window.
 
-    A time bucket is part of the join key, so a busy user and product spreads over tasks and each add is compared
-    only with the purchases of two buckets.
+    A time bucket and a lane are part of the join key, so a busy user and product spreads over tasks and each add is
+    compared only with the purchases of two buckets.
     """
-    span_ms, ts = INTENT_WINDOW_MINUTES * MINUTE_MS, F.col("ts")
-    bucket, keys = floor_div(ts, span_ms), ("userid", "productid", "bucket")
-
-    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        timed = rows.where(filled("userid", "productid", "ts")).withColumn("event_time", stream_time(ts))
-        timed = timed.select(*keys, "log_offset", "ts", "event_time", *columns)
-        return timed.withWatermark("event_time", lateness).alias(name)
-
-    adds = clicks.where(F.col("event_type") == CART_ADD).withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
-    purchases = carts.where(F.col("action") == PURCHASE).withColumn("bucket", bucket)
-    added, bought = F.col("added.event_time"), F.col("bought.event_time")
-    in_time = bought.between(added, added + F.expr(f"INTERVAL {INTENT_WINDOW_MINUTES} MINUTES"))
-    same_keys = [F.col(f"added.{key}") == F.col(f"bought.{key}") for key in keys]
-    return side(adds, "added").join(side(purchases, "bought", "price"), [*same_keys, in_time]).select(
+    span_ms = INTENT_WINDOW_MINUTES * MINUTE_MS
+    bucket, keys = floor_div(F.col("ts"), span_ms), ("userid", "productid", "bucket", "lane")
+
+    def side(rows: DataFrame, name: str, *columns: Column | str) -> DataFrame:
+        keyed = rows.where(filled("userid", "productid", "ts")).select("userid", "productid", "log_offset", *columns)
+        if lateness:
+            keyed = keyed.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", "0 seconds")
+        return keyed.alias(name)
+
+    own_lane, all_lanes = F.pmod(F.hash("log_offset"), F.lit(_LANES)), F.explode(F.lit(list(range(_LANES))))
+    both_buckets = F.explode(F.array(bucket, bucket + 1))
+    adds, purchases = clicks.where(F.col("event_type") == CART_ADD), carts.where(F.col("action") == PURCHASE)
+    added = side(adds, "added", "ts", both_buckets.alias("bucket"), own_lane.alias("lane"))
+    bought = side(purchases, "bought", "ts", "price", bucket.alias("bucket"), all_lanes.alias("lane"))
+
+    delay = F.try_subtract("bought.ts", "added.ts")
+    conditions = [*[F.col(f"added.{key}") == F.col(f"bought.{key}") for key in keys], delay.between(0, span_ms)]
+    if lateness:
+        read_at, wait = F.col("added.read_at"), F.expr(f"INTERVAL '{lateness}'")
+        conditions.append(F.col("bought.read_at").between(read_at - wait, read_at + wait))
+    return added.join(bought, conditions).select(
         F.col("added.log_offset").alias("click_offset"),
         F.col("bought.log_offset").alias("cart_offset"),
         "added.userid",
         "added.productid",
-        (F.col("bought.ts") - F.col("added.ts")).alias("delay_ms"),
+        delay.alias("delay_ms"),
         "price",
     )

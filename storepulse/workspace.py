@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -19,6 +20,7 @@ Result = TypeVar("Result")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _settings_lock = threading.Lock()
+_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -75,9 +77,23 @@ def materialize(df: DataFrame) -> DataFrame:
     scratch = f"{shared_folder(spark).rstrip('/')}/storepulse-scratch/{spark.sparkContext.applicationId}"
     path = f"{scratch}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _scope_tables.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` made inside, so that a stream does not pile them up."""
+    made: list[str] = []
+    outer = _scope_tables.set(made)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(outer)
+        for table in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder. Its partitions stay as they are, and Spark can clean the files up."""
     shared_folder(df.sparkSession)
@@ -105,5 +121,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     """Run independent steps side by side, so that one step's last tasks do not leave the cluster idle."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -17,6 +17,10 @@ def apply(spark, function, kind: str, values) -> list:
     return [row[0] for row in inputs.select(function(F.col("x"))).collect()]
 
 
+def amount_parts(amount):
+    return F.struct(*money.Total.of(amount))
+
+
 CASES = [
     (rules.price_sensitivity, "double", {79.99: "high", 80: "medium", 119.99: "medium", 120: "low", None: "low"}),
     (rules.stock_trend, "int", {-1: "low", 19: "low", 20: "medium", 49: "medium", 50: "high", None: "high"}),
@@ -26,9 +30,9 @@ CASES = [
     (money.two_decimals, "double", {84.995: "85.00", 2.675: "2.68", 1234.5: "1234.50", -0.001: "0.00", None: None}),
     (money.two_decimals, "double", {1e40: "1" + "0" * 40 + ".00"}),
     (money.plain_decimal, "double", {0.3: "0.3", 2: "2.0", 0.0001: "0.0001", 12345678.9: "12345678.9", None: None}),
-    (money.exact, "double", {0.1: Decimal("0.1"), -1e300: -(10**15), None: None}),
-    (money.parse_amount, "string", {" 88.5 ": Decimal("88.5"), "1e2": 100, "$95": 0, "88,50": 0, "1e999": 0, None: 0}),
-    (money.parse_amount, "string", {"Infinity": 0, "5d": 0, "5\n": 0, "1e30": 10**15}),
+    (amount_parts, "double", {0.1: (Decimal("0.1"), 0), -1e300: (0, -1e300), None: (0, 0)}),
+    (money.parse_amount, "string", {" 88.1 ": (88.1, Decimal("88.1")), "1e2": (100, 100), "1e30": (1e30, None)}),
+    (money.parse_amount, "string", dict.fromkeys(["$95", "88,50", "1e999", "Infinity", "5d", "5\n", None], (0, 0))),
     (clock.minute_of, "long", {0: 0, 59_999: 0, 60_000: 1, -1: -1, -60_000: -1, 2**63 - 1: (2**63 - 1) // 60_000}),
     (text.words, "string", {"Trail-2X café \N{KELVIN SIGN}": ["trail", "2x", "caf"], "?!": [], None: None}),
     (text.search_term, "string", {" Light\t\r\nGRIP ": "light grip", "ÉCRU\xa0": "Écru\xa0"}),

@@ -10,11 +10,13 @@ import pytest
 from storepulse.operators import audits, recommend
 from storepulse.plans import catalog
 from storepulse.plans import recommendations as jobs
+from storepulse.plans.search import index_search
 from storepulse.sources import recommendation_log
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sql_checks import load_sql
-from tests.support import add_file, frame, instant, rows, run_sql, write_store
+from storepulse.storefront import Storefront
+from tests.support import add_file, at, frame, instant, rows, run_sql, write_store
 
 
 @pytest.mark.parametrize(
@@ -111,3 +113,70 @@ def test_allocation_respects_stock_and_leaves_no_preferred_unit_unused(spark, sh
         assert (productid, rank) in [(None, None), *[(option["productid"], option["demand_rank"]) for option in own]]
         preferred = [option for option in own if rank is None or option["demand_rank"] < rank]
         assert all(given[option["productid"]] == option["stock"] for option in preferred)
+
+
+@pytest.fixture
+def small_shop(tmp_path) -> str:
+    """Shopper 1 can be served from events and from stored profiles alike. B is in demand, but only A is described."""
+    products = [{"productid": name, "category": "hiking", "price": 50.0} for name in "AB"]
+    kinds = [(1, "high", "hiking"), (2, "unknown", "hiking"), (3, "low", "dance")]
+    return write_store(
+        tmp_path,
+        clickstream=[{"userid": 1, "category": "hiking", "ts": at(0)}, {"userid": 9, "ts": at(90)}],
+        cart_updates=[{"userid": 1, "productid": "B", "price": 50.0}],
+        inventory=products,
+        product_metadata=products[:1],
+        product_profile_log=products,
+        user_profile_log=[dict(zip(["userid", "price_sensitivity", "active_interest_category"], k)) for k in kinds],
+    )
+
+
+def test_the_event_logs_alone_lead_to_a_match(spark, small_shop, output):
+    for _ in range(2):
+        picks = jobs.self_indexed_recommendations(spark, small_shop, output)
+        assert rows(picks, "userid", "similar_ids", "productid", "basis") == [(1, ("A",), "A", "match")]
+    assert rows(RecommendationLog(spark, output).read(), "userid") == [(1,)]
+
+
+def test_self_indexed_picks_follow_the_rule_over_what_the_index_finds(spark, sample_data, tmp_path, output):
+    source = sample_data / "sf0.001"
+    picks = jobs.self_indexed_recommendations(spark, str(source), output).toArrow().to_pylist()
+    calls = write_store(tmp_path, tool_calls=[{**pick, "call_id": pick["userid"], "tool": "search"} for pick in picks])
+    found = rows(index_search(spark, calls, output), "call_id", "rank", "productid", "similarity_score")
+    fresh = f"WITH product_profile_log AS ({load_sql('fresh_product_log')}) FROM ({load_sql('qualified_candidates')})"
+    offers = rows(run_sql(source, fresh), "category", "price_sensitivity", "productid", "demand_score")
+    assert len(picks) == len(run_sql(source, load_sql("events_to_recommendations")))
+    for pick in picks:
+        scores = {productid: score for call_id, _, productid, score in found if call_id == pick["userid"]}
+        demand = {row[2]: row[3] for row in offers if row[:2] == (pick["category"], pick["price_sensitivity"])}
+        common = {productid: scores[productid] for productid in scores.keys() & demand.keys()}
+        close = [productid for productid, score in common.items() if round(max(common.values()) - score, 3) <= 0.05]
+        best = min(close or demand, key=lambda productid: (-demand[productid], -common.get(productid, 0), productid))
+        assert list(zip(pick["similar_ids"], pick["similar_scores"])) == list(scores.items())
+        assert (pick["productid"], pick["similarity_score"]) == (best, common.get(best))
+
+
+def test_named_shoppers_get_one_event_per_request_or_a_reason(spark, small_shop, output):
+    for _ in range(2):
+        answers = jobs.requested_recommendations(spark, small_shop, output, userids=[1, 1, 2, 3, 4])
+        statuses = ["published", "published", "not_eligible", "no_product", "no_profile"]
+        assert rows(answers, "call_id", "status") == list(enumerate(statuses))
+    [(text,)] = rows(Storefront(spark, small_shop, output).recommend(1, campaign=True), "recommendation")
+    assert text.startswith("Product: unknown (A)") and "products to promote" in text
+
+    log = RecommendationLog(spark, output).messages.read()
+    assert list(dict(rows(log, "log_offset", "agent_type")).values()) == ["personalization"] * 2 + ["full_crew"]
+    assert len(set(rows(log, "run_id")) & set(rows(answers, "run_id"))) == 2
+
+
+def test_a_run_that_was_cut_short_is_finished_even_if_its_input_has_grown(spark, small_shop, output, monkeypatch):
+    def addressees():
+        return rows(RecommendationLog(spark, output).read(), "userid")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(jobs, "promotion_report", lambda candidates: 1 / 0)
+        jobs.events_to_recommendations(spark, small_shop, output)
+    assert addressees() == [(1,)]
+    add_file(small_shop, "clickstream", [{"userid": 9, "ts": at(91)}])
+    jobs.events_to_recommendations(spark, small_shop, output)
+    assert addressees() == [(0,), (1,)]

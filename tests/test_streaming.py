@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,14 +13,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storepulse.cli import find_jobs
-from storepulse.plans.profiles import current_users, user_orders
+from storepulse.plans.profiles import current_users, live_user_profile, user_orders
 from storepulse.plans.recommendations import recommendation_guardrail_audit
+from storepulse.plans.search import index_search
 from storepulse.sources import recommendation_log
 from storepulse.sources.recommendation_log import RecommendationLog
 from storepulse.sources.sinks import AppendTable
 from storepulse.sql_checks import load_sql
+from storepulse.storefront import Storefront
 from storepulse.streaming.catalog import stream_index_refresh, stream_promotions
-from storepulse.streaming.ingest import topic_ingest
+from storepulse.streaming.ingest import stream_click_dedup, topic_ingest
+from storepulse.streaming.live import stream_live_store
 from storepulse.streaming.metrics import stream_metric_samples
 from storepulse.streaming.profiles import stream_product_profile, stream_user_intent, stream_user_profile
 from storepulse.streaming.runner import Pace, StreamJob
@@ -103,11 +107,111 @@ def test_a_late_click_misses_closed_windows_and_counts_in_open_ones(spark, tmp_p
 def test_a_late_click_never_reopens_a_window_when_batches_follow_each_other_directly(spark, tmp_path, output):
     source = write_store(tmp_path)
     stream_user_intent(spark, source, output)
-    for seconds in (10, 400, 401, 20, 402):
-        add_file(source, "clickstream", [{"userid": 1, "ts": at(seconds)}])
+    for seconds in (10, 400, 20, 402):
+        add_file(source, "clickstream", [{"userid": 1, "event_type": "search", "ts": at(seconds)}])
         time.sleep(0.02)
-    windows = rows(stream_user_intent(spark, source, output, Pace(files_per_batch=1)), "window_end")
-    assert windows == [(instant(60 * minute),) for minute in range(1, 7)]
+    windows = rows(stream_user_intent(spark, source, output, Pace(files_per_batch=1)), "window_end", "recent_searches")
+    assert windows == [(instant(60 * minute), 1) for minute in range(1, 7)]
+
+
+def test_one_time_in_nanoseconds_closes_all_windows_as_in_the_batch_job(spark, tmp_path, output):
+    clicks = [{"userid": 1, "ts": at(0)}, {"userid": 2, "ts": at(60)}, {"userid": 3, "ts": at(0) * 10**6}]
+    source = write_store(tmp_path, clickstream=clicks)
+    expected = rows(live_user_profile(spark, source).drop("updated_at"))
+    for _ in range(2):
+        assert stream_user_intent(spark, source, output).count() == 30
+        assert rows(stream_user_profile(spark, source, output).drop("updated_at")) == expected
+
+
+def test_conversions_go_by_the_raw_times_and_stored_rows_never_expire(spark, tmp_path):
+    action, micros = {"userid": 1, "productid": "A", "event_type": "add_to_cart", "action": "purchase"}, at(0) * 1000
+    source = write_store(tmp_path, clickstream=[{**action, "ts": micros}])
+    add_file(source, "cart_updates", [{**action, "ts": micros + delay} for delay in (-4000, 7, 1_495_000)])
+    for seconds in (0, 3600, -30 * 86_400):
+        for table in ("clickstream", "cart_updates"):
+            add_file(source, table, [{**action, "ts": at(seconds)}])
+    for lateness in (None, "1 second"):
+        pairs = stream_cart_conversion(spark, source, None, Pace(files_per_batch=1), lateness)
+        assert rows(pairs, "click_offset", "delay_ms") == [(0, 7), (1, 0), (2, 0), (3, 0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_click_dedup", "clickstream"),
+        ("stream_low_stock_alerts", "inventory"),
+        ("stream_recommendation_trigger", "user_profile_log"),
+    ],
+)
+def test_offsets_decide_whatever_the_order_of_the_files(spark, tmp_path, name, table):
+    source = write_store(tmp_path)
+    for offset, sensitivity in ((1, "low"), (0, "high")):
+        for path in Path(source, f"{table}.parquet").iterdir():
+            os.utime(path, (0, path.stat().st_mtime - 60))
+        row = {"event_id": "e", "productid": "A", "stock": 1, "userid": 1, "price_sensitivity": sensitivity}
+        add_file(source, table, [{"log_offset": offset, **row}])
+    assert_matches_sql(find_jobs()[name](spark, source, None, Pace(files_per_batch=1)), source, name)
+
+
+def test_equal_offsets_of_three_partitions_stay_three_clicks(spark, tmp_path, output):
+    log = [{"topic": "clickstream", "log_partition": n, "log_offset": 0, "msg_value": "{}"} for n in range(3)]
+    topic_ingest(spark, write_store(tmp_path, topic_log=log), output)
+    assert rows(stream_click_dedup(spark, output), "log_offset") == [(0,), (1,), (2,)]
+
+
+def test_a_changelog_has_unique_offsets_that_rise_from_batch_to_batch(spark, tmp_path, output):
+    source = write_store(tmp_path)
+    for stock in (1, 2):
+        add_file(source, "inventory", [{"productid": f"P{n}", "stock": stock} for n in range(20)])
+        stream_product_profile(spark, source, output)
+    stocks = dict(rows(spark.read.parquet(f"{output}/product_profile_log.parquet"), "log_offset", "stock"))
+    assert list(stocks.values()) == [1] * 20 + [2] * 20
+
+
+def test_the_trigger_can_start_with_new_updates(spark, tmp_path, output):
+    updates = [{"userid": userid, "price_sensitivity": "low"} for userid in (1, 2)]
+    source = write_store(tmp_path, user_profile_log=updates)
+    assert stream_recommendation_trigger(spark, source, output, new_only=True).isEmpty()
+    add_file(source, "user_profile_log", updates[1:])
+    assert rows(stream_recommendation_trigger(spark, source, output), "userid", "trigger_offset") == [(2, 2)]
+
+
+def test_the_live_store_serves_new_updates_once_across_a_crash_and_while_running(spark, tmp_path, output, monkeypatch):
+    source = write_store(
+        tmp_path,
+        user_profile_log=[{"userid": n, "price_sensitivity": "low", "active_interest_category": "x"} for n in (1, 2)],
+        product_profile_log=[{"productid": "OLD", "category": "x"}],
+        clickstream=[{"userid": n, "category": "x", "ts": at(seconds)} for n, seconds in ((2, 0), (3, 0), (4, 90))],
+        cart_updates=[{"userid": 2, "price": 10.0}],
+    )
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(recommendation_log, "encode_events", lambda events: 1 / 0)
+        stream_live_store(spark, source, output)
+    assert rows(stream_live_store(spark, source, output), "userid", "outcome", "productid", "events") == [
+        (1, "history_only", None, 0),
+        (2, "published", "OLD", 1),
+        (3, "waiting", None, 0),
+    ]
+
+    def addressees():
+        return rows(RecommendationLog(spark, output).read(), "userid")
+
+    with following(spark, stream_live_store, source, output):
+        eventually(lambda: len(spark.streams.active) == 5)
+        add_file(source, "cart_updates", [{"userid": n, "price": 10.0} for n in (2, 3)])
+        eventually(lambda: (3,) in addressees())
+    assert addressees() == [(0,), (2,), (3,)]
+
+
+def test_searches_read_the_index_that_the_stream_keeps(spark, tmp_path, output):
+    calls = [{"call_id": 1, "tool": "search", "query": "shoe"}]
+    source = write_store(tmp_path, product_metadata=[{"productid": "A", "name": "Old"}], tool_calls=calls)
+    storefront = Storefront(spark, source, output)
+    assert rows(storefront.search("shoe"), "name") == [("Old",)]
+    add_file(source, "product_metadata", [{"productid": "A", "name": "New"}])
+    assert rows(index_search(spark, source, output), "name") == [("Old",)]
+    stream_index_refresh(spark, source, output)
+    assert rows(storefront.search("shoe"), "name") == rows(index_search(spark, source, output), "name") == [("New",)]
 
 
 def test_stored_rows_from_before_1970_are_on_time_too(spark, tmp_path):
@@ -185,7 +289,7 @@ def test_only_changed_documents_are_embedded_again(spark, tmp_path, output):
     add_file(source, "inventory", [{"productid": "A", "stock": 3}, {"productid": "B", "category": "dance"}])
     after = dict(rows(stream_index_refresh(spark, source, output), "productid", "embedding"))
     assert after["A"] == before["A"] and after["B"] != before["B"]
-    newest = max(Path(output, "live_product_index").glob("v*"))
+    newest = max(Path(output, "product_index").glob("v*"))
     assert rows(spark.read.parquet(str(newest)), "productid") == [("B",)]
 
 
