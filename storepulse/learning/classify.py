@@ -5,9 +5,7 @@ Each keeps part of its labelled rows out of training, marked 'test' in ``split``
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,8 @@ from storepulse.functions.nulls import blank_as_null, filled, or_zero
 from storepulse.functions.text import words
 from storepulse.operators.frames import stack
 from storepulse.operators.joins import followed_within, lookup
+from storepulse.operators.kernels import mean_word_weights
+from storepulse.operators.nearest import top_matches_by_cell
 from storepulse.operators.ordered import running_sum, with_running
 from storepulse.operators.orders import user_orders
 from storepulse.operators.sessions import SESSION, session_counts
@@ -27,9 +27,10 @@ from storepulse.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# A model goes to every task, so its size is fixed: this many classes, and this many hashed words per class.
-_MAX_CLASSES = 256
-_WORD_BUCKETS = 1 << 14
+# Words are hashed, which bounds the model of one category, and a task scores this many categories at a time.
+_WORD_BUCKETS = 1 << 17
+_CATEGORIES_PER_TILE = 64
+_SMOOTHING = 0.1
 
 _HELD_OUT_HOURS = 48
 
@@ -38,20 +39,25 @@ def product_category(metadata: DataFrame, inventory: DataFrame) -> DataFrame:
     """Predict every described product's category from its name, description and attributes.
 
     The model is complement naive Bayes (Rennie et al., 2003), which trains in one pass and, unlike the plain kind,
-    does not favour the large categories.
+    does not favour the large categories. It is a table, so there can be any number of them.
     """
     described = latest_products(metadata, "name", "description", "attributes", keep_blank_id=False)
     known = blank_as_null("category")
+    # Every product has the empty word, so that a category whose products have no text still has a model.
+    text = F.array_append(words(F.concat_ws(" ", "name", "description", "attributes")), "")
     products = described.join(latest_products(inventory, "category"), "productid", "left").select(
         "productid",
         _split(known, F.substring("productid", -1, 1).isin("0", "5")),
         known.alias("known_category"),
-        words(F.concat_ws(" ", "name", "description", "attributes")).alias("words"),
+        F.array_distinct(F.transform(text, lambda word: F.pmod(F.hash(word), F.lit(_WORD_BUCKETS)))).alias("features"),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    examples = hashing.transform(products).drop("words")
-    estimator = NaiveBayes(modelType="complement", smoothing=0.1)
-    return _classify(examples, "known_category", "predicted_category", estimator, None)
+    products = materialize(products)
+    unrestricted = {"cell": F.lit(0), "category": F.lit(None).cast("string")}
+    probes = products.withColumnRenamed("productid", "probe").withColumns(unrestricted)
+    models = _category_models(products.where(F.col("split") == TRAIN)).withColumns(unrestricted)
+    best = top_matches_by_cell(probes, models, mean_word_weights, 1, tile_items=_CATEGORIES_PER_TILE)
+    predictions = best.select("probe", "productid").toDF("productid", "predicted_category")
+    return products.drop("features").join(predictions, "productid", "left")
 
 
 def price_sensitivity(clicks: DataFrame, carts: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def price_sensitivity(clicks: DataFrame, carts: DataFrame, inventory: DataFrame)
     examples = features.join(user_orders(carts), "userid", "left").select(
         "userid", _split(known, F.col("userid") % 5 == 0), known.alias("known_sensitivity"), "features"
     )
-    return _classify(examples, "known_sensitivity", "predicted_sensitivity", _logistic_regression(), "medium")
+    return _classify(examples, "known_sensitivity", "predicted_sensitivity", "medium")
 
 
 def purchase_propensity(clicks: DataFrame, carts: DataFrame) -> DataFrame:
@@ -131,15 +137,28 @@ def _logistic_regression() -> LogisticRegression:
     return LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
 
 
-def _classify(examples: DataFrame, known: str, predicted: str, estimator: Estimator, default: str | None) -> DataFrame:
-    """Learn the text label ``known`` from the ``features`` of the train rows, and predict it for every row."""
+def _category_models(training: DataFrame) -> DataFrame:
+    """One item per category for ``mean_word_weights``. A word weighs by how much rarer it is without the category."""
+    uses = training.select("known_category", F.explode("features").alias("word"))
+    counts = materialize(uses.groupBy("known_category", "word").count())
+    totals = counts.groupBy("word").agg((F.sum("count") + _SMOOTHING).alias("total"))
+    (all_uses,) = totals.agg(or_zero(F.sum("total"))).first()
+    weight = F.log(F.col("total") / (F.col("total") - F.col("count"))).alias("weight")
+    entries = F.collect_list(F.struct("word", weight))
+    base = F.log(all_uses - F.sum("count")).alias("base")
+    model = F.struct(entries["word"].alias("words"), entries["weight"].alias("weights"), base)
+    by_category = lookup(counts, totals, ["word"]).groupBy(F.col("known_category").alias("productid"))
+    return materialize(by_category.agg(model.alias("features")))
+
+
+def _classify(examples: DataFrame, known: str, predicted: str, default: str) -> DataFrame:
+    """Learn ``known``, one of a few fixed labels, from the ``features`` of the train rows, and predict it for all."""
     examples = materialize(examples)
     kept = examples.drop("features").columns
     training = examples.where(F.col("split") == TRAIN)
-    by_frequency = training.groupBy(known).count().orderBy(F.desc("count"), known)
-    classes = [row[known] for row in by_frequency.take(_MAX_CLASSES)]
+    classes = sorted(label for (label,) in training.select(known).distinct().collect())
     if len(classes) < 2:
-        return examples.select(*kept, F.lit(classes[0] if classes else default).cast("string").alias(predicted))
+        return examples.select(*kept, F.lit(classes[0] if classes else default).alias(predicted))
     labelled = training.withColumn("label", F.array_position(F.lit(classes), F.col(known)) - 1.0)
-    model = estimator.fit(labelled.where(F.col("label") >= 0))
+    model = _logistic_regression().fit(labelled)
     return model.transform(examples).select(*kept, F.lit(classes)[F.col("prediction").cast("int")].alias(predicted))

@@ -1,25 +1,28 @@
-"""Which products a shopper will want next, learned from the order in which all shoppers discover products.
+"""Which products a shopper will want next, learned from every product that every shopper has clicked.
 
-This is item-based collaborative filtering (Sarwar et al., 2001). A product's score for a shopper is the sum of its
-affinities to the products they know; popularity orders the products that score nothing.
+The model is alternating least squares for implicit feedback (Hu et al., 2008). It gives each shopper and product a
+short vector, and a vector index finds a shopper's best products. Popularity completes lists that stay short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import HOUR_MS, floor_div
+from storepulse.functions.clock import HOUR_MS
 from storepulse.functions.nulls import filled, or_zero
-from storepulse.operators.frames import explode_range, spread, stack
+from storepulse.operators.frames import explode_range, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import top_per_group, with_rank
-from storepulse.workspace import materialize
+from storepulse.operators.vector_index import VectorIndex
+from storepulse.workspace import materialize, materialize_all, output_folder
 
-# Products count as related when a shopper finds them at most this many steps apart, within one hour.
-_STEPS = 3
-# The neighbourhood size of the model: the affinities that each product has.
-_NEIGHBOURS = 20
+_PAIRS_PER_BLOCK = 2_000_000
+# A search returns this many products for each one wanted, since the best are often those that the shopper knows.
+_OVERFETCH = 4
 
 
 def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> DataFrame:
@@ -30,43 +33,40 @@ def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> D
     clicks = clicks.where(filled("userid", "productid", "ts"))
     cutoff = clicks.agg(F.try_subtract(F.max("ts"), F.lit(held_out_hours * HOUR_MS))).scalar()
     earlier = clicks.where(F.col("ts") <= cutoff)
-    history = materialize(earlier.groupBy("userid", "productid").agg(F.min("ts").alias("ts")))
-
-    votes = lookup(history, product_affinities(history), ["productid"], "inner")
-    # A shopper's own products take part with a null weight, which marks them as known without another join.
-    scored = (
-        stack(votes.select("userid", F.inline("related")), history.drop("ts"))
-        .groupBy("userid", "productid")
-        .agg((F.sum("affinity") / 1e9).alias("score"), F.bool_and(filled("affinity")).alias("is_new"))
-        .where("is_new")
-    )
-    ranked = materialize(top_per_group(scored, ["userid"], [F.desc("score"), "productid"], k))
+    history = materialize(earlier.groupBy("userid", "productid").agg(F.log1p(F.count("*")).alias("rating")))
+    new = _best_products(history, _OVERFETCH * k).join(history, ["userid", "productid"], "left_anti")
+    ranked = materialize(top_per_group(new, ["userid"], [F.desc("score"), "productid"], k))
     columns = ("userid", "rank", "productid", "score")
     return ranked.select(*columns).unionByName(_popular_fill(history, ranked, k).select(*columns))
 
 
-def product_affinities(history: DataFrame) -> DataFrame:
-    """Each product's ``related`` products, with affinities in whole billionths so that their sums are exact."""
-    in_order = Window.partitionBy("userid", "hour").orderBy("ts", "productid")
-    following = F.array(*[F.lead("productid", step).over(in_order) for step in range(1, _STEPS + 1)])
-    steps = spread(history.withColumn("hour", floor_div(F.col("ts"), HOUR_MS)), "userid", "hour")
-    steps = steps.withColumn("following", following).withColumn("next", F.explode(F.array_compact("following")))
-    both_ways = F.array(
-        F.struct(F.col("productid").alias("known"), F.col("next").alias("productid")),
-        F.struct(F.col("next").alias("known"), F.col("productid")),
+def _best_products(history: DataFrame, count: int) -> DataFrame:
+    """For each shopper, up to ``count`` products with a positive ``score``, known ones included."""
+    pairs = history.count()
+    if not pairs:
+        return history.withColumnRenamed("rating", "score")
+    users, products = materialize_all(_numbered(history, "userid", "user"), _numbered(history, "productid", "item"))
+    ratings = lookup(lookup(history, users, ["userid"]), products, ["productid"])
+    learner = ALS(rank=32, maxIter=8, regParam=0.3, alpha=10.0, implicitPrefs=True, seed=0)
+    model = learner.setNumBlocks(max(4, math.ceil(pairs / _PAIRS_PER_BLOCK))).fit(ratings)
+
+    # With one more coordinate that makes all products equally long, the highest cosine is the highest dot product.
+    squared = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)
+    (longest,) = model.itemFactors.agg(F.max(squared)).first()
+    anywhere = F.lit(None).cast("string").alias("category")
+    vectors = model.itemFactors.join(products, F.col("id") == F.col("item")).select(
+        "productid", anywhere, F.array_append("features", F.sqrt(longest - squared).cast("float")).alias("embedding")
     )
-    counts = steps.select(F.inline(both_ways)).groupBy("known", "productid").count()
-    strongest = top_per_group(counts, ["known"], [F.desc("count"), "productid"], _NEIGHBOURS)
-    lists = strongest.groupBy("known").agg(
-        F.collect_list(F.struct("productid", "count")).alias("related"), F.sum("count").alias("total")
+    tastes = model.userFactors.join(users, F.col("id") == F.col("user")).select(
+        F.col("userid").alias("probe"), anywhere, F.array_append("features", F.lit(0).cast("float")).alias("features")
     )
+    index = VectorIndex.build(materialize(vectors), output_folder(history.sparkSession, None))
+    matches = index.search(tastes, count, by_category=False).where(F.col("similarity") > 0)
+    return matches.select("probe", "productid", "similarity").toDF("userid", "productid", "score")
 
-    def weighted(other):
-        # Adding to the total damps products that few shoppers have seen.
-        affinity = (other["count"] * 1e9 / (F.col("total") + _NEIGHBOURS)).cast("long")
-        return F.struct(other["productid"].alias("productid"), affinity.alias("affinity"))
 
-    return lists.select(F.col("known").alias("productid"), F.transform("related", weighted).alias("related"))
+def _numbered(history: DataFrame, key: str, name: str) -> DataFrame:
+    return with_rank(history.select(key).distinct(), [], [key], name).withColumn(name, F.col(name).cast("int"))
 
 
 def _popular_fill(history: DataFrame, ranked: DataFrame, k: int) -> DataFrame:

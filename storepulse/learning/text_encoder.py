@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_blank
@@ -21,24 +21,23 @@ from storepulse.sources.schemas import VECTOR
 from storepulse.sources.sinks import KeyedTable
 
 DIMENSIONS = 64
-# The vocabulary's square is the size of the one matrix that is factorised, whatever the size of the catalog.
-VOCABULARY = 2048
+# Every word is hashed to two of this many terms, so words that share one still differ in the other. The square of
+# this is the size of the one matrix that is factorised, however many words the catalog has.
+_TERMS = 2047
 
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """``terms`` holds each ``word`` with its ``weight`` and ``vector``. The first, '', is added to every text."""
+    """``terms`` holds each hashed ``word`` with its ``weight`` and ``vector``. The first, '', is added to every text."""
 
     terms: pa.Table
 
     @classmethod
-    def fit(
-        cls, texts: DataFrame, column: str, dimensions: int = DIMENSIONS, vocabulary: int = VOCABULARY
-    ) -> TextEncoder:
-        """Learn from all ``texts`` in two passes: one counts words, the other sums their co-occurrence matrix."""
-        tokens = texts.select(words(or_blank(column)).alias("words"))
+    def fit(cls, texts: DataFrame, column: str, dimensions: int = DIMENSIONS) -> TextEncoder:
+        """Learn from all ``texts`` in two passes: one counts terms, the other sums their co-occurrence matrix."""
+        tokens = texts.select(_terms(column).alias("words"))
         used = tokens.select(F.explode(F.array_union("words", F.array(F.lit("")))).alias("word"))
-        common = used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).toArrow()
+        common = used.groupBy("word").count().orderBy(F.desc("count"), "word").toArrow()
         if not len(common):
             common = pa.table({"word": [""], "count": [1]})
         known, counts = common["word"].combine_chunks(), common["count"].to_numpy()
@@ -65,7 +64,14 @@ class TextEncoder:
         def embed(texts: pa.Array) -> pa.Array:
             return project_words(texts, *shared.value)
 
-        return df.withColumn("embedding", F.arrow_udf(embed, VECTOR)(words(or_blank(column))))
+        return df.withColumn("embedding", F.arrow_udf(embed, VECTOR)(_terms(column)))
+
+
+def _terms(column: str) -> Column:
+    def hashed(word: Column) -> Column:
+        return F.array(*[F.pmod(F.xxhash64(F.lit(seed), word), F.lit(_TERMS)).cast("string") for seed in (0, 1)])
+
+    return F.flatten(F.transform(words(or_blank(column)), hashed))
 
 
 def _principal_directions(moments: np.ndarray, dimensions: int) -> np.ndarray:

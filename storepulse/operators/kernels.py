@@ -49,21 +49,40 @@ def vector_cosines(items: pa.Array) -> Scorer:
 def word_cosines(items: pa.Array) -> Scorer:
     """Scores probes by the cosine between their word counts and each item's; minus infinity without a shared word."""
     vocabulary, item, word, count, item_lengths = _count_words(items)
-    starts = np.searchsorted(word, np.arange(len(vocabulary) + 1))
+    dot = _sparse_dots(vocabulary, item, word, count, len(items))
 
     def score(probes: pa.Array) -> np.ndarray:
-        asked, probe, asked_word, uses, probe_lengths = _count_words(probes)
-        known = pc.index_in(vocabulary, asked).fill_null(-1).to_numpy()
-        postings = {known[number]: slice(*starts[number : number + 2]) for number in np.flatnonzero(known >= 0)}
-        dots = np.zeros((len(probes), len(items)))
-        for row, number, times in zip(probe, asked_word, uses):
-            if number in postings:
-                dots[row, item[postings[number]]] += times * count[postings[number]]
+        dots, probe_lengths = dot(probes)
         return np.divide(dots, np.outer(probe_lengths, item_lengths), out=np.full_like(dots, -np.inf), where=dots > 0)
 
     return score
 
 
+def shared_members(items: pa.Array) -> Scorer:
+    """Scores probes by how many members their set shares with each item's; minus infinity for none."""
+    dot = _sparse_dots(*_count_words(items)[:4], len(items))
+
+    def score(probes: pa.Array) -> np.ndarray:
+        shared, _ = dot(probes)
+        return np.where(shared > 0, shared, -np.inf)
+
+    return score
+
+
+def mean_word_weights(items: pa.Array) -> Scorer:
+    """Scores word lists by each item's ``base`` plus the mean of its ``weights`` for them; other ``words`` weigh 0."""
+    words, weights, base = (pc.struct_field(items, name) for name in ("words", "weights", "base"))
+    encoded = pc.dictionary_encode(pc.list_flatten(words))
+    entries = _parent_rows(words), encoded.indices.to_numpy(), pc.list_flatten(weights).to_numpy()
+    by_word = np.argsort(entries[1])
+    dot = _sparse_dots(encoded.dictionary, *[column[by_word] for column in entries], len(items))
+
+    def score(probes: pa.Array) -> np.ndarray:
+        return base.to_numpy() + dot(probes)[0] / np.maximum(pc.list_value_length(probes).to_numpy(), 1)[:, None]
+
+    return score
+
+
 def best_matches(
     probes: pa.Table, item_blocks: Iterable[pa.Table | pa.RecordBatch], similarity: Similarity, k: int
 ) -> Iterator[pa.RecordBatch]:
@@ -104,7 +123,7 @@ def nearest_cells(
 ) -> pa.Array:
     """For each vector, the ``count`` closest cells that are not ``empty``, out of its ``allowed`` ones if given.
 
-    Where there are fewer such cells, the list is filled up with -1.
+    The closest comes first. Where there are fewer such cells, the list is filled up with -1.
     """
     count = min(count, len(centroids))
     chosen = np.empty((len(vectors), count), np.int32)
@@ -118,6 +137,7 @@ def nearest_cells(
             barred[_parent_rows(cells), pc.list_flatten(cells).to_numpy()] = False
             closeness[barred] = -np.inf
         top = np.argpartition(-closeness, count - 1, axis=1)[:, :count]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(closeness, top, 1), axis=1), 1)
         chosen[start : start + step] = np.where(np.isfinite(np.take_along_axis(closeness, top, 1)), top, -1)
     return as_lists(chosen)
 
@@ -236,6 +256,28 @@ def _parent_rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def _sparse_dots(
+    vocabulary: pa.Array, item: np.ndarray, word: np.ndarray, value: np.ndarray, items: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Given the items' entries in order of word, a function from word lists to their dot products and lengths.
+
+    Each word touches only the probes and items that have it.
+    """
+    starts = np.searchsorted(word, np.arange(len(vocabulary) + 1))
+
+    def dot(probes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        asked, probe, asked_word, uses, lengths = _count_words(probes)
+        asked_starts = np.searchsorted(asked_word, np.arange(len(asked) + 1))
+        known = pc.index_in(vocabulary, asked).fill_null(-1).to_numpy()
+        dots = np.zeros((len(probes), items))
+        for number in np.flatnonzero(known >= 0):
+            own, posted = slice(*asked_starts[known[number] : known[number] + 2]), slice(*starts[number : number + 2])
+            dots[probe[own, None], item[posted]] += uses[own, None] * value[posted]
+        return dots, lengths
+
+    return dot
+
+
 def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary of some word lists; the row, word and count of each use, by word; and each row's length."""
     encoded = pc.dictionary_encode(pc.list_flatten(texts))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_false, or_zero
-from storepulse.operators.components import connected_components
+from storepulse.operators.components import LINKS_PER_BLOCK, connected_components
 from storepulse.operators.frames import spread, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import finish_routes, in_blocks
@@ -19,8 +19,6 @@ from storepulse.workspace import cached, checkpointed, materialize
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 
-# A task works on this many links at a time.
-_LINKS_PER_BLOCK = 1_000_000
 # No shortest route is this long; routes that circle grow past it and are dropped.
 _LONGEST_ROUTE = 2**31 - 1
 
@@ -35,7 +33,7 @@ def link_graph(metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listed.select("productid"), links.select("source", "target")
 
 
-def product_families(products: DataFrame, links: DataFrame, links_per_block: int = _LINKS_PER_BLOCK) -> DataFrame:
+def product_families(products: DataFrame, links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Each product's connected family, named by its lowest id, and the family's size."""
     downward = connected_components(links, links_per_block)
     members = products.join(downward.withColumnRenamed("node", "productid"), "productid", "left")
@@ -71,7 +69,7 @@ def link_rank(products: DataFrame, links: DataFrame, iterations: int = RANK_ITER
 
 
 def in_stock_substitutes(
-    products: DataFrame, links: DataFrame, inventory: DataFrame, links_per_block: int = _LINKS_PER_BLOCK
+    products: DataFrame, links: DataFrame, inventory: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """For each sold-out product, the product in stock that the fewest links lead to; the lowest id among equals."""
     stocks = materialize(products.join(latest_products(inventory, "stock"), "productid"))
@@ -96,31 +94,34 @@ def _nearest_stocked(routes: DataFrame, links_per_block: int) -> DataFrame:
     """The ``best`` finished route of each source. A route is finished if its target has ``stock``, else open.
 
     Every open route tries its target's best route, until no source improves. Where the target has only one way
-    on, the route also skips ahead along it, so a chain of any length takes logarithmically many iterations.
+    on, or both ends have at most two, the route also skips ahead along them. Routes back to their own source are
+    dropped, so a chain of any length takes logarithmically many iterations, whether its links go one way or both.
     """
     finished, route = F.col("stock").isNotNull(), F.struct("hops", "target", "stock")
     routes = routes.withColumn("is_new", F.lit(True))
     while True:
-        routes = _settle_locally(routes, finish_routes, links_per_block)
+        routes = _finish_locally(routes, links_per_block)
         standing = routes.groupBy("source").agg(
             F.min(F.when(finished, route)).alias("best"),
             F.min(F.when(finished & ~F.col("is_new"), route)).alias("earlier_best"),
             F.count_if(~finished).alias("ways"),
             F.min(F.when(~finished, route)).alias("way"),
+            F.max(F.when(~finished, route)).alias("other_way"),
         )
         standing = materialize(standing)
         if standing.where(~F.col("best").eqNullSafe(F.col("earlier_best"))).isEmpty():
             return standing.select("source", "best")
 
         # An open route that is already as long as its source's best can only end up longer.
-        own_best = standing.select("source", F.col("best.hops").alias("to_beat"))
+        own_best = standing.select("source", F.col("best.hops").alias("to_beat"), F.col("ways").alias("own_ways"))
         promising = routes.where(~finished).join(own_best, "source").where(~or_false(F.col("hops") >= F.col("to_beat")))
         reached = lookup(promising, standing.withColumnRenamed("source", "target"), ["target"], "inner")
-        still_open = F.when(F.col("ways") > 1, route).otherwise(_continued("way"))
-        tries = F.inline(F.array(_continued("best"), still_open))
+        skips = (F.col("ways") <= 1) | (F.greatest("ways", "own_ways") <= 2)
+        onward = F.when(skips, _continued("way")).otherwise(route), F.when(skips, _continued("other_way"))
+        tries = F.inline(F.array(_continued("best"), *onward))
         extended = reached.select("source", tries, F.lit(True).alias("is_new"))
         kept = standing.select("source", "best.*", F.lit(False).alias("is_new"))
-        routes = stack(kept, extended).where(F.col("hops") <= _LONGEST_ROUTE)
+        routes = stack(kept, extended).where((F.col("hops") <= _LONGEST_ROUTE) & (F.col("source") != F.col("target")))
 
 
 def _continued(leg: str) -> Column:
@@ -128,11 +129,12 @@ def _continued(leg: str) -> Column:
     return F.col(leg).withField("hops", F.col("hops") + F.col(f"{leg}.hops"))
 
 
-def _settle_locally(links: DataFrame, step: Callable[[pa.Table], pa.Table], links_per_block: int) -> DataFrame:
-    """Let each task work out what blocks of its own links already imply, and store the result."""
+def _finish_locally(routes: DataFrame, links_per_block: int) -> DataFrame:
+    """Keep the shortest of parallel routes, let each task finish what blocks of its own allow, and store the result."""
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, links_per_block):
-            yield from step(block).to_batches()
+            yield from finish_routes(block).to_batches()
 
-    return materialize(links.distinct().mapInArrow(settle, links.schema.toNullable()))
+    shortest = routes.groupBy("source", "target", "stock", "is_new").agg(F.min("hops").alias("hops"))
+    return materialize(shortest.mapInArrow(finish, shortest.schema.toNullable()))

@@ -21,9 +21,9 @@ from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import Similarity, best_matches
 from storepulse.operators.ordered import top_per_group
 from storepulse.sources import schemas
-from storepulse.workspace import materialize, materialize_all
+from storepulse.workspace import cached, materialize, materialize_all
 
-# Probes are broadcast only if there are at most this many and none is larger than this.
+# Probes of up to this size are broadcast, if there are at most this many of them.
 BROADCAST_PROBES = 8192
 BROADCAST_PROBE_BYTES = 32_768
 
@@ -42,28 +42,33 @@ def top_matches(
     """The ``k`` most similar items for each probe.
 
     If the probes prove to be few they are broadcast, and the items are scored where they lie, with no shuffle.
-    Otherwise both sides are cut into tiles.
+    Otherwise, and for any oversized probe, both sides are cut into tiles. A probe with a category meets only the
+    tiles of that category; one without has to meet them all.
     """
     probes, items = probes.select("probe", "category", "features"), items.select("productid", "category", "features")
     is_small = F.octet_length(F.to_json(F.struct(*probes.columns))) <= BROADCAST_PROBE_BYTES
-    # An oversized probe is fetched as an empty list, so this sample is bounded in bytes as well as in rows.
-    boxed = probes.select(F.slice(F.array(F.struct(*probes.columns)), 1, is_small.cast("int")).alias("box"))
-    head = boxed.limit(broadcast_probes + 1).toArrow()["box"]
-    fetched = pc.list_flatten(head)
-    if len(head) > broadcast_probes or len(fetched) < len(head):
-        probes, items = (side.withColumn("cell", F.lit(0)) for side in materialize_all(probes, items))
-        return top_matches_by_cell(probes, items, similarity, k, tile_rows)
+    with cached(probes):
+        total, small = probes.agg(F.count("*"), F.count_if(is_small)).first()
+        if small > broadcast_probes:
+            return _top_matches_by_category(probes, items, similarity, k, tile_rows)
+        shared = items.sparkSession.sparkContext.broadcast(probes.where(is_small).toArrow())
 
-    shared = items.sparkSession.sparkContext.broadcast(pa.table(fetched.flatten(), names=probes.columns))
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return best_matches(shared.value, batches, similarity, k)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return best_matches(shared.value, batches, similarity, k)
-
-    return _best(items.mapInArrow(score, _match_schema(probes)), k)
+        matches = _best(items.mapInArrow(score, _match_schema(probes)), k)
+        if small == total:
+            return matches
+        return matches.union(_top_matches_by_category(probes.where(~is_small), items, similarity, k, tile_rows))
 
 
 def top_matches_by_cell(
-    probes: DataFrame, items: DataFrame, similarity: Similarity, k: int, tile_rows: int = TILE_ROWS
+    probes: DataFrame,
+    items: DataFrame,
+    similarity: Similarity,
+    k: int,
+    tile_rows: int = TILE_ROWS,
+    tile_items: int | None = None,
 ) -> DataFrame:
     """The ``k`` most similar items for each probe among those that share a ``cell`` with one of its rows.
 
@@ -71,10 +76,11 @@ def top_matches_by_cell(
     tile. So a crowded cell becomes many tasks of bounded size. Both inputs are read twice; pass stored ones.
     """
 
-    def shards(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    def shards(side: DataFrame, name: str, rows: int) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / rows).alias(name))
 
-    layout = materialize(shards(probes, "probe_shards").join(shards(items, "item_shards"), "cell"))
+    item_shards = shards(items, "item_shards", tile_items or tile_rows)
+    layout = materialize(shards(probes, "probe_shards", tile_rows).join(item_shards, "cell"))
 
     def tiled(side: DataFrame, identity: str, own: str, other: str):
         tiles = lookup(side, layout, ["cell"], "inner").select(
@@ -101,6 +107,16 @@ def top_matches_by_cell(
     return _best(tiles.applyInArrow(score, schema), k)
 
 
+def _top_matches_by_category(
+    probes: DataFrame, items: DataFrame, similarity: Similarity, k: int, tile_rows: int
+) -> DataFrame:
+    probes, items = materialize_all(probes, items)
+    own_cell, common_cell = F.concat(F.lit("in "), "category"), F.lit("all")
+    probes = probes.withColumn("cell", F.coalesce(own_cell, common_cell))
+    items = items.withColumn("cell", F.explode(F.array_compact(F.array(own_cell, common_cell))))
+    return top_matches_by_cell(probes, items, similarity, k, tile_rows)
+
+
 def _match_schema(probes: DataFrame) -> T.StructType:
     probe = probes.schema["probe"].dataType
     return schemas.struct(probe=probe, productid=schemas.TEXT, similarity=schemas.DOUBLE, grade=schemas.LONG)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.bits import bit
 from storepulse.functions.clock import MINUTE_MS
 from storepulse.functions.nulls import filled, or_false, or_zero
 from storepulse.operators.frames import spread, stack
 from storepulse.operators.joins import followed_within, lookup
+from storepulse.operators.kernels import shared_members
+from storepulse.operators.nearest import top_matches
 from storepulse.operators.ordered import top_overall, top_per_group
 from storepulse.operators.snapshots import latest_products
 from storepulse.settings import CART_ADD, INTENT_WINDOW_MINUTES, PURCHASE, SEARCH, SEARCH_RESULTS, VIEW
@@ -19,8 +20,8 @@ SESSION = ["userid", "session_id"]
 
 # A session's products are gathered in baskets of about this size; a session that needs several is long.
 BASKET_SIZE = 256
-# The longest sessions each get one bit of a bigint.
-_GIANT_SESSIONS = 63
+# This many of the long sessions, the longest, are scored as matrices, which at worst costs what pairing them would.
+GIANT_SESSIONS = 512
 
 
 def session_counts() -> list[Column]:
@@ -54,13 +55,17 @@ def session_funnel(clicks: DataFrame, carts: DataFrame) -> DataFrame:
 
 
 def co_viewed_products(
-    clicks: DataFrame, metadata: DataFrame, k: int = SEARCH_RESULTS, basket_size: int = BASKET_SIZE
+    clicks: DataFrame,
+    metadata: DataFrame,
+    k: int = SEARCH_RESULTS,
+    basket_size: int = BASKET_SIZE,
+    giant_sessions: int = GIANT_SESSIONS,
 ) -> DataFrame:
     """The ``k`` products that share the most sessions with each product, and whether its metadata lists them.
 
     The counts are exact for sessions of any length. An ordinary session adds one to each of its product pairs, and
-    tasks sum these before the shuffle. Giant sessions, such as a crawler's, are never expanded into pairs; see
-    ``_counts_with_long_sessions``.
+    tasks sum these before the shuffle. Giant sessions, such as a crawler's, add only ``k + 1`` rows for each product;
+    see ``_counts_with_long_sessions``.
     """
     viewed = clicks.where((F.col("event_type") == VIEW) & filled(*SESSION, "productid"))
     views = materialize(viewed.select(*SESSION, "productid").distinct())
@@ -69,7 +74,7 @@ def co_viewed_products(
     if long_sessions.isEmpty():
         counts = _count_pairs(_whole_baskets(views))
     else:
-        counts = _counts_with_long_sessions(views, long_sessions, k, basket_size)
+        counts = _counts_with_long_sessions(views, long_sessions, k, basket_size, giant_sessions)
 
     closest = top_per_group(counts, ["productid"], [F.desc("sessions"), "other_productid"], k)
     listed = or_false(F.array_contains("similar_products", F.col("other_productid")))
@@ -78,38 +83,39 @@ def co_viewed_products(
     )
 
 
-def _counts_with_long_sessions(views: DataFrame, long_sessions: DataFrame, k: int, basket_size: int) -> DataFrame:
+def _counts_with_long_sessions(
+    views: DataFrame, long_sessions: DataFrame, k: int, basket_size: int, giant_sessions: int
+) -> DataFrame:
     """Shared-session counts for a set of pairs that is sure to hold every product's top ``k``.
 
-    Each product gets a bit mask of the giant sessions it is in, so the giants that two products share are the
-    bits their masks share. Take a pair that shares only giants, and the smallest of those. All members of that
-    giant with the same bits for the larger giants do at least as well as this partner, so it can make the top ``k``
-    only if it is among their ``k + 1`` lowest ids. Only those delegates are paired with the giant's members; for the
-    largest giant that is ``k + 1`` products in all. Other long sessions are paired basket by basket, across tasks.
+    A product's mask lists the giant sessions that it is in. A partner that shares only giants with it can make its
+    top ``k`` only by being among the best ``k`` by masks alone. So tasks score the distinct masks against the
+    ``k + 1`` lowest ids of each mask, and emit just those best. Other long sessions are paired basket by basket.
     """
-    longest = top_overall(long_sessions, [F.desc("count"), *SESSION], _GIANT_SESSIONS)
-    giants = longest.select(*SESSION, bit(F.col("rank") - 1).alias("bit"))
+    giants = top_overall(long_sessions, [F.desc("count"), *SESSION], giant_sessions).drop("count")
     layout = long_sessions.join(giants, SESSION, "left").withColumn("baskets", F.ceil(F.col("count") / basket_size))
     placed = materialize(lookup(views, layout.drop("count"), SESSION))
-    in_long, in_giant = placed.where(filled("baskets")), placed.where(filled("bit"))
 
-    masks = materialize(in_giant.groupBy("productid").agg(F.bit_or("bit").alias("mask")))
-    members = lookup(in_giant, masks, ["productid"]).withColumn("larger", F.col("mask").bitwiseAND(F.col("bit") - 1))
-    delegates = top_per_group(members, [*SESSION, "larger"], ["productid"], k + 1)
+    mask = F.sort_array(F.collect_list("rank")).alias("mask")
+    masks = materialize(placed.where(filled("rank")).groupBy("productid").agg(mask))
+    scored = masks.withColumns({"probe": F.col("mask"), "features": F.col("mask"), "category": F.lit("")})
+    delegates = top_per_group(scored, ["mask"], ["productid"], k + 1)
+    best = top_matches(delegates.where(F.col("rank") == 1), delegates, shared_members, k + 1)
+    partners = best.groupBy(F.col("probe").alias("mask")).agg(F.collect_list("productid").alias("others"))
+    nominated = lookup(masks, partners, ["mask"]).select(F.array("productid").alias("own"), "others")
 
-    def baskets(rows: DataFrame, name: str) -> DataFrame:
+    def baskets(name: str) -> DataFrame:
         basket = F.pmod(F.xxhash64("productid"), "baskets").alias(f"{name}_basket")
-        weight = F.col("bit").isNull().cast("int").alias("weight")
-        return rows.groupBy(*SESSION, weight, basket).agg(F.collect_list("productid").alias(name))
+        in_long = placed.where(filled("baskets") & ~filled("rank"))
+        return in_long.groupBy(*SESSION, basket).agg(F.collect_list("productid").alias(name))
 
-    partners = stack(in_long.where(F.col("bit").isNull()), delegates)
-    tiles = lookup(baskets(in_long, "own"), baskets(partners, "others"), [*SESSION, "weight"], "inner")
-    tiles = spread(tiles, *SESSION, "own_basket", "others_basket").select("own", "others", "weight")
-    counts = _count_pairs(stack(_whole_baskets(placed.where(F.col("baskets").isNull())), tiles))
+    tiles = spread(lookup(baskets("own"), baskets("others"), SESSION, "inner"), *SESSION, "own_basket", "others_basket")
+    paired = stack(_whole_baskets(placed.where(~filled("baskets"))), tiles.withColumn("weight", F.lit(1)))
+    counts = _count_pairs(stack(paired, nominated.withColumn("weight", F.lit(0))))
 
     other_masks = masks.toDF("other_productid", "other_mask")
     masked = lookup(lookup(counts, masks, ["productid"]), other_masks, ["other_productid"])
-    shared_giants = or_zero(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+    shared_giants = or_zero(F.array_size(F.array_intersect("mask", "other_mask")))
     return masked.select("productid", "other_productid", (F.col("sessions") + shared_giants).alias("sessions"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,12 @@ from storepulse.functions.text import search_term
 from storepulse.operators.joins import lookup
 from storepulse.operators.snapshots import latest_products
 from storepulse.settings import INTENT_WINDOW_MINUTES, SEARCH
-from storepulse.workspace import materialize
+from storepulse.workspace import materialize, shuffle_partitions
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _AUDIENCE_PRECISION = 14
 # Quantiles are off by at most 1 / accuracy in rank.
 _QUANTILE_ACCURACY = 2000
-# Terms are hashed over this many sketches, so that merging them is parallel too.
-_TERM_SHARDS = 32
 
 
 def category_audience(clicks: DataFrame) -> DataFrame:
@@ -60,12 +59,14 @@ def frequent_searches(clicks: DataFrame, share: float = 0.002) -> DataFrame:
     """Every search term with at least ``share`` of all searches, and none with under half of that.
 
     A frequent-items sketch that tracks n terms overcounts by less than 3.5 / n of its input, so the long tail of
-    rare terms never has to be shuffled.
+    rare terms never has to be shuffled. Terms are hashed over the square root of the partition count of sketches,
+    which weighs the sketches that each task sends against the tasks that merge them.
     """
     searches = clicks.where((F.col("event_type") == SEARCH) & F.col("query").rlike(r"[^ \t\r\n]"))
     terms = searches.select(search_term(F.col("query")).alias("term"))
     leaders = F.call_function("approx_top_k", F.col("term"), F.lit(round(2 / share)), F.lit(round(16 / share)))
-    shards = terms.groupBy(F.pmod(F.hash("term"), F.lit(_TERM_SHARDS)).alias("shard"))
+    sketches = max(32, math.isqrt(shuffle_partitions(clicks.sparkSession)))
+    shards = terms.groupBy(F.pmod(F.hash("term"), F.lit(sketches)).alias("shard"))
     sketched = materialize(shards.agg(F.count("*").alias("searches"), leaders.alias("leaders")))
     counted = sketched.select(F.inline("leaders")).select(
         F.col("item").alias("term"),

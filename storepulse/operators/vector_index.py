@@ -1,6 +1,7 @@
 """An inverted-file index for approximate vector search.
 
-Vectors are grouped into cells around k-means centroids, and a search scores only the cells nearest to it.
+Vectors are grouped into cells around k-means centroids, and a search scores only the cells nearest to it. How many
+those must be depends on how clustered the vectors are, so it is measured for every set of searches.
 """
 
 from __future__ import annotations
@@ -19,17 +20,19 @@ from storepulse.functions.nulls import or_blank
 from storepulse.operators.frames import sum_matrices
 from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import as_lists, as_matrix, cell_sums, nearest_cells, unit_rows, vector_cosines
-from storepulse.operators.nearest import top_matches_by_cell
+from storepulse.operators.nearest import top_matches, top_matches_by_cell
 from storepulse.operators.ordered import top_per_group
 from storepulse.operators.search import QUESTION, as_questions, has_direction, vector_probes
 from storepulse.settings import SEARCH_RESULTS
 from storepulse.sources.sinks import KeyedTable
 from storepulse.workspace import materialize
 
-# The centroids go to every task, so their number is capped: 32 MB at 64 dimensions.
+VECTORS_PER_CELL = 128
+# The centroids go to every task, so beyond this many, 32 MB at 64 dimensions, the cells grow instead.
 MAX_CELLS = 65_536
+RECALL = 0.97
 _TRAINING_ITERATIONS = 3
-_FEWEST_VISITS = 8
+_SAMPLED_PROBES = 512
 
 
 @dataclass(frozen=True)
@@ -60,14 +63,31 @@ class VectorIndex:
         headers = rows.where(F.col("productid").isNull()).select("cell", "embedding").toArrow().sort_by("cell")
         return cls(as_matrix(headers["embedding"], np.float32), rows.where(F.col("productid").isNotNull()))
 
-    def search(self, probes: DataFrame, k: int, visits: int | None = None, by_category: bool = True) -> DataFrame:
-        """The ``k`` best products for each probe among those in its ``visits`` nearest cells.
+    def search(self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True) -> DataFrame:
+        """The ``k`` best products for each probe among those in as many of its nearest cells as ``recall`` takes.
 
         Only cells that hold a product of the probe's category count, and at least ``k`` are visited, so a probe
         always gets ``k`` products if its category has that many.
         """
+        probes = materialize(probes.select("probe", "category", "features"))
+        routed = materialize(self._route(probes, self.visits_for(probes, k, recall, by_category), by_category))
+        visiting = routed.select("probe", "category", "features", F.explode("cells").alias("cell"))
+        return top_matches_by_cell(visiting, self._items(), vector_cosines, k)
+
+    def visits_for(self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True) -> int:
+        """How many cells a probe must visit for them to hold that share of the exact answers to a sample of probes."""
+        sample = materialize(probes.orderBy(F.xxhash64("probe")).limit(_SAMPLED_PROBES))
+        answers = top_matches(sample, self._items(), vector_cosines, k).join(self.postings, "productid")
+        itineraries = self._route(sample, len(self.centroids), by_category)
+        depth = F.percentile(F.array_position("cells", F.col("cell")), recall)
+        return max(k, math.ceil(answers.join(itineraries, "probe").agg(depth).first()[0] or 0))
+
+    def _items(self) -> DataFrame:
+        return self.postings.withColumnRenamed("embedding", "features")
+
+    def _route(self, probes: DataFrame, visits: int, by_category: bool) -> DataFrame:
+        """The probes with their nearest ``cells`` in order."""
         spark = probes.sparkSession
-        visits = max(k, visits or max(_FEWEST_VISITS, math.isqrt(len(self.centroids))))
         if by_category:
             listed_under = F.explode(F.array_distinct(F.array(F.lit(""), or_blank("category")))).alias("scope")
             # A list of cells is bounded by MAX_CELLS, however many products the category has.
@@ -79,10 +99,7 @@ class VectorIndex:
             occupied = self.postings.select("cell").distinct().toArrow()["cell"].to_numpy()
             empty = np.setdiff1d(np.arange(len(self.centroids)), occupied)
             cells = _router(spark, self.centroids, visits, empty)("features")
-        routed = materialize(probes.select("probe", "category", "features", cells.alias("cells")))
-        visiting = routed.select("probe", "category", "features", F.explode("cells").alias("cell"))
-        items = self.postings.withColumnRenamed("embedding", "features")
-        return top_matches_by_cell(visiting, items, vector_cosines, k)
+        return probes.select("probe", "category", "features", cells.alias("cells"))
 
 
 def approx_vector_search(
@@ -123,7 +140,7 @@ def product_neighbours(product_vectors: DataFrame, index_path: str, k: int = SEA
 
 def _train_centroids(vectors: DataFrame, cells: int | None) -> np.ndarray:
     """A few steps of spherical k-means over all vectors. The cells need only be even, not converged."""
-    cells = max(1, min(cells or math.isqrt(vectors.count()) // 2, MAX_CELLS))
+    cells = max(1, min(cells or vectors.count() // VECTORS_PER_CELL, MAX_CELLS))
     seeds = vectors.orderBy(F.xxhash64("productid")).limit(cells).toArrow()["embedding"]
     if not len(seeds):
         return np.zeros((1, 1), np.float32)

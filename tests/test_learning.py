@@ -158,3 +158,20 @@ def test_a_single_example_is_enough_for_every_model(spark, tmp_path):
     assert rows(jobs.learned_purchase_propensity(spark, source), "probability") == [(0.5,)]
     assert rows(jobs.product_vector_clusters(spark, source)) == [("A1", 0, 0.0, 1)]
     assert np.isclose(np.linalg.norm(rows(jobs.learned_product_embeddings(spark, source))[0][1]), 1)
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark, tmp_path):
+    products = [
+        {"productid": f"P{n}-{end}", "category": f"c{n}", "name": f"shoe a{n} b{n}"} for n in range(1200) for end in "01"
+    ]
+    result = jobs.learned_product_category(spark, write_store(tmp_path, product_metadata=products, inventory=products))
+    assert gain_over_commonest_label(rows(result)) > 0.99
+
+
+def test_rare_words_tell_products_apart(spark, tmp_path):
+    products = [{"productid": f"P{n:04d}{end}", "name": f"a{n} b{n} c{n} {end}"} for n in range(3000) for end in "xy"]
+    result = jobs.learned_product_embeddings(spark, write_store(tmp_path, product_metadata=products))
+    vectors = np.array([vector for _, vector in rows(result)])
+    cosines = vectors[::2] @ vectors[1::2].T
+    assert len(np.unique(vectors, axis=0)) == len(products)
+    assert np.mean(cosines < cosines.diagonal()[:, None]) > 0.95

@@ -43,6 +43,16 @@ def test_a_substitute_is_found_at_the_end_of_a_long_chain_but_not_in_a_closed_ri
     assert_matches_sql(result, source, "in_stock_substitutes")
 
 
+def test_a_two_way_chain_takes_few_iterations(spark, tmp_path, many_partitions, monkeypatch):
+    finish, iterations = links._finish_locally, []
+    monkeypatch.setattr(links, "_finish_locally", lambda *arguments: iterations.append(1) or finish(*arguments))
+    chain = [{"productid": f"C{n}", "similar_products": [f"C{n - 1}", f"C{n + 1}"]} for n in range(201)]
+    inventory = [{"productid": f"C{n}", "stock": n // 200} for n in range(201)]
+    source = write_store(tmp_path, product_metadata=chain, inventory=inventory)
+    assert rows(substitutes(spark, source, 2)) == sorted((f"C{n}", "C200", 200 - n, 1) for n in range(200))
+    assert len(iterations) <= 11
+
+
 def test_substitutes_in_a_mostly_sold_out_catalog(spark, tmp_path, many_partitions):
     chance, ids = random.Random(5), [f"P{n}" for n in range(70)]
     metadata = [{"productid": a, "similar_products": chance.sample(ids, chance.choice([1, 1, 2]))} for a in ids]
@@ -80,5 +90,25 @@ def test_co_views_stay_exact_with_long_sessions(spark, tmp_path, sizes):
         for productid in chance.sample(ids, size)
     ]
     source = write_store(tmp_path, clickstream=clicks + clicks[::4])
-    result = sessions.co_viewed_products(*read_tables(spark, source, "clickstream", "product_metadata"), basket_size=4)
+    tables = read_tables(spark, source, "clickstream", "product_metadata")
+    result = sessions.co_viewed_products(*tables, basket_size=4, giant_sessions=63)
+    assert_matches_sql(result, source, "co_viewed_products")
+
+
+def test_overlapping_long_sessions_make_fewer_pair_rows_than_views(spark, tmp_path, monkeypatch):
+    count_pairs, pair_rows = sessions._count_pairs, []
+
+    def counting(tiles):
+        pair_rows.append(tiles.selectExpr("sum(size(own) * size(others))").first()[0])
+        return count_pairs(tiles)
+
+    monkeypatch.setattr(sessions, "_count_pairs", counting)
+    clicks = [
+        {"userid": 1, "session_id": str(session), "event_type": "product_view", "productid": f"P{n}"}
+        for session in range(30)
+        for n in random.Random(session).sample(range(600), 300)
+    ]
+    source = write_store(tmp_path, clickstream=clicks)
+    result = sessions.co_viewed_products(*read_tables(spark, source, "clickstream", "product_metadata"))
     assert_matches_sql(result, source, "co_viewed_products")
+    assert sum(pair_rows) < len(clicks)

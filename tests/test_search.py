@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import words
+from storepulse.operators import nearest
 from storepulse.operators.documents import hashed_words
-from storepulse.operators.kernels import vector_cosines, word_cosines
+from storepulse.operators.kernels import unit_rows, vector_cosines, word_cosines
 from storepulse.operators.nearest import top_matches
 from storepulse.operators.vector_index import VectorIndex, product_neighbours
 from storepulse.plans import search as jobs
@@ -143,3 +144,41 @@ def test_the_index_answers_queries_within_their_category(spark, tmp_path, output
     assert rows(jobs.product_documents(spark, source), "productid", "document")[0][1] == (
         "Trail One: Light shoe. Category: lifestyle. Price tier: budget. Priced at $0.00. Attributes: light, trail."
     )
+
+
+def test_one_oversized_probe_is_tiled_alone_and_only_with_its_category(spark, monkeypatch):
+    tile, seen = nearest.top_matches_by_cell, []
+
+    def watching(probes, items, *rest):
+        seen.extend(rows(probes.select("probe", "cell").join(items, "cell"), "probe", "productid"))
+        return tile(probes, items, *rest)
+
+    monkeypatch.setattr(nearest, "top_matches_by_cell", watching)
+    columns = "category string, features array<string>"
+    items = spark.createDataFrame([("A", "x", ["shoe"]), ("B", "y", ["shoe"])], f"productid string, {columns}")
+    probes = spark.createDataFrame([(1, None, ["shoe"]), (2, "y", ["shoe"] * 9000)], f"probe int, {columns}")
+    assert rows(top_matches(probes, items, word_cosines, 5), "probe", "productid") == [(1, "A"), (1, "B"), (2, "B")]
+    assert seen == [(2, "B")]
+
+
+def as_products(spark, vectors: np.ndarray):
+    records = [{"productid": str(n), "embedding": vector} for n, vector in enumerate(vectors.tolist())]
+    return frame(spark, "product_vectors", records)
+
+
+def test_neighbours_are_found_among_vectors_without_any_clusters(spark, output):
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(4000, 64)))
+    cosines = vectors @ vectors.T
+    fifth = np.partition(cosines, -6)[:, -6]
+    found = rows(product_neighbours(as_products(spark, vectors), output), "productid", "neighbour_id")
+    assert sum(cosines[int(a), int(b)] >= fifth[int(a)] - 1e-6 for a, b in found) >= 0.9 * 5 * len(vectors)
+
+
+def test_clustered_vectors_need_no_more_visits_in_a_catalog_ten_times_the_size(spark, tmp_path):
+    draw, visits = np.random.default_rng(0), []
+    for size in (2000, 20_000):
+        products = as_products(spark, draw.normal(size=(size // 50, 32)).repeat(50, 0) + draw.normal(0, 0.2, (size, 32)))
+        index = VectorIndex.build(products, str(tmp_path / str(size)))
+        assert len(index.centroids) > size / 150
+        visits.append(index.visits_for(products.toDF("probe", "category", "features"), 5))
+    assert visits == [5, 5]
