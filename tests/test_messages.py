@@ -13,7 +13,7 @@ from storepulse.plans.profiles import current_products, current_users
 from storepulse.sources.schemas import TABLES
 from storepulse.sources.sinks import KeyedTable
 from storepulse.sources.tables import read_table
-from tests.support import final_plan, frame, rows, settings, write_store
+from tests.support import frame, rows, write_store
 
 NOT_AN_OBJECT = "not one complete JSON object"
 
@@ -97,8 +97,8 @@ def test_the_tails_of_a_thousand_partitions_still_reach_the_scan(spark, tmp_path
     log = [{"topic": "t", "log_partition": n, "log_offset": n + step} for n in range(1000) for step in (0, 5000)]
     tail = messages.tail_log(read_table(spark, write_store(tmp_path, topic_log=log), "topic_log"), 10)
     assert rows(tail, "log_offset") == [(n + 5000,) for n in range(1000)]
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert "GreaterThanOrEqual(log_offset," in final_plan(tail)
+    scans = tail._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert "GreaterThanOrEqual(log_offset," in scans.head().metadata().apply("PushedFilters")
 
 
 def test_compacting_a_compacted_log_removes_nothing(spark, messy_store, output):

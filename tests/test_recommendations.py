@@ -164,7 +164,7 @@ def test_named_shoppers_get_one_event_per_request_or_a_reason(spark, small_shop,
     [(text,)] = rows(Storefront(spark, small_shop, output).recommend(1, campaign=True), "recommendation")
     assert text.startswith("Product: unknown (A)") and "products to promote" in text
 
-    log = RecommendationLog(spark, output).messages.read()
+    log = spark.read.parquet(f"{output}/recommendations.parquet")
     assert list(dict(rows(log, "log_offset", "agent_type")).values()) == ["personalization"] * 2 + ["full_crew"]
     assert len(set(rows(log, "run_id")) & set(rows(answers, "run_id"))) == 2
 

@@ -18,12 +18,19 @@ from tests.support import add_file, assert_matches_sql, rows, settings, write_st
 
 STORE_ROWS = 150_000
 
+# Vectored reads would go uncounted, and every seek would count for a whole read-ahead buffer.
+COUNTABLE_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @pytest.fixture
 def bytes_read(spark):
-    """A function that gives the bytes read from files so far. Vectored reads would go uncounted."""
+    """A function that gives the bytes read from files so far."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
-    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+    with settings(spark, COUNTABLE_READS):
         yield lambda: sum(system.getBytesRead() for system in statistics())
 
 
