@@ -28,7 +28,7 @@ _TERMS = 2047
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """``terms`` holds each hashed ``word`` with its ``weight`` and ``vector``. The first, '', is added to every text."""
+    """``terms`` holds each hashed ``word`` with its ``weight`` and ``vector``. Every text has the first, ''."""
 
     terms: pa.Table
 

@@ -6,7 +6,6 @@ A log has the columns of the ``topic_log`` table. A message may be archived more
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -83,7 +83,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` made inside, so that a stream does not pile them up."""
+    """On leaving, remove the tables that ``materialize`` made inside. Frames that read them must not outlive it."""
     made: list[str] = []
     outer = _scope_tables.set(made)
     try:

@@ -162,7 +162,9 @@ def test_a_single_example_is_enough_for_every_model(spark, tmp_path):
 
 def test_every_one_of_many_categories_can_be_predicted(spark, tmp_path):
     products = [
-        {"productid": f"P{n}-{end}", "category": f"c{n}", "name": f"shoe a{n} b{n}"} for n in range(1200) for end in "01"
+        {"productid": f"P{n}-{end}", "category": f"c{n}", "name": f"shoe a{n} b{n}"}
+        for n in range(1200)
+        for end in "01"
     ]
     result = jobs.learned_product_category(spark, write_store(tmp_path, product_metadata=products, inventory=products))
     assert gain_over_commonest_label(rows(result)) > 0.99

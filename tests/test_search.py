@@ -177,7 +177,8 @@ def test_neighbours_are_found_among_vectors_without_any_clusters(spark, output):
 def test_clustered_vectors_need_no_more_visits_in_a_catalog_ten_times_the_size(spark, tmp_path):
     draw, visits = np.random.default_rng(0), []
     for size in (2000, 20_000):
-        products = as_products(spark, draw.normal(size=(size // 50, 32)).repeat(50, 0) + draw.normal(0, 0.2, (size, 32)))
+        centres = draw.normal(size=(size // 50, 32)).repeat(50, axis=0)
+        products = as_products(spark, centres + draw.normal(0, 0.2, centres.shape))
         index = VectorIndex.build(products, str(tmp_path / str(size)))
         assert len(index.centroids) > size / 150
         visits.append(index.visits_for(products.toDF("probe", "category", "features"), 5))

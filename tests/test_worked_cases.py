@@ -184,8 +184,8 @@ def test_profile_coverage(run):
 
 def test_user_profile_upsert(run):
     stored = records("userid total_orders tombstone", (1, 9, False), (2, None, False), (2, 5, True))
-    clicks = records("userid ts", (1, 0), (3, 0), (4, 65))
-    result = run("user_profile_upsert", "userid", "total_orders", "outcome", user_profile_log=stored, clickstream=clicks)
+    tables = {"user_profile_log": stored, "clickstream": records("userid ts", (1, 0), (3, 0), (4, 65))}
+    result = run("user_profile_upsert", "userid", "total_orders", "outcome", **tables)
     assert result == [(1, 0, "updated"), (2, None, "kept"), (3, 0, "inserted")]
 
 
@@ -222,7 +222,8 @@ def test_product_profile_history(run):
         "cart_updates": records("productid logged_at", ("A", 1), ("A", 30), ("B", 1)),
         "product_metadata": records("productid logged_at avg_rating", ("A", 15, None), ("A", 50, 4.5)),
     }
-    assert run("product_profile_history", "valid_from", "valid_to", "stock", "total_orders", "avg_rating", **tables) == [
+    columns = ("valid_from", "valid_to", "stock", "total_orders", "avg_rating")
+    assert run("product_profile_history", *columns, **tables) == [
         (instant(10), instant(30), 5, 1, 0),
         (instant(30), instant(50), None, 2, 0),
         (instant(50), None, None, 2, 4.5),
