@@ -17,6 +17,7 @@ from storepulse.llm.mixing import mix_documents
 from storepulse.llm.near_dedup import drop_near_duplicates
 from storepulse.llm.toxicity import drop_toxic
 from storepulse.session import build_session
+from storepulse.workspace import scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("input", help="folder that holds the tables documents and labels")
     parser.add_argument("output", help="new folder for the packed pieces")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
