@@ -1,8 +1,8 @@
 """Parquet tables that a job can be killed while writing, and rerun, without doubling or losing a row.
 
 Every write goes to a hidden staging folder and is then renamed into place, so readers see all of it or none.
-Nothing is overwritten or deleted. Like a streaming checkpoint, a table needs a file system with atomic folder
-renames and one writer per part name.
+Nothing that was published is overwritten or deleted. Like a streaming checkpoint, a table needs a file system with
+atomic folder renames and one writer per part name.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from storepulse.operators.snapshots import latest_per_key
 from storepulse.sources import schemas
 from storepulse.sources.folders import Folder
 from storepulse.sources.tables import stream_files
+from storepulse.workspace import release_with_scope
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def with_log_position(rows: DataFrame, number: int) -> DataFrame:
     return rows.withColumns({"log_offset": offset, "logged_at": F.current_timestamp()})
 
 
-def _commit(df: DataFrame, table: Folder, name: str, keys: Sequence[str] = ()) -> bool:
+def _commit(df: DataFrame, table: Folder, name: str, keys: Sequence[str] = (), keep_empty: bool = True) -> bool:
     if not re.fullmatch(r"(part=)?[\w.-]+", name, re.ASCII):
         raise ValueError(f"a part name may hold only letters, digits, '_', '.' and '-': {name!r}")
     target = table / name
@@ -56,6 +57,9 @@ def _commit(df: DataFrame, table: Folder, name: str, keys: Sequence[str] = ()) -
     staged = table / f"_staging/{uuid.uuid4().hex}"
     writer = df.sortWithinPartitions(*keys).write.options(**_SMALL_PAGES) if keys else df.write
     writer.parquet(staged.path)
+    if not keep_empty and df.sparkSession.read.schema(df.schema).parquet(staged.path).isEmpty():
+        release_with_scope(staged.path)
+        return True
     staged.publish_as(target)
     logger.info("wrote %s", target.path)
     return True
@@ -77,12 +81,19 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.folder = Folder(spark, path)
         self.schema = schema
+        self._exists = False
 
     def append(self, df: DataFrame, part: str) -> bool:
         """Add ``df`` under the name ``part``. If an earlier attempt already did, return False and compute nothing."""
         self.schema = df.schema
         return _commit(df, self.folder, f"part={part}")
 
+    def append_if_any(self, df: DataFrame, part: str) -> bool:
+        """``append`` for a stream's batches: once the table exists, a batch without rows adds no part."""
+        self.schema = df.schema
+        self._exists = self._exists or bool(self.parts())
+        return _commit(df, self.folder, f"part={part}", keep_empty=not self._exists)
+
     def claim_number(self) -> int:
         """A number above all that were claimed before, even by other writers, to order this table's parts by."""
         claims = self.folder / "_numbers"

@@ -68,7 +68,7 @@ def stream_low_stock_alerts(
             carried = last_stock.matching(batch, before=number)
             versions = stack(batch, carried)
             # The carried rows have no time; they only serve as predecessors.
-            alerts.append(low_stock_alerts(versions).where(filled("logged_at")), batch_part(number))
+            alerts.append_if_any(low_stock_alerts(versions).where(filled("logged_at")), batch_part(number))
             last_stock.upsert(latest_per_key(versions.select(*_LAST_STOCK.names), ["productid"]), number)
             return True
 

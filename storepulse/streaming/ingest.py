@@ -62,7 +62,7 @@ def stream_click_dedup(
         table = AppendTable(spark, job.path("unique_clicks"), clicks.schema)
 
         def write(batch: DataFrame, number: int) -> bool:
-            return table.append(keep_firsts(batch).select(*clicks.columns), batch_part(number))
+            return table.append_if_any(keep_firsts(batch).select(*clicks.columns), batch_part(number))
 
         job.run("unique_clicks", mark_firsts(clicks, "event_id"), "update", write)
     return table.read()
@@ -92,6 +92,6 @@ def _ingest_topic(job: StreamJob, ledger: AppendTable, log: DataFrame, topic: st
     quarantine = AppendTable(job.spark, job.path("ingest_quarantine"))
     part = f"{batch_part(number)}-{topic}"
     with cached(messages.check_messages(log, topic)) as checked:
-        typed.append(messages.as_one_log(messages.accepted(checked, topic)), part)
-        quarantine.append(messages.quarantined(checked), part)
-        ledger.append(checked.groupBy("topic", "status").count(), part)
+        typed.append_if_any(messages.as_one_log(messages.accepted(checked, topic)), part)
+        quarantine.append_if_any(messages.quarantined(checked), part)
+        ledger.append_if_any(checked.groupBy("topic", "status").count(), part)

@@ -64,7 +64,7 @@ def stream_live_store(
 
 def _after_history(job: StreamJob, table: str, changelog: AppendTable) -> DataFrame:
     """One stream of a stored profile log and its continuation, in which ``log_offset`` puts the latter last."""
-    history = job.read(table)
+    history = job.read_in_order(table)
     logs = {False: history, True: changelog.stream().select(*history.columns)}
     return stack(
         *[log.withColumn("log_offset", F.struct(F.lit(new).alias("is_new"), "log_offset")) for new, log in logs.items()]

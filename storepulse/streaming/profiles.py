@@ -135,7 +135,7 @@ def _publish_changes(job: StreamJob, table: str, changes: DataFrame) -> AppendTa
 
     def write(batch: DataFrame, number: int) -> bool:
         entries = with_log_position(batch, number).withColumn("tombstone", F.lit(False))
-        return changelog.append(entries, batch_part(number))
+        return changelog.append_if_any(entries, batch_part(number))
 
     job.run(table, changes, "update", write)
     return changelog
@@ -165,6 +165,6 @@ def _append_closed_windows(job: StreamJob, name: str, table: AppendTable, newest
             closed = closed.withColumn("recency", recency).where(F.col("recency") == 1)
         windows = intent.fold_categories(closed, ["userid", "end_minute"])
         named = windows.withColumns({"window_end": minute_start(end), "closed_minute": end})
-        return table.append(named.select(*table.schema.names), batch_part(number))
+        return table.append_if_any(named.select(*table.schema.names), batch_part(number))
 
     job.run(name, closed_window_activity(clicks), "append", write, settings=_PROMPT_WATERMARK)

@@ -134,7 +134,7 @@ def stream_cart_conversion(
     with StreamJob(spark, source, output, pace) as job:
         pairs = cart_conversions(job.read_in_order("clickstream"), job.read_in_order("cart_updates"), lateness)
         table = AppendTable(spark, job.path("cart_conversions"), pairs.schema)
-        job.run("cart_conversions", pairs, "append", lambda batch, number: table.append(batch, batch_part(number)))
+        job.run("cart_conversions", pairs, "append", lambda batch, n: table.append_if_any(batch, batch_part(n)))
     return table.read()
 
 

@@ -77,10 +77,15 @@ def materialize(df: DataFrame) -> DataFrame:
     scratch = f"{shared_folder(spark).rstrip('/')}/storepulse-scratch/{spark.sparkContext.applicationId}"
     path = f"{scratch}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _scope_tables.get([]).append(path)
+    release_with_scope(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_with_scope(own_table: str) -> None:
+    """Have the enclosing ``scratch_scope``, if any, remove a table that was just written under a new random name."""
+    _scope_tables.get([]).append(own_table)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` made inside. Frames that read them must not outlive it."""

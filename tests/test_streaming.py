@@ -159,6 +159,15 @@ def test_equal_offsets_of_three_partitions_stay_three_clicks(spark, tmp_path, ou
     assert rows(stream_click_dedup(spark, output), "log_offset") == [(0,), (1,), (2,)]
 
 
+def test_a_batch_that_yields_nothing_leaves_no_files(spark, tmp_path, output):
+    source = write_store(tmp_path)
+    for event_id in ("a", "a", "b"):
+        add_file(source, "clickstream", [{"event_id": event_id}])
+        stream_click_dedup(spark, source, output)
+    written = {path.parent.name for path in Path(output, "unique_clicks").rglob("*.parquet")}
+    assert written == {"part=batch-000000000000", "part=batch-000000000002"}
+
+
 def test_a_changelog_has_unique_offsets_that_rise_from_batch_to_batch(spark, tmp_path, output):
     source = write_store(tmp_path)
     for stock in (1, 2):
