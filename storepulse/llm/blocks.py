@@ -91,13 +91,13 @@ class Words(NamedTuple):
 
 
 class WordCache:
-    """Remembers what a costly function of words gave for a task's first ``capacity`` different words.
+    """Remembers what a costly function of words gave for a task's first different words, up to ``max_bytes``.
 
     Frequent words turn up early, so those are the ones that it holds. Others are worked out again in each block.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 1 << 20):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
         self._words, self._results = pa.array([], pa.string()), compute([])
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
@@ -107,7 +107,7 @@ class WordCache:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         results = pa.concat_arrays([self._results, self._compute(new.to_numpy(zero_copy_only=False).tolist())])
-        if len(results) <= self._capacity:
+        if self._words.nbytes + new.nbytes + results.nbytes <= self._max_bytes:
             self._words, self._results = pa.concat_arrays([self._words, new]), results
         return results.take(places)
 
