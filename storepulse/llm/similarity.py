@@ -31,6 +31,8 @@ from storepulse.operators.ordered import top_per_group
 _ENTRIES_PER_SHARD = 1 << 20
 # With more blocks of strays than this in a bucket, ruling them out by shingle counts is cheaper than tiling them.
 _CROWDED_BLOCKS = 4
+# Small tiles spread evenly over tasks. A tile takes this much of the members' text, or more if its hubs are large.
+_TILE_BYTES = 1 << 17
 
 
 def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
@@ -46,7 +48,9 @@ def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
 
     colliding = stored(_colliding_tags(signed, scheme.bands))
     texts = rows.select(text.alias("text")).join(colliding, tag == F.col("tag"), "left_semi").distinct()
-    size, buckets = F.octet_length("text").alias("size"), _signature(scheme)["buckets"].alias("buckets")
+    # A text cannot be cut, so it counts for one block at most when tiles are laid out.
+    size = F.least(F.octet_length("text"), F.lit(scheme.block_bytes)).alias("size")
+    buckets = _signature(scheme)["buckets"].alias("buckets")
     suspects = stored(texts.select(F.monotonically_increasing_id().alias("id"), digest, "text", size, buckets))
 
     classes = _with_component(suspects.select("id", "digest"), _parents(suspects, scheme))
@@ -120,9 +124,9 @@ def _with_component(texts: DataFrame, parents: DataFrame) -> DataFrame:
 
 def _first_stars(spokes: DataFrame) -> DataFrame:
     """One star for each hub, with the members of all its buckets, so that an edge is checked once."""
-    ends = F.array(F.struct("id", "size"), F.struct(F.col("hub").alias("id"), F.lit(0).alias("size")))
+    ends = F.array(F.struct("id", "size"), F.struct(F.col("hub").alias("id"), F.lit(None).alias("size")))
     members = spokes.select(F.col("hub").alias("bucket"), F.inline(ends)).distinct()
-    loads = members.groupBy("bucket").agg(F.sum("size").alias("all_bytes"), F.lit(1).alias("hub_bytes"))
+    loads = members.groupBy("bucket").agg(F.sum("size").alias("all_bytes"), F.min("size").alias("hub_bytes"))
     return lookup(members, loads, ["bucket"], "inner").withColumns(
         {"component": F.col("id"), "is_hub": F.col("id") == F.col("bucket")}
     )
@@ -179,7 +183,9 @@ def _without_hopeless(stars: DataFrame, suspects: DataFrame, scheme: Scheme) ->
 
 def _confirmed(stars: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """The links between components that the stars hold. Each block of hubs meets each block of members in one tile."""
-    hub_blocks, blocks = (F.ceil(F.col(name) / scheme.block_bytes) for name in ("hub_bytes", "all_bytes"))
+    hub_bytes = F.col("hub_bytes")
+    member_bytes = F.least(F.greatest(4 * hub_bytes, F.lit(_TILE_BYTES)), F.lit(scheme.block_bytes))
+    hub_blocks, blocks = F.ceil(hub_bytes / scheme.block_bytes), F.ceil(F.col("all_bytes") / member_bytes)
     row_start, column = F.pmod(F.xxhash64("id"), hub_blocks) * blocks, F.pmod(F.xxhash64("id"), blocks)
     as_member = F.sequence(column, column + (hub_blocks - 1) * blocks, blocks)
     as_hub = F.when(F.col("is_hub"), F.sequence(row_start, row_start + blocks - 1)).otherwise(F.array())
