@@ -48,6 +48,10 @@ class Ragged(NamedTuple):
         totals[filled] = np.add.reduceat(amounts, self.offsets()[:-1][filled], dtype=totals.dtype)
         return totals
 
+    def where(self, keep: np.ndarray) -> Ragged:
+        """The same lists with only the values that are flagged."""
+        return Ragged(self.values[keep], self.sums(keep))
+
     def as_sets(self) -> Ragged:
         """The distinct values of each list in ascending order."""
         ordered = Ragged(self.values.copy(), self.lengths)
@@ -55,7 +59,7 @@ class Ragged(NamedTuple):
             values.sort()
         is_new = starts_run(ordered.values)
         is_new[self.offsets()[:-1][self.lengths > 0]] = True
-        return Ragged(ordered.values[is_new], self.sums(is_new))
+        return ordered.where(is_new)
 
     def tally(self) -> tuple[Ragged, np.ndarray]:
         """The distinct values of each list in ascending order, and how often each occurs. Values must fit 32 bits."""

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_blank
 from storepulse.llm.blocks import Ragged, code_points, shingles
-from storepulse.llm.corpus import WORD, document_key, stored
+from storepulse.llm.corpus import document_key, stored
 from storepulse.llm.minhash import Scheme
 from storepulse.llm.similarity import similarity_classes
 from storepulse.operators.joins import lookup
 
 
 def character_shingles(lines: pa.Array, width: int = 5) -> Ragged:
-    """The runs of ``width`` code points. A shorter line is one shingle."""
-    return shingles(code_points(lines), width)
+    """The runs of ``width`` code points. A shorter line is one shingle, and a blank one has none."""
+    return shingles(code_points(pc.if_else(pc.ascii_is_space(lines), "", lines)), width)
 
 
 # Of the pairs at the very threshold over 99% share a bucket, and of those at 0.85 over 99.9%.
@@ -33,7 +34,8 @@ def duplicate_lines(docs: DataFrame, scheme: Scheme = LINES) -> DataFrame:
     numbered = F.transform(
         "lines", lambda text, line: F.struct("doc_id", "document_key", line.alias("line"), text.alias("text"))
     )
-    members = similarity_classes(keyed.select(F.inline(numbered)).where(F.col("text").rlike(WORD)), scheme)
+    classed = similarity_classes(keyed.select(F.inline(numbered)), scheme).drop("digest", "n_shingles")
+    members = stored(classed.where(F.col("class_key").isNotNull()))
     place = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "document_key", "line")
     firsts = members.groupBy("class_key").agg(F.min(place).alias("first"), F.count("*").alias("count"))
     later = lookup(members, firsts.where("count > 1"), ["class_key"], "inner").where(place != F.col("first"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -84,25 +85,26 @@ def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
 def link_stars(members: pa.Table, scheme: Scheme) -> pa.RecordBatch:
     """Compare each hub with the rest of its ``tile`` on full shingle sets, and return the links that join components.
 
-    All tiles of the block take their next hub at the same time. A hub is passed over if too few of its shingles
-    occur outside its own component for any link, so a tile is done once its hubs have all found each other.
+    All tiles of the block take their next hub at the same time. After 1, 2, 4, ... turns, whatever can no longer
+    make a link is set aside: shingles that only one component has, and members with too few of the others.
     """
     tile = np.cumsum(starts_run(members["tile"].to_numpy())) - 1
     component = members["component"].to_numpy()
     sets, _ = numbered(scheme.shingle(members["text"].combine_chunks()), tile).tally()
     label = numbered(Ragged(component.astype(np.uint64), np.ones_like(tile)), tile).values
-    holder, size = sets.rows(), sets.lengths
+    size, numbers = sets.lengths, sets.values.max() + 1
     least_size = np.minimum.reduceat(size, np.flatnonzero(starts_run(tile)))[tile]
 
     waiting, sources, targets = np.flatnonzero(members["is_hub"].to_numpy()), [tile[:0]], [tile[:0]]
-    waiting, has_changed = waiting[np.lexsort((size[waiting], tile[waiting]))], True
-    while len(waiting):
+    waiting = waiting[np.lexsort((size[waiting], tile[waiting]))]
+    for turn in takewhile(lambda _: len(waiting), count(1)):
         is_next = starts_run(tile[waiting])
         hub_of_tile = np.full(tile[-1] + 1, -1)
         hub_of_tile[tile[waiting[is_next]]] = waiting[is_next]
         hub, waiting = hub_of_tile[tile], waiting[~is_next]
 
-        common = _holding(sets, sets.values[np.repeat(hub == np.arange(len(hub)), size)])
+        of_hubs = sets.values[np.repeat(hub == np.arange(len(hub)), sets.lengths)]
+        common = sets.sums(_is_among(sets.values, of_hubs, numbers))
         linked = np.flatnonzero((hub >= 0) & (label != label[hub]) & scheme.links(common, size, size[hub]))
         linked = linked[np.unique(label[linked], return_index=True)[1]]
         sources.append(component[linked])
@@ -111,16 +113,22 @@ def link_stars(members: pa.Table, scheme: Scheme) -> pa.RecordBatch:
         renamed[label[linked]] = label[hub[linked]]
         label = renamed[label]
 
-        if len(waiting) and (has_changed or len(linked)):
-            any_label = np.empty(len(holder), label.dtype)
-            any_label[sets.values] = label[holder]
-            shared = _holding(sets, sets.values[any_label[sets.values] != label[holder]])
-            waiting, has_changed = waiting[scheme.links(shared, size, np.maximum(shared, least_size))[waiting]], False
+        if len(waiting) and turn.bit_count() == 1:
+            sets = _shared_only(sets, label, numbers)
+            has_hope = scheme.links(sets.lengths, size, np.maximum(sets.lengths, least_size))
+            waiting = waiting[has_hope[waiting]]
+            sets = sets.where(np.repeat(has_hope & np.isin(tile, tile[waiting]), sets.lengths))
     return pa.record_batch({"source": np.concatenate(sources), "target": np.concatenate(targets)})
 
 
-def _holding(sets: Ragged, wanted: np.ndarray) -> np.ndarray:
-    """How many of the ``wanted`` shingle numbers each set holds."""
-    is_wanted = np.zeros(len(sets.values), bool)
+def _shared_only(sets: Ragged, label: np.ndarray, numbers: int) -> Ragged:
+    """The sets without the shingles that only sets of one ``label`` hold. All shingles are below ``numbers``."""
+    holder, any_holder = np.repeat(label, sets.lengths), np.empty(numbers, label.dtype)
+    any_holder[sets.values] = holder
+    return sets.where(_is_among(sets.values, sets.values[any_holder[sets.values] != holder], numbers))
+
+
+def _is_among(values: np.ndarray, wanted: np.ndarray, numbers: int) -> np.ndarray:
+    is_wanted = np.zeros(numbers, bool)
     is_wanted[wanted] = True
-    return sets.sums(is_wanted[sets.values])
+    return is_wanted[values]

@@ -1,6 +1,6 @@
 """Classes of near-identical texts: the connected components of all confirmed links between texts that share a bucket.
 
-1. Every text is signed. Only those that share a bucket with a different text go on, each of them once.
+1. Every text is signed. Only those that share a bucket with another row go on, each different text once.
 2. Every bucket becomes a star around its shortest text, and its edges are checked: one for each member.
 3. Two members can be alike though neither is like the hub. Where a bucket still spans several components, those
    outside its largest one become hubs too. A bucket of near copies has few such strays, however large it is.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.nulls import or_blank, or_zero
+from storepulse.functions.nulls import or_blank
 from storepulse.llm.blocks import Ragged, block_slices, starts_run
 from storepulse.llm.corpus import by_blocks, by_shard, shard_count, stored, text_digest
 from storepulse.llm.minhash import Scheme, hash_range, link_stars
@@ -33,13 +33,15 @@ _ENTRIES_PER_SHARD = 1 << 20
 _CROWDED_BLOCKS = 4
 # Small tiles spread evenly over tasks. A tile takes this much of the members' text, or more if its hubs are large.
 _TILE_BYTES = 1 << 17
+# The row ids of up to a million partitions fit into this many bits.
+_ID_BITS = 53
 
 
 def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
     """``rows`` with ``text`` replaced by its ``digest``, its ``n_shingles`` and a ``class_key`` that its class shares.
 
-    A text without shingles is linked with nothing, not even its copies, and its key is null. Shingles are compared
-    by their 64-bit hashes.
+    The key is null for a row that shares no bucket, as most do. A text without shingles has no buckets, so it is
+    linked with nothing, not even its copies. Shingles are compared by their 64-bit hashes.
     """
     carried, text = [name for name in rows.columns if name != "text"], or_blank("text")
     tag, digest = F.xxhash64(text), text_digest().alias("digest")
@@ -51,13 +53,13 @@ def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
     # A text cannot be cut, so it counts for one block at most when tiles are laid out.
     size = F.least(F.octet_length("text"), F.lit(scheme.block_bytes)).alias("size")
     buckets = _signature(scheme)["buckets"].alias("buckets")
-    suspects = stored(texts.select(F.monotonically_increasing_id().alias("id"), digest, "text", size, buckets))
+    # Ids sort by size, to within 2%, so that the least id of a bucket is its hub.
+    size_first = F.shiftleft(F.floor(32 * F.log2(F.octet_length("text"))), _ID_BITS) + F.monotonically_increasing_id()
+    suspects = stored(texts.select(size_first.alias("id"), digest, "text", size, buckets))
 
     classes = _with_component(suspects.select("id", "digest"), _parents(suspects, scheme))
-    class_key = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
-    return signed.join(classes, "digest", "left").select(
-        *carried, "digest", "n_shingles", F.when(F.col("n_shingles") > 0, class_key).alias("class_key")
-    )
+    class_key = F.col("component").alias("class_key")
+    return signed.join(classes, "digest", "left").select(*carried, "digest", "n_shingles", class_key)
 
 
 def _signature(scheme: Scheme) -> Column:
@@ -65,7 +67,7 @@ def _signature(scheme: Scheme) -> Column:
 
 
 def _colliding_tags(signed: DataFrame, bands: int) -> DataFrame:
-    """The ``tag`` of every text that shares a bucket with a different text, some of them more than once.
+    """The ``tag`` of every text that shares a bucket with another row, some of them more than once.
 
     Most buckets have one member, so the entries are shuffled as arrays rather than rows. Each block first settles
     its own collisions and sends one entry per bucket, which keeps a hot bucket from filling its shard.
@@ -96,14 +98,14 @@ def _collide(buckets: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndar
     order = np.argsort(buckets)
     buckets, tags = buckets[order], tags[order]
     is_first = starts_run(buckets)
-    meetings = np.flatnonzero(~is_first & starts_run(tags))
+    meetings = np.flatnonzero(~is_first)
     return buckets[is_first], tags[is_first], np.union1d(tags[meetings], tags[meetings - 1])
 
 
 def _parents(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """The components of the suspects, as ``connected_components`` gives them."""
     entries = suspects.select(F.explode("buckets").alias("bucket"), "id", "size")
-    hubs = entries.groupBy("bucket").agg(F.min(F.struct("size", "id"))["id"].alias("hub"), F.count("*").alias("count"))
+    hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("count"))
     spokes = lookup(entries, hubs.where("count > 1").drop("count"), ["bucket"], "inner")
     spokes = stored(spokes.where(F.col("id") != F.col("hub")))
     parents = connected_components(_confirmed(_first_stars(spokes), suspects, scheme))
