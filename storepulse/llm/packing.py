@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, chain, count, islice
 from typing import NamedTuple
 
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from storepulse.functions.nulls import or_blank
 from storepulse.llm.blocks import Ragged, WordCache, block_slices, split_words
-from storepulse.llm.vocabularies import encode_words, load_tokenizer, read_vocabulary
+from storepulse.llm.vocabularies import encode_texts, load_tokenizer, read_vocabulary, word_encoder
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, row_id long"
@@ -153,10 +152,10 @@ def assemble_sequences(pieces: DataFrame, capacity: int = Harmonic.capacity, pad
 
 
 def _encoder(vocabulary: bytes, by_word: bool) -> Callable[[pa.Array], Ragged]:
-    encode = partial(encode_words, load_tokenizer(vocabulary))
     if not by_word:
-        return lambda texts: Ragged.of(encode(texts.to_pylist()))
-    known = WordCache(encode)
+        tokenizer = load_tokenizer(vocabulary)
+        return lambda texts: Ragged.of(encode_texts(tokenizer, texts.to_pylist()))
+    known = WordCache(word_encoder(vocabulary))
 
     def encode_by_word(texts: pa.Array) -> Ragged:
         words = split_words(texts)

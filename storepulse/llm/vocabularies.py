@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,8 +15,7 @@ from tokenizers import Tokenizer
 
 from storepulse.llm.blocks import Ragged
 
-# The library keeps a large record of every encoded word, so it is given only this many at a time.
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
 # How byte-level vocabularies split a text before merging; a file of ranks does not say.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,13 +39,28 @@ def load_ranks(vocabulary: bytes) -> Encoding:
     return Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """The token ids of each word on its own."""
+def word_encoder(vocabulary: bytes) -> Callable[[list[str]], pa.Array]:
+    """A function that gives the token ids of each word on its own.
+
+    A call into the library costs as much as a short word does, so words go in together, parted by a special token.
+    """
+    tokenizer = load_tokenizer(vocabulary)
+    tokenizer.add_special_tokens(["\n"])
+    separator = tokenizer.token_to_id("\n")
+
+    def encode(words: list[str]) -> pa.Array:
+        runs = ("\n".join(words[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = encode_texts(tokenizer, runs).flatten().to_numpy()
+        return Ragged(ids[ids != separator], np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1).to_arrow()
+
+    return encode
+
+
+def encode_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.Array:
+    """The token ids of each text."""
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-    encodings = chain.from_iterable(tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-    return id_lists(encoding.ids for encoding in encodings)
+    return id_lists(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
 
 def id_lists(lists: Iterable[Sequence[int]]) -> pa.Array:
