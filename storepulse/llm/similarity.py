@@ -1,7 +1,7 @@
 """Classes of near-identical texts: the connected components of all confirmed links between texts that share a bucket.
 
 1. Every text is signed. Only those that share a bucket with another row go on, each different text once.
-2. Every bucket becomes a star around its shortest text, and its edges are checked: one for each member.
+2. Every bucket becomes a star around its most central text, and its edges are checked: one for each member.
 3. Two members can be alike though neither is like the hub. Where a bucket still spans several components, those
    outside its largest one become hubs too. A bucket of near copies has few such strays, however large it is.
 
@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_blank
@@ -33,8 +33,6 @@ _ENTRIES_PER_SHARD = 1 << 20
 _CROWDED_BLOCKS = 4
 # Small tiles spread evenly over tasks. A tile takes this much of the members' text, or more if its hubs are large.
 _TILE_BYTES = 1 << 17
-# The row ids of up to a million partitions fit into this many bits.
-_ID_BITS = 53
 
 
 def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
@@ -53,9 +51,7 @@ def similarity_classes(rows: DataFrame, scheme: Scheme) -> DataFrame:
     # A text cannot be cut, so it counts for one block at most when tiles are laid out.
     size = F.least(F.octet_length("text"), F.lit(scheme.block_bytes)).alias("size")
     buckets = _signature(scheme)["buckets"].alias("buckets")
-    # Ids sort by size, to within 2%, so that the least id of a bucket is its hub.
-    size_first = F.shiftleft(F.floor(32 * F.log2(F.octet_length("text"))), _ID_BITS) + F.monotonically_increasing_id()
-    suspects = stored(texts.select(size_first.alias("id"), digest, "text", size, buckets))
+    suspects = stored(texts.select(F.monotonically_increasing_id().alias("id"), digest, "text", size, buckets))
 
     classes = _with_component(suspects.select("id", "digest"), _parents(suspects, scheme))
     class_key = F.col("component").alias("class_key")
@@ -104,10 +100,7 @@ def _collide(buckets: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _parents(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """The components of the suspects, as ``connected_components`` gives them."""
-    entries = suspects.select(F.explode("buckets").alias("bucket"), "id", "size")
-    hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("count"))
-    spokes = lookup(entries, hubs.where("count > 1").drop("count"), ["bucket"], "inner")
-    spokes = stored(spokes.where(F.col("id") != F.col("hub")))
+    spokes = stored(_spokes(suspects))
     parents = connected_components(_confirmed(_first_stars(spokes), suspects, scheme))
 
     strays = stored(_stray_stars(_with_component(spokes.drop("hub"), parents)))
@@ -119,6 +112,19 @@ def _parents(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     return connected_components(_confirmed(strays, suspects, scheme).union(parents))
 
 
+def _spokes(suspects: DataFrame) -> DataFrame:
+    """The members of each bucket other than its ``hub``: the text that has the most company in all its buckets.
+
+    Among near copies that is the least edited one. It is like most of the others, and it is the hub of most of their
+    buckets, so each of them is compared with few hubs and few are left as strays.
+    """
+    entries = suspects.select(F.explode("buckets").alias("bucket"), "id", "size")
+    shared = lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+    members = stored(shared.select(*entries.columns, F.sum("count").over(Window.partitionBy("id")).alias("company")))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "size", "id"))["id"].alias("hub"))
+    return lookup(members.drop("company"), hubs, ["bucket"], "inner").where(F.col("id") != F.col("hub"))
+
+
 def _with_component(texts: DataFrame, parents: DataFrame) -> DataFrame:
     joined = texts.join(parents.withColumnRenamed("node", "id"), "id", "left")
     return joined.select(*texts.columns, F.coalesce("parent", "id").alias("component"))

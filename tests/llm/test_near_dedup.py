@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from storepulse.llm import queries, similarity
 from storepulse.llm.blocks import Ragged
 from storepulse.llm.line_dedup import LINES, duplicate_lines, remove_duplicate_lines
-from storepulse.llm.minhash import probe_order, signatures
+from storepulse.llm.minhash import link_stars, probe_order, signatures
 from storepulse.llm.near_dedup import DOCUMENTS, drop_near_duplicates, near_duplicates
+from storepulse.operators.kernels import link_to_lowest
 from tests.llm.support import ODD_ROWS, assert_matches_sql, corpus, first_of_component, prose, shingle_set, words_of
 from tests.support import rows
 
@@ -73,6 +74,18 @@ def test_pairs_at_the_very_threshold_share_a_bucket(scheme, join, least):
     assert scheme.recall(scheme.percent / 100) > 0.99
 
 
+@pytest.mark.parametrize("tiles", [1, 3, 40])
+def test_stars_give_one_link_for_each_join_that_all_pairs_of_a_tile_make(tiles):
+    texts = tangled_texts()
+    tile = np.arange(len(texts)) * tiles // len(texts)
+    members = pa.table({"tile": tile, "component": range(len(texts)), "is_hub": tile >= 0, "text": texts})
+    links = link_stars(members, DOCUMENTS).rename_columns(["node", "parent"])
+    first = first_of_component([{(n, run) for run in shingle_set(words_of(text))} for n, text in zip(tile, texts)], 75)
+    joins = [(member, lowest) for member, lowest in enumerate(first) if member != lowest]
+    assert len(links) == len(joins)
+    assert rows(link_to_lowest(pa.table(links))) == joins
+
+
 def test_the_job_matches_its_sql(spark, sample_data):
     folder = sample_data / "sf0.01"
     assert_matches_sql(queries.near_duplicates(spark, str(folder)), folder, "near_duplicates")
@@ -87,14 +100,26 @@ def test_no_link_is_lost_in_a_bucket_that_is_tiled_or_crowded(spark, one_bucket,
     assert_like_all_pairs(spark, tangled_texts(), replace(one_bucket, block_bytes=block_bytes))
 
 
-def test_texts_that_only_share_a_passage_are_never_tiled_against_each_other(spark, one_bucket, monkeypatch):
-    confirm, members = similarity._confirmed, []
+@pytest.fixture
+def members(monkeypatch) -> list[int]:
+    """The number of star members in each pass of comparisons."""
+    confirm, counts = similarity._confirmed, []
 
     def counting(stars, *rest):
-        members.append(stars.count())
+        counts.append(stars.count())
         return confirm(stars, *rest)
 
     monkeypatch.setattr(similarity, "_confirmed", counting)
+    return counts
+
+
+def test_copies_that_are_like_their_original_but_not_each_other_are_settled_by_one_pass(spark, members):
+    texts = [edited(prose(0, 100), 2, seed) for seed in range(400)] + [prose(0, 100)]
+    assert near_duplicates(corpus(spark, enumerate(map(" ".join, texts)))).where("kept").count() == 1
+    assert len(members) == 1
+
+
+def test_texts_that_only_share_a_passage_are_never_tiled_against_each_other(spark, one_bucket, members):
     docs = corpus(spark, [(n, " ".join(prose(0, 60) + prose(1 + n, 12))) for n in range(500)])
     assert near_duplicates(docs, replace(one_bucket, block_bytes=3_000)).where("kept").count() == 500
     assert members == [500, 0]
