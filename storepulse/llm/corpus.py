@@ -34,15 +34,15 @@ def document_key(digest: Column | None = None) -> Column:
     return F.concat(text_digest() if digest is None else digest, doc_id).alias("document_key")
 
 
-def pick_documents(docs: DataFrame, picks: DataFrame, repeats: bool = False) -> DataFrame:
+def pick_documents(docs: DataFrame, picks: DataFrame, has_hot_key: bool = False) -> DataFrame:
     """Add to each of the ``picks`` the struct ``document``: one row of ``docs`` that has its ``document_key``.
 
-    Repeated rows are cut to one inside each task. If the picks have ``repeats``, a hot key among them is split.
+    Repeated rows are cut to one inside each task. Splitting a hot key among the picks costs the texts a second shuffle.
     """
     rest = F.to_json(F.struct("*").dropFields("text"))
     keyed = docs.select(document_key(), rest.alias("rest"), F.struct("*").alias("document"))
     once = top_per_group(keyed, ["document_key"], ["rest"], 1).select("document_key", "document")
-    return lookup(picks, once, ["document_key"], "inner") if repeats else picks.join(once, "document_key")
+    return lookup(picks, once, ["document_key"], "inner") if has_hot_key else picks.join(once, "document_key")
 
 
 def by_blocks(

@@ -19,6 +19,9 @@ from storepulse.llm.corpus import WORD, document_key, pick_documents, stored
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import running_sum, with_rank, with_running
 
+# A row that the input repeats so often that the mix has more uses of it than this is spread over tasks.
+_HOT_USES = 1000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -77,8 +80,9 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: the rows of ``docs`` in the order in which they are served, each as often as it is taken."""
-    schedule = plan_mix(docs, recipe).schedule.select("document_key", "position")
-    return pick_documents(docs, schedule, repeats=True).orderBy("position").select("document.*")
+    schedule = stored(plan_mix(docs, recipe).schedule.select("document_key", "position"))
+    (most_uses,) = schedule.groupBy("document_key").count().agg(or_zero(F.max("count"))).first()
+    return pick_documents(docs, schedule, most_uses > _HOT_USES).orderBy("position").select("document.*")
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -68,6 +68,11 @@ def test_a_single_source_of_odd_rows_is_taken_exactly_once(spark):
     assert Counter(rows(mix_documents(docs, RECIPE), "doc_id", "text")) == worded
 
 
+def test_a_row_that_is_repeated_thousands_of_times_counts_each_time(spark):
+    docs = corpus(spark, [(1, "same", None, "a")] * 3000 + [(2, "other", None, "a")])
+    assert rows(mix_documents(docs, RECIPE).groupBy("doc_id").count()) == [(1, 3000), (2, 1)]
+
+
 def test_a_corpus_without_words_has_targets_of_zero(spark):
     docs = corpus(spark, [(1, None, None, "a"), (2, " ", None, None)])
     assert rows(mix_report(docs, RECIPE)) == [(1, 0, 0, 0, 0, "a"), (2, 0, 0, 0, 0, None)]
