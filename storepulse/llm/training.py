@@ -9,12 +9,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.nulls import or_blank
+from storepulse.functions.nulls import or_blank, or_zero
 from storepulse.llm.corpus import stored
-from storepulse.operators.ordered import top_per_group
+from storepulse.operators.ordered import top_overall, top_per_group
 
 MAX_TRAINING_ROWS = 32_768
+# A task holds a whole shard and its features, so a shard is bounded both in rows and in text.
 ROWS_PER_SHARD = 4_096
+BYTES_PER_SHARD = 16 << 20
 
 _DRAWS = 1 << 53
 
@@ -29,19 +31,22 @@ class Examples(NamedTuple):
 def training_examples(docs: DataFrame, labels: DataFrame, max_rows: int, *columns: Column) -> Examples:
     """At most ``max_rows`` labelled documents with any further ``columns``, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``label``. Rows with a null id or a label other than 0 and 1 are passed over. An id
-    that has both labels counts as 1, and an id that has several texts is represented by the least of them.
+    ``labels`` has ``doc_id`` and ``label``. Rows with a null id, an id that ``docs`` lacks, or a label other than 0
+    and 1 are passed over. An id that has both labels counts as 1, and an id that has several texts is represented by
+    the least of them. The shards take the documents in turn, so none is empty, and long texts make more shards.
     """
+    usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).withColumn("draw", draw)
-    by_id = known.groupBy("doc_id", "draw").agg(F.max("label").cast("int").alias("label"))
-    available = max(by_id.count(), 1)
+    known = stored(usable.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", draw))
     # Thinning first keeps the tasks from each offering ``max_rows`` rows to the limit, which bounds the broadcast.
-    sample = by_id.where(F.col("draw") / _DRAWS < (2 * max_rows + 100) / available).orderBy("draw").limit(max_rows)
+    thinned = known.where(F.col("draw") / _DRAWS < (2 * max_rows + 100) / max(known.count(), 1))
+    sample = top_overall(thinned, ["draw", "doc_id"], max_rows).withColumnRenamed("rank", "turn")
     texts = docs.select("doc_id", F.make_valid_utf8(or_blank("text")).alias("text"), *columns)
-    examples = top_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], texts.columns[1:], 1)
-    shards = math.ceil(min(available, max_rows) / ROWS_PER_SHARD)
-    return Examples(stored(examples.withColumn("shard", (F.col("draw") % shards).cast("int"))), shards)
+    examples = stored(top_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], texts.columns[1:], 1))
+
+    n_rows, n_bytes = examples.agg(F.count("*"), or_zero(F.sum(F.octet_length("text")))).first()
+    shards = max(1, math.ceil(n_rows / ROWS_PER_SHARD), min(n_rows, math.ceil(n_bytes / BYTES_PER_SHARD)))
+    return Examples(examples.withColumn("shard", F.col("turn") % shards), shards)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import queries
+from storepulse.llm import queries, training
 from storepulse.llm.quality_model import Training, fit_quality, margin, score_quality
 from storepulse.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, ftrl_weights, score_toxicity
 from storepulse.llm.training import training_examples
@@ -99,6 +99,21 @@ def test_the_sample_is_bounded_and_has_each_usable_id_once(spark):
     assert training_examples(docs, labels, 1).rows.count() == 1
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = corpus(spark, [(n, "text") for n in range(20)])
+    examples = training_examples(docs, spark.range(50_000).selectExpr("id AS doc_id", "1 AS label"), 10_000)
+    assert (examples.rows.count(), examples.shards) == (20, 1)
+
+
+@pytest.mark.parametrize(("shard_bytes", "shards"), [(3000, 4), (10, 12)])
+def test_long_texts_are_dealt_to_more_shards_and_none_stays_empty(spark, monkeypatch, shard_bytes, shards):
+    monkeypatch.setattr(training, "BYTES_PER_SHARD", shard_bytes)
+    docs = corpus(spark, [(n, "word " * 200) for n in range(12)])
+    examples = training_examples(docs, labels_of(spark, [(n, n % 2) for n in range(12)]), 99)
+    assert examples.shards == shards
+    assert rows(examples.rows.groupBy("shard").count()) == [(shard, 12 // shards) for shard in range(shards)]
+
+
 @pytest.mark.parametrize("known", [[], [(4, 1)], [(1, 0), (2, 1), (4, 1), (7, 0), (99, 1)]])
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_odd_rows_are_scored_whatever_labels_there_are(spark, fit, score, known):
