@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -88,13 +89,18 @@ def best_matches(
 ) -> Iterator[pa.RecordBatch]:
     """For each probe and block of items, the items that can still be among the probe's ``k`` best.
 
-    A probe with a ``category`` considers only the items of that category. ``grade`` is the similarity in whole
-    billionths; equal grades go to the lower ``productid``.
+    A probe with a ``category`` considers only the items of that category, and none in its optional list ``known``.
+    ``grade`` is the similarity in whole billionths; equal grades go to the lower ``productid``.
     """
     names, features = probes["probe"].combine_chunks(), probes["features"].combine_chunks()
     wanted = pc.dictionary_encode(probes["category"].combine_chunks())
     filters = _rows_by_code(wanted.indices.fill_null(-1).to_numpy())
     to_beat = np.full(len(probes), -np.inf)
+    known = probes["known"].combine_chunks() if "known" in probes.column_names else None
+
+    def leaders(score: Scorer, ids: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = score(features.take(rows))
+        return _top_columns(scores if known is None else _struck_out(scores, known.take(rows), ids), k)
 
     for block in item_blocks:
         items = pa.table(block).sort_by("productid")
@@ -103,7 +109,7 @@ def best_matches(
         for code in filters.keys() & stocked.keys() if len(items) else ():
             ids, candidates = (items[name].take(stocked[code]).combine_chunks() for name in ("productid", "features"))
             rows, score, step = filters[code], similarity(candidates), max(1, _MATRIX_CELLS // len(ids))
-            pieces = [_top_columns(score(features.take(rows[at : at + step])), k) for at in range(0, len(rows), step)]
+            pieces = [leaders(score, ids, rows[at : at + step]) for at in range(0, len(rows), step)]
             top, scores = (np.concatenate(parts) for parts in zip(*pieces))
             grades = _grades(scores)
             to_beat[rows] = np.maximum(to_beat[rows], grades[:, -1])
@@ -152,6 +158,35 @@ def cell_sums(blocks: Iterable[pa.Array], centroids: np.ndarray) -> Iterator[pa.
     yield _matrix_rows(np.flatnonzero(used), total[used])
 
 
+def distinct_directions(vectors: pa.Array) -> np.ndarray:
+    """The different unit vectors among some vectors, as first centroids."""
+    return np.unique(unit_rows(as_matrix(vectors)).astype(np.float32), axis=0)
+
+
+def split_into_cells(products: pa.Table, cell_size: int, iterations: int) -> pa.Table:
+    """The products of one ``region`` with their k-means ``cell``, which is named after its member of least ``draw``.
+
+    The centroids follow as rows without a product: one for each category in a cell, and one with a blank category.
+    """
+    products = products.sort_by([("draw", "ascending"), ("productid", "ascending")])
+    vectors = products["embedding"].combine_chunks()
+    centroids = distinct_directions(vectors[: math.ceil(len(vectors) / cell_size)])
+    for _ in range(iterations):
+        (sums,) = cell_sums([vectors], centroids)
+        centroids = unit_rows(as_matrix(sums["values"])).astype(np.float32)
+    numbers = nearest_cells(centroids, [], 1, vectors).flatten().to_numpy()
+    _, firsts, places = np.unique(numbers, return_index=True, return_inverse=True)
+    postings = products.select(["region", "productid", "category", "embedding"])
+    postings = postings.append_column("cell", products["productid"].take(firsts[places]))
+
+    scopes = pa.concat_arrays([products["category"].combine_chunks().fill_null(""), pa.repeat("", len(firsts))])
+    stock = pa.table({"first": np.append(firsts[places], firsts), "category": scopes})
+    listed = stock.group_by(stock.column_names, use_threads=False).aggregate([])
+    headers = postings.select(["region", "cell"]).take(listed["first"]).append_column("category", listed["category"])
+    centres = as_lists(centroids[numbers[listed["first"].to_numpy()]]).cast(vectors.type)
+    return pa.concat_tables([postings, headers.append_column("embedding", centres)], promote_options="default")
+
+
 def word_moments(blocks: Iterable[pa.Array], known: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The sum, over blocks of word lists, of the products of each text's word weights, as numbered matrix rows."""
     total = np.zeros((len(known), len(known)))
@@ -235,10 +270,18 @@ def _grades(scores: np.ndarray) -> np.ndarray:
     return np.floor(grades, out=grades)
 
 
+def _struck_out(scores: np.ndarray, lists: pa.Array, ids: pa.Array) -> np.ndarray:
+    """The scores with minus infinity wherever a row's list holds the column's id."""
+    columns = pc.index_in(pc.list_flatten(lists), ids).fill_null(-1).to_numpy()
+    scores[_parent_rows(lists.fill_null([]))[columns >= 0], columns[columns >= 0]] = -np.inf
+    return scores
+
+
 def _top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns of each row's ``k`` highest grades, lower columns first among equals, and their scores."""
     grades, rows, columns, found = _grades(scores), np.arange(len(scores)), [], []
-    for _ in range(k):
+    # One step past the last column is enough to show, by minus infinity, that a row has fewer than ``k``.
+    for _ in range(min(k, scores.shape[1] + 1)):
         best = grades.argmax(axis=1)
         columns.append(best)
         found.append(scores[rows, best])

@@ -73,6 +73,7 @@ def top_matches_by_cell(
 
     Each side of a cell is hashed into as many shards as its measured size needs, and every pair of shards is one
     tile. So a crowded cell becomes many tasks of bounded size. Both inputs are read twice; pass stored ones.
+    If the probes have a list ``known``, each row passes over the products in it.
     """
 
     def shards(side: DataFrame, name: str, rows: int) -> DataFrame:
@@ -81,12 +82,13 @@ def top_matches_by_cell(
     item_shards = shards(items, "item_shards", tile_items or tile_rows)
     layout = materialize(shards(probes, "probe_shards", tile_rows).join(item_shards, "cell"))
 
-    def tiled(side: DataFrame, identity: str, own: str, other: str):
+    def tiled(side: DataFrame, identity: str, own: str, other: str, *carried: str):
         tiles = lookup(side, layout, ["cell"], "inner").select(
             "cell",
             identity,
             "category",
             "features",
+            *carried,
             F.pmod(F.xxhash64(identity), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other),
         )
@@ -100,7 +102,7 @@ def top_matches_by_cell(
         found = list(best_matches(probe_block, [item_block], similarity, k))
         return pa.Table.from_batches(found) if found else nothing
 
-    tiles = tiled(probes, "probe", "probe_shard", "item_shard").cogroup(
+    tiles = tiled(probes, "probe", "probe_shard", "item_shard", *{"known"}.intersection(probes.columns)).cogroup(
         tiled(items, "productid", "item_shard", "probe_shard")
     )
     return _best(tiles.applyInArrow(score, schema), k)

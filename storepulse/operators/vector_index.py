@@ -1,7 +1,9 @@
-"""An inverted-file index for approximate vector search.
+"""A two-level inverted-file index for approximate vector search.
 
-Vectors are grouped into cells around k-means centroids, and a search scores only the cells nearest to it. How many
-those must be depends on how clustered the vectors are, so it is measured for every set of searches.
+Vectors are grouped into regions around k-means centroids, and tasks split each region into small cells. Only the
+regions' centroids go to every task; those of the cells are a table, so cells stay small however large the catalog is.
+A search picks its nearest regions, then their nearest cells, and scores only those. How many of each it must take
+depends on how clustered the vectors are, so that is measured for every set of searches.
 """
 
 from __future__ import annotations
@@ -9,17 +11,27 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.nulls import or_blank
-from storepulse.operators.frames import sum_matrices
+from storepulse.operators.frames import spread, sum_matrices
 from storepulse.operators.joins import lookup
-from storepulse.operators.kernels import as_lists, as_matrix, cell_sums, nearest_cells, unit_rows, vector_cosines
+from storepulse.operators.kernels import (
+    as_lists,
+    as_matrix,
+    cell_sums,
+    distinct_directions,
+    nearest_cells,
+    split_into_cells,
+    unit_rows,
+    vector_cosines,
+)
 from storepulse.operators.nearest import top_matches, top_matches_by_cell
 from storepulse.operators.ordered import top_per_group
 from storepulse.operators.search import QUESTION, as_questions, has_direction, vector_probes
@@ -28,78 +40,130 @@ from storepulse.sources.sinks import KeyedTable
 from storepulse.workspace import materialize
 
 VECTORS_PER_CELL = 128
-# The centroids go to every task, so beyond this many, 32 MB at 64 dimensions, the cells grow instead.
-MAX_CELLS = 65_536
+VECTORS_PER_REGION = 8192
+# The regions' centroids go to every task. Beyond this many, 16 MB at 64 dimensions, each region gets more cells.
+MAX_REGIONS = 65_536
 RECALL = 0.97
+# A region with more vectors than this is hashed into shards, which are split into cells apart from each other.
+_VECTORS_PER_SHARD = 4 * VECTORS_PER_REGION
 _TRAINING_ITERATIONS = 3
 _SAMPLED_PROBES = 512
+# A probe's best products are often known to it, so such a search reaches as far as this many times its results lie.
+_KNOWN_REACH = 4
+_EVERY_CELL = 2**31 - 1
+_ROW = "region int, cell string, productid string, category string, embedding array<float>"
+
+
+class Visits(NamedTuple):
+    """How many of its nearest ``regions`` a probe looks into, and how many of their ``cells`` it scores in all."""
+
+    regions: int
+    cells: int
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``centroids``, one row per cell, and the ``postings``: each product's vector with its ``cell``."""
+    """The ``centroids`` of the regions, those of the ``cells``, and the ``postings``: each product's vector and cell.
+
+    A cell is listed once under each category that it holds, and once under the blank one, which stands for any.
+    """
 
     centroids: np.ndarray
+    cells: DataFrame
     postings: DataFrame
 
     @classmethod
-    def build(cls, product_vectors: DataFrame, path: str, cells: int | None = None) -> VectorIndex:
+    def build(cls, product_vectors: DataFrame, path: str, regions: int | None = None) -> VectorIndex:
         """Index all non-zero vectors and store the index at ``path``, replacing an earlier one in a single step."""
-        spark = product_vectors.sparkSession
-        vectors = product_vectors.where(has_direction()).select("productid", "category", "embedding")
-        centroids = _train_centroids(vectors, cells)
-        postings = vectors.withColumn("cell", _router(spark, centroids, 1)("embedding")[0])
-        # The centroids are stored as rows without a product, so that they can never belong to another version.
+        spark, embedding = product_vectors.sparkSession, F.col("embedding").cast("array<float>")
+        vectors = product_vectors.where(has_direction()).select("productid", "category", embedding)
+        centroids = _train_centroids(vectors, regions)
+        rows = _in_cells(materialize(vectors.withColumn("region", _router(spark, centroids, 1)("embedding")[0])))
+        # All centroids are stored as rows without a product, so that they can never belong to another version.
         headers = spark.createDataFrame(
-            pa.table({"cell": np.arange(len(centroids), dtype=np.int32), "embedding": as_lists(centroids)})
+            pa.table({"region": np.arange(len(centroids), dtype=np.int32), "embedding": as_lists(centroids)})
         )
-        rows = postings.sortWithinPartitions("cell").unionByName(headers.coalesce(1), allowMissingColumns=True)
-        return cls(centroids, KeyedTable(spark, path).replace(rows).where(F.col("productid").isNotNull()))
+        KeyedTable(spark, path).replace(rows.unionByName(headers.coalesce(1), allowMissingColumns=True))
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         """Open the index that ``build`` stored at ``path``."""
-        rows = KeyedTable(spark, path).read()
-        headers = rows.where(F.col("productid").isNull()).select("cell", "embedding").toArrow().sort_by("cell")
-        return cls(as_matrix(headers["embedding"], np.float32), rows.where(F.col("productid").isNotNull()))
-
-    def search(self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True) -> DataFrame:
+        rows = KeyedTable(spark, path, schema=T.StructType.fromDDL(_ROW)).read()
+        has_cell, has_product = F.col("cell").isNotNull(), F.col("productid").isNotNull()
+        headers = rows.where(~has_cell).select("region", "embedding").toArrow().sort_by("region")
+        centroids = as_matrix(headers["embedding"], np.float32)
+        return cls(centroids, rows.where(has_cell & ~has_product), rows.where(has_product))
+
+    def search(
+        self,
+        probes: DataFrame,
+        k: int,
+        recall: float = RECALL,
+        by_category: bool = True,
+        known: DataFrame | None = None,
+    ) -> DataFrame:
         """The ``k`` best products for each probe among those in as many of its nearest cells as ``recall`` takes.
 
-        Only cells that hold a product of the probe's category count, and at least ``k`` are visited, so a probe
-        always gets ``k`` products if its category has that many.
+        Only regions and cells that hold a product of the probe's category count, and at least ``k`` of each are
+        visited, so a probe gets ``k`` products if its category has that many. The ``known`` pairs of ``probe`` and
+        ``productid`` are passed over; they travel cell by cell, so a probe may know any number of products.
         """
         probes = materialize(probes.select("probe", "category", "features"))
-        routed = materialize(self._route(probes, self.visits_for(probes, k, recall, by_category), by_category))
-        visiting = routed.select("probe", "category", "features", F.explode("cells").alias("cell"))
-        return top_matches_by_cell(visiting, self._items(), vector_cosines, k)
+        visits = self.visits_for(probes, k, recall, by_category, 1 if known is None else _KNOWN_REACH)
+        itineraries = self._nearest_cells(probes, visits, by_category).drop("rank")
+        if known is not None:
+            placed = lookup(known, self.postings.select("productid", "cell"), ["productid"], "inner")
+            lists = placed.groupBy("probe", "cell").agg(F.collect_set("productid").alias("known"))
+            itineraries = itineraries.join(lists, ["probe", "cell"], "left")
+        return top_matches_by_cell(materialize(itineraries.join(probes, "probe")), self._items(), vector_cosines, k)
+
+    def visits_for(
+        self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True, reach: int = 1
+    ) -> Visits:
+        """The visits that cover the share ``recall`` of the ``reach * k`` exact answers to a sample of probes.
+
+        Each of the two levels may lose half of the rest.
+        """
+
+        def enough(answers: DataFrame, depth: Column) -> int:
+            return max(k, math.ceil(answers.agg(F.percentile(depth, (1 + recall) / 2)).first()[0] or 0))
 
-    def visits_for(self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True) -> int:
-        """How many cells a probe must visit for them to hold that share of the exact answers to a sample of probes."""
         sample = materialize(probes.orderBy(F.xxhash64("probe")).limit(_SAMPLED_PROBES))
-        answers = top_matches(sample, self._items(), vector_cosines, k).join(self.postings, "productid")
-        itineraries = self._route(sample, len(self.centroids), by_category)
-        depth = F.percentile(F.array_position("cells", F.col("cell")), recall)
-        return max(k, math.ceil(answers.join(itineraries, "probe").agg(depth).first()[0] or 0))
+        exact = top_matches(sample, self._items(), vector_cosines, reach * k)
+        answers, regions = exact.select("probe", "productid").join(self.postings, "productid"), len(self.centroids)
+        if regions > k:
+            in_order = self._route(sample, regions, by_category)
+            regions = enough(answers.join(in_order, "probe"), F.array_position("regions", F.col("region")))
+        cells = self._nearest_cells(sample, Visits(regions, _EVERY_CELL), by_category)
+        return Visits(regions, enough(answers.join(cells, ["probe", "cell"]), F.col("rank")))
 
     def _items(self) -> DataFrame:
         return self.postings.withColumnRenamed("embedding", "features")
 
-    def _route(self, probes: DataFrame, visits: int, by_category: bool) -> DataFrame:
-        """The probes with their nearest ``cells`` in order."""
+    def _nearest_cells(self, probes: DataFrame, visits: Visits, by_category: bool) -> DataFrame:
+        """Each ``probe`` with the ``cell`` of every ``rank``. This is a search one level up, with cells as products."""
+        routed = materialize(self._route(probes, visits.regions, by_category))
+        visiting = routed.withColumns({"category": or_blank("category"), "cell": F.explode("regions")})
+        listed = self.cells.select("region", "cell", "category", "embedding")
+        items = listed.toDF("cell", "productid", "category", "features")
+        nearest = top_matches_by_cell(visiting, items, vector_cosines, visits.cells)
+        return nearest.select("probe", "rank", F.col("productid").alias("cell"))
+
+    def _route(self, probes: DataFrame, count: int, by_category: bool) -> DataFrame:
+        """The probes with their nearest ``regions`` in order."""
         spark = probes.sparkSession
         if by_category:
-            listed_under = F.explode(F.array_distinct(F.array(F.lit(""), or_blank("category")))).alias("scope")
-            # A list of cells is bounded by MAX_CELLS, however many products the category has.
-            by_scope = self.postings.select(listed_under, "cell").groupBy("scope")
-            stocked = by_scope.agg(F.collect_set("cell").alias("cells"))
+            # A list of regions is bounded by MAX_REGIONS, however many products the category has.
+            by_scope = self.cells.groupBy(F.col("category").alias("scope"))
+            stocked = by_scope.agg(F.collect_set("region").alias("regions"))
             probes = lookup(probes.withColumn("scope", or_blank("category")), stocked, ["scope"], "inner")
-            cells = _router(spark, self.centroids, visits)("features", "cells")
+            regions = _router(spark, self.centroids, count)("features", "regions")
         else:
-            occupied = self.postings.select("cell").distinct().toArrow()["cell"].to_numpy()
+            occupied = self.cells.select("region").distinct().toArrow()["region"].to_numpy()
             empty = np.setdiff1d(np.arange(len(self.centroids)), occupied)
-            cells = _router(spark, self.centroids, visits, empty)("features")
-        return probes.select("probe", "category", "features", cells.alias("cells"))
+            regions = _router(spark, self.centroids, count, empty)("features")
+        return probes.select("probe", "category", "features", regions.alias("regions"))
 
 
 def approx_vector_search(
@@ -138,27 +202,36 @@ def product_neighbours(product_vectors: DataFrame, index_path: str, k: int = SEA
     )
 
 
-def _train_centroids(vectors: DataFrame, cells: int | None) -> np.ndarray:
-    """A few steps of spherical k-means over all vectors. The cells need only be even, not converged."""
-    cells = max(1, min(cells or vectors.count() // VECTORS_PER_CELL, MAX_CELLS))
-    seeds = vectors.orderBy(F.xxhash64("productid")).limit(cells).toArrow()["embedding"]
+def _train_centroids(vectors: DataFrame, regions: int | None) -> np.ndarray:
+    """A few steps of spherical k-means over all vectors. The regions need only be even, not converged."""
+    regions = max(1, min(regions or vectors.count() // VECTORS_PER_REGION, MAX_REGIONS))
+    seeds = vectors.orderBy(F.xxhash64("productid")).limit(regions).toArrow()["embedding"]
     if not len(seeds):
         return np.zeros((1, 1), np.float32)
-    centroids = np.unique(unit_rows(as_matrix(seeds)).astype(np.float32), axis=0)
-    for _ in range(_TRAINING_ITERATIONS):
+    centroids = distinct_directions(seeds)
+    for _ in range(_TRAINING_ITERATIONS if len(centroids) > 1 else 0):
         centroids = _move_centroids(vectors.select("embedding"), centroids)
     return centroids
 
 
+def _in_cells(placed: DataFrame) -> DataFrame:
+    """The postings and the cells' centroids of stored vectors that have their ``region``."""
+    sizes = placed.groupBy("region").agg(F.ceil(F.count("*") / _VECTORS_PER_SHARD).alias("shards"))
+    draw = F.xxhash64("productid")
+    dealt = lookup(placed, sizes, ["region"]).withColumns({"draw": draw, "shard": F.pmod(draw, "shards")})
+    shards = spread(dealt, "region", "shard").groupBy("region", "shard")
+    return shards.applyInArrow(lambda shard: split_into_cells(shard, VECTORS_PER_CELL, _TRAINING_ITERATIONS), _ROW)
+
+
 def _move_centroids(embeddings: DataFrame, centroids: np.ndarray) -> np.ndarray:
     shared = embeddings.sparkSession.sparkContext.broadcast(centroids)
     sums = sum_matrices(embeddings, lambda columns: cell_sums(columns, shared.value))
     return unit_rows(sums).astype(np.float32)
 
 
-def _router(spark: SparkSession, centroids: np.ndarray, count: int, empty_cells: Sequence[int] = ()):
-    """A function from a vector column, and optionally a column of allowed cells, to its ``count`` nearest cells."""
-    shared = spark.sparkContext.broadcast((centroids, list(empty_cells)))
+def _router(spark: SparkSession, centroids: np.ndarray, count: int, empty_regions: Sequence[int] = ()):
+    """A function from a vector column, and optionally a column of allowed regions, to its ``count`` nearest ones."""
+    shared = spark.sparkContext.broadcast((centroids, list(empty_regions)))
 
     def route(*columns: pa.Array) -> pa.Array:
         return nearest_cells(*shared.value, count, *columns)

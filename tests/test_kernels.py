@@ -41,6 +41,13 @@ def test_blocks_never_lose_one_of_the_best_matches(probes, items, block_rows):
         assert sorted(own)[:2] == sorted(match for match in every if match[0])[:2]
 
 
+def test_a_probe_may_know_any_number_of_the_best_matches():
+    known = pa.array([[str(n) for n in range(98)] + ["elsewhere"], None, ["0"]])
+    probes = as_side("probe", [(None, ["a"])] * 3).append_column("known", known)
+    (found,) = kernels.best_matches(probes, [as_side("productid", [(None, ["a"])] * 100)], kernels.word_cosines, 2)
+    assert found["productid"].to_pylist() == ["98", "99", "0", "1", "1", "10"]
+
+
 @generated
 @given(links=st.lists(st.tuples(ids, ids), min_size=1, max_size=8))
 def test_every_node_is_linked_to_the_lowest_id_of_its_component(links):

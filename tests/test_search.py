@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import words
-from storepulse.operators import nearest
+from storepulse.operators import nearest, vector_index
 from storepulse.operators.documents import hashed_words
 from storepulse.operators.kernels import unit_rows, vector_cosines, word_cosines
 from storepulse.operators.nearest import top_matches
@@ -115,10 +115,15 @@ def test_an_index_of_equal_and_opposite_vectors_still_answers(spark, tmp_path):
 
 
 def test_a_stored_index_loads_as_it_was_built(spark, messy_store, output):
-    built = VectorIndex.build(read_table(spark, messy_store, "product_vectors"), output, cells=4)
+    built = VectorIndex.build(read_table(spark, messy_store, "product_vectors"), output, regions=4)
     loaded = VectorIndex.load(spark, output)
     assert np.array_equal(loaded.centroids, built.centroids)
     assert rows(loaded.postings) == rows(built.postings)
+    nearest_regions = {name: np.argmax(loaded.centroids @ vector) for name, vector in unit_vectors(messy_store).items()}
+    assert dict(rows(loaded.postings, "productid", "region")) == nearest_regions
+    stock = rows(loaded.postings, "region", "cell", "category")
+    listings = {(region, cell, scope) for region, cell, category in stock for scope in ("", category or "")}
+    assert rows(loaded.cells, "region", "cell", "category") == sorted(listings)
 
 
 def test_hashed_vectors_are_unit_length_and_closer_for_shared_words(spark):
@@ -180,6 +185,27 @@ def test_clustered_vectors_need_no_more_visits_in_a_catalog_ten_times_the_size(s
         centres = draw.normal(size=(size // 50, 32)).repeat(50, axis=0)
         products = as_products(spark, centres + draw.normal(0, 0.2, centres.shape))
         index = VectorIndex.build(products, str(tmp_path / str(size)))
-        assert len(index.centroids) > size / 150
-        visits.append(index.visits_for(products.toDF("probe", "category", "features"), 5))
+        assert index.cells.count() > size / 150
+        visits.append(index.visits_for(products.toDF("probe", "category", "features"), 5).cells)
     assert visits == [5, 5]
+
+
+def test_cells_stay_small_when_one_region_holds_everything(spark, output, monkeypatch):
+    monkeypatch.setattr(vector_index, "_VECTORS_PER_SHARD", 1000)
+    index = VectorIndex.build(as_products(spark, np.random.default_rng(0).normal(size=(6000, 16))), output, regions=1)
+    sizes = [size for _, size in rows(index.postings.groupBy("cell").count())]
+    assert sum(sizes) == 6000 and max(sizes) <= 2 * vector_index.VECTORS_PER_CELL
+
+
+def test_a_search_through_many_regions_keeps_categories_and_passes_over_known_products(spark, output):
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(6000, 8)))
+    kinds = np.arange(6000) % 3
+    products = as_products(spark, vectors).withColumn("category", (F.col("productid") % 3).cast("string"))
+    probes = products.toDF("probe", "category", "features").where("probe < 200")
+    best = np.argsort(-np.where(kinds[:200, None] == kinds, vectors[:200] @ vectors.T, -2)).astype(str).tolist()
+    pairs = [(str(n), productid) for n in range(200) for productid in best[n][:8]]
+    known = spark.createDataFrame(pairs, "probe string, productid string")
+    found = rows(VectorIndex.build(products, output, regions=30).search(probes, 5, known=known), "probe", "productid")
+    assert len(set(found)) == 1000 and set(found).isdisjoint(pairs)
+    assert all(int(probe) % 3 == int(productid) % 3 for probe, productid in found)
+    assert sum(productid in best[int(probe)][8:13] for probe, productid in found) >= 950
