@@ -1,7 +1,7 @@
 """Which products a shopper will want next, learned from every product that every shopper has clicked.
 
 The model is alternating least squares for implicit feedback (Hu et al., 2008). It gives each shopper and product a
-short vector, and a vector index finds a shopper's best products. Popularity completes lists that stay short.
+short vector, and a vector index finds a shopper's best new products. Popularity completes lists that stay short.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from storepulse.operators.vector_index import VectorIndex
 from storepulse.workspace import materialize, materialize_all, output_folder
 
 _PAIRS_PER_BLOCK = 2_000_000
-# A search returns this many products for each one wanted, since the best are often those that the shopper knows.
-_OVERFETCH = 4
 
 
 def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> DataFrame:
@@ -34,17 +32,16 @@ def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> D
     cutoff = clicks.agg(F.try_subtract(F.max("ts"), F.lit(held_out_hours * HOUR_MS))).scalar()
     earlier = clicks.where(F.col("ts") <= cutoff)
     history = materialize(earlier.groupBy("userid", "productid").agg(F.log1p(F.count("*")).alias("rating")))
-    new = _best_products(history, _OVERFETCH * k).join(history, ["userid", "productid"], "left_anti")
-    ranked = materialize(top_per_group(new, ["userid"], [F.desc("score"), "productid"], k))
+    ranked = _best_new_products(history, k)
     columns = ("userid", "rank", "productid", "score")
     return ranked.select(*columns).unionByName(_popular_fill(history, ranked, k).select(*columns))
 
 
-def _best_products(history: DataFrame, count: int) -> DataFrame:
-    """For each shopper, up to ``count`` products with a positive ``score``, known ones included."""
+def _best_new_products(history: DataFrame, k: int) -> DataFrame:
+    """For each shopper, up to ``k`` products that they have not clicked, by ``rank`` of a positive ``score``."""
     pairs = history.count()
     if not pairs:
-        return history.withColumnRenamed("rating", "score")
+        return history.withColumnRenamed("rating", "score").withColumn("rank", F.lit(1))
     users, products = materialize_all(_numbered(history, "userid", "user"), _numbered(history, "productid", "item"))
     ratings = lookup(lookup(history, users, ["userid"]), products, ["productid"])
     learner = ALS(rank=32, maxIter=8, regParam=0.3, alpha=10.0, implicitPrefs=True, seed=0)
@@ -61,8 +58,10 @@ def _best_products(history: DataFrame, count: int) -> DataFrame:
         F.col("userid").alias("probe"), anywhere, F.array_append("features", F.lit(0).cast("float")).alias("features")
     )
     index = VectorIndex.build(materialize(vectors), output_folder(history.sparkSession, None))
-    matches = index.search(tastes, count, by_category=False).where(F.col("similarity") > 0)
-    return matches.select("probe", "productid", "similarity").toDF("userid", "productid", "score")
+    known = history.select(F.col("userid").alias("probe"), "productid")
+    matches = index.search(tastes, k, by_category=False, known=known).where(F.col("grade") > 0)
+    # Ranks follow the grade, so an unrounded similarity could rise a little from one rank to the next.
+    return matches.withColumnRenamed("probe", "userid").withColumn("score", F.col("grade") / 1e9)
 
 
 def _numbered(history: DataFrame, key: str, name: str) -> DataFrame:
