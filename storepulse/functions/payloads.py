@@ -7,6 +7,7 @@ field is then converted and checked against its declared type.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _TEXT_OR_NUMBER_KIND = r"\A(STRING|BIGINT|DECIMAL|DOUBLE|VOID)"
 
 
@@ -33,7 +35,8 @@ def parse_framed(text: Column, schema: T.StructType) -> Column:
     That second element arrives intact only if the text is one complete object with nothing after it.
     """
     loose = T.StructType([T.StructField(field.name, _loose_type(field.dataType)) for field in schema])
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    ending = F.lit(f',{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]")
+    framed = F.concat(F.lit("["), _with_text_quoted(text, schema), *ending)
     return F.from_json(framed, T.ArrayType(loose.add(_END_MARK, T.LongType())), _STRICT_JSON)
 
 
@@ -87,6 +90,12 @@ def to_payload(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def _with_text_quoted(text: Column, schema: T.StructType) -> Column:
+    """Put quotes around a bare number in a text field, which the parser would respell: 1.50 as 1.5, 1e3 as 1000.0."""
+    names = "|".join(re.escape(field.name) for field in schema if isinstance(field.dataType, T.StringType))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+
+
 def _loose_type(kind: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(kind, (T.StringType, T.NumericType)) else T.VariantType()
 

@@ -26,6 +26,8 @@ REASONS = {
     '{"stock": 1}]': NOT_AN_OBJECT,
     '[{"stock": 1}]': NOT_AN_OBJECT,
     '{"stock": 007}': NOT_AN_OBJECT,
+    '{"name": 007}': NOT_AN_OBJECT,
+    '{"name": 1.}': NOT_AN_OBJECT,
     '{"price": NaN}': NOT_AN_OBJECT,
     '{"name": "cut': NOT_AN_OBJECT,
     '{"sizes_available": [1': NOT_AN_OBJECT,
@@ -58,6 +60,13 @@ def test_quoted_numbers_bare_text_and_lists_are_converted(spark):
     assert rows(decoded, *columns) == [("12", "é\n", 9.5, 7, (9, None, 9))]
 
 
+def test_a_bare_number_in_a_text_field_keeps_its_spelling(spark):
+    value = r'{"productid": 1e3, "name" : 1.50, "brand": "\"name\": 2.0", "category":-0, "price": 1.50}'
+    decoded = messages.accepted(check(spark, "inventory", [value]), "inventory")
+    columns = ("productid", "name", "brand", "category", "price")
+    assert rows(decoded, *columns) == [("1e3", "1.50", '"name": 2.0', "-0", 1.5)]
+
+
 def test_text_lists_take_numbers_but_no_nested_values(spark):
     values = [json.dumps({"attributes": attributes}) for attributes in (["a", 1, None], [["a"]], [True], "a")]
     decoded = messages.accepted(check(spark, "product-metadata", values), "product-metadata")
