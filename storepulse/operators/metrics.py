@@ -52,6 +52,12 @@ BY_SENSITIVITY, BY_CATEGORY, BY_AGENT = BREAKDOWNS = (
     "recommendations_total",
 )
 
+# The fields of the profiles that a sample reads.
+SAMPLED_USER_FIELDS = (
+    "userid active_interest_category price_sensitivity recent_searches recent_cart_adds total_orders avg_order_price"
+).split()
+SAMPLED_PRODUCT_FIELDS = "productid name category price sale_price on_sale stock stock_trend demand_score".split()
+
 # Dashboard panels and the gauge that each shows: single figures, full breakdowns, and lists with their length.
 FIGURE_PANELS = {
     "valid_users": "valid_user_profiles_total",

@@ -13,7 +13,10 @@ from storepulse.workspace import materialize_all, output_folder
 
 def metrics_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append one sample of all 14 business gauges to the table ``metrics``, and return that sample."""
-    users, products = materialize_all(current_users(spark, source), current_products(spark, source))
+    users, products = materialize_all(
+        current_users(spark, source).select(*metrics.SAMPLED_USER_FIELDS),
+        current_products(spark, source).select(*metrics.SAMPLED_PRODUCT_FIELDS),
+    )
     table, part = _samples(spark, output_folder(spark, output)), timestamped_part()
     table.append(metrics.metric_sample(users, products, read_table(spark, source, "recommendations")), part)
     return table.read([part])
