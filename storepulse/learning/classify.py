@@ -6,7 +6,7 @@ Each keeps part of its labelled rows out of training, marked 'test' in ``split``
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +76,7 @@ def price_sensitivity(clicks: DataFrame, carts: DataFrame, inventory: DataFrame)
 
     shares = [mean((rules.price_sensitivity(price) == label).cast("int")) for label, _ in SENSITIVITY_SCALE]
     browsing = lookup(touches, prices, ["productid"]).groupBy("userid")
-    features = browsing.agg(array_to_vector(F.array(mean(F.log(price / 100)), *shares)).alias("features"))
+    features = browsing.agg(F.array(mean(F.log(price / 100)), *shares).alias("features"))
 
     known = F.when(filled("avg_order_price"), F.col("price_sensitivity"))
     examples = features.join(user_orders(carts), "userid", "left").select(
@@ -90,16 +90,15 @@ def purchase_propensity(clicks: DataFrame, carts: DataFrame) -> DataFrame:
     examples = materialize(session_examples(clicks, carts))
     newest = examples.agg(F.max("last_ts")).first()[0] or 0
     is_recent = F.col("last_ts") > newest - _HELD_OUT_HOURS * HOUR_MS
-    examples = examples.select("*", _split(F.col("purchased"), is_recent)).withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("purchased").cast("double")}
-    )
+    purchased = F.col("purchased")
+    examples = examples.select("*", _split(purchased, is_recent), purchased.cast("double").alias("label"))
     training = examples.where(F.col("split") == TRAIN)
     rate = training.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         scored = examples.withColumn("probability", F.lit(0.5 if rate is None else rate))
     else:
-        scored = _logistic_regression().fit(training).transform(examples)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        _, log_odds = _fit_margins(training)
+        scored = examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     return scored.select(*SESSION, "last_ts", "split", "purchased", "probability")
 
 
@@ -133,8 +132,19 @@ def _split(label: Column, held_out: Column) -> Column:
     return F.when(label.isNull(), UNLABELLED).when(held_out, TEST).otherwise(TRAIN).alias("split")
 
 
-def _logistic_regression() -> LogisticRegression:
-    return LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
+def _fit_margins(training: DataFrame) -> list[Column]:
+    """Fit a logistic regression of ``label`` on the array ``features``, and return each label's score as a column.
+
+    Only the coefficients go to the tasks. A fitted model of two labels holds its session through its training summary,
+    and a session that has observed any metric cannot be serialised.
+    """
+    learner = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
+    model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    margins = [
+        sum(F.col("features")[place] * weight for place, weight in enumerate(weights)) + intercept
+        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), map(float, model.interceptVector))
+    ]
+    return margins if len(margins) > 1 else [F.lit(0.0), *margins]
 
 
 def _category_models(training: DataFrame) -> DataFrame:
@@ -160,5 +170,6 @@ def _classify(examples: DataFrame, known: str, predicted: str, default: str) ->
     if len(classes) < 2:
         return examples.select(*kept, F.lit(classes[0] if classes else default).alias(predicted))
     labelled = training.withColumn("label", F.array_position(F.lit(classes), F.col(known)) - 1.0)
-    model = _logistic_regression().fit(labelled)
-    return model.transform(examples).select(*kept, F.lit(classes)[F.col("prediction").cast("int")].alias(predicted))
+    margins = F.array(*_fit_margins(labelled))
+    likeliest = F.array_position(margins, F.array_max(margins)).cast("int")
+    return examples.select(*kept, F.element_at(F.lit(classes), likeliest).alias(predicted))

@@ -7,6 +7,8 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from storepulse.learning.classify import session_examples
 from storepulse.learning.text_encoder import TextEncoder
@@ -75,6 +77,24 @@ def test_purchase_propensity(spark, source, is_learnable):
         assert np.mean(np.sign(bought[:, None] - others) / 2 + 0.5) >= 0.72
 
 
+def test_models_of_two_labels_score_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    visit = {"session_id": "s", "ts": at(0)}
+    kinds = [{"event_type": "search", "productid": "cheap"}, {"event_type": "add_to_cart", "productid": "dear"}]
+    orders = [{"action": "return", "price": 10.0}, {"action": "purchase", "price": 900.0}]
+    clicks = [{"userid": n, **visit, **kinds[n % 2]} for n in range(40)]
+    source = write_store(
+        tmp_path,
+        clickstream=[*clicks, {**clicks[0], "session_id": "later", "ts": at(3 * 86400)}],
+        cart_updates=[{"userid": n, "ts": at(60), **orders[n % 2]} for n in range(40)],
+        inventory=[{"productid": "cheap", "price": 10.0}, {"productid": "dear", "price": 900.0}],
+    )
+    sessions = rows(jobs.learned_purchase_propensity(spark, source), "purchased", "probability")
+    assert len(sessions) == 41 and all(abs(purchased - probability) < 0.1 for purchased, probability in sessions)
+    shoppers = rows(jobs.learned_price_sensitivity(spark, source), "userid", "predicted_sensitivity")
+    assert shoppers == [(n, "low" if n % 2 else "high") for n in range(40)]
+
+
 def test_session_features_ignore_everything_after_the_last_click(spark):
     def features(later_clicks, later_carts):
         clicks = [{"userid": 1, "session_id": name, "ts": at(seconds)} for name, seconds in (("other", 0), ("own", 9))]
