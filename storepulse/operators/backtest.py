@@ -10,7 +10,7 @@ from storepulse.functions.nulls import filled
 from storepulse.operators import recommend
 from storepulse.operators.catalog import SEGMENT, by_demand, product_catalog, segment_offers
 from storepulse.operators.frames import stack
-from storepulse.operators.history import leaders_at
+from storepulse.operators.history import leaders_at_sparse_ticks
 from storepulse.operators.intent import intent_runs
 from storepulse.operators.joins import as_of, lookup
 from storepulse.operators.orders import with_prior_orders
@@ -42,7 +42,7 @@ def backtest(
 
     moment = [*SEGMENT, "tick"]
     offers = segment_offers(versions).select(*moment, "until", "productid", "demand_score")
-    leaders = leaders_at(shoppers.select(*moment).distinct(), offers, SEGMENT, by_demand(), 1)
+    leaders = leaders_at_sparse_ticks(shoppers.select(*moment).distinct(), offers, SEGMENT, by_demand(), 1)
     fallbacks = lookup(shoppers, leaders, moment).select("purchase", "query", F.col("productid").alias("fallback"))
 
     picked = F.coalesce("match", "fallback")

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import tick_of
+from storepulse.operators.frames import stack
 from storepulse.operators.joins import lookup
-from storepulse.operators.ordered import running_min, top_per_group, with_running
+from storepulse.operators.ordered import running_min, running_sum, top_per_group, with_running
 from storepulse.operators.snapshots import latest_per_key
+from storepulse.workspace import materialize
 
 
 def validity(versions: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -55,9 +57,33 @@ def leaders_at(
 
     covering = ticks.withColumn("level", F.explode(F.lit(list(range(levels)))))
     covering = covering.withColumn("block", _block(F.col("tick"), level))
-    contenders = lookup(covering, block_leaders, [*groups, "level", "block"], "inner")
+    # The planner does not see that the levels multiply the rows of both sides, and would broadcast one of them.
+    contenders = lookup(covering, block_leaders.hint("merge"), [*groups, "level", "block"], "inner")
     return top_per_group(contenders, [*groups, "tick"], order, k).drop("level", "block")
 
 
+def leaders_at_sparse_ticks(
+    ticks: DataFrame, lifetimes: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """``leaders_at`` for ticks that lie far apart, such as the microseconds at which something happened.
+
+    Time is counted in the group's own ticks, so the number of block lengths follows how many ticks there are rather
+    than the time that they span, and a version that lives between two of them makes no block at all.
+    """
+    lifetimes = materialize(lifetimes.withColumn("_version", F.monotonically_increasing_id()))
+    edges = lifetimes.select(*groups, "_version", F.posexplode(F.array("tick", "until")).alias("_edge", "tick"))
+    timeline, is_asked = stack(edges.where(F.col("tick").isNotNull()), ticks), F.col("_edge").isNull()
+    earlier = running_sum(is_asked.cast("int"))
+    counted = materialize(with_running(timeline, groups, ["tick", is_asked], inclusive=False, _number=earlier))
+
+    def number_at(edge: int) -> Column:
+        return F.max(F.when(F.col("_edge") == edge, F.col("_number")))
+
+    spans = counted.where(~is_asked).groupBy("_version").agg(number_at(0).alias("tick"), number_at(1).alias("until"))
+    renumbered = lifetimes.drop("tick", "until").join(spans.hint("merge"), "_version").drop("_version")
+    asked = counted.where(is_asked).select(*groups, F.col("tick").alias("_asked"), F.col("_number").alias("tick"))
+    return leaders_at(asked, renumbered, groups, order, k).withColumn("tick", F.col("_asked")).drop("_asked")
+
+
 def _block(tick: Column, level: Column) -> Column:
     return F.call_function("shiftright", tick, level)
