@@ -22,6 +22,11 @@ Similarity = Callable[[pa.Array], Scorer]
 
 # Matrices are worked on in pieces of about this many cells, which stay in the processor's cache.
 _MATRIX_CELLS = 1 << 18
+# So many probes choose their cells together, and so many, a multiple of 8, are screened together.
+_CHOOSING_ROWS = 128
+_SCREENED_ROWS = 2000
+# A cell with more products than this, which copies of one vector can make, is scored in parts.
+_PART_ROWS = 512
 
 
 def as_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
@@ -148,6 +153,81 @@ def nearest_cells(
     return as_lists(chosen)
 
 
+def choose_cells(
+    probes: pa.Table, cells: pa.Table, centroids: np.ndarray, regions: int, count: int, shelf_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """Each probe once for every ``shelf`` that holds any of its ``count`` nearest cells in its nearest ``regions``.
+
+    A shelf is ``shelf_cells`` cells in order of ``number``, and the row's ``itinerary`` has one bit for each of them.
+    A cell's name is in ``productid``; among equally near cells the lower name comes first.
+    """
+    probes, cells = probes.select(["probe", "category", "features"]).combine_chunks(), cells.sort_by("productid")
+    for rows, listed in _by_category(probes["category"].fill_null(""), cells["category"]):
+        vectors = probes["features"].take(rows).combine_chunks()
+        directions = unit_rows(as_matrix(cells["features"].take(listed)))
+        shelf, place = np.divmod(cells["number"].to_numpy()[listed], shelf_cells)
+        stocked, region = np.unique(cells["region"].to_numpy()[listed], return_inverse=True)
+        nearest = as_matrix(nearest_cells(centroids[stocked], [], regions, vectors), np.int32)
+        # Probes with the same nearest region have most of their other regions in common too.
+        for piece in _pieces(np.argsort(nearest[:, 0]), _CHOOSING_ROWS):
+            is_open = np.zeros((len(piece), len(stocked)), bool)
+            np.put_along_axis(is_open, nearest[piece], True, 1)
+            near = np.flatnonzero(is_open.any(axis=0)[region])
+            grades = _grades(unit_rows(as_matrix(vectors.take(piece))) @ directions[near].T)
+            grades[~is_open.take(region[near], axis=1)] = -np.inf
+            shelves, own_shelf = np.unique(shelf[near], return_inverse=True)
+            chosen = np.zeros((len(piece), len(shelves), 64 * math.ceil(shelf_cells / 64)), bool)
+            chosen[:, own_shelf, place[near]] = _is_leading(grades, count)
+            bits = np.packbits(chosen, axis=2).view(np.int64)
+            visitor, stop = np.nonzero(bits.any(axis=2))
+            stops = probes.take(rows[piece[visitor]]).append_column("shelf", pa.array(shelves[stop]))
+            yield from stops.append_column("itinerary", as_lists(bits[visitor, stop])).to_batches()
+
+
+def best_on_shelf(probes: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Each probe's ``k`` best items by cosine, among those whose cell's ``place`` is set in its ``itinerary``.
+
+    Categories, ``known`` products and equal grades are treated as in ``best_matches``.
+    """
+    vectors = items["features"].combine_chunks()
+    for rows, stocked in _by_category(probes["category"], items["category"]):
+        stocked = stocked[pc.sort_indices(items["productid"].take(stocked)).to_numpy()]
+        ids, places = items["productid"].take(stocked).combine_chunks(), items["place"].to_numpy()[stocked]
+        features, itineraries = (probes[name].take(rows).combine_chunks() for name in ("features", "itinerary"))
+        has_known = "known" in probes.column_names
+        known = probes["known"].take(rows).combine_chunks() if has_known else pa.nulls(len(rows), pa.list_(ids.type))
+        parts = [part for cell in _rows_by_code(places).values() for part in _pieces(cell, _PART_ROWS)]
+        rough = [unit_rows(as_matrix(vectors.take(stocked[part]))).astype(np.float32) for part in parts]
+        hopes = _screen(features, itineraries, known, ids, places, parts, rough, k)
+
+        best, scores = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), -np.inf)
+        for part, hopeful in zip(parts, hopes):
+            score, part_ids = vector_cosines(vectors.take(stocked[part])), ids.take(part)
+            for piece in _pieces(np.flatnonzero(np.unpackbits(hopeful).view(bool)), _MATRIX_CELLS // len(part)):
+                top, found = _top_columns(_struck_out(score(features.take(piece)), known.take(piece), part_ids), k)
+                top, found = np.hstack([best[piece], part[top]]), np.hstack([scores[piece], found])
+                order = np.lexsort((top, -_grades(found)))[:, :k]
+                best[piece], scores[piece] = np.take_along_axis(top, order, 1), np.take_along_axis(found, order, 1)
+        kept = np.isfinite(scores)
+        yield pa.record_batch(
+            {
+                "probe": probes["probe"].combine_chunks().take(rows[np.nonzero(kept)[0]]),
+                "productid": ids.take(best[kept]),
+                "similarity": scores[kept],
+                "grade": _grades(scores[kept]).astype(np.int64),
+            }
+        )
+
+
+def in_order_of_likeness(vectors: np.ndarray) -> np.ndarray:
+    """The same rows with alike ones close together, by halving them again and again across their widest spread."""
+    if len(vectors) <= 2:
+        return vectors
+    centred = np.nan_to_num(vectors - vectors.mean(axis=0))
+    order = np.argsort(centred @ np.linalg.svd(centred, full_matrices=False)[2][0], kind="stable")
+    return np.concatenate([in_order_of_likeness(vectors[half]) for half in np.array_split(order, 2)])
+
+
 def cell_sums(blocks: Iterable[pa.Array], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The sum of the unit vectors that lie nearest to each centroid, as numbered matrix rows."""
     total, used = np.zeros(centroids.shape), np.zeros(len(centroids), bool)
@@ -289,6 +369,61 @@ def _top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(columns, axis=1), np.stack(found, axis=1)
 
 
+def _is_leading(grades: np.ndarray, count: int) -> np.ndarray:
+    """Flags for each row's ``count`` highest finite grades, lower columns first among equals."""
+    count = min(count, grades.shape[1])
+    last = np.partition(grades, -count, axis=1)[:, [-count]]
+    above, level = grades > last, (grades == last) & np.isfinite(last)
+    return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= count - above.sum(axis=1, keepdims=True)))
+
+
+def _screen(
+    features: pa.Array,
+    itineraries: pa.Array,
+    known: pa.Array,
+    ids: pa.Array,
+    places: np.ndarray,
+    parts: list[np.ndarray],
+    rough: list[np.ndarray],
+    k: int,
+) -> np.ndarray:
+    """For each part of a cell, one bit per probe: whether the probe visits it and may find one of its ``k`` best there.
+
+    Parts are scored in single precision, on their ``rough`` unit vectors. One is ruled out only if ``k`` others, none
+    with a known product, each hold an item that beats all of its own by more than rounding can explain.
+    """
+    part_of = np.empty(len(ids), np.int64)
+    part_of[np.concatenate(parts)] = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    byte, bit = np.divmod(places[[part[0] for part in parts]], 8)
+    masks, hopes = (128 >> bit).astype(np.uint8)[:, None], []
+    for start in range(0, len(features), _SCREENED_ROWS):
+        vectors, bits, lists = (column.slice(start, _SCREENED_ROWS) for column in (features, itineraries, known))
+        directions = unit_rows(as_matrix(vectors)).astype(np.float32)
+        visited = (np.ascontiguousarray(as_matrix(bits, np.int64).view(np.uint8).T)[byte] & masks) > 0
+        peaks = np.full((max(len(parts), k), len(directions)), -np.inf, np.float32)
+        for part in np.flatnonzero(visited.any(axis=1)):
+            (rows,) = visited[part].nonzero()
+            peaks[part, rows] = (rough[part] @ directions.take(rows, axis=0).T).max(axis=0)
+        sure, passed_over = peaks.T.copy(), pc.index_in(pc.list_flatten(lists), ids).fill_null(-1).to_numpy()
+        sure[_parent_rows(lists)[passed_over >= 0], part_of[passed_over[passed_over >= 0]]] = -np.inf
+        sure.sort(axis=1)
+        to_beat = sure[:, -k] - 4 * directions.shape[1] * np.finfo(np.float32).eps
+        hopes.append(np.packbits(visited & ~(peaks[: len(parts)] < to_beat), axis=1))
+    return np.hstack(hopes)
+
+
+def _by_category(wanted: pa.ChunkedArray, held: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each category on both sides, the rows that want it and those that hold it. Null wants any."""
+    names = pc.dictionary_encode(wanted.combine_chunks())
+    stocked = _rows_by_code(pc.index_in(held, names.dictionary).fill_null(-2).to_numpy()) | {-1: np.arange(len(held))}
+    filters = _rows_by_code(names.indices.fill_null(-1).to_numpy())
+    return [(rows, stocked[code]) for code, rows in filters.items() if len(stocked.get(code, ()))]
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
 def _rows_by_code(codes: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(codes, kind="stable")
     values, starts = np.unique(codes[order], return_index=True)

@@ -7,7 +7,7 @@ The results have ``probe``, ``rank``, ``productid``, ``similarity`` and ``grade`
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +29,9 @@ BROADCAST_PROBE_BYTES = 32_768
 # About this many probes meet this many items in one tile.
 TILE_ROWS = 8192
 
+# From the probes and the items of one tile to its results.
+TileStep = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
+
 
 def top_matches(
     probes: DataFrame,
@@ -71,41 +74,58 @@ def top_matches_by_cell(
 ) -> DataFrame:
     """The ``k`` most similar items for each probe among those that share a ``cell`` with one of its rows.
 
-    Each side of a cell is hashed into as many shards as its measured size needs, and every pair of shards is one
-    tile. So a crowded cell becomes many tasks of bounded size. Both inputs are read twice; pass stored ones.
-    If the probes have a list ``known``, each row passes over the products in it.
+    Both inputs are read twice; pass stored ones. If the probes have a list ``known``, each row passes over the
+    products in it.
+    """
+
+    def score(probe_block: pa.Table, item_block: pa.Table) -> Iterator[pa.RecordBatch]:
+        return best_matches(probe_block, [item_block], similarity, k)
+
+    probes = probes.select("cell", "probe", "category", "features", *{"known"}.intersection(probes.columns))
+    items = items.select("cell", "productid", "category", "features")
+    return top_matches_in_tiles(probes, items, "cell", score, k, tile_rows, tile_items or tile_rows)
+
+
+def top_matches_in_tiles(
+    probes: DataFrame, items: DataFrame, key: str, score: TileStep, k: int, tile_rows: int, tile_items: int
+) -> DataFrame:
+    """Each probe's ``k`` best among the matches that ``score`` finds in the tiles of ``map_tiles``."""
+    return _best(map_tiles(probes, items, key, score, _match_schema(probes), tile_rows, tile_items), k)
+
+
+def map_tiles(
+    probes: DataFrame, items: DataFrame, key: str, step: TileStep, schema: T.StructType, tile_rows: int, tile_items: int
+) -> DataFrame:
+    """Run ``step`` on tiles of about ``tile_rows`` probes and ``tile_items`` items that have the same ``key``.
+
+    Each side of a key is hashed into as many shards as its measured size needs, and every pair of shards is one
+    tile. So a crowded key becomes many tasks of bounded size.
     """
 
     def shards(side: DataFrame, name: str, rows: int) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / rows).alias(name))
-
-    item_shards = shards(items, "item_shards", tile_items or tile_rows)
-    layout = materialize(shards(probes, "probe_shards", tile_rows).join(item_shards, "cell"))
-
-    def tiled(side: DataFrame, identity: str, own: str, other: str, *carried: str):
-        tiles = lookup(side, layout, ["cell"], "inner").select(
-            "cell",
-            identity,
-            "category",
-            "features",
-            *carried,
+        return side.groupBy(key).agg(F.ceil(F.count("*") / rows).alias(name))
+
+    layout = materialize(shards(probes, "probe_shards", tile_rows).join(shards(items, "item_shards", tile_items), key))
+
+    def tiled(side: DataFrame, identity: str, own: str, other: str):
+        tiles = lookup(side, layout, [key], "inner").select(
+            *side.columns,
             F.pmod(F.xxhash64(identity), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other),
         )
-        tile = ("cell", "probe_shard", "item_shard")
+        tile = (key, "probe_shard", "item_shard")
         return spread(tiles.toDF(*tiles.columns), *tile).groupBy(*tile)
 
-    schema = _match_schema(probes)
     nothing = to_arrow_schema(schema).empty_table()
 
-    def score(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        found = list(best_matches(probe_block, [item_block], similarity, k))
+    def run(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
+        found = list(step(probe_block, item_block))
         return pa.Table.from_batches(found) if found else nothing
 
-    tiles = tiled(probes, "probe", "probe_shard", "item_shard", *{"known"}.intersection(probes.columns)).cogroup(
+    tiles = tiled(probes, "probe", "probe_shard", "item_shard").cogroup(
         tiled(items, "productid", "item_shard", "probe_shard")
     )
-    return _best(tiles.applyInArrow(score, schema), k)
+    return tiles.applyInArrow(run, schema)
 
 
 def _top_matches_by_category(

@@ -4,13 +4,17 @@ Vectors are grouped into regions around k-means centroids, and tasks split each
 regions' centroids go to every task; those of the cells are a table, so cells stay small however large the catalog is.
 A search picks its nearest regions, then their nearest cells, and scores only those. How many of each it must take
 depends on how clustered the vectors are, so that is measured for every set of searches.
+
+A larger catalog often takes more visits, so a visit is never a row. Alike regions have neighbouring numbers, and their
+cells lie side by side on shelves of thousands. A probe travels once to each shelf that it needs, with a bit per cell.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +29,18 @@ from storepulse.operators.joins import lookup
 from storepulse.operators.kernels import (
     as_lists,
     as_matrix,
+    best_on_shelf,
     cell_sums,
+    choose_cells,
     distinct_directions,
+    in_order_of_likeness,
     nearest_cells,
     split_into_cells,
     unit_rows,
     vector_cosines,
 )
-from storepulse.operators.nearest import top_matches, top_matches_by_cell
-from storepulse.operators.ordered import top_per_group
+from storepulse.operators.nearest import map_tiles, top_matches, top_matches_by_cell, top_matches_in_tiles
+from storepulse.operators.ordered import top_per_group, with_rank
 from storepulse.operators.search import QUESTION, as_questions, has_direction, vector_probes
 from storepulse.settings import SEARCH_RESULTS
 from storepulse.sources.sinks import KeyedTable
@@ -51,6 +58,14 @@ _SAMPLED_PROBES = 512
 # A probe's best products are often known to it, so such a search reaches as far as this many times its results lie.
 _KNOWN_REACH = 4
 _EVERY_CELL = 2**31 - 1
+# Regions whose numbers differ only in so many low bits form a zone. A task ranks a zone's cells for its probes.
+_ZONE_BITS = 9
+_ZONE_TILE_PROBES, _ZONE_TILE_CELLS = 1 << 14, 1 << 16
+# A shelf holds about this many vectors at most, and no more than this many numbers, which is 64 MB.
+_SHELF_VECTORS, _SHELF_NUMBERS = 1 << 19, 1 << 24
+# A probe's row on a shelf, with the matches that come back, weighs about as much as this many products.
+_PROBE_WEIGHT = 4
+_LEAST_TILE_PROBES = 1024
 _ROW = "region int, cell string, productid string, category string, embedding array<float>"
 
 
@@ -107,16 +122,28 @@ class VectorIndex:
 
         Only regions and cells that hold a product of the probe's category count, and at least ``k`` of each are
         visited, so a probe gets ``k`` products if its category has that many. The ``known`` pairs of ``probe`` and
-        ``productid`` are passed over; they travel cell by cell, so a probe may know any number of products.
+        ``productid`` are passed over; they travel shelf by shelf, so a probe may know any number of products.
         """
         probes = materialize(probes.select("probe", "category", "features"))
         visits = self.visits_for(probes, k, recall, by_category, 1 if known is None else _KNOWN_REACH)
-        itineraries = self._nearest_cells(probes, visits, by_category).drop("rank")
+        names = self.cells.where(F.col("category") == "").select("region", "cell")
+        ranked = with_rank(names, [], ["region", "cell"], "rank")
+        numbers = materialize(ranked.select("cell", (F.col("rank") - 1).alias("number")))
+        cores = probes.sparkSession.sparkContext.defaultParallelism
+        room = min(_SHELF_VECTORS, _SHELF_NUMBERS // self.centroids.shape[1])
+        shelf_cells = _shelf_cells(numbers.count(), probes.count(), cores, room)
+
+        stops = materialize(self._stops(probes, numbers, visits, by_category, shelf_cells))
+        tile_rows = min(max(math.ceil(stops.count() / cores), _LEAST_TILE_PROBES), math.ceil(room / 2))
+        shelf, place = F.floor(F.col("number") / shelf_cells), F.col("number") % shelf_cells
+        items = lookup(self._items(), numbers, ["cell"], "inner").select(
+            "productid", "category", "features", shelf.alias("shelf"), place.alias("place")
+        )
         if known is not None:
-            placed = lookup(known, self.postings.select("productid", "cell"), ["productid"], "inner")
-            lists = placed.groupBy("probe", "cell").agg(F.collect_set("productid").alias("known"))
-            itineraries = itineraries.join(lists, ["probe", "cell"], "left")
-        return top_matches_by_cell(materialize(itineraries.join(probes, "probe")), self._items(), vector_cosines, k)
+            placed = lookup(known, items.select("productid", "shelf"), ["productid"], "inner")
+            lists = placed.groupBy("probe", "shelf").agg(F.collect_set("productid").alias("known"))
+            stops = stops.join(lists, ["probe", "shelf"], "left")
+        return top_matches_in_tiles(stops, items, "shelf", partial(best_on_shelf, k=k), k, tile_rows, room * 5 // 4)
 
     def visits_for(
         self, probes: DataFrame, k: int, recall: float = RECALL, by_category: bool = True, reach: int = 1
@@ -141,6 +168,32 @@ class VectorIndex:
     def _items(self) -> DataFrame:
         return self.postings.withColumnRenamed("embedding", "features")
 
+    def _stops(
+        self, probes: DataFrame, numbers: DataFrame, visits: Visits, by_category: bool, shelf_cells: int
+    ) -> DataFrame:
+        """Each probe with every ``shelf`` that it needs and its ``itinerary`` there.
+
+        A probe whose regions lie in several zones makes all of its ``visits`` in each of them.
+        """
+        shared, (regions, count) = probes.sparkSession.sparkContext.broadcast(self.centroids), visits
+
+        def choose(probe_block: pa.Table, cell_block: pa.Table) -> Iterator[pa.RecordBatch]:
+            return choose_cells(probe_block, cell_block, shared.value, regions, count, shelf_cells)
+
+        def zone(region: Column) -> Column:
+            return F.shiftright(region, _ZONE_BITS)
+
+        if len(self.centroids) > 1 << _ZONE_BITS:
+            zones = F.explode(F.array_distinct(F.transform("regions", zone))).alias("zone")
+            zoned = materialize(self._route(probes, regions, by_category).select(*probes.columns, zones))
+        else:
+            zoned = probes.withColumn("zone", F.lit(0))
+        listed = lookup(self.cells.drop("productid"), numbers, ["cell"], "inner")
+        cells = listed.withColumnsRenamed({"cell": "productid", "embedding": "features"})
+        cells = cells.withColumn("zone", zone(F.col("region")))
+        schema = T.StructType([*probes.schema, *T.StructType.fromDDL("shelf long, itinerary array<long>")])
+        return map_tiles(zoned, cells, "zone", choose, schema, _ZONE_TILE_PROBES, _ZONE_TILE_CELLS)
+
     def _nearest_cells(self, probes: DataFrame, visits: Visits, by_category: bool) -> DataFrame:
         """Each ``probe`` with the ``cell`` of every ``rank``. This is a search one level up, with cells as products."""
         routed = materialize(self._route(probes, visits.regions, by_category))
@@ -190,7 +243,8 @@ def product_neighbours(product_vectors: DataFrame, index_path: str, k: int = SEA
     probes = delegates.where(F.col("rank") == 1).withColumnRenamed("embedding", "features")
     matches = VectorIndex.build(delegates, index_path).search(probes, k + 1, by_category=False)
 
-    entry = F.struct((-F.col("similarity")).alias("distance"), F.col("productid").alias("neighbour_id"))
+    # Copies of a vector can differ in the last bit of their cosines, which must not decide their order.
+    entry = F.struct((-F.round("similarity", 13)).alias("distance"), F.col("productid").alias("neighbour_id"))
     lists = matches.groupBy("probe").agg(F.sort_array(F.collect_list(entry)).alias("closest"))
     others = F.slice(F.filter("closest", lambda match: match["neighbour_id"] != F.col("productid")), 1, k)
     listed = lookup(products.select("productid", "probe"), lists, ["probe"], "inner")
@@ -202,6 +256,16 @@ def product_neighbours(product_vectors: DataFrame, index_path: str, k: int = SEA
     )
 
 
+def _shelf_cells(cells: int, probes: int, cores: int, room: int) -> int:
+    """How many cells to put on a shelf that has ``room`` for so many vectors.
+
+    Every core needs a tile. More shelves mean more copies of the probes, and fewer mean more copies of the products.
+    """
+    balanced = math.sqrt(cores * cells * VECTORS_PER_CELL / (_PROBE_WEIGHT * max(probes, 1)))
+    shelves = max(1, min(round(balanced), cores), math.ceil(cells * VECTORS_PER_CELL / room))
+    return max(1, math.ceil(cells / shelves))
+
+
 def _train_centroids(vectors: DataFrame, regions: int | None) -> np.ndarray:
     """A few steps of spherical k-means over all vectors. The regions need only be even, not converged."""
     regions = max(1, min(regions or vectors.count() // VECTORS_PER_REGION, MAX_REGIONS))
@@ -211,7 +275,7 @@ def _train_centroids(vectors: DataFrame, regions: int | None) -> np.ndarray:
     centroids = distinct_directions(seeds)
     for _ in range(_TRAINING_ITERATIONS if len(centroids) > 1 else 0):
         centroids = _move_centroids(vectors.select("embedding"), centroids)
-    return centroids
+    return in_order_of_likeness(centroids)
 
 
 def _in_cells(placed: DataFrame) -> DataFrame:

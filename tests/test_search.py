@@ -209,3 +209,37 @@ def test_a_search_through_many_regions_keeps_categories_and_passes_over_known_pr
     assert len(set(found)) == 1000 and set(found).isdisjoint(pairs)
     assert all(int(probe) % 3 == int(productid) % 3 for probe, productid in found)
     assert sum(productid in best[int(probe)][8:13] for probe, productid in found) >= 950
+
+
+def shuffled_rows(job) -> int:
+    """How many rows go into the tiles of a job, on the side of the probes and of the products together."""
+    spread, counts = nearest.spread, []
+
+    def counting(tiles, *keys):
+        counts.append(tiles.count())
+        return spread(tiles, *keys)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(nearest, "spread", counting)
+        job()
+    return sum(counts)
+
+
+def test_visiting_every_cell_takes_no_more_than_a_few_rows_per_product(spark, output, monkeypatch):
+    monkeypatch.setattr(VectorIndex, "visits_for", lambda *_: vector_index.Visits(1, 1000))
+    products = as_products(spark, np.random.default_rng(0).normal(size=(6000, 16)))
+    assert shuffled_rows(lambda: product_neighbours(products, output)) <= 10 * 6000
+
+
+def test_a_search_of_all_cells_is_exact_across_many_zones_and_shelves(spark, output, monkeypatch, many_partitions):
+    for name, value in {"_ZONE_BITS": 1, "_ZONE_TILE_CELLS": 3, "_SHELF_VECTORS": 300}.items():
+        monkeypatch.setattr(vector_index, name, value)
+    monkeypatch.setattr(VectorIndex, "visits_for", lambda *_: vector_index.Visits(6, 1000))
+    vectors = np.random.default_rng(0).integers(1, 5, size=(2500, 5)).astype(float)
+    vectors[::3] = vectors[0]
+    products = as_products(spark, vectors)
+    probes = products.toDF("probe", "category", "features").where("probe < 200")
+    exact = top_matches(probes, products.withColumnRenamed("embedding", "features"), vector_cosines, 5)
+    known, rest = exact.where("rank <= 3").select("probe", "productid"), exact.where("rank > 3")
+    found = VectorIndex.build(products, output, regions=6).search(probes, 2, known=known)
+    assert rows(found, "probe", "productid", "grade") == rows(rest, "probe", "productid", "grade")
