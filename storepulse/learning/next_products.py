@@ -20,7 +20,8 @@ from storepulse.operators.ordered import top_per_group, with_rank
 from storepulse.operators.vector_index import VectorIndex
 from storepulse.workspace import materialize, materialize_all, output_folder
 
-_PAIRS_PER_BLOCK = 2_000_000
+# Every iteration sends a factor to each block that needs it, so blocks are large: about 100 MB of ratings each.
+_PAIRS_PER_BLOCK = 8_000_000
 
 
 def next_products(clicks: DataFrame, k: int = 10, held_out_hours: int = 24) -> DataFrame:

@@ -231,6 +231,14 @@ def test_visiting_every_cell_takes_no_more_than_a_few_rows_per_product(spark, ou
     assert shuffled_rows(lambda: product_neighbours(products, output)) <= 10 * 6000
 
 
+def test_known_products_in_every_cell_add_no_rows_to_the_tiles(spark, output, monkeypatch):
+    monkeypatch.setattr(VectorIndex, "visits_for", lambda *_: vector_index.Visits(1, 1000))
+    products = as_products(spark, np.random.default_rng(0).normal(size=(3000, 16)))
+    index, probes = VectorIndex.build(products, output), products.toDF("probe", "category", "features")
+    known = probes.select("probe", F.explode(F.lit([str(n) for n in range(100)])).alias("productid"))
+    assert shuffled_rows(lambda: index.search(probes, 10, by_category=False, known=known)) <= 10 * 3000
+
+
 def test_a_search_of_all_cells_is_exact_across_many_zones_and_shelves(spark, output, monkeypatch, many_partitions):
     for name, value in {"_ZONE_BITS": 1, "_ZONE_TILE_CELLS": 3, "_SHELF_VECTORS": 300}.items():
         monkeypatch.setattr(vector_index, name, value)
