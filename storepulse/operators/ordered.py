@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.nulls import or_zero
@@ -88,9 +88,9 @@ def _sliced_with_carry(
 ) -> DataFrame:
     """Add ``_slice``, ``_row`` and, as ``_before_<name>``, each aggregate over the group's rows in earlier slices."""
     # The cuts come from a sample, so the sorted rows are stored before anything relies on where they fell.
-    placed, seen = df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()), Observation()
-    stored = checkpointed(placed.observe(seen, or_zero(F.max("_place")).alias("last")))
-    slices, place = (seen.get["last"] >> _ROW_BITS) + 1, F.col("_place")
+    stored = checkpointed(df.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id()))
+    # Counting the slices with an Observation would leave the session unserialisable, which breaks MLlib's models.
+    slices, place = stored.rdd.getNumPartitions(), F.col("_place")
     sliced = stored.withColumns(
         {"_slice": F.shiftright(place, _ROW_BITS).cast("int"), "_row": place.bitwiseAND((1 << _ROW_BITS) - 1)}
     )

@@ -7,6 +7,8 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -95,6 +97,25 @@ def test_models_of_two_labels_score_in_a_session_that_has_observed_metrics(spark
     assert shoppers == [(n, "low" if n % 2 else "high") for n in range(40)]
 
 
+def test_purchase_propensity_leaves_the_session_able_to_apply_mllib_models(spark, tmp_path):
+    clicks = [
+        {"userid": n, "session_id": "s", "ts": at(0), "event_type": "add_to_cart" if n % 2 else "search"}
+        for n in range(40)
+    ]
+    source = write_store(
+        tmp_path,
+        clickstream=[*clicks, {**clicks[0], "session_id": "later", "ts": at(3 * 86400)}],
+        cart_updates=[{"userid": n, "ts": at(60), "action": "purchase"} for n in range(1, 40, 2)],
+    )
+    # Other tests observe metrics in the shared session.
+    scored = jobs.learned_purchase_propensity(spark.newSession(), source)
+    examples = scored.select(
+        F.col("purchased").cast("double").alias("label"), array_to_vector(F.array("probability")).alias("features")
+    )
+    calibrated = LogisticRegression(maxIter=5).fit(examples).transform(examples)
+    assert rows(calibrated.select("label", "prediction")) == [(0.0, 0.0)] * 21 + [(1.0, 1.0)] * 20
+
+
 def test_session_features_ignore_everything_after_the_last_click(spark):
     def features(later_clicks, later_carts):
         clicks = [{"userid": 1, "session_id": name, "ts": at(seconds)} for name, seconds in (("other", 0), ("own", 9))]
