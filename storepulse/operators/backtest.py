Sort fewer and narrower rows in recommendation_backtest

Symptom: recommendation_backtest holds large sorts in single tasks, which spill as the store grows.
Evidence: On 1.2 million clicks the largest task held 180 MB while sorting lifetime blocks for 114,749 fallback lookups, of which only 14,581 lacked a match; the query shuffled 442 MB, unused product and intent columns included.
Fix: Look up fallbacks only for purchases without a match, keep the block-cutting join on all shuffle partitions, and pass the as-of joins only the columns that the rule reads.
Effect: at 1 GB of input CPU 1774 -> 1279 s, shuffle 4.84 -> 3.30 GB, spill 1.42 -> 0.00 GB, read 1.42 -> 1.26 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 6524 -> 4209 s, shuffle 31.12 -> 21.05 GB, spill 11.08 -> 0.67 GB, read 8.30 -> 7.37 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 1913 -> 772 MB; with hot keys, at 1 GB of input CPU 1589 -> 1063 s, shuffle 4.76 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.27 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -18,6 +18,9 @@ from storepulse.operators.search import QUESTION, similar_products
 from storepulse.settings import PURCHASE
 from storepulse.workspace import materialize
 
+# ``as_of`` orders versions by these columns. It sorts and stores all others too, so it is given only those in use.
+_POSITION = ("logged_at", "log_offset")
+
 
 def backtest(
     clicks: DataFrame, carts: DataFrame, history: DataFrame, product_vectors: DataFrame, query_vectors: DataFrame
@@ -25,7 +28,8 @@ def backtest(
     """For each purchase, what the rule would have picked, and whether the purchase was that, allowed or excluded.
 
     ``history`` is a stored ``product_profile_history``. No catalog is rebuilt for any instant: a purchase looks up the
-    versions of six products, and the fallbacks come from the lifetimes of all versions. A tick is a microsecond.
+    versions of six products, and if none of them is a match, its fallback comes from the lifetimes of all versions.
+    A tick is a microsecond.
     """
     orders = with_prior_orders(carts).where((F.col("action") == PURCHASE) & filled("ts"))
     purchases = materialize(orders.withColumnsRenamed({"log_offset": "purchase", "productid": "bought_id"}))
@@ -41,13 +45,20 @@ def backtest(
     allowed = qualified.where(~filled("similarity_score")).select("purchase", F.lit(True).alias("is_allowed"))
 
     moment = [*SEGMENT, "tick"]
+    searched = materialize(
+        shoppers.select("purchase", *moment)
+        .join(matches.select("purchase", F.col("productid").alias("match")), "purchase", "left")
+        .join(allowed, "purchase", "left")
+    )
+    matched, unmatched = searched.where(filled("match")), searched.where(~filled("match"))
     offers = segment_offers(versions).select(*moment, "until", "productid", "demand_score")
-    leaders = leaders_at_sparse_ticks(shoppers.select(*moment).distinct(), offers, SEGMENT, by_demand(), 1)
-    fallbacks = lookup(shoppers, leaders, moment).select("purchase", "query", F.col("productid").alias("fallback"))
+    leaders = leaders_at_sparse_ticks(unmatched.select(*moment).distinct(), offers, SEGMENT, by_demand(), 1)
+    fallbacks = lookup(unmatched, leaders.select(*moment, F.col("productid").alias("fallback")), moment)
+    picks = stack(matched, fallbacks).withColumn("is_eligible", F.lit(True))
 
     picked = F.coalesce("match", "fallback")
     outcome = (
-        F.when(~filled("query"), "not_eligible")
+        F.when(~filled("is_eligible"), "not_eligible")
         .when(picked.isNull(), "no_product")
         .when(picked == F.col("bought_id"), "hit")
         .when(F.col("is_allowed"), "allowed")
@@ -55,9 +66,7 @@ def backtest(
     )
     basis = F.when(filled("match"), "match").when(filled("fallback"), "fallback")
     return (
-        purchases.join(fallbacks, "purchase", "left")
-        .join(matches.select("purchase", F.col("productid").alias("match")), "purchase", "left")
-        .join(allowed, "purchase", "left")
+        purchases.join(picks, "purchase", "left")
         .select("purchase", "userid", "bought_id", picked, basis, outcome)
         .toDF("log_offset", "userid", "bought_id", "picked_id", "basis", "outcome")
     )
@@ -75,14 +84,16 @@ def _shoppers_then(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
         F.col("prior_spend").alias("avg_order_price"),
         F.col("prior_sensitivity").alias("price_sensitivity"),
     )
-    browsing = as_of(buyers, runs, "userid", "intent").where(filled("intent")).select("*", "intent.*")
+    habits = runs.select("userid", *_POSITION, "recent_searches", "recent_cart_adds", "active_interest_category")
+    browsing = as_of(buyers, habits, "userid", "intent").where(filled("intent")).select("*", "intent.*")
     return recommend.as_shoppers(browsing, "purchase", "bought_id", "tick")
 
 
 def _qualified_then(considered: DataFrame, versions: DataFrame) -> DataFrame:
     """Those of the products ``considered`` for each purchase that passed the buyer's guardrails at its tick."""
     timed = versions.withColumns(dict.fromkeys(["logged_at", "log_offset"], F.col("tick")))
+    terms = timed.select("productid", *_POSITION, "category", "eff_price", "stock", "demand_score")
     details = ["purchase", "productid", "similarity_score"]
     asked = considered.select(*details, F.struct(*SEGMENT).alias("segment"), F.col("tick").alias("logged_at"))
-    products = as_of(asked, timed, "productid", "version").select(*details, "segment", "version.*")
+    products = as_of(asked, terms, "productid", "version").select(*details, "segment", "version.*")
     return segment_offers(products).where(F.struct(*SEGMENT) == F.col("segment")).select(*details, "demand_score")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import tick_of
-from storepulse.operators.frames import stack
+from storepulse.functions.nulls import or_false
+from storepulse.operators.frames import spread, stack
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordered import running_min, running_sum, top_per_group, with_running
 from storepulse.operators.snapshots import latest_per_key
@@ -80,7 +81,10 @@ def leaders_at_sparse_ticks(
         return F.max(F.when(F.col("_edge") == edge, F.col("_number")))
 
     spans = counted.where(~is_asked).groupBy("_version").agg(number_at(0).alias("tick"), number_at(1).alias("until"))
-    renumbered = lifetimes.drop("tick", "until").join(spans.hint("merge"), "_version").drop("_version")
+    spans = spans.where(~or_false(F.col("until") <= F.col("tick")))
+    # The tasks of this join go on to cut each version into many blocks and sort those, so they must not be merged.
+    versions = spread(lifetimes.drop("tick", "until"), "_version")
+    renumbered = versions.join(spans.hint("merge"), "_version").drop("_version")
     asked = counted.where(is_asked).select(*groups, F.col("tick").alias("_asked"), F.col("_number").alias("tick"))
     return leaders_at(asked, renumbered, groups, order, k).withColumn("tick", F.col("_asked")).drop("_asked")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from storepulse.operators import history
 from storepulse.operators.history import leaders_at, leaders_at_sparse_ticks
-from storepulse.workspace import materialize_all
+from storepulse.workspace import materialize_all, shuffle_partitions
 from tests.support import final_plan, rows
 
 
@@ -29,3 +31,15 @@ def test_leaders_are_exact_and_the_rows_of_their_blocks_are_never_broadcast(spar
     leaders = find_leaders(ticks, lifetimes, ["segment"], ["name"], 2)
     assert rows(leaders, "segment", "tick", "rank", "name") == sorted(expected)
     assert "Broadcast" not in final_plan(leaders)
+
+
+def test_only_versions_that_see_a_tick_are_cut_into_blocks_and_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "leaders_at", Mock(wraps=leaders_at))
+    ticks = spark.range(100, 400, 100).toDF("tick")
+    lives = [(101, 200, 0), (150, 201, 1), (None, 101, 2), (250, None, 3), (300, 100, 4)]
+    lifetimes = spark.createDataFrame(lives, "tick long, until long, name int")
+    leaders = leaders_at_sparse_ticks(ticks, lifetimes, [], ["name"], 1)
+    assert rows(leaders, "tick", "name") == [(100, 2), (200, 1), (300, 3)]
+    versions = history.leaders_at.call_args.args[1]
+    assert rows(versions, "name") == [(1,), (2,), (3,)]
+    assert versions.rdd.getNumPartitions() == shuffle_partitions(spark)
