@@ -82,8 +82,12 @@ class Trigger:
 
     def _write(self, batch: DataFrame, number: int) -> bool:
         with cached(batch):
-            steps = (self.users.update, self._update_products, self._record_triggers)
-            concurrently(self._job.spark, *[partial(step, batch, number) for step in steps])
+            eligible = recommend.eligible_users(self.users.versions(batch)).where(self._is_watched)
+            steps = [partial(step, batch, number) for step in (self.users.update, self._update_products)]
+            # Counting also fills the cache. Steps that start side by side on an empty one would each read the logs.
+            if eligible.count():
+                steps.append(partial(self._record_triggers, eligible, number))
+            concurrently(self._job.spark, *steps)
         triggered = self._triggers.changes(number)
         if not triggered.isEmpty():
             run_key = f"{self._name}-{batch_part(number)}"
@@ -94,19 +98,20 @@ class Trigger:
         if self._products.update(batch, number):
             self._fallbacks.update(number)
 
-    def _record_triggers(self, batch: DataFrame, number: int) -> None:
-        eligible = recommend.eligible_users(self.users.versions(batch)).where(self._is_watched)
+    def _record_triggers(self, eligible: DataFrame, number: int) -> None:
         updates = eligible.select("userid", "log_offset", "price_sensitivity")
-        if not updates.isEmpty():
-            firsts = top_per_group(updates, ["userid"], ["log_offset"], 1).drop("rank")
-            new = firsts.join(self._triggers.matching(updates, before=number), "userid", "left_anti")
-            self._triggers.upsert(new.toDF(*self._triggers.schema.names), number)
+        firsts = top_per_group(updates, ["userid"], ["log_offset"], 1).drop("rank")
+        new = firsts.join(self._triggers.matching(updates, before=number), "userid", "left_anti")
+        self._triggers.upsert(new.toDF(*self._triggers.schema.names), number)
 
     def _decide(self, triggered: DataFrame, number: int) -> DataFrame:
         shoppers = materialize(recommend.as_shoppers(self.users.table.matching(triggered)))
-        similar = self._search(shoppers.select(*QUESTION).distinct(), number)
-        fallbacks = self._fallbacks.read().join(shoppers.select(*SEGMENT).distinct(), SEGMENT)
-        products = materialize(self._products.table.matching(stack(similar, fallbacks)))
+        # The tastes and their candidates are few but read often; unless stored, each read would scan the shoppers.
+        tastes = materialize(shoppers.select(*recommend.TASTE).distinct())
+        found = self._search(tastes.select(*QUESTION).distinct(), number)
+        fallbacks = self._fallbacks.read().join(tastes, SEGMENT, "left_semi").select("productid")
+        candidates = materialize(stack(found, fallbacks))
+        products, similar = materialize(self._products.table.matching(candidates)), candidates.where(filled("query"))
         return recommend.as_decisions(recommend.with_advice(recommend.pick(shoppers, products, similar)))
 
     def _search(self, questions: DataFrame, number: int) -> DataFrame:

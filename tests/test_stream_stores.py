@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import functions as F
 
 from storepulse.cli import find_jobs
+from storepulse.operators import recommend
 from storepulse.sources.sinks import KeyedTable
 from storepulse.streaming import stores
 from storepulse.streaming.catalog import stream_promotions
@@ -102,3 +104,36 @@ def test_later_shoppers_are_served_from_the_products_and_vectors_stored_by_then(
     assert serve(2) == ("B", "fallback")
     add_file(source, "product_vectors", products[2:])
     assert serve(3) == ("C", "match")
+
+
+def test_the_trigger_reuses_its_batch_and_tastes_and_serves_odd_rows(spark, tmp_path, monkeypatch):
+    update, was_cached = stores.Snapshot.update, []
+
+    def note_cache_and_update(snapshot, batch, number):
+        cache = spark._jsparkSession.sharedState().cacheManager().lookupCachedData(batch._jdf).get()
+        was_cached.append(cache.cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded())
+        return update(snapshot, batch, number)
+
+    monkeypatch.setattr(stores.Snapshot, "update", note_cache_and_update)
+    monkeypatch.setattr(KeyedTable, "matching", create_autospec(KeyedTable.matching, side_effect=KeyedTable.matching))
+    monkeypatch.setattr(recommend, "pick", Mock(wraps=recommend.pick))
+    fields = ("userid", "price_sensitivity", "active_interest_category")
+    users = [(1, "low", "x"), (1, "low", "x"), (2, "high", "x"), (3, "low", None), (4, None, "x"), (None, "low", "x")]
+    prices = {"A": 50.0, "B": 200.0, None: 200.0}
+    source = write_store(
+        tmp_path,
+        user_profile_log=[dict(zip(fields, user)) for user in users],
+        product_profile_log=[{"productid": name, "category": "x", "price": price} for name, price in prices.items()],
+        product_vectors=[{"productid": "B", "category": "x", "embedding": [1.0]}] * 2,
+        query_vectors=[{"query": "budget comfortable classic x shoe", "embedding": [1.0]}],
+    )
+    assert rows(stream_recommendation_trigger(spark, source)) == [
+        (1, 0, "low", "B", "match"),
+        (2, 2, "high", "A", "fallback"),
+        (3, 3, "low", None, None),
+        (None, 5, "low", None, None),
+    ]
+    assert was_cached == [True, True]
+    shoppers, _, similar = recommend.pick.call_args.args
+    for reused in (similar, *[call.args[1] for call in KeyedTable.matching.call_args_list]):
+        assert not set(reused.inputFiles()) & set(shoppers.inputFiles())
