@@ -89,8 +89,14 @@ def stream_promotions(
     return promoted.read(promoted.parts()[-1:]).select(*_PROMOTED.names)
 
 
-def follow_promotions(job: StreamJob, name: str, product_log: DataFrame, seconds: float | None = None) -> AppendTable:
-    """Start the query that publishes a report for each batch of updates, and return the table of their products."""
+def follow_promotions(
+    job: StreamJob, name: str, product_log: DataFrame, seconds: float | None = None, current: DataFrame | None = None
+) -> AppendTable:
+    """Start the query that publishes a report for each batch of updates, and return the table of their products.
+
+    If the whole stored log has been reduced to each product's last version already, pass those rows as ``current``.
+    The first batch then starts from them instead of reading and reducing the log again.
+    """
     versions = live_versions(product_log).select("productid", "log_offset", "name", "sale_price", *promotions.SIGNALS)
     products = Snapshot(job, f"{name}_products", "productid", versions)
     leaders = Leaders(products, [], promotions.by_urgency(), PROMOTED_PRODUCTS)
@@ -98,7 +104,10 @@ def follow_promotions(job: StreamJob, name: str, product_log: DataFrame, seconds
 
     def write(batch: DataFrame, number: int) -> bool:
         part = batch_part(number)
-        if products.update(batch, number):
+        if number == 0 and current is not None:
+            products.table.upsert(current.select(*versions.columns), number)
+            leaders.update(number)
+        elif products.update(batch, number):
             leaders.update(number)
         promoted.append(promotions.promotion_candidates(leaders.read()), part)
         report = events.to_store(promotions.promotion_report(promoted.read([part])))

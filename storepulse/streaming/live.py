@@ -45,7 +45,9 @@ def stream_live_store(
         product_log = _after_history(job, "product_profile_log", follow_product_profiles(job))
         trigger = Trigger(job, "live_trigger", user_log, product_log, is_watched=is_new)
         trigger.start()
-        follow_promotions(job, "live_promotions", product_log, promotion_seconds)
+        # Unless it is still following its input, the trigger has worked off the same product log by now.
+        current = None if job.pace.follow else trigger.current_products()
+        follow_promotions(job, "live_promotions", product_log, promotion_seconds, current)
 
     published = RecommendationLog(spark, output).read().where(F.col("agent_type") == events.PERSONALIZATION)
     outcome = (

@@ -74,6 +74,10 @@ class Trigger:
     def start(self) -> None:
         self._job.run(self._name, stack(self.users.feed, self._products.feed), "append", self._write)
 
+    def current_products(self) -> DataFrame:
+        """The last version of every product in the batches so far."""
+        return self._products.table.read()
+
     def served(self) -> DataFrame:
         """Every triggered shopper with the update that triggered them and their pick, if there was one."""
         decisions = self._log.decisions(events.PERSONALIZATION, _OUTCOME)

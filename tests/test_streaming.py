@@ -8,6 +8,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,6 +29,7 @@ from storepulse.streaming.metrics import stream_metric_samples
 from storepulse.streaming.profiles import stream_product_profile, stream_user_intent, stream_user_profile
 from storepulse.streaming.runner import Pace, StreamJob
 from storepulse.streaming.shoppers import stream_cart_conversion, stream_recommendation_trigger
+from storepulse.streaming.stores import Snapshot
 from tests.messy_store import messy_tables
 from tests.support import add_file, assert_matches_sql, at, instant, rows, run_sql, write_store
 
@@ -212,6 +214,27 @@ def test_the_live_store_serves_new_updates_once_across_a_crash_and_while_running
     assert addressees() == [(0,), (2,), (3,)]
 
 
+def test_the_live_store_reduces_the_stored_product_log_once(spark, tmp_path, output, monkeypatch):
+    history = [("A", 9.0), ("B", 5.0), ("B", 5.0), (None, 7.0), ("C", None)]
+    source = write_store(
+        tmp_path,
+        product_profile_log=[{"productid": name, "demand_score": demand, "stock": 30} for name, demand in history],
+        inventory=[{"productid": "A", "stock": 30}],
+    )
+    add_file(source, "product_profile_log", [{"productid": "B", "tombstone": True}])
+    monkeypatch.setattr(Snapshot, "update", create_autospec(Snapshot.update, side_effect=Snapshot.update))
+    promoted = AppendTable(spark, f"{output}/live_promotions")
+
+    def report():
+        stream_live_store(spark, source, output)
+        return rows(promoted.read(promoted.parts()[-1:]), "rank", "productid")
+
+    assert report() == [(1, None), (2, "B"), (3, "A")]
+    assert [call.args[0].key for call in Snapshot.update.call_args_list].count("productid") == 1
+    add_file(source, "inventory", [{"productid": "C", "stock": 1}])
+    assert report() == [(1, "C"), (2, None), (3, "B")]
+
+
 def test_searches_read_the_index_that_the_stream_keeps(spark, tmp_path, output):
     calls = [{"call_id": 1, "tool": "search", "query": "shoe"}]
     source = write_store(tmp_path, product_metadata=[{"productid": "A", "name": "Old"}], tool_calls=calls)
